@@ -48,10 +48,10 @@ def exact_age_band() -> Column:
     return F.when(sale_date >= F.col("launch_date"), _cuts_reached(sale_date, anniversaries))
 
 
-def calendar_age_band() -> Column:
-    """Band 0 to 3 of a product's age in calendar months.
+def calendar_age_band(sold: str = "sale_date") -> Column:
+    """Band 0 to 3 of a product's age in calendar months, on the day or in the month that it was ``sold``.
 
     Sales in the month before the launch fall in the first band; earlier ones have none.
     """
-    age = calendar_months_between("sale_date", "launch_date")
+    age = calendar_months_between(sold, "launch_date")
     return F.when(age >= -1, _cuts_reached(age, AGE_CUTS_IN_MONTHS))

@@ -31,7 +31,9 @@ def calendar_months_between(later: ColumnOrName, earlier: ColumnOrName) -> Colum
 
 def months_spanning(first_day: ColumnOrName, last_day: ColumnOrName) -> Column:
     """The first day of every month from that of ``first_day`` to that of ``last_day``, as an array."""
-    return F.sequence(month_start(first_day), month_start(last_day), F.expr("INTERVAL 1 MONTH"))
+    # A sequence of dates would pass through the session's time zone, and can lose a month to a clock change.
+    offsets = F.sequence(F.lit(0), calendar_months_between(last_day, first_day))
+    return F.transform(offsets, lambda offset: F.add_months(month_start(first_day), offset))
 
 
 def shift_month(day: date, months: int) -> date:

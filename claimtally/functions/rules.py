@@ -18,8 +18,8 @@ def _not_positive(name: str) -> Column:
     return F.col(name).isNull() | (F.col(name) <= 0)
 
 
-def _strictly_before(earlier: Column, later: Column) -> Column:
-    return earlier.isNotNull() & later.isNotNull() & (earlier < later)
+def _strictly_before(earlier: str, later: str) -> Column:
+    return (F.col(earlier) < F.col(later)).eqNullSafe(True)
 
 
 def invalid_quantity() -> Column:
@@ -39,15 +39,15 @@ def missing_location() -> Column:
 
 
 def sold_before_launch() -> Column:
-    return _strictly_before(F.col("sale_date"), F.col("launch_date"))
+    return _strictly_before("sale_date", "launch_date")
 
 
 def sold_after(as_of: date) -> Column:
-    return _strictly_before(F.lit(as_of), F.col("sale_date"))
+    return F.col("sale_date").isNotNull() & (F.col("sale_date") > as_of)
 
 
 def claimed_before_sale() -> Column:
-    return _strictly_before(F.col("claim_date"), F.col("sale_date"))
+    return _strictly_before("claim_date", "sale_date")
 
 
 def sale_faults(as_of: date) -> dict[str, Column]:

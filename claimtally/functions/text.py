@@ -5,6 +5,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# The states of a repair, in normal form: those that still need work, and those that end it.
+OPEN_STATES = ("received", "awaiting spares", "on bench")
+CLOSED_STATES = ("repaired", "swapped", "declined", "refunded")
+
+
+def repair_state(status: Column) -> Column:
+    """The known state that a repair status spells, in whatever case and spacing; null for any other text."""
+    state = F.lower(_single_spaced(status))
+    return F.when(state.isin(*OPEN_STATES, *CLOSED_STATES), state)
+
+
+def _single_spaced(label: Column) -> Column:
+    return F.trim(F.regexp_replace(label, " +", " "))
+
 
 @F.pandas_udf(StringType())
 def _composed_lower_case(labels: pd.Series) -> pd.Series:
@@ -16,4 +30,4 @@ def normal_form(label: Column) -> Column:
 
     Spark has no Unicode normalisation, so this passes through Python: apply it to distinct labels only.
     """
-    return F.trim(F.regexp_replace(_composed_lower_case(label), " +", " "))
+    return _single_spaced(_composed_lower_case(label))

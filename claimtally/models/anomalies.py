@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from claimtally.defaults import AS_OF, TRADING_START
 from claimtally.functions.dates import month_start
 from claimtally.functions.statistics import poisson_deviance
+from claimtally.functions.text import repair_state
 from claimtally.models.demand import with_expected_sales
 from claimtally.operators.calendar import fill_months
 from claimtally.operators.portfolio import Portfolio, Source
@@ -25,9 +26,6 @@ from claimtally.sources.storage import materialise
 
 _SIGNALS = ("volume", "mix", "timing", "outcome")
 
-# The states of a repair. Any other text counts as one further state.
-_REPAIR_STATES = ("received", "awaiting spares", "on bench", "repaired", "swapped", "declined", "refunded")
-
 
 def _observations(portfolio: Portfolio, start: date, as_of: date) -> DataFrame:
     """Counts per signal, store, month and level: sales by category, and claims by delay and by repair state.
@@ -43,7 +41,6 @@ def _observations(portfolio: Portfolio, start: date, as_of: date) -> DataFrame:
     )
     delay = F.datediff("claim_date", "sale_date")
     deadlines_missed = sum((delay > days).cast("int") for days in (-1, *FILING_DEADLINES))
-    state = F.lower(F.trim(F.regexp_replace("repair_status", " +", " ")))
     claims = (
         portfolio.join_claims(portfolio.distinct(WARRANTY), portfolio.claimed_sales)
         .select(
@@ -51,7 +48,7 @@ def _observations(portfolio: Portfolio, start: date, as_of: date) -> DataFrame:
             F.col("claim_date").alias("day"),
             F.lit(1).alias("observed"),
             F.coalesce(deadlines_missed.cast("string"), F.lit("")).alias("timing"),
-            F.when(state.isin(*_REPAIR_STATES), state).otherwise("").alias("outcome"),
+            F.coalesce(repair_state(F.col("repair_status")), F.lit("")).alias("outcome"),
         )
         .unpivot(["store_id", "day", "observed"], ["timing", "outcome"], "signal", "level")
     )

@@ -5,7 +5,7 @@ factor is set so that its expected claims equal its claims. Repeated until nothi
 maximum-likelihood fit of a Poisson model.
 
 The cells stay on the executors and each step is one aggregate over them. Only the parameters travel: one
-number per level, so attributes must take their levels from the stores, the catalog or fixed bands.
+number per level, and the number of levels is checked first.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Mapping, Sequence
-from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +33,9 @@ _FACTOR_SCHEMA = pa.schema(
     }
 )
 
+# Far above any list of stores or products. An attribute with more levels is an id, not a rating factor.
+_MAX_LEVELS = 1_000_000
+
 # The tolerance of a level with fewer claims than this is taken of this many claims.
 _SMALL_LEVEL_CLAIMS = 20
 
@@ -49,9 +51,10 @@ def fit_factors(
     """Balance the attributes in the given order, ``sweeps`` times over, starting from factors of 1.
 
     ``cells`` has the attributes, ``sales_exposure`` and ``claims``; null is a level like any other. With a
-    ``tolerance``, balancing ends once every level's expected claims are that close to its claims, and fails
-    if they never are. ``prior_claims`` pulls an attribute's factors toward 1, as if each level also had
-    that many claims, exactly as expected.
+    ``tolerance``, the attribute furthest out of balance always goes next, until every level's expected
+    claims are that close to its claims; needing more steps than ``sweeps`` allows is an error. Without one,
+    ``prior_claims`` can pull an attribute's factors toward 1, as if each level also had that many claims,
+    exactly as expected.
 
     Returns one row per ``attribute`` and ``level`` with its totals and ``factor``, and one for the base rate.
     """
@@ -59,14 +62,19 @@ def fit_factors(
     as_text = [F.col(name).cast("string").alias(name) for name in attributes]
     with cached(cells.select(*as_text, "sales_exposure", "claims")) as cells:
         memberships = cells.unpivot(["sales_exposure", "claims"], list(attributes), "attribute", "level")
-        levels = totals(memberships, "attribute", "level").toArrow()
+        levels = totals(memberships, "attribute", "level").limit(_MAX_LEVELS + 1).toArrow()
+        if levels.num_rows > _MAX_LEVELS:
+            raise ValueError(f"{attributes} have more than {_MAX_LEVELS:,} levels together.")
         if levels.num_rows == 0:
             return spark.createDataFrame(_FACTOR_SCHEMA.empty_table())
         slots = spark.createDataFrame(levels.append_column("slot", [np.arange(len(levels), dtype="int32")]))
         slotted = _look_up(cells, slots, attributes, "slot").drop(*attributes)
         with cached(slotted):
             balance = _Balance(slotted, levels, attributes)
-            balance.run(sweeps, tolerance, prior_claims or {})
+            if tolerance is None:
+                balance.sweep(sweeps, prior_claims or {})
+            else:
+                balance.converge(tolerance, sweeps * len(attributes))
     return spark.createDataFrame(balance.factor_table())
 
 
@@ -101,14 +109,18 @@ class _Balance:
         self._base_rate = self._all_claims / self._all_sales
         self._factors = np.ones(len(levels))
 
-    def run(self, sweeps: int, tolerance: float | None, prior_claims: Mapping[str, float]) -> None:
-        for name in islice(cycle(self._attributes), sweeps * len(self._attributes)):
-            expected = self._expected_claims([name] if tolerance is None else self._attributes)
-            if tolerance is not None and self._is_balanced(expected, tolerance):
+    def sweep(self, times: int, prior_claims: Mapping[str, float]) -> None:
+        for name in self._attributes * times:
+            self._rebalance(name, self._expected_claims([name]), prior_claims.get(name, 0.0))
+
+    def converge(self, tolerance: float, max_steps: int) -> None:
+        for _ in range(max_steps):
+            expected = self._expected_claims(self._attributes)
+            imbalance = np.abs(expected - self._claims) / np.maximum(self._claims, _SMALL_LEVEL_CLAIMS)
+            if imbalance.max() <= tolerance:
                 return
-            self._rebalance(name, expected, prior_claims.get(name, 0.0))
-        if tolerance is not None:
-            raise ArithmeticError(f"The factors did not balance to within {tolerance} in {sweeps} sweeps.")
+            self._rebalance(self._attribute_of[imbalance.argmax()], expected)
+        raise ArithmeticError(f"The factors did not balance to within {tolerance} in {max_steps} steps.")
 
     def factor_table(self) -> pa.Table:
         base = (BASE_RATE, None, self._all_sales, self._all_claims, self._base_rate)
@@ -126,11 +138,7 @@ class _Balance:
         expected[sums["slot"].to_numpy()] = self._base_rate * sums["sales"].to_numpy()
         return expected
 
-    def _is_balanced(self, expected: np.ndarray, tolerance: float) -> bool:
-        allowed = tolerance * np.maximum(self._claims, _SMALL_LEVEL_CLAIMS)
-        return bool(np.all(np.abs(expected - self._claims) <= allowed))
-
-    def _rebalance(self, attribute: str, expected: np.ndarray, prior: float) -> None:
+    def _rebalance(self, attribute: str, expected: np.ndarray, prior: float = 0.0) -> None:
         # A level without claims has reached a factor of 0 and stays there.
         own = (self._attribute_of == attribute) & (self._factors > 0)
         wanted = self._claims[own] + prior

@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimtally.concurrency import JobPool
 from claimtally.defaults import MIN_EXPOSURE
 from claimtally.operators.portfolio import Portfolio, Source
 from claimtally.sources.editions import OutputFolder
@@ -34,16 +35,19 @@ def _store_profiles(portfolio: Portfolio, category_ids: list[str], min_exposure:
 
 def _best_centres(profiles: DataFrame, groups: int, attempts: int) -> list[list[float]]:
     """Run k-means to a standstill from several starts; keep the fit with the most groups, then the tightest."""
-    if profiles.isEmpty():
-        return []
+    some_mixes = profiles.select("features").distinct().take(groups + 1)
+    if len(some_mixes) <= groups:
+        return sorted(mix.features for mix in some_mixes)
     points = profiles.select(array_to_vector("features").alias("features"))
-    fits = []
-    for seed in range(attempts):
+
+    def fit(seed: int) -> tuple[int, float, list[list[float]]]:
         model = KMeans(k=groups, seed=seed, tol=1e-12, maxIter=500).fit(points)
         members = zip(model.clusterCenters(), model.summary.clusterSizes)
         centres = sorted(centre.tolist() for centre, size in members if size)
-        fits.append((-len(centres), model.summary.trainingCost, centres))
-    return min(fits)[2]
+        return -len(centres), model.summary.trainingCost, centres
+
+    with JobPool(profiles.sparkSession) as pool:
+        return min(pool.map(fit, range(attempts)))[-1]
 
 
 def _distance_to(centre: Column) -> Column:
@@ -58,7 +62,7 @@ def store_mix_clusters(
     *,
     groups: int = 5,
     min_exposure: int = MIN_EXPOSURE,
-    attempts: int = 3,
+    attempts: int = 4,
 ) -> DataFrame:
     """Assign each store with enough sales to a peer group, with its distance from the group's mean mix.
 

@@ -45,9 +45,8 @@ def _with_attributes(portfolio: Portfolio, sales: DataFrame) -> DataFrame:
 
 
 def _labelled_sales(portfolio: Portfolio) -> DataFrame:
-    in_first_year = F.col("days_to_claim").between(0, FIRST_YEAR_DAYS)
-    sales = portfolio.experience(*SALES.columns, "days_to_claim")
-    return sales.groupBy(SALES.columns).agg((F.count_if(in_first_year) > 0).alias("claimed"))
+    in_first_year = F.datediff("first_claim_date", "sale_date") <= FIRST_YEAR_DAYS
+    return portfolio.sales_with_first_claim.withColumn("claimed", in_first_year.eqNullSafe(True))
 
 
 def _scored(portfolio: Portfolio, sales: DataFrame, model: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimtally.functions.bands import exact_age_band
+from claimtally.functions.dates import month_start
 from claimtally.operators.skew import find_hot_keys, lookup_join
 from claimtally.operators.totals import MEASURES, measure_sums, totals
 from claimtally.schema import CATEGORIES, PRODUCTS, SALES, STORES, WARRANTY, Table
@@ -24,6 +26,13 @@ from claimtally.sources.editions import OutputFolder
 from claimtally.sources.storage import materialise
 from claimtally.sources.tables import read_table
 
+# The attributes that are worked out rather than stored, each with the sale columns that it needs.
+_DERIVED: dict[str, tuple[Callable[[], Column], tuple[str, ...]]] = {
+    "sale_month": (lambda: month_start("sale_date"), ("sale_date",)),
+    "sale_year": (lambda: F.year("sale_date"), ("sale_date",)),
+    "age_band": (exact_age_band, ("sale_date", "product_id")),
+    "days_to_claim": (lambda: F.datediff("claim_date", "sale_date"), ("sale_date",)),
+}
 _CLAIM_ATTRIBUTES = {"claim_date", "days_to_claim"}
 
 
@@ -104,6 +113,18 @@ class Portfolio:
         """The sales with a claim. If the claims are few, Spark drops the others before the shuffle."""
         return self.sales.join(self.stored(WARRANTY).select("sale_id").distinct(), "sale_id", "left_semi")
 
+    @property
+    def sales_with_first_claim(self) -> DataFrame:
+        """One row per sale, with ``first_claim_date``: its earliest claim on or after the day of sale."""
+        # The window holds one row per day of filing, however many claims the sale has.
+        day_before = F.lag("claim_date").over(Window.partitionBy("sale_id").orderBy("claim_date"))
+        claim_days = self.stored(WARRANTY).select("sale_id", "claim_date").dropna().distinct()
+        claim_days = claim_days.select(F.col("sale_id").alias("claimed_id"), "claim_date", day_before.alias("before"))
+        sold = F.col("sale_date")
+        is_first = (F.col("claim_date") >= sold) & (F.col("before").isNull() | (F.col("before") < sold))
+        joined = self.sales.join(claim_days, (F.col("sale_id") == F.col("claimed_id")) & is_first, "left")
+        return joined.select(*SALES.columns, F.col("claim_date").alias("first_claim_date"))
+
     @cached_property
     def hot_sale_ids(self) -> list[str | None]:
         """The sale ids, real or not, that too many claims name for one task to handle."""
@@ -136,15 +157,17 @@ class Portfolio:
         return self.with_product(rows).withColumn("product_id", product_id).select(rows.columns)
 
     def volume(self, *attributes: str) -> DataFrame:
-        """Rows with the given sale columns and the additive measures that need no claims.
+        """Rows with the given attributes of a sale and the additive measures that need no claims.
 
-        The measures are ``sales_exposure``, ``sales_with_quantity`` and ``units_sold``. A row may stand
-        for one sale or for many, so always sum them.
+        An attribute is a column of the sales, or ``sale_month``, ``sale_year`` or ``age_band``. The measures
+        are ``sales_exposure``, ``sales_with_quantity`` and ``units_sold``. A row may stand for one sale or
+        for many, so always sum them.
         """
         summary = self._summary_covering(attributes)
         if summary is not None:
             return summary
-        return _measured(self.distinct(SALES, "quantity", *attributes), attributes, _sale_measures())
+        inputs = [column for name in attributes if name in _DERIVED for column in _DERIVED[name][1]]
+        return self._measured(self.distinct(SALES, "quantity", *attributes, *inputs), attributes, _sale_measures())
 
     def experience(self, *attributes: str) -> DataFrame:
         """As :meth:`volume`, with the measures ``claims`` and ``sales_with_claim`` too.
@@ -159,25 +182,25 @@ class Portfolio:
             rows = self.sales.join(self._claim_counts(), "sale_id", "left")
             leads = F.lit(True)
         else:
-            # The window holds one row per day of filing, however many claims the sale has.
             day_number = F.row_number().over(Window.partitionBy("sale_id").orderBy("claim_date"))
             claim_days = self._claim_counts("claim_date").withColumn("day_number", day_number)
-            rows = _with_delay(self.sales.join(claim_days, "sale_id", "left"))
+            rows = self.sales.join(claim_days, "sale_id", "left")
             leads = F.coalesce("day_number", F.lit(1)) == 1
         claim_measures = {
             "claims": F.coalesce("claims", F.lit(0)),
             "sales_with_claim": (leads & F.col("claims").isNotNull()).cast("long"),
         }
-        return _measured(rows, attributes, _sale_measures(leads) | claim_measures)
+        return self._measured(rows, attributes, _sale_measures(leads) | claim_measures)
 
     def delays(self, *attributes: str) -> DataFrame:
-        """Rows of ``days_to_claim`` and how many ``claims`` took that long, with the given sale columns.
+        """Rows of ``days_to_claim`` and how many ``claims`` took that long, with the given attributes.
 
         Claims without a sale, and those with an unknown or negative delay, are left out.
         """
         rows = self._summary_covering((*attributes, "days_to_claim"))
         if rows is None:
-            rows = _with_delay(self.claimed_sales.join(self._claim_counts("claim_date"), "sale_id"))
+            claim_days = self.claimed_sales.join(self._claim_counts("claim_date"), "sale_id")
+            rows = self._measured(claim_days, (*attributes, "days_to_claim"), {"claims": F.col("claims")})
         return rows.where(F.col("days_to_claim") >= 0).select(*attributes, "days_to_claim", "claims")
 
     def store_experience(self) -> DataFrame:
@@ -218,6 +241,12 @@ class Portfolio:
                 return summary.select(*attributes, *[name for name in summary.columns if name in MEASURES])
         return None
 
+    def _measured(self, rows: DataFrame, attributes: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+        if "age_band" in attributes:
+            rows = self.with_product(rows)
+        columns = {name: _DERIVED[name][0]() if name in _DERIVED else F.col(name) for name in attributes}
+        return rows.select([column.alias(name) for name, column in (columns | dict(measures)).items()])
+
     def _claim_counts(self, *columns: str) -> DataFrame:
         claims = self.distinct(WARRANTY, "sale_id", *columns)
         return claims.groupBy("sale_id", *columns).agg(F.count("*").alias("claims"))
@@ -231,10 +260,6 @@ def _with_dimension(rows: DataFrame, dimension: DataFrame, key: str, flag: str)
     return joined.withColumn(flag, F.col(flag).isNotNull())
 
 
-def _with_delay(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("days_to_claim", F.datediff("claim_date", "sale_date"))
-
-
 def _sale_measures(counted: Column | None = None) -> dict[str, Column]:
     """The measures of a single sale, on the rows where it is ``counted``."""
     counted = F.lit(True) if counted is None else counted
@@ -245,10 +270,6 @@ def _sale_measures(counted: Column | None = None) -> dict[str, Column]:
     }
 
 
-def _measured(rows: DataFrame, attributes: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
-    return rows.select(*attributes, *[measure.alias(name) for name, measure in measures.items()])
-
-
 def _grouping_id(grain: frozenset[str], attributes: Sequence[str]) -> int:
     """Spark's number for a grouping set: one bit per attribute, set where it is not grouped by."""
     return sum(1 << bit for bit, name in enumerate(reversed(attributes)) if name not in grain)

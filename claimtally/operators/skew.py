@@ -60,15 +60,15 @@ def mark_last(
 
     A row with a null key stands alone, and so is last.
     """
-    position = F.struct(*order)
-    scattered = F.when(_is_hot(key, hot_keys), F.xxhash64(*order))
-    last = F.max(position).over(Window.partitionBy(key, scattered))
+    hot = _is_hot(key, hot_keys)
+    scattered = F.when(hot, F.xxhash64(*order))
+    is_last = F.row_number().over(Window.partitionBy(key, scattered).orderBy(*map(F.desc, order))) == 1
     marked = rows
     if hot_keys:
-        hot_ends = rows.where(_is_hot(key, hot_keys)).groupBy(key).agg(F.max(position).alias("hot_end"))
+        hot_ends = rows.where(hot).groupBy(key).agg(F.max(F.struct(*order)).alias("hot_end"))
         marked = rows.join(F.broadcast(hot_ends), key, "left")
-        last = F.coalesce("hot_end", last)
-    return marked.select(*rows.columns, (F.col(key).isNull() | (position == last)).alias("is_last"))
+        is_last = F.when(hot, F.struct(*order) == F.col("hot_end")).otherwise(is_last)
+    return marked.select(*rows.columns, (F.col(key).isNull() | is_last).alias("is_last"))
 
 
 def number_with_previous(

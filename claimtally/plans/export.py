@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimtally.concurrency import JobPool
 from claimtally.defaults import MIN_EXPOSURE
 from claimtally.operators.portfolio import Portfolio
 from claimtally.operators.upsert import newest_per_key
@@ -15,12 +18,11 @@ from claimtally.sources.deliveries import Dataset, Delivery
 from claimtally.sources.editions import OutputFolder
 
 
-def _read_leniently(spark: SparkSession, dataset: Dataset) -> Portfolio:
+def read_leniently(spark: SparkSession, delivery: Delivery) -> Portfolio:
     """A portfolio of all that can be made of a delivery: the last well-formed line of each key.
 
     Unlike in a load, unreadable values become null, and lengths and foreign keys are not enforced.
     """
-    delivery = Delivery.of(spark, dataset)
 
     def typed(table: Table) -> DataFrame:
         keyed = delivery.records(table).where(F.col(table.key).isNotNull())
@@ -39,23 +41,28 @@ def warranty_experience_export(
 
     The rows behind them are published too, as the Parquet table ``sale_claim_master``.
     """
-    portfolio = _read_leniently(spark, dataset).summarised(*RISK_GRAINS)
     reports = {
-        "actuarial_summary": scores.portfolio_summary(spark, portfolio),
-        "risk_by_category": scores.risk_by_category(spark, portfolio, min_exposure=min_exposure),
-        "top_risky_products": scores.risk_by_product(spark, portfolio, min_exposure=min_exposure),
-        "risk_by_store": scores.risk_by_store(spark, portfolio, min_exposure=min_exposure),
-        "risk_by_country": scores.risk_by_country(spark, portfolio, min_exposure=min_exposure),
-        "risk_by_price_segment": scores.risk_by_price_segment(spark, portfolio),
-        "risk_by_lifecycle_stage": scores.risk_by_lifecycle_stage(spark, portfolio),
-        "monthly_claim_trends": scores.monthly_claim_trends(spark, portfolio),
-        "claim_timing": timing.claim_timing_unrounded(spark, portfolio),
-        "risk_score_summary": scores.risk_score_summary(spark, portfolio, min_exposure=min_exposure),
-        "stress_test_results": scenarios.stress_test_results(spark, portfolio),
+        "actuarial_summary": scores.portfolio_summary,
+        "risk_by_category": partial(scores.risk_by_category, min_exposure=min_exposure),
+        "top_risky_products": partial(scores.risk_by_product, min_exposure=min_exposure),
+        "risk_by_store": partial(scores.risk_by_store, min_exposure=min_exposure),
+        "risk_by_country": partial(scores.risk_by_country, min_exposure=min_exposure),
+        "risk_by_price_segment": scores.risk_by_price_segment,
+        "risk_by_lifecycle_stage": scores.risk_by_lifecycle_stage,
+        "monthly_claim_trends": scores.monthly_claim_trends,
+        "claim_timing": timing.claim_timing_unrounded,
+        "risk_score_summary": partial(scores.risk_score_summary, min_exposure=min_exposure),
+        "stress_test_results": scenarios.stress_test_results,
     }
-    # No report has more rows than there are stores, products or months, so each becomes a single file.
-    single_files = {name: report.coalesce(1) for name, report in reports.items()}
-    with OutputFolder(spark, output_dir).publish() as edition:
-        edition.write("sale_claim_master", scores.sale_claim_master(spark, portfolio))
-        edition.write_all(single_files, file_format="csv")
-    return edition.read("risk_score_summary")
+    portfolio = read_leniently(spark, Delivery.of(spark, dataset))
+    with OutputFolder(spark, output_dir).publish() as edition, JobPool(spark) as pool:
+        master = pool.submit(edition.write, "sale_claim_master", scores.sale_claim_master(spark, portfolio))
+        summarised = portfolio.summarised(*RISK_GRAINS)
+
+        def write_csv(name: str) -> DataFrame:
+            # No report has more rows than there are stores, products or months, so each becomes one file.
+            return edition.write(name, reports[name](spark, summarised).coalesce(1), "csv")
+
+        written = dict(zip(reports, pool.map(write_csv, reports)))
+        master.result()
+    return written["risk_score_summary"]

@@ -1,4 +1,8 @@
-"""Storing the sales by month, so that a period can be read, and a month corrected, on its own."""
+"""Two ways to lay the sales out, which do for Spark what indexes do for a database.
+
+By month, a period can be read and a month corrected on its own. By sale id, claims find their sales without
+the sales being shuffled.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,8 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.dates import month_label
 from claimtally.operators.portfolio import Portfolio, Source
-from claimtally.schema import SALES
+from claimtally.reports.profile import table_row_counts
+from claimtally.schema import SALES, TABLES
 from claimtally.sources.editions import OutputFolder
 
 _TABLE = "sales_by_month"
@@ -68,3 +73,21 @@ def publish_sales_by_month(
         .groupBy("store_id")
         .agg(F.count("*").alias("transactions"), F.sum("quantity").alias("units_sold"))
     )
+
+
+def publish_bucketed_tables(
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, buckets: int | None = None
+) -> DataFrame:
+    """Publish the five tables without copies, the sales bucketed by id, and return their row counts.
+
+    This pays for the shuffle of the sales once: no report that is given the output folder as its source
+    needs it again. The claims are not bucketed, as a placeholder receipt would fill one bucket.
+    ``buckets`` defaults to the session's number of shuffle partitions.
+    """
+    portfolio = Portfolio.of(spark, source)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    output = OutputFolder(spark, output_dir)
+    with output.publish() as edition:
+        edition.write_all({table.name: portfolio.distinct(table) for table in TABLES if table is not SALES})
+        edition.write_bucketed(SALES.name, portfolio.sales.repartition(buckets, SALES.key), SALES.key, buckets)
+    return table_row_counts(spark, output.path)

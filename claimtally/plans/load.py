@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
+from concurrent.futures import Future
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimtally.concurrency import JobPool
 from claimtally.functions.csv_fields import normalise_header, split_fields
 from claimtally.operators.skew import find_hot_keys, lookup_join, mark_last
 from claimtally.operators.totals import stack
@@ -17,8 +19,10 @@ from claimtally.sources.deliveries import (
     LINE_ORDER,
     Dataset,
     Delivery,
+    field_values,
     is_data_line,
     is_malformed,
+    parse_records,
 )
 from claimtally.sources.editions import OutputFolder
 from claimtally.sources.storage import cached
@@ -31,15 +35,14 @@ def check_csv_headers(spark: SparkSession, dataset: Dataset) -> DataFrame:
     def check(table: Table) -> DataFrame:
         malformed = is_data_line() & is_malformed(split_fields(F.col("line_text")), table)
         header = normalise_header(F.max(F.when(F.col("line_no") == 1, F.col("line_text"))))
-        return (
-            delivery.lines(table)
-            .groupBy(F.lit(table.delivery_name).alias("source_table"), "file_name")
-            .agg(
-                header.alias("header"),
-                header.eqNullSafe(",".join(table.columns)).alias("header_ok"),
-                F.count_if(is_data_line()).alias("data_lines"),
-                F.count_if(malformed).alias("malformed_lines"),
-            )
+        lines = delivery.lines(table)
+        if empty_files := delivery.empty_files(table):
+            lines = stack([lines, spark.createDataFrame([(name,) for name in empty_files], "file_name string")])
+        return lines.groupBy(F.lit(table.delivery_name).alias("source_table"), "file_name").agg(
+            header.alias("header"),
+            header.eqNullSafe(",".join(table.columns)).alias("header_ok"),
+            F.count_if(is_data_line()).alias("data_lines"),
+            F.count_if(malformed).alias("malformed_lines"),
         )
 
     return stack(check(table) for table in TABLES)
@@ -50,29 +53,31 @@ def read_sales_csv(spark: SparkSession, dataset: Dataset) -> DataFrame:
     return Delivery.of(spark, dataset).records(SALES).select("file_name", *SALES.columns, "problem")
 
 
-def judge_records(records: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add the ``outcome`` of each record, the first of these that applies.
+def judge_lines(lines: DataFrame, table: Table, loaded_rows: Callable[[Table], DataFrame]) -> DataFrame:
+    """The typed record of each data line with its ``outcome``, the first of these that applies.
 
-    ``malformed``, ``missing_key``; ``bad_value`` (unreadable or too long); ``unknown_parent`` (a foreign
-    key that is filled in but not loaded); ``duplicate_key`` (a later sound line has the same key);
-    ``loaded``.
+    ``malformed``; ``missing_key``; ``bad_value`` (unreadable or too long); ``unknown_parent`` (a foreign key
+    that is filled in but not among the parent's ``loaded_rows``); ``duplicate_key`` (a later sound line has
+    the same key); ``loaded``.
     """
+    hot_keys = {
+        owner.key: find_hot_keys(field_values(lines, table, owner.key), owner.key) if owner.is_fact else []
+        for owner in (table, *table.parents)
+    }
     problem, outcome = F.col("problem"), F.col("outcome")
     unreadable = F.when(problem.isin("malformed", "missing_key"), problem).when(problem.isNotNull(), "bad_value")
-    judged = records.withColumn("outcome", unreadable)
+    judged = parse_records(lines, table).withColumn("outcome", unreadable)
     for parent in table.parents:
-        keys = parents[parent.name].select(parent.key, F.lit(True).alias("found"))
-        hot_parents = find_hot_keys(records, parent.key) if parent.is_fact else []
+        keys = loaded_rows(parent).select(parent.key, F.lit(True).alias("found"))
         dangling = F.col(parent.key).isNotNull() & F.col("found").isNull()
         judged = (
-            lookup_join(judged, keys, parent.key, "left", hot_parents)
+            lookup_join(judged, keys, parent.key, "left", hot_keys[parent.key])
             .withColumn("outcome", F.coalesce(outcome, F.when(dangling, "unknown_parent")))
             .drop("found")
         )
     contenders = judged.withColumn("contested_key", F.when(outcome.isNull(), F.col(table.key)))
-    hot_keys = find_hot_keys(records, table.key) if table.is_fact else []
     final = F.coalesce(outcome, F.when(F.col("is_last"), "loaded").otherwise("duplicate_key"))
-    return mark_last(contenders, "contested_key", LINE_ORDER, hot_keys).select(
+    return mark_last(contenders, "contested_key", LINE_ORDER, hot_keys[table.key]).select(
         *LINE_COLUMNS, *table.columns, final.alias("outcome")
     )
 
@@ -85,16 +90,24 @@ def load_star_schema(spark: SparkSession, dataset: Dataset, output_dir: str | No
     """
     delivery = Delivery.of(spark, dataset)
     is_loaded = F.col("outcome") == "loaded"
-    loaded: dict[str, DataFrame] = {}
-    verdicts = []
+    verdicts: dict[Table, Future[DataFrame]] = {}
+
+    def loaded_rows(parent: Table) -> DataFrame:
+        verdicts[parent].result()
+        return edition.read(parent.name)
+
+    def load(table: Table) -> DataFrame:
+        judged = judge_lines(delivery.lines(table), table, loaded_rows)
+        judged = caches.enter_context(cached(judged.withColumn("line_text", F.when(~is_loaded, F.col("line_text")))))
+        edition.write(table.name, judged.where(is_loaded).select(table.columns))
+        return judged.select(F.lit(table.name).alias("table_name"), *LINE_COLUMNS, "outcome")
+
     with OutputFolder(spark, output_dir).publish() as edition, ExitStack() as caches:
-        for table in TABLES:
-            judged = judge_records(delivery.records(table), table, loaded)
-            judged = judged.withColumn("line_text", F.when(~is_loaded, F.col("line_text")))
-            judged = caches.enter_context(cached(judged))
-            loaded[table.name] = edition.write(table.name, judged.where(is_loaded).select(table.columns))
-            verdicts.append(judged.select(F.lit(table.name).alias("table_name"), *LINE_COLUMNS, "outcome"))
-        lines = stack(verdicts)
+        # All tables begin at once, and each waits only where it needs a parent.
+        with JobPool(spark, len(TABLES)) as pool:
+            for table in TABLES:
+                verdicts[table] = pool.submit(load, table)
+        lines = stack(verdict.result() for verdict in verdicts.values())
         counts = lines.groupBy("table_name", "outcome").agg(F.count("*").alias("line_count"))
         edition.write_all({"rejected_lines": lines.where(~is_loaded), "line_outcomes": counts})
     return edition.read("line_outcomes")

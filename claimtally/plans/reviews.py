@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimtally.concurrency import JobPool
 from claimtally.defaults import MIN_EXPOSURE
 from claimtally.operators.portfolio import Portfolio, Source
 from claimtally.operators.totals import side_by_side
 from claimtally.reports import products, profile, risk, scenarios, stores, timing
 from claimtally.sources.editions import OutputFolder
 
+Report = Callable[..., DataFrame]
+
 # The totals that each pack's reports are answered from, so that a pack shuffles the sales only once.
-RISK_GRAINS = (("days_to_claim",), ("store_id",), ("product_id", "sale_date"))
-BUSINESS_GRAINS = (
-    ("days_to_claim",),
-    ("store_id", "product_id"),
-    ("store_id", "sale_date"),
-    ("product_id", "sale_date"),
-)
+_PRODUCT_MONTHS = ("product_id", "sale_year", "sale_month", "age_band")
+_STORE_DAYS = ("store_id", "sale_year", "sale_month", "sale_date")
+RISK_GRAINS = (("days_to_claim",), ("store_id",), _PRODUCT_MONTHS)
+BUSINESS_GRAINS = (("days_to_claim",), _PRODUCT_MONTHS, ("store_id", "product_id"), _STORE_DAYS)
 
 _PROFILE_REPORTS = (
     profile.table_row_counts,
@@ -67,20 +68,21 @@ _RISK_REPORTS = (
 _RISK_SCREENS = (risk.product_risk_screen, risk.store_risk_screen, risk.composite_risk_score)
 
 
-def _build(
-    spark: SparkSession, portfolio: Portfolio, reports: Iterable[Callable[..., DataFrame]], **options
-) -> dict[str, DataFrame]:
-    return {report.__name__: report(spark, portfolio, **options) for report in reports}
+def _by_name(reports: Iterable[Report], **options) -> dict[str, Report]:
+    return {report.__name__: partial(report, **options) for report in reports}
 
 
-def _publish(spark: SparkSession, output_dir: str | None, reports: Mapping[str, DataFrame]):
-    with OutputFolder(spark, output_dir).publish() as edition:
-        return edition.write_all(reports)
+def _publish(
+    spark: SparkSession, portfolio: Portfolio, output_dir: str | None, reports: Mapping[str, Report]
+) -> dict[str, DataFrame]:
+    with OutputFolder(spark, output_dir).publish() as edition, JobPool(spark) as pool:
+        written = pool.map(lambda name: edition.write(name, reports[name](spark, portfolio)), reports)
+        return dict(zip(reports, written))
 
 
 def exploratory_profile(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Publish the profile of the stored tables, each report under its name, and return one headline row."""
-    written = _publish(spark, output_dir, _build(spark, Portfolio.of(spark, source), _PROFILE_REPORTS))
+    written = _publish(spark, Portfolio.of(spark, source), output_dir, _by_name(_PROFILE_REPORTS))
     return side_by_side(
         written["stores_per_country"].agg(F.zeroifnull(F.sum("store_count")).alias("total_stores")),
         written["catalog_size"].select("total_categories", "total_products"),
@@ -94,7 +96,7 @@ def exploratory_profile(spark: SparkSession, source: Source, output_dir: str | N
 def business_report(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Publish the reports on stores, products, seasons and claims, and return the KPI snapshot."""
     portfolio = Portfolio.of(spark, source).summarised(*BUSINESS_GRAINS)
-    return _publish(spark, output_dir, _build(spark, portfolio, _BUSINESS_REPORTS))["kpi_snapshot"]
+    return _publish(spark, portfolio, output_dir, _by_name(_BUSINESS_REPORTS))["kpi_snapshot"]
 
 
 def risk_review(
@@ -102,6 +104,5 @@ def risk_review(
 ) -> DataFrame:
     """Publish the segment comparisons, claim timing, trend and scenarios, and return the baseline."""
     portfolio = Portfolio.of(spark, source).summarised(*RISK_GRAINS)
-    reports = _build(spark, portfolio, _RISK_REPORTS)
-    screens = _build(spark, portfolio, _RISK_SCREENS, min_exposure=min_exposure)
-    return _publish(spark, output_dir, reports | screens)["portfolio_baseline"]
+    reports = _by_name(_RISK_REPORTS) | _by_name(_RISK_SCREENS, min_exposure=min_exposure)
+    return _publish(spark, portfolio, output_dir, reports)["portfolio_baseline"]

@@ -6,12 +6,12 @@ are as large as the calendar, not as the sales.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimtally.defaults import AS_OF, FIRST_YEAR_DAYS, MIN_EXPOSURE
+from claimtally.defaults import AS_OF, FIRST_YEAR_DAYS, MIN_EXPOSURE, TRADING_START
 from claimtally.functions.dates import calendar_months_between, month_ordinal, month_start, months_spanning
 from claimtally.functions.ratios import percent
 from claimtally.operators.portfolio import Portfolio, Source
@@ -49,27 +49,52 @@ def claim_development_triangle(spark: SparkSession, source: Source, *, as_of: da
     )
 
 
+def ultimate_claim_projection(
+    spark: SparkSession, source: Source, *, start: date = TRADING_START, as_of: date = AS_OF
+) -> DataFrame:
+    """For each month of sale, the claims still to come and the claim rate that it will end at.
+
+    The plain monthly rate always falls toward the present, because recent sales have had less time. Here
+    each month is completed with the claims per sale that older months drew at the ages it has not reached
+    (the additive method). Only whole months count, and nothing is projected beyond the oldest age seen.
+    """
+    last_whole_day = (as_of + timedelta(1)).replace(day=1) - timedelta(1)
+    portfolio = Portfolio.of(spark, source).where_sales(F.col("sale_date") >= start)
+    is_latest = F.col("development_month") == calendar_months_between(F.lit(last_whole_day), "sale_month")
+    cohort = F.struct("sale_month", "sales_exposure", F.col("cumulative_claims").alias("reported_claims"))
+    ages = (
+        claim_development_triangle(spark, portfolio, as_of=last_whole_day)
+        .groupBy("development_month")
+        .agg(
+            (F.sum("new_claims") / F.sum("sales_exposure")).alias("claims_per_sale"),
+            F.max(F.when(is_latest, cohort)).alias("cohort"),
+        )
+    )
+    older_ages = Window.orderBy(F.desc("development_month")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ages.withColumn("still_to_come", F.zeroifnull(F.sum("claims_per_sale").over(older_ages)))
+        .dropna(subset="cohort")
+        .select("cohort.*", (F.col("cohort.sales_exposure") * F.col("still_to_come")).alias("further_claims"))
+        .withColumn("ultimate_rate_pct", percent(F.col("reported_claims") + F.col("further_claims"), "sales_exposure"))
+        .orderBy("sale_month")
+    )
+
+
 def time_to_first_claim(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
     """Per category, the Kaplan-Meier share of sales still free of claims at each age in days.
 
     A sale without a claim counts as at risk until ``as_of`` and then leaves the estimate.
     """
     portfolio = Portfolio.of(spark, source)
-    # The rows are already partitioned by sale, so this grouping needs no shuffle.
-    sales = (
-        portfolio.experience("sale_id", "sale_date", "product_id", "claim_date")
-        .where(F.col("sale_date") <= as_of)
-        .groupBy("sale_id", "sale_date", "product_id")
-        .agg(F.min(F.when(_filed_by(as_of), F.col("claim_date"))).alias("first_claim"))
-    )
-    duration = F.datediff(F.coalesce("first_claim", F.lit(as_of)), "sale_date")
+    sales = portfolio.sales_with_first_claim.where(F.col("sale_date") <= as_of)
+    duration = F.datediff(F.least("first_claim_date", F.lit(as_of)), "sale_date")
     category = Window.partitionBy("category_id")
     survival = F.product(1 - F.col("first_claims") / F.col("at_risk")).over(category.orderBy("age_days"))
     return (
         portfolio.with_catalog(sales)
         .where("known_category")
         .groupBy("category_id", duration.alias("age_days"))
-        .agg(F.count("*").alias("leaving"), F.count("first_claim").alias("first_claims"))
+        .agg(F.count("*").alias("leaving"), F.count_if(F.col("first_claim_date") <= as_of).alias("first_claims"))
         .withColumn("at_risk", F.sum("leaving").over(category.orderBy(F.desc("age_days"))))
         .where(F.col("first_claims") > 0)
         .select("category_id", "age_days", "at_risk", "first_claims", survival.alias("claim_free_share"))

@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimtally.functions.bands import (
-    AGE_LABELS,
-    DOLLAR_PRICE_LABELS,
-    band_label,
-    catalog_price_band,
-    exact_age_band,
-)
+from claimtally.functions.bands import AGE_LABELS, DOLLAR_PRICE_LABELS, band_label, catalog_price_band
 from claimtally.functions.ratios import percent, rounded_growth_percent, rounded_percent, rounded_ratio
 from claimtally.operators.portfolio import Portfolio, Source
 from claimtally.operators.totals import side_by_side, totals, with_revenue
@@ -25,18 +19,17 @@ def kpi_snapshot(spark: SparkSession, source: Source) -> DataFrame:
     is taken as it stands, even if it is incomplete.
     """
     portfolio = Portfolio.of(spark, source)
-    sales = portfolio.volume("product_id", "sale_date")
-    product_years = totals(sales, "product_id", F.year("sale_date").alias("year"))
-    years = totals(with_revenue(product_years.join(portfolio.products, "product_id")), "year")
+    product_years = totals(portfolio.volume("product_id", "sale_year"), "product_id", "sale_year")
+    years = totals(with_revenue(product_years.join(portfolio.products, "product_id")), "sale_year")
     # Undated sales add to the totals, but are no year's predecessor.
-    by_year = Window.partitionBy(F.col("year").isNull()).orderBy("year")
+    by_year = Window.partitionBy(F.col("sale_year").isNull()).orderBy("sale_year")
     growth = rounded_growth_percent("revenue", F.lag("revenue").over(by_year))
     trade = years.withColumn("growth", growth).agg(
         F.zeroifnull(F.sum("sales_exposure")).alias("total_sales"),
         F.sum("units_sold").alias("total_units_sold"),
         F.sum("revenue").alias("total_revenue"),
-        F.max("year").alias("most_recent_year"),
-        F.max_by("growth", "year").alias("most_recent_yoy_revenue_growth_pct"),
+        F.max("sale_year").alias("most_recent_year"),
+        F.max_by("growth", "sale_year").alias("most_recent_yoy_revenue_growth_pct"),
     )
     claims = portfolio.distinct(WARRANTY, "claim_id").agg(F.count("*").alias("total_warranty_claims"))
     return side_by_side(trade, claims).select(
@@ -53,8 +46,7 @@ def kpi_snapshot(spark: SparkSession, source: Source) -> DataFrame:
 def yearly_trade(spark: SparkSession, source: Source) -> DataFrame:
     """Sales, units, revenue and the claims on those sales, per year of sale; undated sales form a null year."""
     portfolio = Portfolio.of(spark, source)
-    sales = portfolio.experience("product_id", "sale_date")
-    product_years = totals(sales, "product_id", F.year("sale_date").alias("sale_year"))
+    product_years = totals(portfolio.experience("product_id", "sale_year"), "product_id", "sale_year")
     return (
         totals(with_revenue(portfolio.with_product(product_years)), "sale_year")
         .select("sale_year", F.col("sales_exposure").alias("transactions"), "units_sold", "revenue", "claims")
@@ -139,10 +131,9 @@ def price_segment_performance(spark: SparkSession, source: Source) -> DataFrame:
 
 def lifecycle_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Sales volume by the product's age on the day of sale. Sales before the launch are left out."""
-    portfolio = Portfolio.of(spark, source)
-    sales = portfolio.volume("product_id", "sale_date").join(portfolio.products, "product_id")
+    sales = Portfolio.of(spark, source).volume("product_id", "age_band")
     return (
-        totals(sales, exact_age_band().alias("lifecycle_stage"), "product_id")
+        totals(sales, F.col("age_band").alias("lifecycle_stage"), "product_id")
         .dropna(subset="lifecycle_stage")
         .groupBy("lifecycle_stage")
         .agg(

@@ -10,14 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimtally.defaults import MIN_EXPOSURE
-from claimtally.functions.bands import (
-    AGE_LABELS,
-    PRICE_LABELS,
-    band_label,
-    catalog_price_band,
-    exact_age_band,
-)
-from claimtally.functions.dates import month_start
+from claimtally.functions.bands import AGE_LABELS, PRICE_LABELS, band_label, catalog_price_band
 from claimtally.functions.ratios import percent, rounded_growth_percent, rounded_percent
 from claimtally.operators.portfolio import Portfolio, Source
 from claimtally.operators.totals import against_portfolio_rounded, totals
@@ -189,9 +182,8 @@ def stores_above_company_claim_rate(spark: SparkSession, source: Source) -> Data
 
 
 def _lifecycle_stages(portfolio: Portfolio) -> DataFrame:
-    sales = portfolio.experience("product_id", "sale_date").join(portfolio.products, "product_id")
-    stages = totals(sales, exact_age_band().alias("band")).dropna(subset="band").orderBy("band")
-    return stages.withColumn("lifecycle_stage", band_label("band", AGE_LABELS))
+    stages = totals(portfolio.experience("age_band"), "age_band").dropna(subset="age_band").orderBy("age_band")
+    return stages.withColumn("lifecycle_stage", band_label("age_band", AGE_LABELS))
 
 
 def lifecycle_claim_frequency(spark: SparkSession, source: Source) -> DataFrame:
@@ -219,11 +211,11 @@ def monthly_claim_rate_change(spark: SparkSession, source: Source) -> DataFrame:
 
     The change is taken between the rounded rates, so that a reader can check it against the table.
     """
-    sales = Portfolio.of(spark, source).experience("sale_date")
+    sales = Portfolio.of(spark, source).experience("sale_month")
     undated_last = F.asc_nulls_last("month_start")
     previous_rate = F.lag("claim_rate_pct").over(Window.orderBy(undated_last))
     return (
-        totals(sales, month_start("sale_date").alias("month_start"))
+        totals(sales, F.col("sale_month").alias("month_start"))
         .select("month_start", "sales_exposure", F.col("claims").alias("total_claims"))
         .withColumn("claim_rate_pct", rounded_percent("total_claims", "sales_exposure"))
         .withColumn("mom_change_pct", rounded_growth_percent("claim_rate_pct", previous_rate))

@@ -17,7 +17,7 @@ from claimtally.functions.bands import (
     calendar_age_band,
     strict_price_band,
 )
-from claimtally.functions.dates import calendar_months_between, month_label, month_start
+from claimtally.functions.dates import calendar_months_between, month_label
 from claimtally.functions.ratios import growth_percent, percent
 from claimtally.operators.portfolio import Portfolio, Source
 from claimtally.operators.totals import against_portfolio, totals
@@ -145,9 +145,9 @@ def risk_score_summary(
 def risk_by_lifecycle_stage(spark: SparkSession, source: Source) -> DataFrame:
     """Claim frequency by product age in calendar months, the month before the launch included."""
     portfolio = Portfolio.of(spark, source)
-    sales = portfolio.experience("product_id", "sale_date").join(portfolio.products, "product_id")
+    sales = portfolio.experience("product_id", "sale_month").join(portfolio.products, "product_id")
     return (
-        totals(sales, calendar_age_band().alias("band"))
+        totals(sales, calendar_age_band("sale_month").alias("band"))
         .dropna(subset="band")
         .orderBy("band")
         .select(band_label("band", AGE_LABELS).alias("lifecycle_stage"), "sales_exposure", "claims")
@@ -157,15 +157,15 @@ def risk_by_lifecycle_stage(spark: SparkSession, source: Source) -> DataFrame:
 
 def monthly_claim_trends(spark: SparkSession, source: Source) -> DataFrame:
     """Claim rate per month of sale, beside that of the previous month with sales. Undated sales come last."""
-    sales = Portfolio.of(spark, source).experience("sale_date")
-    undated_last = F.asc_nulls_last("month")
+    sales = Portfolio.of(spark, source).experience("sale_month")
+    undated_last = F.asc_nulls_last("sale_month")
     return (
-        totals(sales, month_start("sale_date").alias("month"))
+        totals(sales, "sale_month")
         .withColumn("claim_rate_pct", percent("claims", "sales_exposure"))
         .withColumn("prev_claim_rate_pct", F.lag("claim_rate_pct").over(Window.orderBy(undated_last)))
         .orderBy(undated_last)
         .select(
-            month_label("month").alias("sale_month"),
+            month_label("sale_month").alias("sale_month"),
             "sales_exposure",
             "claims",
             "claim_rate_pct",

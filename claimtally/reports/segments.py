@@ -20,8 +20,8 @@ def experience_cube(spark: SparkSession, source: Source) -> DataFrame:
     year where they are summed over. Only the finest cells are expanded into subtotals, not the sales.
     """
     portfolio = Portfolio.of(spark, source)
-    sales = portfolio.with_store(portfolio.experience("store_id", "product_id", "sale_date"))
-    cells = totals(sales, "country", "product_id", F.year("sale_date").alias("sale_year"))
+    sales = portfolio.with_store(portfolio.experience("store_id", "product_id", "sale_year"))
+    cells = totals(sales, "country", "product_id", "sale_year")
     cells = with_revenue(portfolio.with_catalog(cells))
     attributes = ["country", "category_name", "sale_year"]
     return (
@@ -92,11 +92,11 @@ def mix_adjusted_store_risk(
     A ratio near 1 means that the store's claim rate is explained by its mix.
     """
     portfolio = Portfolio.of(spark, source)
-    sales = portfolio.fold_unknown_stores(portfolio.experience("store_id", "product_id", "sale_date"))
+    sales = portfolio.fold_unknown_stores(portfolio.experience("store_id", "product_id", "sale_year"))
     all_stores = Window.partitionBy("product_id", "sale_year")
     frequency = F.sum("claims").over(all_stores) / F.sum("sales_exposure").over(all_stores)
     return (
-        totals(sales, "store_id", "product_id", F.year("sale_date").alias("sale_year"))
+        totals(sales, "store_id", "product_id", "sale_year")
         .withColumn("expected_claims", F.col("sales_exposure") * frequency)
         .where(F.col("store_id").isNotNull())
         .groupBy("store_id")

@@ -98,13 +98,13 @@ def frequent_store_products(spark: SparkSession, source: Source, *, min_share: f
     partial_sketches = sales.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.call_function("approx_top_k_accumulate", pair, counters).alias("sketch"), F.count("*").alias("rows")
     )
-    merged = partial_sketches.agg(
+    # Grouping by a constant gives no row without sales, where Spark could not combine zero sketches.
+    merged = partial_sketches.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"), F.sum("rows").alias("rows")
     )
     ids = F.split("item", ":", 2)
     return (
-        merged.where(F.col("rows") > 0)
-        .select("rows", F.inline(F.call_function("approx_top_k_estimate", "sketch", most_reported)))
+        merged.select("rows", F.inline(F.call_function("approx_top_k_estimate", "sketch", most_reported)))
         .where(F.col("count") >= 0.75 * min_share * F.col("rows"))
         .select(
             F.unhex(ids[0]).cast("string").alias("store_id"),

@@ -20,12 +20,12 @@ from claimtally.operators.totals import totals
 from claimtally.schema import SALES
 
 
-def _dated_store_sales(portfolio: Portfolio) -> DataFrame:
-    return portfolio.volume("store_id", "sale_date").join(portfolio.stores, "store_id")
+def _store_sales(portfolio: Portfolio, *attributes: str) -> DataFrame:
+    return portfolio.volume("store_id", *attributes).join(portfolio.stores, "store_id")
 
 
 def _country_months(portfolio: Portfolio) -> DataFrame:
-    return totals(_dated_store_sales(portfolio), "country", month_start("sale_date").alias("month"))
+    return totals(_store_sales(portfolio, "sale_month"), "country", F.col("sale_month").alias("month"))
 
 
 def store_rank_by_country(spark: SparkSession, source: Source, *, top: int | None = None) -> DataFrame:
@@ -50,10 +50,10 @@ def store_rank_by_country(spark: SparkSession, source: Source, *, top: int | Non
 
 def store_yearly_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Units per store and year, against the store's previous year with sales. Undated sales come last."""
-    sales = _dated_store_sales(Portfolio.of(spark, source))
+    sales = _store_sales(Portfolio.of(spark, source), "sale_year")
     by_year = Window.partitionBy("store_id").orderBy(F.asc_nulls_last("sales_year"))
     return (
-        totals(sales, "store_id", "store_name", F.year("sale_date").alias("sales_year"))
+        totals(sales, "store_id", "store_name", F.col("sale_year").alias("sales_year"))
         .select("store_id", "store_name", "sales_year", "units_sold")
         .withColumn("previous_year_units", F.lag("units_sold").over(by_year))
         .withColumn("yoy_growth_percentage", rounded_growth_percent("units_sold", "previous_year_units"))
@@ -68,7 +68,7 @@ def store_monthly_trend(spark: SparkSession, source: Source, *, years: int = 4)
     """
     portfolio = Portfolio.of(spark, source)
     cutoff = portfolio.stored(SALES).agg(F.add_months(F.max("sale_date"), -12 * years)).scalar()
-    recent = _dated_store_sales(portfolio).where(F.col("sale_date") >= cutoff)
+    recent = _store_sales(portfolio, "sale_date").where(F.col("sale_date") >= cutoff)
     by_month = Window.partitionBy("store_id").orderBy("sales_month")
     return (
         totals(recent, "store_id", "store_name", month_start("sale_date").alias("sales_month"))
@@ -92,7 +92,7 @@ def store_monthly_calendar(
 
     Growth and the rolling year therefore compare true calendar months.
     """
-    sales = _dated_store_sales(Portfolio.of(spark, source)).where(F.col("sale_date").between(start, as_of))
+    sales = _store_sales(Portfolio.of(spark, source), "sale_date").where(F.col("sale_date").between(start, as_of))
     months = sales.groupBy("store_id", month_start("sale_date").alias("sales_month")).agg(
         F.sum("units_sold").alias("monthly_units")
     )

@@ -1,18 +1,22 @@
-"""How soon after the sale claims are filed.
+"""How soon after the sale claims are filed, and how long they then wait.
 
-Claims without a sale, and those with an unknown or negative delay, are left out. Quantiles are exact and
-still cheap: Spark keeps one counter per distinct delay, and there are only as many of those as days.
+Delay reports leave out claims without a sale, and those with an unknown or negative delay. Quantiles are
+exact and still cheap: Spark keeps one counter per distinct delay, and there are only as many as days.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimtally.defaults import AS_OF
 from claimtally.functions.ratios import percent, rounded_percent, rounded_ratio
+from claimtally.functions.text import OPEN_STATES, repair_state
 from claimtally.operators.portfolio import Portfolio, Source
+from claimtally.schema import WARRANTY
 
 # Days after the sale at which the share of claims filed so far is reported.
 FILING_DEADLINES = (30, 90, 180, 365)
@@ -94,3 +98,30 @@ def claim_timing_by_product(spark: SparkSession, source: Source) -> DataFrame:
         )
         .join(portfolio.products, "product_id", "left_semi")
     )
+
+
+def open_claim_backlog(
+    spark: SparkSession, source: Source, *, as_of: date = AS_OF, overdue_days: int = 30
+) -> DataFrame:
+    """The claims that still need work on ``as_of``, per country of sale and repair state, with their age.
+
+    A claim without a known sale or store is work all the same, and falls under the null country. An undated
+    claim is counted but has no age.
+    """
+    portfolio = Portfolio.of(spark, source)
+    age = F.datediff(F.lit(as_of), "claim_date")
+    waiting = (
+        portfolio.distinct(WARRANTY)
+        .withColumn("repair_state", repair_state(F.col("repair_status")))
+        .where(F.col("repair_state").isin(*OPEN_STATES) & (age.isNull() | (age >= 0)))
+    )
+    return (
+        portfolio.with_store(portfolio.join_claims(waiting, portfolio.claimed_sales, "left"))
+        .groupBy("country", "repair_state")
+        .agg(
+            F.count("*").alias("open_claims"),
+            F.count_if(age > overdue_days).alias("overdue_claims"),
+            F.median(age).alias("median_age_days"),
+            F.max(age).alias("oldest_age_days"),
+        )
+    )

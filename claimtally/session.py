@@ -15,13 +15,21 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Huge pages exist only on Linux; the first option lets other systems ignore them.
+_THROUGHPUT_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+
 
 def _single_machine_settings(cores: int, memory: str) -> dict[str, str]:
     """One wave of tasks per stage, and memory pages small enough that short tasks start quickly."""
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(_THROUGHPUT_JVM_OPTIONS),
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
         "spark.buffer.pageSize": "2m",

@@ -59,6 +59,12 @@ class Delivery:
         """The data lines delivered for a table, typed by :func:`parse_records`."""
         return parse_records(self.lines(table), table)
 
+    def empty_files(self, table: Table) -> list[str]:
+        """The names of delivered files without a single byte, which leave no trace among the lines."""
+        if self._is_archived(table):
+            return []
+        return [file.name for file in storage.list_matching(self._spark, self._file_pattern(table)) if not file.size]
+
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The lines of arriving files. Pass each micro-batch through :func:`lines_of_batch`."""
         if self._is_archived(table):
@@ -124,7 +130,8 @@ def _number_lines(text: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
         .select("file_name", "block_start", (lines_before + 1 - F.col("first_position")).alias("shift"))
     )
-    return text.join(blocks, ["file_name", "block_start"]).select(
+    # Written out, the blocks have a known size, and Spark can broadcast them instead of shuffling the lines.
+    return text.join(storage.materialise(blocks, "blocks"), ["file_name", "block_start"]).select(
         "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
     )
 
@@ -143,6 +150,12 @@ def is_malformed(fields: Column, table: Table) -> Column:
     return ~F.array_size(fields).eqNullSafe(len(table.fields))
 
 
+def field_values(lines: DataFrame, table: Table, name: str) -> DataFrame:
+    """The text at the place of one column in every data line: a cheap look, without any validation."""
+    fields = lines.where(is_data_line()).select(split_fields(F.col("line_text")).alias("fields"))
+    return fields.select(field_text(F.get("fields", table.columns.index(name))).alias(name))
+
+
 def _first_problem(table: Table) -> Column:
     def text(name: str) -> Column:
         return F.col(f"{name}_text")

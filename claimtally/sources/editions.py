@@ -14,20 +14,19 @@ folder has one writer at a time.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from claimtally.concurrency import JobPool
 from claimtally.sources import storage
 
 _MARKER = "_edition.json"
-_CONCURRENT_WRITES = 8
 
 # Standard CSV that reads back unchanged: doubled quotes, spaces kept, empty text apart from null.
 _WRITE_OPTIONS = {
@@ -47,11 +46,15 @@ _READ_OPTIONS = {
 
 @dataclass(frozen=True)
 class _StoredTable:
-    """``parts`` maps a label to a folder, relative to the output folder."""
+    """``parts`` maps a label to a folder, relative to the output folder.
+
+    ``bucketing`` is the ``column``, the number of ``buckets`` and the ``catalog_name`` of a bucketed table.
+    """
 
     file_format: str
     schema: dict[str, Any]
     parts: dict[str, str]
+    bucketing: dict[str, Any] | None = None
 
 
 class Edition:
@@ -86,6 +89,8 @@ class Edition:
         folders = self.folders(name, only)
         if not folders:
             return self._no_rows(schema)
+        if table.bucketing:
+            return self._read_bucketed(folders[0], schema, **table.bucketing)
         reader = self._spark.read.format(table.file_format).options(**_READ_OPTIONS[table.file_format])
         return reader.schema(schema).load(folders)
 
@@ -107,6 +112,15 @@ class Edition:
         self._tables[name].parts.update(earlier)
         return added
 
+    def write_bucketed(self, name: str, frame: DataFrame, column: str, buckets: int) -> DataFrame:
+        """Replace a table with one bucketed by a column, so that joins on that column need no shuffle."""
+        bucketing = {"column": column, "buckets": buckets, "catalog_name": f"claimtally_{name}_{uuid.uuid4().hex}"}
+        writer = frame.write.format("parquet").bucketBy(buckets, column).sortBy(column)
+        writer.saveAsTable(bucketing["catalog_name"], path=storage.qualified(self._spark, self.path(name)))
+        parts = {str(self.number): self._relative(name)}
+        self._tables[name] = _StoredTable("parquet", frame.schema.jsonValue(), parts, bucketing)
+        return self.read(name)
+
     def write_partitions(
         self, name: str, frame: DataFrame, column: str, keep: Callable[[str], bool] | None = None
     ) -> None:
@@ -121,24 +135,25 @@ class Edition:
         self._tables[name] = _StoredTable("parquet", frame.drop(column).schema.jsonValue(), parts)
 
     def write_all(
-        self,
-        replace: Mapping[str, DataFrame] | None = None,
-        *,
-        append: Mapping[str, DataFrame] | None = None,
-        file_format: str = "parquet",
+        self, replace: Mapping[str, DataFrame] | None = None, *, append: Mapping[str, DataFrame] | None = None
     ) -> dict[str, DataFrame]:
         """Write independent tables as concurrent Spark jobs. Returns the written rows by name."""
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-
-            def submit(action, tables, *options):
-                return {
-                    name: pool.submit(inheritable_thread_target(self._spark)(action), name, frame, *options)
-                    for name, frame in (tables or {}).items()
-                }
-
-            writes = submit(self.write, replace, file_format) | submit(self.append, append)
+        with JobPool(self._spark) as pool:
+            writes = {name: pool.submit(self.write, name, rows) for name, rows in (replace or {}).items()}
+            writes |= {name: pool.submit(self.append, name, rows) for name, rows in (append or {}).items()}
         return {name: write.result() for name, write in writes.items()}
 
+    def _read_bucketed(
+        self, folder: str, schema: StructType, column: str, buckets: int, catalog_name: str
+    ) -> DataFrame:
+        # Spark learns of buckets only from a catalog, and this session's may not know the table yet.
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {catalog_name} ({schema.toDDL()}) USING parquet "
+            f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {buckets} BUCKETS LOCATION :folder",
+            {"folder": storage.qualified(self._spark, folder)},
+        )
+        return self._spark.table(catalog_name)
+
     def _no_rows(self, schema: StructType | str) -> DataFrame:
         # The limit lets the optimiser see that the frame is empty and drop joins with it.
         return self._spark.createDataFrame([], schema).limit(0)

@@ -4,14 +4,15 @@ from pathlib import Path
 import pytest
 
 from claimtally import build_session
-from claimtally.operators.skew import HOT_KEY_ROWS_SETTING
 from tests import datasets
-from tests.helpers import settings
+from tests.helpers import AS_ON_A_CLUSTER, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("claimtally-tests", local_cores=8)
+    # Test queries are over before the optimising compiler would pay off.
+    quick_start = {"spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"}
+    session = build_session("claimtally-tests", local_cores=8, settings=quick_start)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -49,8 +50,20 @@ def empty(tmp_path_factory) -> str:
     return datasets.write_dataset(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def folder(request) -> str:
+    """The dataset that an indirect parameter names."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def dataset(tmp_path_factory):
+    """Writes a dataset from rows. Unless told otherwise it has one store, one category and one product."""
+    usual = {"stores": [datasets.store()], "categories": [("C1", "Phones")], "products": [datasets.product()]}
+    return lambda **contents: datasets.write_dataset(tmp_path_factory.mktemp("dataset"), **usual | contents)
+
+
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Take the paths that huge tables would: no join is small enough to broadcast, and busy keys are hot."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "20"}):
+    with settings(spark, AS_ON_A_CLUSTER):
         yield

@@ -50,10 +50,14 @@ def book(*trades: tuple[list, list]) -> dict[str, list]:
     }
 
 
+def arrow_table(schema, table_rows) -> pa.Table:
+    records = [dict(zip(schema.names, row, strict=True)) for row in table_rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def write_parquet(path: Path, schema, table_rows) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    records = [dict(zip(schema.names, row, strict=True)) for row in table_rows]
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
+    pq.write_table(arrow_table(schema, table_rows), path)
 
 
 def write_dataset(folder: Path, **contents) -> str:
@@ -136,8 +140,8 @@ def write_awkward(folder: Path, seed: int = 7) -> str:
         store("S2", "Harbour", " portby", "Norland"),
         store("S3", 'The "Hub", East', None, "Norland"),
         store("S4", None, "", None),
-        store("S5", "Kiosk", "Ville", "Coréa"),
-        store("S6", " Padded ", "Ville", "Coréa"),
+        store("S5", "Kiosk", "Ville", "Cor\u00e9a"),
+        store("S6", " Padded ", "Ville", "Core\u0301a"),
         store("S7", "Never counts units", "Portby", "Norland"),
         store("S8", "Never opened", "Far  Out", None),
     ]

@@ -1,12 +1,27 @@
-"""Comparing results, and looking at plans."""
+"""Building frames, comparing results and interrupting jobs."""
 
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from claimtally.operators.skew import HOT_KEY_ROWS_SETTING
+from claimtally.sources.editions import Edition
+from tests.datasets import arrow_table
+
+# The paths that huge tables would take: no join is small enough to broadcast, and busy keys are hot.
+AS_ON_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "20"}
+
+
+def frame(spark, schema: StructType | str, table_rows) -> DataFrame:
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(schema, table_rows))
 
 
 def duck(folder: str, sql: str) -> pa.Table:
@@ -59,3 +74,18 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_at(*table_names: str, after: int = 0):
+    """Expect the block to be stopped as it is about to write one of the tables, ``after`` so many writes."""
+    write, writes = Edition.write, count()
+
+    def write_or_stop(edition, name, *arguments):
+        if name in table_names and next(writes) >= after:
+            raise RuntimeError("made-up stop")
+        return write(edition, name, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
+        patch.setattr(Edition, "write", write_or_stop)
+        yield

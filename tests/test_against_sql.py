@@ -1,5 +1,9 @@
-"""Every query that has a plain SQL statement returns what DuckDB makes of that statement."""
+"""Every query that has a plain SQL statement returns what DuckDB makes of that statement.
 
+Each runs on ordinary trade, on awkward rows with the plans that a cluster would choose, and on empty tables.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,27 +11,36 @@ import pytest
 import claimtally
 from claimtally.catalog import queries
 from claimtally.crosscheck import sql_for
-from tests.helpers import assert_same_rows, duck
+from tests.helpers import AS_ON_A_CLUSTER, assert_same_rows, duck, settings
 
 STATED = {name: query for name, query in queries().items() if sql_for(query)}
-every_stated_query = pytest.mark.parametrize("query", STATED.values(), ids=STATED)
+SETTINGS_BY_DATASET = {"medium": {}, "awkward": AS_ON_A_CLUSTER, "empty": {}}
 
 
-def test_every_statement_belongs_to_a_query():
-    statements = Path(claimtally.__file__).parent.glob("*/sql/*.sql")
-    assert {path.stem for path in statements} == set(STATED)
+@pytest.fixture(scope="module")
+def answers(spark, request):
+    """Both answers to each selected case. The cases are tiny, so several run at once, each in its own session."""
 
+    def answer(query, folder, values):
+        session = spark.newSession()
+        with settings(session, values):
+            return query(session, folder).toArrow(), duck(folder, sql_for(query))
 
-@every_stated_query
-def test_on_ordinary_trade(spark, medium, query):
-    assert_same_rows(query(spark, medium), duck(medium, sql_for(query)))
+    pool = ThreadPoolExecutor(4)
+    cases = [item.callspec.params for item in request.session.items if item.function is test_query_agrees_with_sql]
+    yield {
+        (name, data): pool.submit(answer, STATED[name], request.getfixturevalue(data), SETTINGS_BY_DATASET[data])
+        for name, data in ((case["name"], case["data"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@every_stated_query
-def test_on_awkward_rows_with_hot_keys(spark, awkward, as_on_a_cluster, query):
-    assert_same_rows(query(spark, awkward), duck(awkward, sql_for(query)))
+@pytest.mark.parametrize("data", SETTINGS_BY_DATASET)
+@pytest.mark.parametrize("name", STATED)
+def test_query_agrees_with_sql(answers, name, data):
+    assert_same_rows(*answers[name, data].result())
 
 
-@every_stated_query
-def test_on_empty_tables(spark, empty, query):
-    assert_same_rows(query(spark, empty), duck(empty, sql_for(query)))
+def test_every_statement_belongs_to_a_query():
+    statements = Path(claimtally.__file__).parent.glob("*/sql/*.sql")
+    assert {path.stem for path in statements} == set(STATED)
