@@ -20,6 +20,7 @@ _OPTION_FORMS: dict[str, dict[str, Any]] = {
     "int": {"type": int},
     "float": {"type": float},
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    "str": {},
     "Dataset": {"metavar": "FOLDER"},
     "Sequence[int]": {"type": int, "nargs": "+"},
     "Sequence[date]": {"type": date.fromisoformat, "nargs": "+", "metavar": "YYYY-MM-DD"},

@@ -147,9 +147,9 @@ class Portfolio:
         return _with_dimension(self.with_product(rows), self.categories, "category_id", "known_category")
 
     def fold_unknown_stores(self, rows: DataFrame) -> DataFrame:
-        """Set unknown store ids to null. Mistyped ids are countless; stores plus one group are not."""
-        known = self.with_store(rows).withColumn("store_id", F.when(F.col("known_store"), F.col("store_id")))
-        return known.select(rows.columns)
+        """Set unknown store ids to null, so that there are at most as many groups as stores, plus one."""
+        store_id = F.when(F.col("known_store"), F.col("store_id"))
+        return self.with_store(rows).withColumn("store_id", store_id).select(rows.columns)
 
     def fold_unknown_products(self, rows: DataFrame) -> DataFrame:
         """Set unknown product ids to null."""

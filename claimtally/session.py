@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +13,6 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -23,6 +24,8 @@ _THROUGHPUT_JVM_OPTIONS = (
     "-XX:ReservedCodeCacheSize=512m",
 )
 
+_settings_lock = threading.RLock()
+
 
 def _single_machine_settings(cores: int, memory: str) -> dict[str, str]:
     """One wave of tasks per stage, and memory pages small enough that short tasks start quickly."""
@@ -50,3 +53,17 @@ def build_session(
         chosen.update(_single_machine_settings(local_cores, local_memory))
     chosen.update(settings or {})
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a short block, apply those of the settings that the user has not chosen."""
+    with _settings_lock:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

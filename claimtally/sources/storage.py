@@ -10,6 +10,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimtally.session import temporary_defaults
+
+# Without this, a cached frame keeps all its shuffle partitions, however few rows it has.
+_COALESCE_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 class Entry(NamedTuple):
     """A file or folder in a listing."""
@@ -86,7 +91,9 @@ def materialise(frame: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors for the length of a block. Spark recomputes whatever is lost."""
+    with temporary_defaults(frame.sparkSession, _COALESCE_CACHES):
+        frame.persist()
     try:
-        yield frame.persist()
+        yield frame
     finally:
         frame.unpersist()

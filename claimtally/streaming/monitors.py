@@ -1,4 +1,7 @@
-"""Streams of typed sales and claims that keep running figures current."""
+"""Streams of typed sales and claims that keep running figures current.
+
+The static tables come from ``source``. The streamed one arrives in the folder ``arrivals``, or else beside them.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from claimtally.defaults import AS_OF, MIN_EXPOSURE
 from claimtally.functions import rules
 from claimtally.functions.dates import month_start
-from claimtally.operators.portfolio import Portfolio
+from claimtally.operators.portfolio import Portfolio, Source
 from claimtally.operators.totals import against_portfolio, stack, totals, with_revenue
 from claimtally.schema import SALES, WARRANTY
 from claimtally.sources.editions import Edition, OutputFolder
@@ -29,14 +32,20 @@ _WATCH_LIST_SCHEMA = (
 
 
 def stream_quality_monitor(
-    spark: SparkSession, folder: str, output_dir: str | None = None, *, as_of: date = AS_OF, pace: Pace = Pace()
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    arrivals: str | None = None,
+    as_of: date = AS_OF,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Count the broken quality rules in arriving sales per sending store, as ``store_quality``.
 
     Every row counts, copies too: the subject is what the store sends, not what it sold.
     """
-    portfolio = Portfolio.of(spark, folder)
-    sales = stream_table(spark, folder, SALES, pace.files_per_batch)
+    portfolio = Portfolio.of(spark, source)
+    sales = stream_table(spark, arrivals or source, SALES, pace.files_per_batch)
     faults = rules.sale_faults(as_of)
     counts = (
         portfolio.with_product(portfolio.with_store(sales))
@@ -56,14 +65,19 @@ def stream_quality_monitor(
 
 
 def stream_store_monthly_units(
-    spark: SparkSession, folder: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    arrivals: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep ``store_months`` current: sales, units and revenue per known store and month of sale.
 
     A sale counts once however often it is sent, and in its own month however late it comes.
     """
-    portfolio = Portfolio.of(spark, folder)
-    sales = stream_table(spark, folder, SALES, pace.files_per_batch).where(F.col("sale_date").isNotNull())
+    portfolio = Portfolio.of(spark, source)
+    sales = stream_table(spark, arrivals or source, SALES, pace.files_per_batch).where(F.col("sale_date").isNotNull())
 
     def add_to_totals(new_sales: DataFrame, edition: Edition) -> None:
         product_months = (
@@ -82,9 +96,10 @@ def stream_store_monthly_units(
 
 def stream_product_risk_watch(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     output_dir: str | None = None,
     *,
+    arrivals: str | None = None,
     min_exposure: int = MIN_EXPOSURE,
     pace: Pace = Pace(),
 ) -> DataFrame:
@@ -93,8 +108,8 @@ def stream_product_risk_watch(
     The sales are taken as they stand. Each claim also raises the portfolio's rate, so the list is drawn up
     afresh from the running counts after every batch, and products can drop off it.
     """
-    portfolio = Portfolio.of(spark, folder)
-    claims = stream_table(spark, folder, WARRANTY, pace.files_per_batch).select("claim_id", "sale_id")
+    portfolio = Portfolio.of(spark, source)
+    claims = stream_table(spark, arrivals or source, WARRANTY, pace.files_per_batch).select("claim_id", "sale_id")
 
     @cache
     def sold() -> tuple[DataFrame, DataFrame]:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimtally.session import temporary_defaults
 from claimtally.sources.editions import Edition, OutputFolder
 from claimtally.sources.storage import cached
 
@@ -46,19 +46,6 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return stamped.groupBy(*stream.columns).agg(is_new.alias("is_new")).where("is_new").drop("is_new")
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the user has not set, for as long as it takes to start a query."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def run_stream(
     stream: DataFrame,
     output: OutputFolder,
@@ -84,7 +71,7 @@ def run_stream(
             publish_once(batch, batch_id)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _state_on_disk(stream.sparkSession):
+    with temporary_defaults(stream.sparkSession, _STATE_SETTINGS):
         query = (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(publish_once if output_mode == "append" else advance_state_and_publish)

@@ -252,7 +252,13 @@ def test_there_are_as_many_peer_groups_as_distinct_mixes_up_to_five(spark, datas
 
 def test_planted_incidents_lead_the_unusual_months(spark, dataset):
     rng = random.Random(11)
-    incidents = {("S1", 5): "surge", ("S2", 9): "closure", ("S3", 12): "mix", ("S4", 15): "timing", ("S5", 20): "outcome"}
+    incidents = {
+        ("S1", 5): "surge",
+        ("S2", 9): "closure",
+        ("S3", 12): "mix",
+        ("S4", 15): "timing",
+        ("S5", 20): "outcome",
+    }
     sales, claims = [], []
     for number in range(12):
         for month in range(24):
