@@ -8,6 +8,7 @@ chain is therefore not held against any store.
 from __future__ import annotations
 
 from datetime import date
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ from claimtally.sources.storage import materialise
 
 _SIGNALS = ("volume", "mix", "timing", "outcome")
 
+# At least this share of a store's months is taken to be ordinary.
+_ORDINARY_SHARE = 0.8
+
 
 def _observations(portfolio: Portfolio, start: date, as_of: date) -> DataFrame:
     """Counts per signal, store, month and level: sales by category, and claims by delay and by repair state.
@@ -117,11 +121,23 @@ def _composition_surprise(observations: DataFrame) -> DataFrame:
     )
 
 
-def _standard_score() -> Column:
-    """A chi-squared deviance as standard deviations above normal (Wilson and Hilferty), at least 0."""
-    variance = 2 / (9 * F.col("freedom"))
-    score = (F.cbrt(F.col("deviance") / F.col("freedom")) - (1 - variance)) / F.sqrt(variance)
-    return F.greatest(F.when(F.col("freedom") > 0, score), F.lit(0.0))
+def _with_score(surprises: DataFrame) -> DataFrame:
+    """Add ``score``: the deviance in standard deviations above normal, and at least 0.
+
+    The cube root of a chi-squared value is nearly normal (Wilson and Hilferty). That allows for chance, but
+    a large store also varies for ordinary reasons, and against chance alone all its months would stand out.
+    So the scale is widened until most of the store's own months fit it.
+    """
+    freedom = F.nullifzero("freedom")
+    root = F.cbrt(F.col("deviance") / freedom)
+    variance = 2 / (9 * freedom)
+    mean, deviation = 1 - variance, F.sqrt(variance)
+    ordinary_limit = mean + NormalDist().inv_cdf(_ORDINARY_SHARE) * deviation
+    # A month with only one possible level cannot surprise, and counts as entirely ordinary.
+    excess = F.zeroifnull(root / ordinary_limit)
+    scale = F.percentile(excess, _ORDINARY_SHARE).over(Window.partitionBy("signal", "store_id"))
+    score = (root / F.greatest(scale, F.lit(1.0)) - mean) / deviation
+    return surprises.withColumn("score", F.greatest(score, F.lit(0.0)))
 
 
 def unusual_store_months(
@@ -134,7 +150,7 @@ def unusual_store_months(
 ) -> DataFrame:
     """Rank every store month by how unusual its volume, product mix, claim timing and repair outcomes are.
 
-    Each signal is scored in standard deviations, which allows for small stores being noisier.
+    Each signal is scored in standard deviations of the store's own variation, so stores of any size compare.
     ``anomaly_score`` is the length of the four scores together, ``main_signal`` names the largest, and
     ``needs_review`` is set from ``threshold`` on.
     """
@@ -147,7 +163,7 @@ def unusual_store_months(
 
     most_unusual_first = Window.orderBy(F.desc("anomaly_score"), "store_id", "month")
     return (
-        surprises.withColumn("score", _standard_score())
+        _with_score(surprises)
         .groupBy("store_id", "month")
         .agg(
             of("volume", "observed").alias("sales"),

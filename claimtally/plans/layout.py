@@ -49,11 +49,18 @@ class MonthlySales:
     def read(self) -> DataFrame:
         return self._output.read(_TABLE)
 
-    def read_period(self, first_day: date, last_day: date = date.max) -> DataFrame:
+    def read_period(self, first_day: date, last_day: date | None = None) -> DataFrame:
         """The sales of a period, both days included. Only its months' folders are listed or opened."""
-        first, last = _label(first_day), _label(last_day)
-        months = self._output.read(_TABLE, only=lambda label: first <= label <= last)
-        return months.where(F.col("sale_date").between(first_day, last_day))
+
+        def overlaps(label: str) -> bool:
+            if label == _UNDATED:
+                return False
+            month = tuple(map(int, label.rsplit("-", 1)))
+            has_ended = last_day is not None and month > (last_day.year, last_day.month)
+            return month >= (first_day.year, first_day.month) and not has_ended
+
+        sales = self._output.read(_TABLE, only=overlaps).where(F.col("sale_date") >= first_day)
+        return sales.where(F.col("sale_date") <= last_day) if last_day else sales
 
     @staticmethod
     def _by_month(sales: DataFrame) -> DataFrame:

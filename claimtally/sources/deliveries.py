@@ -23,6 +23,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from claimtally.functions.csv_fields import field_text, read_value, split_fields
 from claimtally.schema import TABLES, Table
+from claimtally.session import temporary_defaults
 from claimtally.sources import storage
 from claimtally.sources.tables import file_stream, stream_parquet
 
@@ -36,6 +37,9 @@ LINE_SCHEMA = StructType(
 LINE_COLUMNS = LINE_SCHEMA.names
 LINE_ORDER = ["file_name", "line_no"]
 
+# Otherwise Spark looks for a stream's log at the file pattern, and prints a stack trace for finding no folder.
+_PLAIN_FILES = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
+
 
 class Delivery:
     """The delivered files in a dataset folder."""
@@ -84,7 +88,8 @@ class Delivery:
     def _read_lines(self, table: Table) -> DataFrame:
         if self._is_archived(table):
             return self._spark.read.schema(LINE_SCHEMA).parquet(self._archive(table))
-        text = _in_reading_order(_with_origin(self._spark.read.text(self._file_pattern(table))))
+        with temporary_defaults(self._spark, _PLAIN_FILES):
+            text = _in_reading_order(_with_origin(self._spark.read.text(self._file_pattern(table))))
         # Numbering takes two passes, which must see the files split in the same way.
         return _number_lines(storage.materialise(text, f"{table.name}-lines"))
 

@@ -79,14 +79,16 @@ class Edition:
 
     def folders(self, name: str, only: Callable[[str], bool] | None = None) -> list[str]:
         """The folders that hold a table, optionally only the partitions whose value passes a test."""
+        if name not in self._tables:
+            raise FileNotFoundError(f"No finished run has written {name!r} to {self._root}")
         parts = self._tables[name].parts
         return [f"{self._root}/{part}" for label, part in parts.items() if only is None or only(label)]
 
     def read(self, name: str, only: Callable[[str], bool] | None = None) -> DataFrame:
         """A table, optionally only the partitions whose value passes a test."""
+        folders = self.folders(name, only)
         table = self._tables[name]
         schema = StructType.fromJson(table.schema)
-        folders = self.folders(name, only)
         if not folders:
             return self._no_rows(schema)
         if table.bucketing:
@@ -181,10 +183,7 @@ class OutputFolder:
 
     def read(self, name: str, only: Callable[[str], bool] | None = None) -> DataFrame:
         """The current version of a table, optionally only the partitions whose value passes a test."""
-        edition = self.current()
-        if name not in edition.table_names:
-            raise FileNotFoundError(f"No finished run has written {name!r} to {self.path}")
-        return edition.read(name, only)
+        return self.current().read(name, only)
 
     @contextmanager
     def publish(self, **note: Any) -> Iterator[Edition]:

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from claimtally import OutputFolder
+from claimtally import OutputFolder, Portfolio
 from claimtally.functions.dates import shift_month
 from claimtally.models import anomalies, credibility, demand, frequency, peers, propensity
 from claimtally.models.factors import fit_factors
@@ -288,6 +288,24 @@ def test_planted_incidents_lead_the_unusual_months(spark, dataset):
     }
 
 
+def test_the_ordinary_swings_of_large_stores_are_not_incidents(spark, dataset):
+    rng = random.Random(2)
+    volumes = {
+        (f"S{number}", shift_month(day("2020-01-01"), month)): round(2000 * rng.uniform(0.8, 1.2))
+        for number in range(12)
+        for month in range(48)
+    }
+    volumes["S3", day("2022-05-01")] = 400
+    months = frame(spark, "store_id string, sale_date date, n int", [(*key, n) for key, n in volumes.items()])
+    sales = months.selectExpr("*", "explode(sequence(1, n)) AS serial").selectExpr(
+        "concat_ws('/', store_id, sale_date, serial) AS sale_id", "*", "'P1' AS product_id", "1 AS quantity"
+    )
+    others = Portfolio.of(spark, dataset(stores=[store(f"S{number}") for number in range(12)]))
+    portfolio = Portfolio.from_frames(**{table.name: others.stored(table) for table in TABLES} | {"store_sales": sales})
+    flagged = anomalies.unusual_store_months(spark, portfolio, as_of=day("2023-12-31")).where("needs_review")
+    assert rows(flagged, "store_id", "month") == [("S3", day("2022-05-01"))]
+
+
 def test_unusual_months_have_finite_scores_on_awkward_rows(spark, awkward, as_on_a_cluster):
     result = anomalies.unusual_store_months(spark, awkward).toPandas()
     assert not result.duplicated(["store_id", "month"]).any()
