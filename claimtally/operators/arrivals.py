@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.operators.skew import find_hot_keys, lookup_join
 from claimtally.schema import SALES, WARRANTY
 from claimtally.sources.editions import Edition
 
@@ -20,10 +19,10 @@ _ARRIVED_CLAIMS = "arrived_claims"
 
 
 class Arrivals(NamedTuple):
-    """What a batch adds: the sales seen for the first time, and the claims newly joined to their sale."""
+    """What a batch adds: the sales seen for the first time, and the sales, old or new, that gain ``claims``."""
 
     sales: DataFrame
-    paired_claims: DataFrame
+    claimed_sales: DataFrame
 
 
 def _unseen(batch: DataFrame, seen: DataFrame, key: str, date_column: str) -> DataFrame:
@@ -37,8 +36,12 @@ def _unseen(batch: DataFrame, seen: DataFrame, key: str, date_column: str) -> Da
     return batch.dropDuplicates([key]).join(rivals, key, "left_anti")
 
 
+def _with_claim_count(sales: DataFrame, claims: DataFrame) -> DataFrame:
+    return sales.join(claims.groupBy("sale_id").agg(F.count("*").alias("claims")), "sale_id")
+
+
 def admit(edition: Edition, sales: DataFrame, claims: DataFrame) -> Arrivals:
-    """Record a batch in an open edition. Over all batches, each sale and each pair is returned once."""
+    """Record a batch in an open edition. Over all batches, each sale and each claim on a sale is reported once."""
     old_sales = edition.read_or_empty(_ARRIVED_SALES, SALES.struct)
     old_claims = edition.read_or_empty(_ARRIVED_CLAIMS, WARRANTY.struct)
     added = edition.write_all(
@@ -48,8 +51,5 @@ def admit(edition: Edition, sales: DataFrame, claims: DataFrame) -> Arrivals:
         }
     )
     new_sales, new_claims = added[_ARRIVED_SALES], added[_ARRIVED_CLAIMS]
-    all_claims = edition.read(_ARRIVED_CLAIMS)
-    hot_sale_ids = find_hot_keys(all_claims, "sale_id")
-    on_new_sales = lookup_join(all_claims, new_sales, "sale_id", "inner", hot_sale_ids)
-    on_old_sales = lookup_join(new_claims, old_sales, "sale_id", "inner", hot_sale_ids)
-    return Arrivals(new_sales, on_new_sales.unionByName(on_old_sales))
+    on_new_sales = _with_claim_count(new_sales, edition.read(_ARRIVED_CLAIMS))
+    return Arrivals(new_sales, on_new_sales.unionByName(_with_claim_count(old_sales, new_claims)))

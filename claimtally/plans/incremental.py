@@ -46,7 +46,7 @@ class ExperienceLedger:
             parts = [
                 edition.read_or_empty(_TABLE, _SCHEMA),
                 new.sales.select(*cell, F.lit(1).alias("sales_exposure"), F.col("quantity").alias("units_sold")),
-                new.paired_claims.select(*cell, F.lit(1).alias("claims")),
+                new.claimed_sales.select(*cell, "claims"),
             ]
             edition.write(_TABLE, totals(stack(parts), "sale_month", "product_id").fillna(0))
 

@@ -1,4 +1,10 @@
-"""Joining the stream of claims to the stream of sales."""
+"""Joining the stream of claims to the stream of sales.
+
+A stream-stream join would put all claims on a placeholder receipt into one partition of its state. Here the
+state is an aggregate that serves as an index instead, with one row per sale id and one per claim. A claim
+*asks* for its sale by touching that sale's row, which makes Spark emit the row. However many claims ask,
+their requests are merged before the shuffle, and a batch costs no more for the sales that came before it.
+"""
 
 from __future__ import annotations
 
@@ -7,22 +13,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from claimtally.defaults import FIRST_YEAR_DAYS
-from claimtally.operators.arrivals import admit
+from claimtally.operators.skew import find_hot_keys, lookup_join
 from claimtally.operators.totals import stack
 from claimtally.schema import SALES, WARRANTY
 from claimtally.sources.editions import Edition, OutputFolder
 from claimtally.sources.tables import stream_table
-from claimtally.streaming.runner import Pace, run_stream
+from claimtally.streaming.runner import Pace, batch_time, run_stream
 
+_SALE_DETAILS = ["sale_date", "store_id", "product_id"]
+_CLAIM_DETAILS = ["claim_date", "repair_status"]
 _MATCH_SCHEMA = StructType(
-    [
-        *WARRANTY.struct,
-        *(SALES.struct[name] for name in ("sale_date", "store_id", "product_id")),
-        StructField("days_to_claim", IntegerType()),
-    ]
+    [*WARRANTY.struct, *(SALES.struct[name] for name in _SALE_DETAILS), StructField("days_to_claim", IntegerType())]
 )
 
 
+def _claims_and_wanted_sales(sales: DataFrame, claims: DataFrame) -> DataFrame:
+    """Per batch, in update mode: the claims seen for the first time, and the known sales that are wanted.
+
+    A sale's row has no ``claim_id``. It is wanted if a claim of this batch asks for it, or if it has just
+    arrived after claims of earlier batches asked in vain, in which case it is marked as ``awaited``.
+    """
+    events = stack(
+        [
+            sales.select("sale_id", *_SALE_DETAILS, batch_time().alias("arrived")),
+            claims.withColumn("arrived", batch_time()),
+            claims.select("sale_id", batch_time().alias("asked")),
+        ]
+    )
+    this_batch = F.max(F.coalesce("arrived", "asked"))
+    is_new = F.min("arrived") == this_batch
+    index = events.groupBy("sale_id", "claim_id").agg(
+        *[F.max(name).alias(name) for name in _SALE_DETAILS + _CLAIM_DETAILS],
+        is_new.alias("is_new"),
+        (F.max("asked") == this_batch).alias("asked_now"),
+        (is_new & (F.min("asked") < this_batch)).alias("awaited"),
+    )
+    new_claim = F.col("claim_id").isNotNull() & F.col("is_new")
+    wanted_sale = F.col("sale_date").isNotNull() & (F.col("asked_now") | F.col("awaited"))
+    return index.where(new_claim | wanted_sale)
+
+
+def _with_sale(claims: DataFrame, sales: DataFrame, how: str) -> DataFrame:
+    details = sales.select("sale_id", *_SALE_DETAILS)
+    return lookup_join(claims, details, "sale_id", how, find_hot_keys(claims, "sale_id"))
+
+
 def stream_claim_sale_match(
     spark: SparkSession,
     folder: str,
@@ -33,18 +68,23 @@ def stream_claim_sale_match(
 ) -> DataFrame:
     """Append each claim filed ``within_days`` of its sale to ``matched_claims``, once both have arrived.
 
-    Either may come first, and nothing is too late. A stream-stream join would therefore hold every row in
-    its state for ever, with all claims on a placeholder receipt in one partition. The two streams are
-    merged instead, and what has arrived is kept in Parquet tables, where hot sale ids can be split off.
+    Either may come first, and nothing is too late. A claim that comes first is appended to ``early_claims``,
+    where its sale picks it up.
     """
-    sales = stream_table(spark, folder, SALES, pace.files_per_batch).withColumn("is_sale", F.lit(True))
-    claims = stream_table(spark, folder, WARRANTY, pace.files_per_batch).withColumn("is_sale", F.lit(False))
+    sales = stream_table(spark, folder, SALES, pace.files_per_batch).dropna(subset="sale_date")
+    claims = stream_table(spark, folder, WARRANTY, pace.files_per_batch).dropna(subset=["claim_date", "sale_id"])
 
     def match(batch: DataFrame, edition: Edition) -> None:
-        new = admit(edition, batch.where(F.col("is_sale")), batch.where(~F.col("is_sale")))
-        pairs = new.paired_claims.withColumn("days_to_claim", F.datediff("claim_date", "sale_date"))
-        in_time = pairs.where(F.col("days_to_claim").between(0, within_days))
-        edition.append("matched_claims", in_time.select(_MATCH_SCHEMA.names))
+        is_sale = F.col("claim_id").isNull()
+        pairs = _with_sale(batch.where(~is_sale).select(WARRANTY.columns), batch.where(is_sale), "left")
+        early = pairs.where(F.col("sale_date").isNull()).select(WARRANTY.columns)
+        awaited = batch.where("awaited")
+        if not awaited.isEmpty():
+            pairs = pairs.unionByName(_with_sale(edition.read("early_claims"), awaited, "inner"))
+        pairs = pairs.withColumn("days_to_claim", F.datediff("claim_date", "sale_date"))
+        in_time = pairs.where(F.col("days_to_claim").between(0, within_days)).select(_MATCH_SCHEMA.names)
+        edition.write_all(append={"matched_claims": in_time, "early_claims": early})
 
-    edition = run_stream(stack([sales, claims]), OutputFolder(spark, output_dir), match, pace)
+    output = OutputFolder(spark, output_dir)
+    edition = run_stream(_claims_and_wanted_sales(sales, claims), output, match, pace, "update")
     return edition.read_or_empty("matched_claims", _MATCH_SCHEMA)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.session import temporary_defaults
 from claimtally.sources.editions import Edition, OutputFolder
-from claimtally.sources.storage import cached
+from claimtally.sources.storage import work_folder
 
 # State that remembers every id outgrows the heap, so it is kept on disk and checkpointed as changes.
 _STATE_SETTINGS = {
@@ -34,14 +34,18 @@ class Pace:
     interval: str | None = None
 
 
+def batch_time() -> Column:
+    """The time of the current micro-batch. Spark fixes one per batch, and reuses it on a replay."""
+    return F.current_timestamp()
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that first brings it. Run the result in update mode.
 
     Streaming ``dropDuplicates`` shuffles every copy of a row to one task. An aggregate merges the copies
     beforehand, and a row is new exactly when the batch that last brought it is also the first.
     """
-    # In a stream this is the time of the micro-batch: one value per batch, and the same on a replay.
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    stamped = stream.withColumn("batch_time", batch_time())
     is_new = F.min("batch_time") == F.max("batch_time")
     return stamped.groupBy(*stream.columns).agg(is_new.alias("is_new")).where("is_new").drop("is_new")
 
@@ -65,10 +69,11 @@ def run_stream(
                 apply_batch(batch, edition)
 
     def advance_state_and_publish(batch: DataFrame, batch_id: int) -> None:
-        # State moves on only if every partition of the batch is computed, replayed or not.
-        with cached(batch):
-            batch.count()
-            publish_once(batch, batch_id)
+        # Computing a stateful batch is what moves the state on. It must happen in full and just once, replayed
+        # or not, so the batch is written out and only that copy is used.
+        copy = work_folder(output.spark, "batch")
+        batch.write.parquet(copy)
+        publish_once(output.spark.read.schema(batch.schema).parquet(copy), batch_id)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with temporary_defaults(stream.sparkSession, _STATE_SETTINGS):
