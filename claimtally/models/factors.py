@@ -6,13 +6,16 @@ maximum-likelihood fit of a Poisson model.
 
 The cells stay on the executors and each step is one aggregate over them. Only the parameters travel: one
 number per level, and the number of levels is checked first.
+
+Cells have the attributes, ``sales_exposure`` and ``claims``; null is a level like any other. A fit returns
+one row per ``attribute`` and ``level``, with its totals and ``factor``, and one row for the base rate.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -40,24 +43,23 @@ _MAX_LEVELS = 1_000_000
 _SMALL_LEVEL_CLAIMS = 20
 
 
-def fit_factors(
-    cells: DataFrame,
-    attributes: Sequence[str],
-    *,
-    sweeps: int,
-    tolerance: float | None = None,
-    prior_claims: Mapping[str, float] | None = None,
+def fit_in_sweeps(
+    cells: DataFrame, attributes: Sequence[str], sweeps: int, prior_claims: Mapping[str, float] | None = None
 ) -> DataFrame:
     """Balance the attributes in the given order, ``sweeps`` times over, starting from factors of 1.
 
-    ``cells`` has the attributes, ``sales_exposure`` and ``claims``; null is a level like any other. With a
-    ``tolerance``, the attribute furthest out of balance always goes next, until every level's expected
-    claims are that close to its claims; needing more steps than ``sweeps`` allows is an error. Without one,
-    ``prior_claims`` can pull an attribute's factors toward 1, as if each level also had that many claims,
+    ``prior_claims`` pulls an attribute's factors toward 1, as if each level also had that many claims,
     exactly as expected.
-
-    Returns one row per ``attribute`` and ``level`` with its totals and ``factor``, and one for the base rate.
     """
+    return _fit(cells, attributes, lambda balance: balance.sweep(sweeps, prior_claims or {}))
+
+
+def fit_to_tolerance(cells: DataFrame, attributes: Sequence[str], tolerance: float, max_steps: int) -> DataFrame:
+    """Balance whichever attribute is furthest off, until no level misses its claims by more than that share."""
+    return _fit(cells, attributes, lambda balance: balance.converge(tolerance, max_steps))
+
+
+def _fit(cells: DataFrame, attributes: Sequence[str], schedule: Callable[[_Balance], None]) -> DataFrame:
     spark = cells.sparkSession
     as_text = [F.col(name).cast("string").alias(name) for name in attributes]
     with cached(cells.select(*as_text, "sales_exposure", "claims")) as cells:
@@ -71,10 +73,7 @@ def fit_factors(
         slotted = _look_up(cells, slots, attributes, "slot").drop(*attributes)
         with cached(slotted):
             balance = _Balance(slotted, levels, attributes)
-            if tolerance is None:
-                balance.sweep(sweeps, prior_claims or {})
-            else:
-                balance.converge(tolerance, sweeps * len(attributes))
+            schedule(balance)
     return spark.createDataFrame(balance.factor_table())
 
 

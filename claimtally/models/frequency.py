@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.functions.bands import catalog_price_band, exact_age_band
-from claimtally.models.factors import BASE_RATE, fit_factors, with_rate
+from claimtally.models.factors import BASE_RATE, fit_in_sweeps, fit_to_tolerance, with_rate
 from claimtally.operators.portfolio import Portfolio, Source
 from claimtally.operators.totals import totals
 from claimtally.sources.editions import OutputFolder
@@ -28,7 +28,7 @@ def store_product_relativities(spark: SparkSession, source: Source, *, sweeps: i
         .withColumnsRenamed({"product_id": "product", "store_id": "store"})
     )
     return (
-        fit_factors(cells, ["product", "store"], sweeps=sweeps)
+        fit_in_sweeps(cells, ["product", "store"], sweeps)
         .where(F.col("attribute") != BASE_RATE)
         .withColumnsRenamed({"attribute": "group_type", "level": "group_id", "factor": "relativity"})
     )
@@ -40,7 +40,7 @@ def claim_frequency_model(
     output_dir: str | None = None,
     *,
     tolerance: float = 0.005,
-    max_sweeps: int = 500,
+    max_steps: int = 2_000,
 ) -> DataFrame:
     """Fit a Poisson model on category, country, price band and product age, and return its cells.
 
@@ -58,7 +58,7 @@ def claim_frequency_model(
     observed = totals(sales, *_RATING_ATTRIBUTES).select(*_RATING_ATTRIBUTES, "sales_exposure", "claims")
     with OutputFolder(spark, output_dir).publish() as edition:
         cells = edition.write("cells", observed)
-        fitted = fit_factors(cells, _RATING_ATTRIBUTES, sweeps=max_sweeps, tolerance=tolerance)
+        fitted = fit_to_tolerance(cells, _RATING_ATTRIBUTES, tolerance, max_steps)
         edition.write("factors", fitted.coalesce(1))
     return with_rate(cells, fitted, _RATING_ATTRIBUTES).select(
         *cells.columns, (F.col("sales_exposure") * F.col("rate")).alias("expected_claims")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimtally.defaults import FIRST_YEAR_DAYS
 from claimtally.functions.bands import exact_age_band
-from claimtally.models.factors import fit_factors, with_rate
+from claimtally.models.factors import fit_in_sweeps, with_rate
 from claimtally.operators.portfolio import Portfolio, Source
 from claimtally.schema import SALES
 from claimtally.sources.editions import OutputFolder
@@ -62,7 +62,7 @@ def learn_propensity(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(_ATTRIBUTES)
         .agg(F.count("*").alias("sales_exposure"), F.count_if("claimed").alias("claims"))
     )
-    return fit_factors(cells, _ATTRIBUTES, sweeps=1, prior_claims=_PRIOR_CLAIMS)
+    return fit_in_sweeps(cells, _ATTRIBUTES, sweeps=1, prior_claims=_PRIOR_CLAIMS)
 
 
 def score_sales(spark: SparkSession, source: Source, model_dir: str) -> DataFrame:

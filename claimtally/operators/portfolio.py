@@ -76,13 +76,15 @@ class Portfolio:
             self._opened[table.name] = self._open_table(table)
         return self._opened[table.name]
 
+    def replacing_sales(self, stored_sales: DataFrame) -> Portfolio:
+        """The same claims and dimensions, with other stored sales."""
+        return Portfolio(
+            lambda table: stored_sales if table is SALES else self.stored(table), unique_keys=self._unique_keys
+        )
+
     def where_sales(self, condition: Column | str) -> Portfolio:
         """The portfolio of the sales that meet a condition, which is applied at the scan."""
-
-        def open_table(table: Table) -> DataFrame:
-            return self.stored(table).where(condition) if table is SALES else self.stored(table)
-
-        return Portfolio(open_table, unique_keys=self._unique_keys)
+        return self.replacing_sales(self.stored(SALES).where(condition))
 
     def distinct(self, table: Table, *columns: str) -> DataFrame:
         """One row per key, with the key and the given columns, or with all columns if none are given."""

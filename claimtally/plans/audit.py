@@ -7,14 +7,37 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimtally.concurrency import JobPool
 from claimtally.defaults import AS_OF
 from claimtally.functions import rules
 from claimtally.operators.portfolio import Portfolio, Source
 from claimtally.operators.totals import stack
 from claimtally.reports import quality
-from claimtally.schema import SALES, WARRANTY
+from claimtally.schema import PRODUCTS, SALES, STORES, WARRANTY, Table
 from claimtally.sources.editions import OutputFolder
-from claimtally.sources.storage import cached
+from claimtally.sources.storage import cached, materialise
+
+
+def _with_reasons(portfolio: Portfolio, sales: DataFrame, as_of: date) -> DataFrame:
+    described = portfolio.with_product(portfolio.with_store(sales))
+    return described.select(*SALES.columns, rules.fault_list(rules.sale_faults(as_of)).alias("reasons"))
+
+
+def _faulty_rows(portfolio: Portfolio, as_of: date) -> DataFrame:
+    """The stored sale rows that break any rule."""
+    return _with_reasons(portfolio, portfolio.stored(SALES), as_of).dropna(subset="reasons").drop("reasons")
+
+
+def _repeated_or_claimed(portfolio: Portfolio) -> DataFrame:
+    """The id, date and ``row_count`` of each sale that is stored more than once or named by a claim."""
+    claimed = portfolio.stored(WARRANTY).select("sale_id").distinct().withColumn("claimed", F.lit(True))
+    return (
+        portfolio.stored(SALES)
+        .groupBy("sale_id")
+        .agg(F.min("sale_date").alias("sale_date"), F.count("*").alias("row_count"))
+        .join(claimed, "sale_id", "left")
+        .where((F.col("row_count") > 1) | F.col("claimed"))
+    )
 
 
 def data_quality_audit(
@@ -22,31 +45,37 @@ def data_quality_audit(
 ) -> DataFrame:
     """Run every integrity check and return the violations per check. Findings never stop the run.
 
-    Publishes the offending rows under each check's name, ``sale_date_range`` and ``summary``.
+    Publishes the offending rows under each check's name, ``sale_date_range`` and ``summary``. The sales that
+    can matter are picked out first, by one scan and one shuffle, and the checks then run on those few.
     """
     portfolio = Portfolio.of(spark, source)
-    sales = portfolio.stored(SALES)
+    with JobPool(spark) as pool:
+        picks = (_faulty_rows(portfolio, as_of), _repeated_or_claimed(portfolio))
+        faulty_rows, notable_ids = pool.map(materialise, picks, ("faulty-sales", "notable-sales"))
+    faulty, notable = portfolio.replacing_sales(faulty_rows), portfolio.replacing_sales(notable_ids)
+
+    def without(parent: Table) -> DataFrame:
+        return faulty_rows.join(portfolio.stored(parent), parent.key, "left_anti").select(SALES.columns)
+
     checks = {
-        "duplicate_sale_id": quality.repeated_ids(spark, portfolio, SALES),
+        "duplicate_sale_id": notable_ids.where(F.col("row_count") > 1).drop("sale_date"),
         "duplicate_claim_id": quality.repeated_ids(spark, portfolio, WARRANTY),
-        "sale_without_store": sales.join(portfolio.stores, "store_id", "left_anti").select(SALES.columns),
-        "sale_without_product": sales.join(portfolio.products, "product_id", "left_anti").select(SALES.columns),
-        "claim_without_sale": quality.claims_without_sale(spark, portfolio),
-        "invalid_quantity": quality.invalid_quantities(spark, portfolio),
+        "sale_without_store": without(STORES),
+        "sale_without_product": without(PRODUCTS),
+        "claim_without_sale": quality.claims_without_sale(spark, notable),
+        "invalid_quantity": quality.invalid_quantities(spark, faulty),
         "invalid_price": quality.invalid_prices(spark, portfolio),
-        "claim_before_sale": quality.claims_before_sale(spark, portfolio),
-        "sale_before_launch": quality.sales_before_launch(spark, portfolio),
+        "claim_before_sale": quality.claims_before_sale(spark, notable),
+        "sale_before_launch": quality.sales_before_launch(spark, faulty),
         "store_missing_location": quality.stores_without_location(spark, portfolio),
         "product_missing_category": quality.products_without_category(spark, portfolio),
-        "future_sale": quality.future_sales(spark, portfolio, as_of=as_of),
+        "future_sale": quality.future_sales(spark, faulty, as_of=as_of),
     }
     with OutputFolder(spark, output_dir).publish(as_of=as_of.isoformat()) as edition:
         written = edition.write_all(checks | {"sale_date_range": quality.sale_date_range(spark, portfolio)})
-        counts = (
-            written[name].agg(F.lit(name).alias("check_name"), F.count("*").alias("violations"))
-            for name in checks
-        )
-        edition.write("summary", stack(counts).coalesce(1))
+        findings = stack(written[name].select(F.lit(name).alias("check")) for name in checks)
+        counts = findings.agg(*[F.count_if(F.col("check") == name).alias(name) for name in checks])
+        edition.write("summary", counts.unpivot([], list(checks), "check_name", "violations"))
     return edition.read("summary")
 
 
@@ -59,12 +88,7 @@ def quarantine_bad_records(
     once. A claim follows its sale into quarantine, so every clean claim has a clean sale.
     """
     portfolio = Portfolio.of(spark, source)
-
-    def judge(sales: DataFrame) -> DataFrame:
-        described = portfolio.with_product(portfolio.with_store(sales))
-        return described.select(*SALES.columns, rules.fault_list(rules.sale_faults(as_of)).alias("reasons"))
-
-    claimed_sales = judge(portfolio.claimed_sales).select(
+    claimed_sales = _with_reasons(portfolio, portfolio.claimed_sales, as_of).select(
         "sale_id", "sale_date", F.col("reasons").isNotNull().alias("bad_sale")
     )
     claim_faults = {
@@ -76,7 +100,7 @@ def quarantine_bad_records(
         *WARRANTY.columns, rules.fault_list(claim_faults).alias("reasons")
     )
     # Copies get the same verdict, so sales are split first and each part is de-duplicated on its own.
-    sales = judge(portfolio.stored(SALES))
+    sales = _with_reasons(portfolio, portfolio.stored(SALES), as_of)
     clean = F.col("reasons").isNull()
     with OutputFolder(spark, output_dir).publish(as_of=as_of.isoformat()) as edition, cached(claims):
         written = edition.write_all(

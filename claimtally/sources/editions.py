@@ -60,9 +60,7 @@ class _StoredTable:
 class Edition:
     """The tables of an output folder as one run left them, and the ``note`` that the run recorded."""
 
-    def __init__(
-        self, folder: OutputFolder, number: int, tables: dict[str, _StoredTable], note: dict[str, Any]
-    ):
+    def __init__(self, folder: OutputFolder, number: int, tables: dict[str, _StoredTable], note: dict[str, Any]):
         self._spark = folder.spark
         self._root = folder.path
         self._tables = tables
@@ -74,7 +72,7 @@ class Edition:
         return sorted(self._tables)
 
     def path(self, name: str) -> str:
-        """Where this edition keeps the table or other artefact of that name."""
+        """Where this edition keeps what it writes under that name."""
         return f"{self._root}/{self._relative(name)}"
 
     def folders(self, name: str, only: Callable[[str], bool] | None = None) -> list[str]:
@@ -173,13 +171,20 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/") if path else storage.work_folder(spark, "output")
+        self._seen: list[int] = []
 
     def child(self, name: str) -> OutputFolder:
         return OutputFolder(self.spark, f"{self.path}/{name}")
 
     def current(self) -> Edition:
         """The newest finished edition; number 0, without tables or note, if there is none."""
-        return self._newest_finished(self._numbers())
+        for number in reversed(self._numbers()):
+            marker_path = f"{self.path}/{number:06d}/{_MARKER}"
+            if storage.exists(self.spark, marker_path):
+                marker = json.loads(storage.read_text(self.spark, marker_path))
+                tables = {name: _StoredTable(**table) for name, table in marker["tables"].items()}
+                return Edition(self, number, tables, marker["note"])
+        return Edition(self, 0, {}, {})
 
     def read(self, name: str, only: Callable[[str], bool] | None = None) -> DataFrame:
         """The current version of a table, optionally only the partitions whose value passes a test."""
@@ -191,39 +196,30 @@ class OutputFolder:
 
         Tables and entries of the note that the block does not set carry over from the current edition.
         """
-        numbers = self._numbers()
-        current = self._newest_finished(numbers)
+        current = self.current()
         tables = dict(current._tables)
-        edition = Edition(self, max(numbers, default=0) + 1, tables, current.note | note)
+        edition = Edition(self, max(self._numbers(), default=0) + 1, tables, current.note | note)
         yield edition
         marker = {"note": edition.note, "tables": {name: asdict(table) for name, table in tables.items()}}
         storage.create_text(self.spark, edition.path(_MARKER), json.dumps(marker))
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier editions that no current table needs, for a retention job to expire."""
+    def unused_paths(self) -> list[str]:
+        """The tables and markers of earlier editions that are no longer needed, for a retention job to expire."""
         current = self.current()
-        in_use = {
-            "/".join(part.split("/")[:2])
-            for table in current._tables.values()
-            for part in table.parts.values()
-        }
+        in_use = {tuple(part.split("/")[:2]) for table in current._tables.values() for part in table.parts.values()}
         earlier = [
-            f"{number:06d}/{entry.name}"
+            (f"{number:06d}", entry.name)
             for number in self._numbers()
             if number < current.number
-            for entry in storage.list_matching(self.spark, f"{self.path}/{number:06d}/[!_.]*")
+            for entry in storage.list_matching(self.spark, f"{self.path}/{number:06d}/[!.]*")
         ]
-        return [f"{self.path}/{part}" for part in earlier if part not in in_use]
+        return ["/".join([self.path, *part]) for part in earlier if part not in in_use]
 
     def _numbers(self) -> list[int]:
-        entries = storage.list_matching(self.spark, f"{self.path}/{'[0-9]' * 6}*")
-        return sorted(int(entry.name) for entry in entries if entry.name.isdigit())
-
-    def _newest_finished(self, numbers: list[int]) -> Edition:
-        for number in reversed(numbers):
-            marker_path = f"{self.path}/{number:06d}/{_MARKER}"
-            if storage.exists(self.spark, marker_path):
-                marker = json.loads(storage.read_text(self.spark, marker_path))
-                tables = {name: _StoredTable(**table) for name, table in marker["tables"].items()}
-                return Edition(self, number, tables, marker["note"])
-        return Edition(self, 0, {}, {})
+        """The editions begun, in order. A stream adds one per batch, so the folder is listed only once."""
+        if not self._seen:
+            entries = storage.list_matching(self.spark, f"{self.path}/{'[0-9]' * 6}*")
+            self._seen = sorted(int(entry.name) for entry in entries if entry.name.isdigit())
+        while self._seen and storage.exists(self.spark, f"{self.path}/{self._seen[-1] + 1:06d}"):
+            self._seen.append(self._seen[-1] + 1)
+        return self._seen

@@ -49,7 +49,7 @@ def test_a_huge_quoted_field_is_read_whole(spark):
 def test_dates(spark):
     readable = ["2024-02-29", "29-02-2024", "29/02/2024"]
     unreadable = ["2023-02-29", "31/04/2024", "02/29/2024", "29-02/2024", "2024/02/29", "1-2-2024", "29-02-24"]
-    unreadable += [" 2024-02-29", "2024-02-29 ", "2024-02-29T10", "2024-02", "0000-01-01", "45123", "2024-02-29 "]
+    unreadable += [" 2024-02-29", "2024-02-29 ", "2024-02-29T10", "2024-02", "0000-01-01", "45123", "2024-02-29\u2028"]
     records = parsed(spark, SALES, [f"R1,{text},S1,P1,1" for text in readable + unreadable])
     expected = [(day("2024-02-29"), None)] * len(readable) + [(None, "bad_date")] * len(unreadable)
     assert rows(records, "sale_date", "problem") == expected
@@ -57,7 +57,7 @@ def test_dates(spark):
 
 def test_quantities(spark):
     readable = {"0": 0, "-3": -3, "000000000007": 7, "2147483647": 2**31 - 1, "-2147483648": -(2**31), "": None}
-    unreadable = ["2147483648", "+1", " 1", "1 ", "1.0", "1e2", "-", "٣"]
+    unreadable = ["2147483648", "+1", " 1", "1 ", "1.0", "1e2", "-", "\u0663"]
     records = parsed(spark, SALES, [f"R1,,S1,P1,{text}" for text in [*readable, *unreadable]])
     expected = [(value, None) for value in readable.values()] + [(None, "bad_quantity")] * len(unreadable)
     assert rows(records, "quantity", "problem") == expected
@@ -99,7 +99,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, line_en
 
 
 def test_compressed_files_and_byte_order_marks(spark, tmp_path):
-    text = f"﻿{header(SALES)}\nR1,02/01/2021,S1,P1,3".encode()
+    text = f"\ufeff{header(SALES)}\nR1,02/01/2021,S1,P1,3".encode()
     (tmp_path / "sales_a.csv.gz").write_bytes(gzip.compress(text))
     (tmp_path / "sales_b.csv").write_bytes(text)
     sold = ("R1", day("2021-01-02"), "S1", "P1", 3, None)
@@ -108,7 +108,7 @@ def test_compressed_files_and_byte_order_marks(spark, tmp_path):
 
 def test_headers_may_vary_in_case_and_spacing_but_not_in_order(spark, tmp_path):
     files = {f"{table.file_stems[-1]}.csv": [header(table)] for table in TABLES}
-    files["category.csv"] = ["﻿ Category ID\t,CATEGORY_NAME ", "C1,Phones", "", "C2"]
+    files["category.csv"] = ["\ufeff Category ID\t,CATEGORY_NAME\u00a0", "C1,Phones", "", "C2"]
     files["stores.csv"] = ["store_name,store_id,city,country"]
     files["warranty.csv"] = ["claim  id,claim_date,sale_id,repair_status"]
     report = check_csv_headers(spark, write_files(tmp_path, files))

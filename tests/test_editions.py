@@ -23,7 +23,7 @@ def test_a_rerun_replaces_what_it_writes_and_keeps_the_rest(spark, output):
     assert rows(output.read("a")) == [(7,)]
     assert rows(output.read("b")) == [(0,)]
     assert output.current().note == {"author": "first", "run": 2}
-    assert output.unused_folders() == [f"{output.path}/000001/a"]
+    assert output.unused_paths() == [f"{output.path}/000001/_edition.json", f"{output.path}/000001/a"]
 
 
 def test_nothing_is_visible_before_the_run_ends(spark, output):

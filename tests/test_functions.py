@@ -87,7 +87,7 @@ def test_month_arithmetic(spark):
 
 
 def test_normal_form_keeps_accents_but_not_how_they_were_typed(spark):
-    labels = frame(spark, "label string", [("  RÉPARÉ  vite ",), ("Repare\tvite",)])
+    labels = frame(spark, "label string", [("  RE\u0301PARE\u0301  vite ",), ("Repare\tvite",)])
     assert rows(labels.select(normal_form(F.col("label")))) == [("réparé vite",), ("repare\tvite",)]
 
 

@@ -15,7 +15,7 @@ from claimtally.reports import risk, scenarios, scores, timing
 from claimtally.schema import SALES, TABLES, WARRANTY
 from claimtally.sources.deliveries import Delivery
 from tests.datasets import archived_files, day, header, sale, stored_rows, write_files
-from tests.helpers import assert_same_rows, duck, frame, rows, sorted_rows, stopping_at
+from tests.helpers import assert_same_rows, duck, frame, rows, stopping_at
 
 
 @pytest.fixture(scope="module")

@@ -11,7 +11,7 @@ import pytest
 from claimtally import OutputFolder, Portfolio
 from claimtally.functions.dates import shift_month
 from claimtally.models import anomalies, credibility, demand, frequency, peers, propensity
-from claimtally.models.factors import fit_factors
+from claimtally.models.factors import fit_to_tolerance
 from claimtally.schema import SALES, TABLES, WARRANTY
 from tests.datasets import book, claim, day, product, sale, store, stored_rows, trade
 from tests.helpers import assert_same_rows, duck, frame, rows
@@ -102,7 +102,7 @@ def test_a_fit_that_does_not_balance_is_an_error(spark):
     schema = "a string, b string, sales_exposure bigint, claims bigint"
     entangled = frame(spark, schema, [("x", "x", 1000, 100), ("x", "y", 10, 50), ("y", "y", 1000, 400)])
     with pytest.raises(ArithmeticError):
-        fit_factors(entangled, ["a", "b"], sweeps=2, tolerance=1e-6)
+        fit_to_tolerance(entangled, ["a", "b"], tolerance=1e-6, max_steps=4)
 
 
 @on("medium", "awkward")
