@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A report pack generates more classes than the default 100, and would compile them anew on every run.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Huge pages exist only on Linux; the first option lets other systems ignore them.
