@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtally.catalog import queries
+from claimtally.registry import queries
 from claimtally.session import build_session
 from claimtally.sources.editions import OutputFolder
 from claimtally.streaming.runner import Pace

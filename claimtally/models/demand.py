@@ -27,6 +27,9 @@ _CLOSURE_SALES = 8.0
 # No single bend takes expected sales below this share of the store's level.
 _LOWEST_BEND = 0.05
 
+# A month counts for at most this many of the store's busy months. More is a one-off, not demand.
+_ONE_OFF_MULTIPLE = 4
+
 
 def _weighted_mean(value: Column, weight: Column, window: WindowSpec) -> Column:
     return F.try_divide(F.sum(weight * value).over(window), F.sum(weight).over(window))
@@ -83,6 +86,13 @@ def with_expected_sales(calendar: DataFrame) -> DataFrame:
     )
 
 
+def _without_one_offs(calendar: DataFrame) -> DataFrame:
+    """Damp months such as a backlog booked on one day, which would bend the store and the chain for years."""
+    busy_month = F.percentile(F.nullifzero("sales"), 0.75).over(Window.partitionBy("store_id"))
+    ceiling = _ONE_OFF_MULTIPLE * F.ceil(busy_month)
+    return calendar.withColumn("sales", F.when(F.col("sales") > ceiling, ceiling).otherwise(F.col("sales")))
+
+
 def _chain_outlook(calendar: DataFrame) -> DataFrame:
     """Per month, the chain's sales under steady growth and fixed seasons, and its usual units per sale.
 
@@ -103,7 +113,7 @@ def _chain_outlook(calendar: DataFrame) -> DataFrame:
         .select(
             "month",
             F.exp(F.col("typical_log") + F.zeroifnull(growth) * later).alias("chain_sales"),
-            # The median month, so that a few bulk orders do not raise every forecast.
+            # The median month, so that bulk orders and one-offs do not raise every forecast.
             F.median("units_per_sale").over(all_months).alias("units_per_sale"),
         )
     )
@@ -136,7 +146,8 @@ def store_demand_forecast(
     month = F.col("month")
     in_history = (month > long_ago) & (month < first_month)
     calendar = fill_months(months, "store_id", "month", last_month)
-    calendar = materialise(calendar.withColumn("sales", F.when(in_history, F.col("sales"))), "store-months")
+    calendar = calendar.withColumn("sales", F.when(in_history, F.col("sales")))
+    calendar = materialise(_without_one_offs(calendar), "store-months")
     # Null for a store whose first sale lies within the horizon.
     was_open = F.max(F.when(month == shift_month(first_month, -1), F.col("trading")))
     forecast = F.when(F.col("was_open"), F.col("expected_sales") * F.col("units_per_sale")).otherwise(0.0)

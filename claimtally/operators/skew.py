@@ -24,13 +24,13 @@ _MAX_HOT_KEYS = 2_000
 _PROBE_HITS = 50
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> list[str | None]:
+def find_hot_keys(rows: DataFrame, key: Column | str) -> list[str | None]:
     """The values of ``key``, null included, with roughly more rows than ``spark.claimtally.hotKeyRows``."""
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     hits = min(threshold, _PROBE_HITS)
-    counts = rows.select(key).sample(hits / threshold, seed=0).groupBy(key).count()
-    heaviest = counts.where(F.col("count") >= hits).orderBy(F.desc("count"), key).limit(_MAX_HOT_KEYS)
-    return [row[key] for row in heaviest.collect()]
+    counts = rows.sample(hits / threshold, seed=0).select(key).toDF("key").groupBy("key").count()
+    heaviest = counts.where(F.col("count") >= hits).orderBy(F.desc("count"), "key").limit(_MAX_HOT_KEYS)
+    return [row.key for row in heaviest.collect()]
 
 
 def _is_hot(key: str, hot_keys: Sequence[str | None]) -> Column:

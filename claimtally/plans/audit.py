@@ -46,7 +46,7 @@ def data_quality_audit(
     """Run every integrity check and return the violations per check. Findings never stop the run.
 
     Publishes the offending rows under each check's name, ``sale_date_range`` and ``summary``. The sales that
-    can matter are picked out first, by one scan and one shuffle, and the checks then run on those few.
+    can matter are picked out first, in two scans and one shuffle, and the checks then run on those few.
     """
     portfolio = Portfolio.of(spark, source)
     with JobPool(spark) as pool:

@@ -19,17 +19,20 @@ from claimtally.sources.deliveries import (
     LINE_ORDER,
     Dataset,
     Delivery,
-    field_values,
     is_data_line,
     is_malformed,
     parse_records,
+    unchecked_field,
 )
 from claimtally.sources.editions import OutputFolder
 from claimtally.sources.storage import cached
 
 
 def check_csv_headers(spark: SparkSession, dataset: Dataset) -> DataFrame:
-    """Before a load: each file's normalised header, whether it fits its table, and its malformed lines."""
+    """Before a load: each file's normalised header, whether it fits its table, and its malformed lines.
+
+    The delivery need not include every table.
+    """
     delivery = Delivery.of(spark, dataset)
 
     def check(table: Table) -> DataFrame:
@@ -45,7 +48,10 @@ def check_csv_headers(spark: SparkSession, dataset: Dataset) -> DataFrame:
             F.count_if(malformed).alias("malformed_lines"),
         )
 
-    return stack(check(table) for table in TABLES)
+    checks = [check(table) for table in TABLES if delivery.includes(table)]
+    if not checks:
+        raise FileNotFoundError(f"There are no delivered files in {dataset}")
+    return stack(checks)
 
 
 def read_sales_csv(spark: SparkSession, dataset: Dataset) -> DataFrame:
@@ -61,7 +67,7 @@ def judge_lines(lines: DataFrame, table: Table, loaded_rows: Callable[[Table], D
     the same key); ``loaded``.
     """
     hot_keys = {
-        owner.key: find_hot_keys(field_values(lines, table, owner.key), owner.key) if owner.is_fact else []
+        owner.key: find_hot_keys(lines, unchecked_field(table, owner.key)) if owner.is_fact else []
         for owner in (table, *table.parents)
     }
     problem, outcome = F.col("problem"), F.col("outcome")

@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A report pack generates more classes than the default 100, and would compile them anew on every run.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Beyond the default 128 groups, sketches and quantiles would sort every row instead of hashing it.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
 }
 
 # Huge pages exist only on Linux; the first option lets other systems ignore them.

@@ -5,6 +5,7 @@ A dataset folder holds the delivery of each table in one of two forms, shown her
 * the files themselves: ``sales.csv``, ``sales_<anything>.csv`` or ``sales/<anything>.csv``, each
   optionally compressed as ``.csv.gz`` or ``.csv.bz2``;
 * a line archive, ``sales_csv.parquet``, with one row per line: ``file_name``, ``line_no``, ``line_text``.
+  Where there is one, it stands for the files, and they are not read.
 
 Line 1 of a file is its header, and no record spans lines. File names are unique within a delivery, and a
 later file has a greater name, so ``(file_name, line_no)`` orders all lines from oldest to newest.
@@ -53,6 +54,10 @@ class Delivery:
     def of(cls, spark: SparkSession, dataset: Dataset) -> Delivery:
         return dataset if isinstance(dataset, cls) else cls(spark, dataset)
 
+    def includes(self, table: Table) -> bool:
+        """Whether anything at all was delivered for a table."""
+        return self._is_archived(table) or bool(storage.list_matching(self._spark, self._file_pattern(table)))
+
     def lines(self, table: Table) -> DataFrame:
         """Every line delivered for a table, headers and empty lines included."""
         if table.name not in self._lines:
@@ -155,10 +160,9 @@ def is_malformed(fields: Column, table: Table) -> Column:
     return ~F.array_size(fields).eqNullSafe(len(table.fields))
 
 
-def field_values(lines: DataFrame, table: Table, name: str) -> DataFrame:
-    """The text at the place of one column in every data line: a cheap look, without any validation."""
-    fields = lines.where(is_data_line()).select(split_fields(F.col("line_text")).alias("fields"))
-    return fields.select(field_text(F.get("fields", table.columns.index(name))).alias(name))
+def unchecked_field(table: Table, name: str) -> Column:
+    """The text at the place of one column in ``line_text``, whatever else is wrong with the line."""
+    return field_text(F.get(split_fields(F.col("line_text")), table.columns.index(name)))
 
 
 def _first_problem(table: Table) -> Column:

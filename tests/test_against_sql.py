@@ -9,8 +9,8 @@ from pathlib import Path
 import pytest
 
 import claimtally
-from claimtally.catalog import queries
 from claimtally.crosscheck import sql_for
+from claimtally.registry import queries
 from tests.helpers import AS_ON_A_CLUSTER, assert_same_rows, duck, settings
 
 STATED = {name: query for name, query in queries().items() if sql_for(query)}

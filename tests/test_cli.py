@@ -1,7 +1,7 @@
 import pytest
 
 from claimtally import OutputFolder, cli
-from claimtally.catalog import queries
+from claimtally.registry import queries
 from tests.datasets import book, sale, trade
 from tests.helpers import rows
 

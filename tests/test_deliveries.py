@@ -127,7 +127,11 @@ def test_an_archived_file_without_a_first_line_has_no_header(spark, tmp_path):
     assert rows(check_csv_headers(spark, folder)) == [("sales_csv", "cut.csv", None, False, 1, 0)]
 
 
-def test_an_empty_file_is_reported_without_a_header(spark, tmp_path):
-    files = {f"{table.file_stems[0]}.csv": [header(table)] for table in TABLES} | {"sales_failed.csv": []}
-    report = check_csv_headers(spark, write_files(tmp_path, files)).where("NOT header_ok")
-    assert rows(report) == [("sales_csv", "sales_failed.csv", None, False, 0, 0)]
+def test_an_empty_file_in_a_partial_delivery_is_reported_without_a_header(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        check_csv_headers(spark, str(tmp_path))
+    report = check_csv_headers(spark, write_files(tmp_path, {"sales.csv": [header(SALES)], "sales_failed.csv": []}))
+    assert sorted_rows(report) == [
+        ("sales_csv", "sales.csv", header(SALES), True, 0, 0),
+        ("sales_csv", "sales_failed.csv", None, False, 0, 0),
+    ]

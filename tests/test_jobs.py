@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimtally import OutputFolder, Portfolio
-from claimtally.catalog import queries
 from claimtally.crosscheck import sql_for
 from claimtally.plans import audit, export, incremental, layout, load, merge, refresh, reviews
+from claimtally.registry import queries
 from claimtally.reports import risk, scenarios, scores, timing
 from claimtally.schema import SALES, TABLES, WARRANTY
 from claimtally.sources.deliveries import Delivery

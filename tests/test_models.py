@@ -201,6 +201,14 @@ def test_the_forecast_does_not_see_the_months_that_it_forecasts(spark, awkward,
     assert_same_rows(*forecasts)
 
 
+def test_a_backlog_booked_on_one_day_barely_moves_the_forecast(spark, small, dataset):
+    tables = tables_of(small)
+    backlog = [sale(on="2024-06-03", store_id=tables["stores"][0][0]) for _ in range(3500)]
+    altered = dataset(**tables | {"store_sales": tables["store_sales"] + backlog})
+    before, after = (demand.store_demand_forecast(spark, source).toPandas() for source in (small, altered))
+    assert after.forecast_units.sum() == pytest.approx(before.forecast_units.sum(), rel=0.05)
+
+
 def test_the_forecast_knows_closed_paused_and_new_stores(spark, dataset):
     months = [str(shift_month(day("2022-04-01"), n)) for n in range(36)]
     open_in = {"steady": months * 30, "closed": months[:30], "paused": months[:12] + months[24:], "new": months[-1:]}

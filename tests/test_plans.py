@@ -6,9 +6,9 @@ import re
 import pytest
 
 from claimtally import Portfolio
-from claimtally.catalog import queries
 from claimtally.plans.layout import publish_bucketed_tables
 from claimtally.plans.reviews import BUSINESS_GRAINS
+from claimtally.registry import queries
 from claimtally.reports import products, quality, risk, scores, segments, stores, timing
 from tests.helpers import assert_same_rows, settings
 

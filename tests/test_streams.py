@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -42,9 +44,11 @@ class Landing:
             table_rows = stored_rows(self._source, table)
             random.Random(5).shuffle(table_rows)
             file = self.path / f"{table.name}.parquet" / f"{wave}.parquet"
-            write_parquet(file, table.struct, table_rows[wave::3])
-            years_old = file.stat().st_mtime - wave * 10**8
-            os.utime(file, (years_old, years_old))
+            hidden = file.with_name("_uploading")
+            write_parquet(hidden, table.struct, table_rows[wave::3])
+            years_old = hidden.stat().st_mtime - wave * 10**8
+            os.utime(hidden, (years_old, years_old))
+            hidden.rename(file)
         for table in self._delivered:
             name, lines = sorted(archived_files(self._source, table).items())[-1 - wave]
             write_files(self.path, {name: lines})
@@ -105,6 +109,23 @@ def test_a_product_leaves_the_watch_list_when_the_others_catch_up(spark, dataset
         assert rows(watch_list, "product_id") == listed
 
 
+def test_with_an_interval_a_stream_keeps_running_until_it_is_stopped(spark, awkward, tmp_path):
+    landing = Landing(tmp_path / "in", awkward, [SALES], [])
+    stream = monitors.stream_store_monthly_units
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream, spark, awkward, arrivals=str(landing.path), pace=Pace(interval="1 second"))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for wave in range(3):
+                landing.arrive(wave)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(running.result(), duck(awkward, sql_for(stream)))
+
+
 def test_a_stream_leaves_the_session_as_it_found_it(spark, small):
     before = spark.conf.getAll
     monitors.stream_quality_monitor(spark, small)
