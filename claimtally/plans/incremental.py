@@ -9,16 +9,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.functions.dates import month_start
-from claimtally.operators.arrivals import admit
+from claimtally.operators.arrivals import Arrivals, admit
 from claimtally.operators.portfolio import Portfolio, Source
 from claimtally.operators.totals import stack, totals
 from claimtally.schema import SALES, WARRANTY
-from claimtally.sources.editions import OutputFolder
+from claimtally.sources.editions import Edition, OutputFolder
 
 _TABLE = "monthly_experience"
 _SCHEMA = "sale_month date, product_id string, sales_exposure bigint, units_sold bigint, claims bigint"
 
 
+def post_to_ledger(edition: Edition, new: Arrivals) -> None:
+    """Add new sales and claims to the experience table of an open edition."""
+    cell = [month_start("sale_date").alias("sale_month"), "product_id"]
+    parts = [
+        edition.read_or_empty(_TABLE, _SCHEMA),
+        new.sales.select(*cell, F.lit(1).alias("sales_exposure"), F.col("quantity").alias("units_sold")),
+        new.claimed_sales.select(*cell, "claims"),
+    ]
+    edition.write(_TABLE, totals(stack(parts), "sale_month", "product_id").fillna(0))
+
+
 class ExperienceLedger:
     """A stored table of sales, units and claims per month of sale and product.
 
@@ -40,15 +51,8 @@ class ExperienceLedger:
         applied = self.applied_batches()
         if batch_name in applied:
             return
-        cell = [month_start("sale_date").alias("sale_month"), "product_id"]
         with self._output.publish(batches=[*applied, batch_name]) as edition:
-            new = admit(edition, sales, claims)
-            parts = [
-                edition.read_or_empty(_TABLE, _SCHEMA),
-                new.sales.select(*cell, F.lit(1).alias("sales_exposure"), F.col("quantity").alias("units_sold")),
-                new.claimed_sales.select(*cell, "claims"),
-            ]
-            edition.write(_TABLE, totals(stack(parts), "sale_month", "product_id").fillna(0))
+            post_to_ledger(edition, admit(edition, sales, claims))
 
 
 def _in_period(column: str, start: date | None, end: date | None) -> Column:

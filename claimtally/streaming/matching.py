@@ -13,49 +13,62 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from claimtally.defaults import FIRST_YEAR_DAYS
+from claimtally.operators.arrivals import Arrivals
 from claimtally.operators.skew import find_hot_keys, lookup_join
 from claimtally.operators.totals import stack
+from claimtally.plans.incremental import ExperienceLedger, post_to_ledger
 from claimtally.schema import SALES, WARRANTY
 from claimtally.sources.editions import Edition, OutputFolder
 from claimtally.sources.tables import stream_table
 from claimtally.streaming.runner import Pace, batch_time, run_stream
 
 _SALE_DETAILS = ["sale_date", "store_id", "product_id"]
-_CLAIM_DETAILS = ["claim_date", "repair_status"]
 _MATCH_SCHEMA = StructType(
     [*WARRANTY.struct, *(SALES.struct[name] for name in _SALE_DETAILS), StructField("days_to_claim", IntegerType())]
 )
 
 
-def _claims_and_wanted_sales(sales: DataFrame, claims: DataFrame) -> DataFrame:
-    """Per batch, in update mode: the claims seen for the first time, and the known sales that are wanted.
+def _touched_rows(sales: DataFrame, claims: DataFrame) -> DataFrame:
+    """Per batch, in update mode: the sales and claims that it brings or asks for, if they have arrived.
 
-    A sale's row has no ``claim_id``. It is wanted if a claim of this batch asks for it, or if it has just
-    arrived after claims of earlier batches asked in vain, in which case it is marked as ``awaited``.
+    A sale's row has no ``claim_id``. ``is_new`` marks a first arrival and ``asked_now`` a sale that a claim of
+    this batch names. A sale is ``awaited`` if it has just arrived after earlier claims asked for it in vain.
     """
+    claims = claims.dropna(subset="sale_id")
     events = stack(
         [
-            sales.select("sale_id", *_SALE_DETAILS, batch_time().alias("arrived")),
+            sales.withColumn("arrived", batch_time()),
             claims.withColumn("arrived", batch_time()),
             claims.select("sale_id", batch_time().alias("asked")),
         ]
     )
+    details = [name for name in sales.columns + claims.columns if name not in ("sale_id", "claim_id")]
     this_batch = F.max(F.coalesce("arrived", "asked"))
     is_new = F.min("arrived") == this_batch
     index = events.groupBy("sale_id", "claim_id").agg(
-        *[F.max(name).alias(name) for name in _SALE_DETAILS + _CLAIM_DETAILS],
+        *[F.max(name).alias(name) for name in details],
         is_new.alias("is_new"),
         (F.max("asked") == this_batch).alias("asked_now"),
         (is_new & (F.min("asked") < this_batch)).alias("awaited"),
     )
-    new_claim = F.col("claim_id").isNotNull() & F.col("is_new")
-    wanted_sale = F.col("sale_date").isNotNull() & (F.col("asked_now") | F.col("awaited"))
-    return index.where(new_claim | wanted_sale)
+    return index.dropna(subset="is_new")
 
 
-def _with_sale(claims: DataFrame, sales: DataFrame, how: str) -> DataFrame:
-    details = sales.select("sale_id", *_SALE_DETAILS)
-    return lookup_join(claims, details, "sale_id", how, find_hot_keys(claims, "sale_id"))
+def _new_pairs(batch: DataFrame, edition: Edition) -> DataFrame:
+    """The claims that meet their sale in this batch, each with the sale's details.
+
+    A claim that comes before its sale is appended to ``early_claims``, where the sale later picks it up.
+    """
+
+    def with_sale(claims: DataFrame, sales: DataFrame, how: str) -> DataFrame:
+        details = sales.select("sale_id", *_SALE_DETAILS, F.lit(True).alias("found"))
+        return lookup_join(claims, details, "sale_id", how, find_hot_keys(claims, "sale_id"))
+
+    new_claims = batch.where(F.col("claim_id").isNotNull() & F.col("is_new")).select(WARRANTY.columns)
+    looked_up = with_sale(new_claims, batch.where("asked_now"), "left")
+    edition.append("early_claims", looked_up.where(F.col("found").isNull()).select(WARRANTY.columns))
+    pairs, awaited = looked_up.where("found"), batch.where("awaited")
+    return pairs if awaited.isEmpty() else pairs.unionByName(with_sale(edition.read("early_claims"), awaited, "inner"))
 
 
 def stream_claim_sale_match(
@@ -68,23 +81,36 @@ def stream_claim_sale_match(
 ) -> DataFrame:
     """Append each claim filed ``within_days`` of its sale to ``matched_claims``, once both have arrived.
 
-    Either may come first, and nothing is too late. A claim that comes first is appended to ``early_claims``,
-    where its sale picks it up.
+    Either may come first, and nothing is too late.
     """
-    sales = stream_table(spark, folder, SALES, pace.files_per_batch).dropna(subset="sale_date")
-    claims = stream_table(spark, folder, WARRANTY, pace.files_per_batch).dropna(subset=["claim_date", "sale_id"])
+    sales = stream_table(spark, folder, SALES, pace.files_per_batch).select("sale_id", *_SALE_DETAILS)
+    claims = stream_table(spark, folder, WARRANTY, pace.files_per_batch)
+    touched = _touched_rows(sales.dropna(subset="sale_date"), claims.dropna(subset="claim_date"))
+    concerns_a_claim = F.col("claim_id").isNotNull() | F.col("asked_now") | F.col("awaited")
 
     def match(batch: DataFrame, edition: Edition) -> None:
-        is_sale = F.col("claim_id").isNull()
-        pairs = _with_sale(batch.where(~is_sale).select(WARRANTY.columns), batch.where(is_sale), "left")
-        early = pairs.where(F.col("sale_date").isNull()).select(WARRANTY.columns)
-        awaited = batch.where("awaited")
-        if not awaited.isEmpty():
-            pairs = pairs.unionByName(_with_sale(edition.read("early_claims"), awaited, "inner"))
-        pairs = pairs.withColumn("days_to_claim", F.datediff("claim_date", "sale_date"))
-        in_time = pairs.where(F.col("days_to_claim").between(0, within_days)).select(_MATCH_SCHEMA.names)
-        edition.write_all(append={"matched_claims": in_time, "early_claims": early})
+        pairs = _new_pairs(batch, edition).withColumn("days_to_claim", F.datediff("claim_date", "sale_date"))
+        in_time = pairs.where(F.col("days_to_claim").between(0, within_days))
+        edition.append("matched_claims", in_time.select(_MATCH_SCHEMA.names))
 
-    output = OutputFolder(spark, output_dir)
-    edition = run_stream(_claims_and_wanted_sales(sales, claims), output, match, pace, "update")
+    edition = run_stream(touched.where(concerns_a_claim), OutputFolder(spark, output_dir), match, pace, "update")
     return edition.read_or_empty("matched_claims", _MATCH_SCHEMA)
+
+
+def stream_experience_refresh(
+    spark: SparkSession, folder: str, output_dir: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep the monthly experience per product current from the streams of sales and claims.
+
+    The table is that of an :class:`ExperienceLedger`, but no batch has to read the earlier sales. Feed a
+    folder either this way or by named batches: neither knows what the other has counted.
+    """
+    sales, claims = (stream_table(spark, folder, table, pace.files_per_batch) for table in (SALES, WARRANTY))
+
+    def post(batch: DataFrame, edition: Edition) -> None:
+        new_sales = batch.where(F.col("claim_id").isNull() & F.col("is_new"))
+        post_to_ledger(edition, Arrivals(new_sales, _new_pairs(batch, edition).withColumn("claims", F.lit(1))))
+
+    output = OutputFolder(spark, output_dir)
+    run_stream(_touched_rows(sales, claims), output, post, pace, "update")
+    return ExperienceLedger(spark, output.path).read()

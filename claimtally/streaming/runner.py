@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimtally.session import temporary_defaults
 from claimtally.sources.editions import Edition, OutputFolder
-from claimtally.sources.storage import work_folder
+from claimtally.sources.storage import read_text, work_folder
 
 # State that remembers every id outgrows the heap, so it is kept on disk and checkpointed as changes.
 _STATE_SETTINGS = {
@@ -62,10 +63,15 @@ def run_stream(
     Spark replays a batch that it had not yet marked as done. Each edition records its batch number, so a
     replay of a batch that was already published is recognised and left out.
     """
+    checkpoint = f"{output.path}/checkpoint"
 
     def publish_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > output.current().note.get("batch_id", -1):
-            with output.publish(batch_id=batch_id) as edition:
+        stream_id = json.loads(read_text(output.spark, f"{checkpoint}/metadata"))["id"]
+        published = output.current().note
+        if published.get("stream_id", stream_id) != stream_id:
+            raise RuntimeError(f"The checkpoint of {output.path} is lost. Start again in a new output folder.")
+        if batch_id > published.get("batch_id", -1):
+            with output.publish(stream_id=stream_id, batch_id=batch_id) as edition:
                 apply_batch(batch, edition)
 
     def advance_state_and_publish(batch: DataFrame, batch_id: int) -> None:
@@ -80,7 +86,7 @@ def run_stream(
         query = (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(publish_once if output_mode == "append" else advance_state_and_publish)
-            .option("checkpointLocation", f"{output.path}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )

@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -27,6 +28,7 @@ STREAMS = [
     (monitors.stream_store_monthly_units, [SALES], [], "store_months"),
     (monitors.stream_product_risk_watch, [WARRANTY], [], "watch_list"),
     (matching.stream_claim_sale_match, [SALES, WARRANTY], [], "matched_claims"),
+    (matching.stream_experience_refresh, [SALES, WARRANTY], [], "monthly_experience"),
 ]
 
 
@@ -126,6 +128,13 @@ def test_with_an_interval_a_stream_keeps_running_until_it_is_stopped(spark, awkw
     assert_same_rows(running.result(), duck(awkward, sql_for(stream)))
 
 
+def test_tables_without_their_checkpoint_are_not_added_to(spark, small, tmp_path):
+    monitors.stream_store_monthly_units(spark, small, str(tmp_path / "out"))
+    shutil.copytree(tmp_path / "out", tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(Exception, match="checkpoint of .* is lost"):
+        monitors.stream_store_monthly_units(spark, small, str(tmp_path / "restored"))
+
+
 def test_a_stream_leaves_the_session_as_it_found_it(spark, small):
     before = spark.conf.getAll
     monitors.stream_quality_monitor(spark, small)
