@@ -77,7 +77,7 @@ class Portfolio:
         return self._opened[table.name]
 
     def replacing_sales(self, stored_sales: DataFrame) -> Portfolio:
-        """The same claims and dimensions, with other stored sales."""
+        """The same claims and dimensions with other stored sales, which need only the columns that get used."""
         return Portfolio(
             lambda table: stored_sales if table is SALES else self.stored(table), unique_keys=self._unique_keys
         )

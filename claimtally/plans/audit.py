@@ -88,20 +88,18 @@ def quarantine_bad_records(
     once. A claim follows its sale into quarantine, so every clean claim has a clean sale.
     """
     portfolio = Portfolio.of(spark, source)
-    claimed_sales = _with_reasons(portfolio, portfolio.claimed_sales, as_of).select(
-        "sale_id", "sale_date", F.col("reasons").isNotNull().alias("bad_sale")
-    )
+    # Copies get the same verdict, so sales are judged first and each use de-duplicates only what it needs.
+    sales = _with_reasons(portfolio, portfolio.stored(SALES), as_of)
+    clean = F.col("reasons").isNull()
+    verdicts = portfolio.replacing_sales(sales.select("sale_id", "sale_date", (~clean).alias("bad_sale")))
     claim_faults = {
         "unknown_sale": F.col("bad_sale").isNull(),
         "before_sale": rules.claimed_before_sale(),
         "sale_quarantined": F.col("bad_sale").eqNullSafe(True),
     }
-    claims = portfolio.join_claims(portfolio.distinct(WARRANTY), claimed_sales, "left").select(
+    claims = portfolio.join_claims(portfolio.distinct(WARRANTY), verdicts.claimed_sales, "left").select(
         *WARRANTY.columns, rules.fault_list(claim_faults).alias("reasons")
     )
-    # Copies get the same verdict, so sales are split first and each part is de-duplicated on its own.
-    sales = _with_reasons(portfolio, portfolio.stored(SALES), as_of)
-    clean = F.col("reasons").isNull()
     with OutputFolder(spark, output_dir).publish(as_of=as_of.isoformat()) as edition, cached(claims):
         written = edition.write_all(
             {

@@ -41,8 +41,8 @@ class Landing:
             if table not in typed:
                 write_parquet(folder / f"{table.name}.parquet", table.struct, stored_rows(source, table))
 
-    def arrive(self, wave: int) -> None:
-        for table in self._typed:
+    def arrive(self, wave: int, *only) -> None:
+        for table in only or self._typed:
             table_rows = stored_rows(self._source, table)
             random.Random(5).shuffle(table_rows)
             file = self.path / f"{table.name}.parquet" / f"{wave}.parquet"
@@ -90,6 +90,17 @@ def test_stops_before_and_after_publishing_lose_and_repeat_nothing(
     assert output.current().note["batch_id"] == 2
 
 
+@pytest.mark.parametrize("stream", [matching.stream_claim_sale_match, matching.stream_experience_refresh])
+@pytest.mark.parametrize("order", [(SALES, WARRANTY), (WARRANTY, SALES)], ids=["sales first", "claims first"])
+def test_sales_and_claims_may_arrive_in_batches_of_their_own(spark, awkward, tmp_path, stream, order):
+    landing = Landing(tmp_path / "in", awkward, order, [])
+    for wave in range(3):
+        for table in order:
+            landing.arrive(wave, table)
+            result = stream(spark, str(landing.path), str(tmp_path / "out"))
+    assert_same_rows(result, duck(awkward, sql_for(stream)))
+
+
 def test_compaction_still_keeps_older_lines_from_winning(spark, awkward, tmp_path):
     landing = Landing(tmp_path / "in", awkward, [], [WARRANTY])
     output = OutputFolder(spark, tmp_path / "out")
