@@ -81,6 +81,18 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/claimtally/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new work folder for the length of a block, and remove it when the block ends."""
+    path = work_folder(spark, purpose)
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+    try:
+        yield path
+    finally:
+        file_system.delete(hadoop_path, True)
+
+
 def materialise(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame to a work folder and read it back: computed once, and safe from lost executors."""
     path = work_folder(frame.sparkSession, purpose)
