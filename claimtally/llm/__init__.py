@@ -7,9 +7,9 @@ A corpus is a DataFrame with a ``doc_id`` (long) and a ``text``. Unless an opera
 * other columns are never read, and a result column replaces an input column of the same name.
 """
 
-from pyspark import cloudpickle
+import sys
 
-import claimtally
+from pyspark import cloudpickle
 
 # Tasks carry the functions they need, so executors do not have to have the library installed.
-cloudpickle.register_pickle_by_value(claimtally)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

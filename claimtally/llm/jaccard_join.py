@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from claimtally.llm.arrays import (
     runs,
 )
 from claimtally.llm.frames import Store, shard_count
-from claimtally.llm.linking import BucketSearch, Corpus, beside_pairs
+from claimtally.llm.linking import BucketSearch, Corpus, Summariser, beside_pairs
 from claimtally.llm.text import chunks, shingle_sets, text_function
 
 # Spare segments leave a text some choice, and keep the shingles of a short one apart.
@@ -67,6 +68,38 @@ def hamming_distances(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(map(distance, left.to_pylist(), right.to_pylist()), pa.int64())
 
 
+def _segments(shingles: np.ndarray, offsets: np.ndarray, ratio: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the key of each segment that holds a shingle. A key ends in the number of its band.
+
+    Band b holds the sizes of b binary digits. A pair meets in the band of its larger set, so a text has a
+    sketch in every band that a partner could be in.
+    """
+    part, whole = ratio
+    sizes = np.diff(offsets)
+    own_band = np.frexp(sizes)[1].astype(np.int64)
+    per_text = offsets_of((np.frexp(sizes * whole // part)[1] - own_band + 1) * (sizes > 0))
+    text = owners(per_text)
+    band = own_band[text] + places(per_text)
+    greatest_difference = 2.0 ** (band + 1) * (whole - part) / (whole + part)
+    n_segments = np.maximum(np.ceil(_SEGMENTS_PER_DIFFERENCE * greatest_difference), _FEWEST_SEGMENTS)
+
+    per_sketch = offsets_of(sizes[text])
+    sketch = owners(per_sketch)
+    hashes = shingles[np.arange(len(sketch)) + (offsets[text] - per_sketch[:-1])[sketch]]
+    segment = bucket_of(hashes, n_segments.astype(np.uint64)[sketch])
+    starts = np.flatnonzero(run_starts(segment) | run_starts(sketch))
+    keys = hash_columns([np.bitwise_xor.reduceat(hashes, starts), segment[starts]]) << _BAND_BITS
+    return text[sketch[starts]], keys | band.view(np.uint64)[sketch[starts]]
+
+
+def _filled_segments(shingles: np.ndarray, offsets: np.ndarray, ratio: tuple[int, int]) -> pa.Array:
+    """For each of a text's sketches, the number of its segments that hold a shingle, above that of its band."""
+    text, keys = _segments(shingles, offsets, ratio)
+    sketches, bounds = runs(text << _BAND_BITS | keys.view(np.int64) & (1 << _BAND_BITS) - 1)
+    text, band = np.divmod(sketches, 1 << _BAND_BITS)
+    return lists(np.diff(bounds) << _BAND_BITS | band, np.searchsorted(text, np.arange(len(offsets))))
+
+
 def _recurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which keys occur more than once, and the same without one occurrence of each."""
     order = np.argsort(keys)
@@ -100,35 +133,8 @@ def _recurring_only(shard: pa.Table) -> pa.Table:
 class ParityJoin(BucketSearch):
     """Finds every link: no bucket is capped and nothing is left to chance. See ``groups`` and ``pairs``."""
 
-    def _segments(self, shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The text and the key of each segment that holds a shingle. A key ends in the number of its band.
-
-        Band b holds the sizes of b binary digits. A pair meets in the band of its larger set, so a text has a
-        sketch in every band that a partner could be in.
-        """
-        part, whole = self.ratio
-        sizes = np.diff(offsets)
-        own_band = np.frexp(sizes)[1].astype(np.int64)
-        per_text = offsets_of((np.frexp(sizes * whole // part)[1] - own_band + 1) * (sizes > 0))
-        text = owners(per_text)
-        band = own_band[text] + places(per_text)
-        greatest_difference = 2.0 ** (band + 1) * (whole - part) / (whole + part)
-        n_segments = np.maximum(np.ceil(_SEGMENTS_PER_DIFFERENCE * greatest_difference), _FEWEST_SEGMENTS)
-
-        per_sketch = offsets_of(sizes[text])
-        sketch = owners(per_sketch)
-        hashes = shingles[np.arange(len(sketch)) + (offsets[text] - per_sketch[:-1])[sketch]]
-        segment = bucket_of(hashes, n_segments.astype(np.uint64)[sketch])
-        starts = np.flatnonzero(run_starts(segment) | run_starts(sketch))
-        keys = hash_columns([np.bitwise_xor.reduceat(hashes, starts), segment[starts]]) << _BAND_BITS
-        return text[sketch[starts]], keys | band.view(np.uint64)[sketch[starts]]
-
-    def summarise(self, shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """For each of a text's sketches, the number of its segments that hold a shingle, above that of its band."""
-        text, keys = self._segments(shingles, offsets)
-        sketches, bounds = runs(text << _BAND_BITS | keys.view(np.int64) & (1 << _BAND_BITS) - 1)
-        text, band = np.divmod(sketches, 1 << _BAND_BITS)
-        return lists(np.diff(bounds) << _BAND_BITS | band, np.searchsorted(text, np.arange(len(offsets))))
+    def summariser(self) -> Summariser:
+        return partial(_filled_segments, ratio=self.ratio)
 
     def postings(self, corpus: Corpus, keep: Store) -> DataFrame:
         part, whole = self.ratio
@@ -150,12 +156,13 @@ class ParityJoin(BucketSearch):
         """The ``key`` and ``node`` of the segments that several texts have. The many others never become rows."""
         shingles = corpus.texts.agg(F.sum("size")).first()[0] or 0
         shards = shard_count(corpus.docs.sparkSession, shingles, _SHINGLES_PER_SHARD)
+        width, ratio = self.width, self.ratio
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in (batch[rows] for batch in batches for rows in chunks(batch["text"], _BLOCK_BYTES)):
                 found = []
                 for chunk in (block[rows] for rows in chunks(block["text"])):
-                    text, keys = self._segments(*shingle_sets(chunk["text"], self.width))
+                    text, keys = _segments(*shingle_sets(chunk["text"], width), ratio)
                     found.append((keys, chunk["node"].to_numpy()[text]))
                 yield _dealt(*map(np.concatenate, zip(*found)), shards)
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import itertools
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -29,6 +30,8 @@ from claimtally.llm.components import component_roots
 from claimtally.llm.frames import Store, one_row_per_key, row_key, scratch, spare_name, store, text_digest, whole_text
 from claimtally.llm.text import shingle_sets, text_function
 
+Summariser = Callable[[np.ndarray, np.ndarray], pa.Array]
+
 # Up to this many open pairs per posting, comparing them costs less than another attempt to avoid it.
 _CHEAP_PAIRS_PER_POSTING = 4
 _NODES_PER_SALT = 256
@@ -122,8 +125,8 @@ class BucketSearch(ABC):
             raise ValueError("Need 0 < threshold <= 1 and width >= 1.")
 
     @abstractmethod
-    def summarise(self, shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """Within a task: a short list of integers for each of some sets."""
+    def summariser(self) -> Summariser:
+        """The function with which tasks make a short list of integers from each shingle set."""
 
     @abstractmethod
     def postings(self, corpus: Corpus, keep: Store) -> DataFrame:
@@ -186,10 +189,11 @@ class BucketSearch(ABC):
 
     def _prepare(self, docs: DataFrame, keep: Store) -> tuple[Corpus, DataFrame, DataFrame]:
         """The corpus, the postings of all buckets with several nodes, and the shingle sets of those nodes."""
+        width, summarise = self.width, self.summariser()
 
         def profile(texts: pa.Array) -> pa.Array:
-            shingles, offsets = shingle_sets(texts, self.width)
-            return records(size=np.diff(offsets), summary=self.summarise(shingles, offsets))
+            shingles, offsets = shingle_sets(texts, width)
+            return records(size=np.diff(offsets), summary=summarise(shingles, offsets))
 
         profiles = text_function(profile, "size long, summary array<long>")(whole_text())
         rows = keep(docs.select("doc_id", text_digest().alias("digest"), profiles.alias("profile")))
@@ -200,7 +204,7 @@ class BucketSearch(ABC):
         part, whole = self.ratio
         start = {"reach": F.floor(F.col("size") * whole / part), "root": F.col("node")}
         postings = keep(_open_buckets(self.postings(corpus, keep).withColumns(start)))
-        shingles = text_function(lambda texts: binaries(*shingle_sets(texts, self.width)), "binary")("text")
+        shingles = text_function(lambda texts: binaries(*shingle_sets(texts, width)), "binary")("text")
         candidates = corpus.spelled_out(keep(texts.join(postings.select("node").distinct(), "node").drop("summary")))
         return corpus, postings, keep(candidates.select("node", shingles.alias("shingles")))
 

@@ -7,6 +7,7 @@ multiply-add-shift family. Two texts agree on a value with a probability equal t
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,54 +16,59 @@ from pyspark.sql import functions as F
 
 from claimtally.llm.arrays import binaries, hash_columns, lists, offsets_of
 from claimtally.llm.frames import Store, let
-from claimtally.llm.linking import BucketSearch, Corpus
+from claimtally.llm.linking import BucketSearch, Corpus, Summariser
 from claimtally.llm.text import shingle_sets, text_function
 
 _DIGITS_PER_VALUE = 8
 
 
+def signatures(shingles: np.ndarray, offsets: np.ndarray, n_values: int, seed: int) -> np.ndarray:
+    """One row of 32-bit values per set. An empty set has the greatest value throughout."""
+    coefficients = hash_columns([np.full(2 * n_values, seed), np.arange(2 * n_values)]).reshape(-1, 2)
+    filled = np.flatnonzero(np.diff(offsets))
+    keys, starts = shingles & 0xFFFFFFFF, offsets[filled]
+    least = np.full((n_values, len(offsets) - 1), np.iinfo(np.uint64).max, np.uint64)
+    images = np.empty_like(keys)
+    for values, (multiplier, increment) in zip(least, coefficients):
+        np.multiply(keys, multiplier, out=images)
+        images += increment
+        values[filled] = np.minimum.reduceat(images, starts)
+    return least.T >> 32
+
+
+def _fingerprints(texts: pa.Array, width: int, n_values: int, seed: int) -> pa.Array:
+    values = signatures(*shingle_sets(texts, width), n_values, seed)
+    digits = np.frombuffer(values.astype(">u4").tobytes().hex().encode(), np.uint8)
+    return binaries(digits, np.arange(len(texts) + 1) * _DIGITS_PER_VALUE * n_values).cast(pa.string())
+
+
+def _band_keys(shingles: np.ndarray, offsets: np.ndarray, bands: int, rows: int, seed: int) -> pa.Array:
+    """One key per band, and none for an empty set."""
+    filled = np.diff(offsets) > 0
+    values = signatures(shingles, offsets, bands * rows, seed)[filled].reshape(-1, rows)
+    keys = hash_columns([np.arange(len(values)) % bands, *values.T])
+    return lists(keys.view(np.int64), offsets_of(filled * bands))
+
+
 @dataclass(frozen=True)
 class MinHash(BucketSearch):
     """Signatures of ``bands * rows`` values.
 
     ``groups`` and ``pairs`` compare texts that agree on a whole band and verify them on their sets, so every link
-    is true. With the defaults, a pair right on the threshold is missed once in 900, and one at 0.85 once in two million.
+    is true. By default, one in 900 pairs right on the threshold is missed, and one in two million at 0.85.
     """
 
     bands: int = 25
     rows: int = 5
     seed: int = 0
 
-    def signatures(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Within a task: one column of 32-bit values per set. An empty set has the greatest value throughout."""
-        n_values = self.bands * self.rows
-        coefficients = hash_columns([np.full(2 * n_values, self.seed), np.arange(2 * n_values)]).reshape(-1, 2)
-        filled = np.flatnonzero(np.diff(offsets))
-        keys, starts = shingles & 0xFFFFFFFF, offsets[filled]
-        least = np.full((n_values, len(offsets) - 1), np.iinfo(np.uint64).max, np.uint64)
-        images = np.empty_like(keys)
-        for values, (multiplier, increment) in zip(least, coefficients):
-            np.multiply(keys, multiplier, out=images)
-            images += increment
-            values[filled] = np.minimum.reduceat(images, starts)
-        return least >> 32
-
     def fingerprint(self, text: Column | str) -> Column:
         """The signature in hexadecimal digits. Null and blank texts share one fingerprint."""
-
-        def spelled(texts: pa.Array) -> pa.Array:
-            signatures = self.signatures(*shingle_sets(texts, self.width))
-            digits = np.frombuffer(signatures.T.astype(">u4").tobytes().hex().encode(), np.uint8)
-            return binaries(digits, np.arange(len(texts) + 1) * _DIGITS_PER_VALUE * len(signatures)).cast(pa.string())
-
+        spelled = partial(_fingerprints, width=self.width, n_values=self.bands * self.rows, seed=self.seed)
         return text_function(spelled, "string")(text)
 
-    def summarise(self, shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """One key per band, and none for an empty set."""
-        filled = np.diff(offsets) > 0
-        bands = self.signatures(shingles, offsets).T[filled].reshape(-1, self.rows)
-        keys = hash_columns([np.arange(len(bands)) % self.bands, *bands.T])
-        return lists(keys.view(np.int64), offsets_of(filled * self.bands))
+    def summariser(self) -> Summariser:
+        return partial(_band_keys, bands=self.bands, rows=self.rows, seed=self.seed)
 
     def postings(self, corpus: Corpus, keep: Store) -> DataFrame:
         return corpus.texts.select(F.explode("summary").alias("key"), "node", "size", F.lit(0).alias("misses"))
