@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,7 @@ import pyarrow as pa
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+_STRIDE = 1 << 13
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -22,14 +23,43 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def hash_columns(columns: Iterable[np.ndarray]) -> np.ndarray:
-    """One 64-bit hash per row of some columns of 64-bit integers."""
-    hashes = GOLDEN
-    for column in columns:
-        hashes = mix(column.view(np.uint64) + hashes)
+def strides(length: int) -> Iterator[slice]:
+    """Pieces short enough that a chain of operations on one stays in the processor's cache."""
+    return (slice(first, first + _STRIDE) for first in range(0, length, _STRIDE))
+
+
+def hash_columns(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """One 64-bit hash per row of some columns of integers."""
+    hashes = np.full(len(columns[0]), GOLDEN)
+    for rows in strides(len(hashes)):
+        some = hashes[rows]
+        for column in columns:
+            some += column[rows].astype(np.uint64)
+            some *= _MULTIPLIERS[0]
+            some ^= some >> 29
+        some *= _MULTIPLIERS[1]
+        some ^= some >> 32
     return hashes
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts hashes, and the hashes in that order.
+
+    Sorting values is several times faster than sorting indices, so each index rides in the low bits of its hash.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = np.arange(len(hashes), dtype=np.uint64)
+    for rows in strides(len(hashes)):
+        tagged[rows] |= hashes[rows] & ~low_bits
+    tagged.sort()
+    order = np.bitwise_and(tagged, low_bits, out=tagged).view(np.int64)
+    hashes = hashes.take(order)
+    if (hashes[1:] < hashes[:-1]).any():
+        by_low_bits = np.argsort(hashes, kind="stable")
+        return order[by_low_bits], hashes[by_low_bits]
+    return order, hashes
+
+
 def bucket_of(hashes: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:
     """Spread hashes evenly over buckets. Sorted hashes give sorted buckets."""
     return (((hashes >> 32) * np.asarray(buckets, np.uint64)) >> 32).view(np.int64)
@@ -61,8 +91,8 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The value of each run of equal values, and the offsets of the runs."""
-    starts = np.flatnonzero(run_starts(values))
-    return values[starts], np.append(starts, len(values))
+    offsets = np.flatnonzero(np.append(run_starts(values), True))
+    return values.take(offsets[:-1]), offsets
 
 
 def batches(offsets: np.ndarray, limit: int) -> Iterator[slice]:

@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.llm.arrays import hash_columns, lists, offsets_of, owners, places, records, runs
+from claimtally.llm.arrays import hash_columns, lists, offsets_of, owners, places, records, runs, sort_hashes
 from claimtally.llm.frames import spare_name, store, whole_text, with_fields
 from claimtally.llm.text import Words, alphanumeric, chunks
 from claimtally.llm.wu_manber import Patterns
@@ -31,10 +31,11 @@ class _Windows:
         offsets = offsets_of(np.maximum(n_words - window + 1, n_words > 0))
         item = owners(offsets)
         starts, lengths = words.offsets[item] + places(offsets), np.minimum(n_words[item], window)
-        contents = (hashes[starts + np.minimum(offset, lengths - 1)] for offset in range(window))
-        identities = hash_columns([lengths, hash_columns(contents)])
-        order = np.argsort(identities)
-        self._items, self._item_offsets = item[order], runs(identities[order])[1]
+        identities = lengths
+        for offset in range(window):
+            identities = hash_columns([identities, hashes[starts + np.minimum(offset, lengths - 1)]])
+        order, identities = sort_hashes(identities)
+        self._items, self._item_offsets = item[order], runs(identities)[1]
         distinct = order[self._item_offsets[:-1]]
         self._patterns = Patterns(words, starts[distinct], lengths[distinct])
 

@@ -16,6 +16,8 @@ Store = Callable[[DataFrame], DataFrame]
 
 BROADCAST_ROWS_SETTING = "spark.claimtally.broadcastKeys"
 _BROADCAST_ROWS = 100_000
+BLOCK_BYTES_SETTING = "spark.claimtally.blockBytes"
+_BLOCK_BYTES = 6 << 20
 
 _WHILE_STORING = {
     # Nothing reads a shuffle again once its table is written, so its files need not wait for garbage collection.
@@ -42,6 +44,15 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
         yield lambda frame: store(frame, f"{folder}/{next(numbers)}")
 
 
+def block_bytes(spark: SparkSession) -> int:
+    """How much text a task turns into n-grams at once. It needs some forty times as much memory.
+
+    Every block sends a row to every shard, and shards are about as large as blocks. For a corpus of terabytes,
+    raise this as far as memory allows, so that those rows stay full.
+    """
+    return int(spark.conf.get(BLOCK_BYTES_SETTING, str(_BLOCK_BYTES)))
+
+
 def shard_count(spark: SparkSession, entries: int, per_shard: int) -> int:
     """Enough shards to keep each small, and several per shuffle partition so that they spread evenly."""
     return max(-(-entries // per_shard), 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -34,8 +34,9 @@ from claimtally.llm.arrays import (
     places,
     run_starts,
     runs,
+    sort_hashes,
 )
-from claimtally.llm.frames import Store, shard_count
+from claimtally.llm.frames import Store, block_bytes, shard_count
 from claimtally.llm.linking import BucketSearch, Corpus, Summariser, beside_pairs
 from claimtally.llm.text import chunks, shingle_sets, text_function
 
@@ -44,8 +45,7 @@ _SEGMENTS_PER_DIFFERENCE = 1.5
 _FEWEST_SEGMENTS = 256
 _FOLDED_BITS_PER_SHINGLE = 4
 _BAND_BITS = 6
-_BLOCK_BYTES = 6 << 20
-_SHINGLES_PER_SHARD = 1_000_000
+_BYTES_PER_SHINGLE = 6
 
 
 def folded_sketches(sets: pa.Array) -> pa.Array:
@@ -102,8 +102,8 @@ def _filled_segments(shingles: np.ndarray, offsets: np.ndarray, ratio: tuple[int
 
 def _recurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which keys occur more than once, and the same without one occurrence of each."""
-    order = np.argsort(keys)
-    again = np.flatnonzero(~run_starts(keys[order]))
+    order, in_order = sort_hashes(keys.view(np.uint64))
+    again = np.flatnonzero(~run_starts(in_order))
     recurring, surplus = np.zeros((2, len(keys)), bool)
     surplus[order[again]] = recurring[order[again]] = recurring[order[again - 1]] = True
     return recurring, surplus
@@ -155,11 +155,11 @@ class ParityJoin(BucketSearch):
     def _shared_segments(self, corpus: Corpus) -> DataFrame:
         """The ``key`` and ``node`` of the segments that several texts have. The many others never become rows."""
         shingles = corpus.texts.agg(F.sum("size")).first()[0] or 0
-        shards = shard_count(corpus.docs.sparkSession, shingles, _SHINGLES_PER_SHARD)
-        width, ratio = self.width, self.ratio
+        width, ratio, limit = self.width, self.ratio, block_bytes(corpus.docs.sparkSession)
+        shards = shard_count(corpus.docs.sparkSession, shingles, limit // _BYTES_PER_SHINGLE)
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in (batch[rows] for batch in batches for rows in chunks(batch["text"], _BLOCK_BYTES)):
+            for block in (batch[rows] for batch in batches for rows in chunks(batch["text"], limit)):
                 found = []
                 for chunk in (block[rows] for rows in chunks(block["text"])):
                     text, keys = _segments(*shingle_sets(chunk["text"], width), ratio)

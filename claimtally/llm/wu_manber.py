@@ -23,7 +23,7 @@ _COMPARISONS_AT_ONCE = 1 << 18
 
 
 def _block_hashes(hashes: np.ndarray, starts: np.ndarray, block: int) -> np.ndarray:
-    return hash_columns(hashes[starts + offset] for offset in range(block))
+    return hash_columns([hashes[starts + offset] for offset in range(block)])
 
 
 def _bucket_keys(hashes: np.ndarray, starts: np.ndarray, span: int, block: int) -> np.ndarray:
