@@ -54,8 +54,8 @@ def block_bytes(spark: SparkSession) -> int:
 
 
 def shard_count(spark: SparkSession, entries: int, per_shard: int) -> int:
-    """Enough shards to keep each small, and several per shuffle partition so that they spread evenly."""
-    return max(-(-entries // per_shard), 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Enough shards to keep each small and every core busy. Any more would only thin out the rows sent to them."""
+    return max(-(-entries // per_shard), 4 * spark.sparkContext.defaultParallelism)
 
 
 def spare_name(frame: DataFrame, name: str) -> str:
