@@ -5,9 +5,12 @@ from datetime import date
 # The day on which the books are closed. Results never depend on the clock.
 AS_OF = date(2025, 10, 15)
 
-# The first day of trading; earlier dates are data-entry errors.
+# The month with which the stores' gapless calendar begins.
 TRADING_START = date(2020, 1, 1)
 
+# What a till enters when it does not know the date.
+PLACEHOLDER_DATE = date(1900, 1, 1)
+
 # Segments with fewer sales than this have claim rates too noisy to act on.
 MIN_EXPOSURE = 100
 

@@ -13,6 +13,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from claimtally.defaults import PLACEHOLDER_DATE
+
 
 def _not_positive(name: str) -> Column:
     return F.col(name).isNull() | (F.col(name) <= 0)
@@ -38,6 +40,12 @@ def missing_location() -> Column:
     return F.col("country").isNull() | F.col("city").isNull()
 
 
+def has_real_date(name: str, since: date | None = None) -> Column:
+    """Whether a date is neither missing nor the placeholder, nor before ``since`` if that is given."""
+    real = F.col(name).isNotNull() & (F.col(name) != PLACEHOLDER_DATE)
+    return real & (F.col(name) >= since) if since else real
+
+
 def sold_before_launch() -> Column:
     return _strictly_before("sale_date", "launch_date")
 

@@ -13,8 +13,9 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimtally.defaults import AS_OF, TRADING_START
+from claimtally.defaults import AS_OF
 from claimtally.functions.dates import month_start
+from claimtally.functions.rules import has_real_date
 from claimtally.functions.statistics import poisson_deviance
 from claimtally.functions.text import repair_state
 from claimtally.models.demand import with_expected_sales
@@ -31,7 +32,7 @@ _SIGNALS = ("volume", "mix", "timing", "outcome")
 _ORDINARY_SHARE = 0.8
 
 
-def _observations(portfolio: Portfolio, start: date, as_of: date) -> DataFrame:
+def _observations(portfolio: Portfolio, start: date | None, as_of: date) -> DataFrame:
     """Counts per signal, store, month and level: sales by category, and claims by delay and by repair state.
 
     A sale counts in the month it was made and a claim in the month it was filed.
@@ -58,7 +59,7 @@ def _observations(portfolio: Portfolio, start: date, as_of: date) -> DataFrame:
     )
     return (
         sales.unionByName(claims)
-        .where(F.col("day").between(start, as_of))
+        .where(has_real_date("day", start) & (F.col("day") <= as_of))
         .groupBy("signal", "store_id", month_start("day").alias("month"), "level")
         .agg(F.sum("observed").alias("observed"))
         .join(portfolio.stores.select("store_id"), "store_id")
@@ -144,7 +145,7 @@ def unusual_store_months(
     spark: SparkSession,
     source: Source,
     *,
-    start: date = TRADING_START,
+    start: date | None = None,
     as_of: date = AS_OF,
     threshold: float = 4.0,
 ) -> DataFrame:
@@ -152,7 +153,8 @@ def unusual_store_months(
 
     Each signal is scored in standard deviations of the store's own variation, so stores of any size compare.
     ``anomaly_score`` is the length of the four scores together, ``main_signal`` names the largest, and
-    ``needs_review`` is set from ``threshold`` on.
+    ``needs_review`` is set from ``threshold`` on. All rows with a real date up to ``as_of`` are used, unless a
+    ``start`` is given.
     """
     portfolio = Portfolio.of(spark, source)
     observations = materialise(_observations(portfolio, start, as_of), "store-observations")

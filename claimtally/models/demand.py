@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimtally.functions.dates import month_ordinal, month_start, shift_month
+from claimtally.functions.rules import has_real_date
 from claimtally.operators.calendar import fill_months
 from claimtally.operators.portfolio import Portfolio, Source
 from claimtally.sources.storage import materialise
@@ -27,8 +28,11 @@ _CLOSURE_SALES = 8.0
 # No single bend takes expected sales below this share of the store's level.
 _LOWEST_BEND = 0.05
 
-# A month counts for at most this many of the store's busy months. More is a one-off, not demand.
-_ONE_OFF_MULTIPLE = 4
+# How far a month typically strays from what is usual for it, on top of chance.
+_MONTH_SPREAD = 0.3
+
+# A store has seasons of its own only as far as its months differ by more than this many times its noise.
+_NOISE_MARGIN = 2
 
 
 def _weighted_mean(value: Column, weight: Column, window: WindowSpec) -> Column:
@@ -86,11 +90,57 @@ def with_expected_sales(calendar: DataFrame) -> DataFrame:
     )
 
 
-def _without_one_offs(calendar: DataFrame) -> DataFrame:
-    """Damp months such as a backlog booked on one day, which would bend the store and the chain for years."""
-    busy_month = F.percentile(F.nullifzero("sales"), 0.75).over(Window.partitionBy("store_id"))
-    ceiling = _ONE_OFF_MULTIPLE * F.ceil(busy_month)
-    return calendar.withColumn("sales", F.when(F.col("sales") > ceiling, ceiling).otherwise(F.col("sales")))
+def _without_one_offs(calendar: DataFrame, first_month: date, deviations: float) -> DataFrame:
+    """Weight down the excess of months such as a backlog booked on one day, which would bend the chain for years.
+
+    What is usual for a month comes from medians, which a one-off cannot move: the store's level in that year, times
+    the ratio to it that this month has in most of the store's years or, while there is only one, in most stores.
+    """
+    sales, ratio, usual = F.col("sales"), F.col("ratio"), F.col("usual")
+    years_back = F.floor((month_ordinal(F.lit(first_month)) - 1 - month_ordinal("month")) / 12)
+    own_years, all_stores = Window.partitionBy("store_id", F.month("month")), Window.partitionBy(F.month("month"))
+    lower_median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY ratio)")
+    chain_season = lower_median.over(all_stores)
+    season = F.when(F.count(ratio).over(own_years) > 1, lower_median.over(own_years)).otherwise(chain_season)
+    residual = (sales - usual) / F.sqrt(usual + (_MONTH_SPREAD * usual) ** 2)
+    damped = usual + (deviations / residual) ** 2 * (sales - usual)
+    return (
+        calendar.withColumn("level", F.median(F.nullifzero(sales)).over(Window.partitionBy("store_id", years_back)))
+        .withColumn("ratio", F.nullifzero(sales) / F.col("level"))
+        .withColumn("usual", F.col("level") * F.greatest(season, F.lit(1)))
+        .withColumn("sales", F.when(residual > deviations, damped).otherwise(sales))
+        .select(calendar.columns)
+    )
+
+
+def _with_own_seasons(fitted: DataFrame) -> DataFrame:
+    """Correct ``expected_sales`` by month of the year, as far as a store's months stray by more than chance.
+
+    A smooth wave cannot follow a sharp peak, such as a fair in one town. Most stores have none and stay as they are.
+    """
+    store, season = Window.partitionBy("store_id"), Window.partitionBy("store_id", F.month("month"))
+    expected, excess = F.col("season_expected"), F.col("season_excess")
+
+    def while_open(value: Column) -> Column:
+        return F.when(F.col("trading"), value)
+
+    own_fit = F.col("expected_sales") * (1 + F.try_divide(excess, expected))
+    scatter = while_open(F.try_divide((F.col("sales") - own_fit) ** 2, own_fit))
+    # Fitting twelve months uses up twelve of the residuals. They are taken to be those of pure chance.
+    noise = (F.sum(scatter).over(store) + 12) / F.greatest(F.count(scatter).over(store), F.lit(12))
+    beyond_noise = F.sum(while_open(excess**2 - _NOISE_MARGIN * F.col("noise") * expected)).over(store)
+    variance = F.greatest(F.try_divide(beyond_noise, F.sum(while_open(expected**2)).over(store)), F.lit(0.0))
+    correction = F.zeroifnull(variance * excess / (variance * expected + F.col("noise")))
+    sums = {
+        "season_expected": F.sum(while_open(F.col("expected_sales"))).over(season),
+        "season_excess": F.sum(while_open(F.col("sales") - F.col("expected_sales"))).over(season),
+    }
+    return (
+        fitted.withColumns(sums)
+        .withColumn("noise", noise)
+        .withColumn("expected_sales", F.col("expected_sales") * (1 + correction))
+        .select(fitted.columns)
+    )
 
 
 def _chain_outlook(calendar: DataFrame) -> DataFrame:
@@ -125,34 +175,38 @@ def store_demand_forecast(
     *,
     first_month: date = date(2025, 4, 1),
     horizon_months: int = 6,
-    history_months: int = 72,
+    one_off_deviations: float = 4.0,
 ) -> DataFrame:
     """Forecast each store's monthly units from the sales before ``first_month``, beside the actual units.
 
-    A store that had closed by then is expected to stay closed. Sales older than ``history_months`` show
-    that a store exists, but say nothing about its demand today.
+    All earlier months are used. One that exceeds the store's level and season by more than ``one_off_deviations``
+    standard deviations counts the less the further out it lies; a peak that comes every year counts in full.
+    A store that had closed by then is expected to stay closed. A sale with the placeholder date shows that a
+    store exists, but says nothing about its demand.
     """
     portfolio = Portfolio.of(spark, source)
     first_month = shift_month(first_month, 0)
     last_month = shift_month(first_month, horizon_months - 1)
-    long_ago = shift_month(first_month, -history_months - 1)
+    dated, month_before = has_real_date("sale_date"), shift_month(first_month, -1)
     months = (
         portfolio.volume("store_id", "sale_date", "quantity")
         .where((F.col("quantity") > 0) & (F.col("sale_date") < shift_month(last_month, 1)))
         .join(portfolio.stores, "store_id", "left_semi")
-        .groupBy("store_id", F.greatest(month_start("sale_date"), F.lit(long_ago)).alias("month"))
-        .agg(F.sum("sales_exposure").alias("sales"), F.sum("units_sold").alias("units"))
+        .groupBy("store_id", F.when(dated, month_start("sale_date")).otherwise(month_before).alias("month"))
+        .agg(
+            F.sum(F.when(dated, F.col("sales_exposure"))).alias("sales"),
+            F.sum(F.when(dated, F.col("units_sold"))).alias("units"),
+        )
     )
     month = F.col("month")
-    in_history = (month > long_ago) & (month < first_month)
     calendar = fill_months(months, "store_id", "month", last_month)
-    calendar = calendar.withColumn("sales", F.when(in_history, F.col("sales")))
-    calendar = materialise(_without_one_offs(calendar), "store-months")
+    calendar = calendar.withColumn("sales", F.when(month < first_month, F.col("sales")))
+    calendar = materialise(_without_one_offs(calendar, first_month, one_off_deviations), "store-months")
     # Null for a store whose first sale lies within the horizon.
-    was_open = F.max(F.when(month == shift_month(first_month, -1), F.col("trading")))
+    was_open = F.max(F.when(month == month_before, F.col("trading")))
     forecast = F.when(F.col("was_open"), F.col("expected_sales") * F.col("units_per_sale")).otherwise(0.0)
     return (
-        with_expected_sales(calendar.join(_chain_outlook(calendar), "month"))
+        _with_own_seasons(with_expected_sales(calendar.join(_chain_outlook(calendar), "month")))
         .withColumn("was_open", was_open.over(Window.partitionBy("store_id")))
         .where((month >= first_month) & F.col("was_open").isNotNull())
         .select(

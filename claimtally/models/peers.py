@@ -13,6 +13,7 @@ from claimtally.defaults import MIN_EXPOSURE
 from claimtally.operators.portfolio import Portfolio, Source
 from claimtally.sources.editions import OutputFolder
 
+_MAX_CATEGORIES = 1_000
 _CENTRE_SCHEMA = pa.schema({"peer_group": pa.int32(), "category_id": pa.string(), "mean_share": pa.float64()})
 
 
@@ -69,7 +70,9 @@ def store_mix_clusters(
     Publishes ``store_profiles`` and ``group_profiles``, the mean share of each category in each group.
     """
     portfolio = Portfolio.of(spark, source)
-    category_ids = sorted(row.category_id for row in portfolio.categories.select("category_id").collect())
+    category_ids = sorted(row.category_id for row in portfolio.categories.take(_MAX_CATEGORIES + 1))
+    if len(category_ids) > _MAX_CATEGORIES:
+        raise ValueError(f"A store's mix can span at most {_MAX_CATEGORIES} categories.")
     with OutputFolder(spark, output_dir).publish(category_ids=category_ids) as edition:
         profiles = edition.write("store_profiles", _store_profiles(portfolio, category_ids, min_exposure))
         centres = _best_centres(profiles, groups, attempts)

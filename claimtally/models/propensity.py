@@ -75,20 +75,25 @@ def score_sales(spark: SparkSession, source: Source, model_dir: str) -> DataFram
 def score_quality(scores: DataFrame) -> DataFrame:
     """One row on how well ``claim_probability`` ranks and matches ``claimed``.
 
-    For the area under the ROC curve, probabilities are taken to four decimals, so that at most 10,001
-    groups are ranked instead of the sales.
+    The area under the ROC curve is exact. Distinct probabilities are ranked within narrow bands, and then the at
+    most 10,001 bands against each other, so no task has to rank them all.
     """
     probability = F.col("claim_probability")
-    groups = scores.groupBy(F.rint(probability * 10_000).alias("score")).agg(
+    ties = scores.groupBy(probability).agg(
         F.count_if("claimed").alias("positives"),
         F.count_if(~F.col("claimed")).alias("negatives"),
         F.sum(probability).alias("predicted"),
         F.sum((probability - F.col("claimed").cast("int")) ** 2).alias("squared_error"),
     )
-    outranked = F.sum("negatives").over(Window.orderBy("score")) - F.col("negatives") / 2
+    band = F.floor(probability * 10_000).alias("band")
+    outranked = F.sum("negatives").over(Window.partitionBy("band").orderBy(probability)) - F.col("negatives") / 2
+    ties = ties.select("*", band).withColumn("pairs_within", F.col("positives") * outranked)
+    figures = ("positives", "negatives", "predicted", "squared_error", "pairs_within")
+    bands = ties.groupBy("band").agg(*[F.sum(name).alias(name) for name in figures])
+    in_lower_bands = F.sum("negatives").over(Window.orderBy("band")) - F.col("negatives")
     positives, negatives = F.sum("positives"), F.sum("negatives")
-    ordered_pairs = F.sum(F.col("positives") * F.col("outranked"))
-    return groups.withColumn("outranked", outranked).agg(
+    ordered_pairs = F.sum(F.col("pairs_within") + F.col("positives").cast("double") * F.col("in_lower_bands"))
+    return bands.withColumn("in_lower_bands", in_lower_bands).agg(
         F.zeroifnull(positives + negatives).alias("sales"),
         F.zeroifnull(positives).alias("claimed_sales"),
         (positives / (positives + negatives)).alias("claimed_share"),

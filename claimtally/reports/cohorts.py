@@ -11,9 +11,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimtally.defaults import AS_OF, FIRST_YEAR_DAYS, MIN_EXPOSURE, TRADING_START
+from claimtally.defaults import AS_OF, FIRST_YEAR_DAYS, MIN_EXPOSURE
 from claimtally.functions.dates import calendar_months_between, month_ordinal, month_start, months_spanning
 from claimtally.functions.ratios import percent
+from claimtally.functions.rules import has_real_date
 from claimtally.operators.portfolio import Portfolio, Source
 from claimtally.operators.skew import number_with_previous
 from claimtally.operators.totals import totals
@@ -50,16 +51,17 @@ def claim_development_triangle(spark: SparkSession, source: Source, *, as_of: da
 
 
 def ultimate_claim_projection(
-    spark: SparkSession, source: Source, *, start: date = TRADING_START, as_of: date = AS_OF
+    spark: SparkSession, source: Source, *, start: date | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """For each month of sale, the claims still to come and the claim rate that it will end at.
 
     The plain monthly rate always falls toward the present, because recent sales have had less time. Here
     each month is completed with the claims per sale that older months drew at the ages it has not reached
     (the additive method). Only whole months count, and nothing is projected beyond the oldest age seen.
+    All sales with a real date are used, unless a ``start`` is given.
     """
     last_whole_day = (as_of + timedelta(1)).replace(day=1) - timedelta(1)
-    portfolio = Portfolio.of(spark, source).where_sales(F.col("sale_date") >= start)
+    portfolio = Portfolio.of(spark, source).where_sales(has_real_date("sale_date", start))
     is_latest = F.col("development_month") == calendar_months_between(F.lit(last_whole_day), "sale_month")
     cohort = F.struct("sale_month", "sales_exposure", F.col("cumulative_claims").alias("reported_claims"))
     ages = (

@@ -1,10 +1,10 @@
 WITH months AS (
     SELECT sold_in, count(*) AS sold, date_diff('month', sold_in, DATE '2025-09-30') AS age
-    FROM facts WHERE sale_date BETWEEN DATE '2020-01-01' AND DATE '2025-09-30' GROUP BY sold_in
+    FROM facts WHERE sale_date <> DATE '1900-01-01' AND sale_date <= DATE '2025-09-30' GROUP BY sold_in
 ),
 filed AS (
     SELECT sold_in, date_diff('month', sale_date, claim_date) AS filed_at
-    FROM pairs WHERE sale_date >= DATE '2020-01-01' AND delay >= 0 AND claim_date <= DATE '2025-09-30'
+    FROM pairs WHERE sale_date <> DATE '1900-01-01' AND delay >= 0 AND claim_date <= DATE '2025-09-30'
 ),
 pattern AS (
     SELECT filed_at, count(*) / (SELECT sum(sold) FROM months WHERE age >= filed_at) AS per_sale

@@ -12,6 +12,7 @@ from claimtally import OutputFolder, Portfolio
 from claimtally.functions.dates import shift_month
 from claimtally.models import anomalies, credibility, demand, frequency, peers, propensity
 from claimtally.models.factors import fit_to_tolerance
+from claimtally.reports import cohorts
 from claimtally.schema import SALES, TABLES, WARRANTY
 from tests.datasets import book, claim, day, product, sale, store, stored_rows, trade
 from tests.helpers import assert_same_rows, duck, frame, rows
@@ -139,7 +140,7 @@ def test_propensity_ranks_and_matches_the_held_out_year(spark, folder, tmp_path)
     assert 0.75 <= held_out.claim_probability.mean() / held_out.claimed.mean() <= 1.25
     quality = OutputFolder(spark, tmp_path).read("holdout_quality").first()
     assert (quality.sales, quality.claimed_sales) == (len(held_out), positives)
-    assert quality.area_under_roc == pytest.approx(area, abs=1e-3)
+    assert quality.area_under_roc == pytest.approx(area, abs=1e-12)
 
 
 def test_propensity_scores_every_newer_sale_without_seeing_its_claims(spark, awkward, dataset, tmp_path):
@@ -209,6 +210,38 @@ def test_a_backlog_booked_on_one_day_barely_moves_the_forecast(spark, small, dat
     assert after.forecast_units.sum() == pytest.approx(before.forecast_units.sum(), rel=0.05)
 
 
+def thirteen_years(dataset, june_sales, *more_sales) -> str:
+    """Eight stores that make five sales a month, but for what a function of the year says of the first one's Junes."""
+    months = [shift_month(day("2012-01-01"), n) for n in range(159)]
+    sales = [
+        sale(on=str(month), store_id=f"S{number}")
+        for number in range(8)
+        for month in months
+        for _ in range(june_sales(month.year) if (number, month.month) == (0, 6) else 5)
+    ]
+    return dataset(stores=[store(f"S{number}") for number in range(8)], store_sales=[*sales, *more_sales])
+
+
+def forecast_of(spark, folder: str) -> dict[tuple[str, int], float]:
+    forecast = demand.store_demand_forecast(spark, folder).collect()
+    return {(row.store_id, row.forecast_month.month): row.forecast_units for row in forecast}
+
+
+def test_a_yearly_peak_of_six_months_trade_is_forecast_and_the_placeholder_date_bends_nothing(spark, dataset):
+    forecast = forecast_of(spark, thirteen_years(dataset, lambda year: 30))
+    assert forecast == pytest.approx({key: 30 if key == ("S0", 6) else 5 for key in forecast}, rel=0.06)
+    undated = [sale(on="1900-01-01", store_id="S0") for _ in range(500)]
+    assert forecast_of(spark, thirteen_years(dataset, lambda year: 30, *undated)) == pytest.approx(forecast)
+
+
+def test_the_oldest_years_count_too(spark, dataset):
+    folder = thirteen_years(dataset, lambda year: 15 if year <= 2018 else 5, sale(on="1900-01-01", store_id="S0"))
+    assert forecast_of(spark, folder)["S0", 6] > 8
+    last_day = day("2025-03-31")
+    assert anomalies.unusual_store_months(spark, folder, as_of=last_day).count() == 8 * 159
+    assert cohorts.ultimate_claim_projection(spark, folder, as_of=last_day).count() == 159
+
+
 def test_the_forecast_knows_closed_paused_and_new_stores(spark, dataset):
     months = [str(shift_month(day("2022-04-01"), n)) for n in range(36)]
     open_in = {"steady": months * 30, "closed": months[:30], "paused": months[:12] + months[24:], "new": months[-1:]}
@@ -318,5 +351,5 @@ def test_unusual_months_have_finite_scores_on_awkward_rows(spark, awkward, as_on
     result = anomalies.unusual_store_months(spark, awkward).toPandas()
     assert not result.duplicated(["store_id", "month"]).any()
     assert np.isfinite(result.select_dtypes("number")).all(axis=None)
-    in_period = cells_of(awkward, "store_id", "sale_date BETWEEN '2020-01-01' AND '2025-10-15'")
+    in_period = cells_of(awkward, "store_id", "sale_date BETWEEN '1900-01-02' AND '2025-10-15'")
     assert set(result.store_id) == set(in_period.store_id)
