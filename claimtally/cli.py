@@ -17,6 +17,7 @@ from claimtally.streaming.runner import Pace
 
 # How a keyword argument of a query is typed on the command line, by its annotation.
 _OPTION_FORMS: dict[str, dict[str, Any]] = {
+    "bool": {"action": "store_true"},
     "int": {"type": int},
     "float": {"type": float},
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
@@ -47,6 +48,9 @@ def _describe(command: argparse.ArgumentParser, query: Callable[..., DataFrame])
         if isinstance(option.default, Pace):
             command.add_argument("--files-per-batch", type=int, default=option.default.files_per_batch)
             command.add_argument("--interval", help="keep running and look for files this often: '5 minutes'")
+        elif option.name == "as_of":
+            # A forgotten date would make every sale since the default one count as lying in the future.
+            command.add_argument("--as-of", required=True, help="the day of the run", **_OPTION_FORMS["date"])
         else:
             form = _OPTION_FORMS[option.annotation.removesuffix(" | None")]
             flag = "--" + option.name.replace("_", "-")

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType
 # The states of a repair, in normal form: those that still need work, and those that end it.
 OPEN_STATES = ("received", "awaiting spares", "on bench")
 CLOSED_STATES = ("repaired", "swapped", "declined", "refunded")
+UNKNOWN_STATE = "unknown"
 
 
 def repair_state(status: Column) -> Column:

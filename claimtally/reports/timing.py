@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimtally.defaults import AS_OF
 from claimtally.functions.ratios import percent, rounded_percent, rounded_ratio
-from claimtally.functions.text import OPEN_STATES, repair_state
+from claimtally.functions.text import OPEN_STATES, UNKNOWN_STATE, repair_state
 from claimtally.operators.portfolio import Portfolio, Source
 from claimtally.schema import WARRANTY
 
@@ -106,14 +106,15 @@ def open_claim_backlog(
     """The claims that still need work on ``as_of``, per country of sale and repair state, with their age.
 
     A claim without a known sale or store is work all the same, and falls under the null country. An undated
-    claim is counted but has no age.
+    claim is counted but has no age. A status that is missing or is free text does not show that the work is done,
+    so such claims are listed under the state ``unknown``.
     """
     portfolio = Portfolio.of(spark, source)
     age = F.datediff(F.lit(as_of), "claim_date")
     waiting = (
         portfolio.distinct(WARRANTY)
-        .withColumn("repair_state", repair_state(F.col("repair_status")))
-        .where(F.col("repair_state").isin(*OPEN_STATES) & (age.isNull() | (age >= 0)))
+        .withColumn("repair_state", F.coalesce(repair_state(F.col("repair_status")), F.lit(UNKNOWN_STATE)))
+        .where(F.col("repair_state").isin(*OPEN_STATES, UNKNOWN_STATE) & (age.isNull() | (age >= 0)))
     )
     return (
         portfolio.with_store(portfolio.join_claims(waiting, portfolio.claimed_sales, "left"))
