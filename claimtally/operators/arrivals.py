@@ -1,7 +1,7 @@
 """Pairing claims with their sales when both arrive in batches, repeatedly and in any order.
 
-Everything that has arrived is kept once in two append-only tables. A claim whose sale is still missing
-just waits there: each sale is admitted only once, and collects its waiting claims at that moment.
+The sales and claim ids that have arrived are kept once, bucketed by id, so a batch goes to them and they never
+move. Claims whose sale is still missing wait as a count per sale id, until that sale arrives and collects them.
 """
 
 from __future__ import annotations
@@ -11,11 +11,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.schema import SALES, WARRANTY
+from claimtally.concurrency import JobPool
+from claimtally.operators.history import recall, unseen, withdraw
+from claimtally.operators.totals import totals
 from claimtally.sources.editions import Edition
+from claimtally.sources.storage import materialise
 
 _ARRIVED_SALES = "arrived_sales"
 _ARRIVED_CLAIMS = "arrived_claims"
+_WAITING_CLAIMS = "waiting_claims"
 
 
 class Arrivals(NamedTuple):
@@ -25,31 +29,23 @@ class Arrivals(NamedTuple):
     claimed_sales: DataFrame
 
 
-def _unseen(batch: DataFrame, seen: DataFrame, key: str, date_column: str) -> DataFrame:
-    """The rows of the batch, each key once, that are not among those seen.
-
-    A copy bears the date of its original, so only the history of the batch's own days is shuffled. The
-    broadcast holds one row per calendar day.
-    """
-    days = F.broadcast(batch.select(F.col(date_column).alias("day")).distinct())
-    rivals = seen.join(days, F.col(date_column).eqNullSafe(F.col("day")), "left_semi")
-    return batch.dropDuplicates([key]).join(rivals, key, "left_anti")
-
-
-def _with_claim_count(sales: DataFrame, claims: DataFrame) -> DataFrame:
-    return sales.join(claims.groupBy("sale_id").agg(F.count("*").alias("claims")), "sale_id")
-
-
 def admit(edition: Edition, sales: DataFrame, claims: DataFrame) -> Arrivals:
     """Record a batch in an open edition. Over all batches, each sale and each claim on a sale is reported once."""
-    old_sales = edition.read_or_empty(_ARRIVED_SALES, SALES.struct)
-    old_claims = edition.read_or_empty(_ARRIVED_CLAIMS, WARRANTY.struct)
-    added = edition.write_all(
-        append={
-            _ARRIVED_SALES: _unseen(sales.select(SALES.columns), old_sales, "sale_id", "sale_date"),
-            _ARRIVED_CLAIMS: _unseen(claims.select(WARRANTY.columns), old_claims, "claim_id", "claim_date"),
-        }
-    )
-    new_sales, new_claims = added[_ARRIVED_SALES], added[_ARRIVED_CLAIMS]
-    on_new_sales = _with_claim_count(new_sales, edition.read(_ARRIVED_CLAIMS))
-    return Arrivals(new_sales, on_new_sales.unionByName(_with_claim_count(old_sales, new_claims)))
+
+    def record(name: str, rows: DataFrame, key: str) -> DataFrame:
+        return edition.append(name, unseen(edition, name, rows, key), bucket_by=key)
+
+    sales, claims = sales.select("sale_id", "sale_date", "product_id", "quantity"), claims.select("claim_id", "sale_id")
+    with JobPool(sales.sparkSession) as pool:
+        names, keys = (_ARRIVED_SALES, _ARRIVED_CLAIMS), ("sale_id", "claim_id")
+        new_sales, new_claims = pool.map(record, names, (sales, claims), keys)
+
+    counts = new_claims.dropna(subset="sale_id").groupBy("sale_id").agg(F.count("*").alias("claims"))
+    sold = recall(edition, _ARRIVED_SALES, counts.select("sale_id")).withColumn("found", F.lit(True))
+    looked_up = materialise(counts.join(sold, "sale_id", "left"), "claimed-sales")
+    claimed = looked_up.where("found").drop("found")
+    if _WAITING_CLAIMS in edition.table_names:
+        collected = totals(withdraw(edition, _WAITING_CLAIMS, new_sales.select("sale_id")), "sale_id")
+        claimed = claimed.unionByName(new_sales.join(collected, "sale_id"))
+    edition.append(_WAITING_CLAIMS, looked_up.where(F.isnull("found")).select(counts.columns), bucket_by="sale_id")
+    return Arrivals(new_sales, claimed)

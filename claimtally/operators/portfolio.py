@@ -11,7 +11,7 @@ Three decisions here carry the library at scale:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.bands import exact_age_band
 from claimtally.functions.dates import month_start
-from claimtally.operators.skew import find_hot_keys, lookup_join
+from claimtally.operators.skew import find_hot_keys, lookup_join, would_broadcast
 from claimtally.operators.totals import MEASURES, measure_sums, totals
 from claimtally.schema import CATEGORIES, PRODUCTS, SALES, STORES, WARRANTY, Table
 from claimtally.sources.editions import OutputFolder
@@ -40,14 +40,14 @@ class Portfolio:
     """Sales, claims and their dimensions. A table is opened only when a report asks for it.
 
     Rows that share a ``sale_id`` or a ``claim_id`` are copies of each other and count once.
-    ``unique_keys`` says that there are no copies, which spares the work of merging them.
+    ``unique_keys`` names the tables that have no copies, which spares the work of merging them.
     """
 
     def __init__(
         self,
         open_table: Callable[[Table], DataFrame],
         *,
-        unique_keys: bool = False,
+        unique_keys: Collection[str] = (),
         summaries: Mapping[frozenset[str], DataFrame] | None = None,
     ):
         self._open_table = open_table
@@ -57,13 +57,20 @@ class Portfolio:
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Portfolio:
-        """Open a folder of ``<table>.parquet`` or the output folder of a load; pass a portfolio through."""
+        """Open a folder; pass a portfolio through.
+
+        Each table is the one that a job last published there, or else the folder's ``<table>.parquet``.
+        """
         if isinstance(source, cls):
             return source
-        loaded = OutputFolder(spark, source).current()
-        if loaded.table_names:
-            return cls(lambda table: loaded.read(table.name).select(table.columns), unique_keys=True)
-        return cls(lambda table: read_table(spark, source, table))
+        published = OutputFolder(spark, source).current()
+
+        def open_table(table: Table) -> DataFrame:
+            if table.name in published.table_names:
+                return published.read(table.name).select(table.columns)
+            return read_table(spark, source, table)
+
+        return cls(open_table, unique_keys=published.table_names)
 
     @classmethod
     def from_frames(cls, **frames: DataFrame) -> Portfolio:
@@ -76,6 +83,9 @@ class Portfolio:
             self._opened[table.name] = self._open_table(table)
         return self._opened[table.name]
 
+    def may_have_copies(self, table: Table) -> bool:
+        return table.name not in self._unique_keys
+
     def replacing_sales(self, stored_sales: DataFrame) -> Portfolio:
         """The same claims and dimensions with other stored sales, which need only the columns that get used."""
         return Portfolio(
@@ -90,7 +100,7 @@ class Portfolio:
         """One row per key, with the key and the given columns, or with all columns if none are given."""
         wanted = [name for name in table.columns if not columns or name == table.key or name in columns]
         rows = self.stored(table).select(wanted)
-        return rows if self._unique_keys else rows.distinct()
+        return rows.distinct() if self.may_have_copies(table) else rows
 
     @property
     def stores(self) -> DataFrame:
@@ -108,12 +118,17 @@ class Portfolio:
     def sales(self) -> DataFrame:
         """One row per sale, partitioned by ``sale_id`` alone, so that joining claims moves no sale again."""
         stored = self.stored(SALES)
-        return stored if self._unique_keys else stored.dropDuplicates(["sale_id"])
+        return stored.dropDuplicates(["sale_id"]) if self.may_have_copies(SALES) else stored
 
     @property
     def claimed_sales(self) -> DataFrame:
-        """The sales with a claim. If the claims are few, Spark drops the others before the shuffle."""
-        return self.sales.join(self.stored(WARRANTY).select("sale_id").distinct(), "sale_id", "left_semi")
+        """The sales to join claims to: at least all those with a claim.
+
+        If the claims are few enough to broadcast, the other sales are dropped before the shuffle. Otherwise
+        dropping them would only repeat the join that follows.
+        """
+        claimed = self.stored(WARRANTY).select("sale_id").distinct()
+        return self.sales.join(claimed, "sale_id", "left_semi") if would_broadcast(claimed) else self.sales
 
     @property
     def sales_with_first_claim(self) -> DataFrame:

@@ -33,6 +33,12 @@ def find_hot_keys(rows: DataFrame, key: Column | str) -> list[str | None]:
     return [row.key for row in heaviest.collect()]
 
 
+def would_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of a frame's size is within the session's limit for broadcasts."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def _is_hot(key: str, hot_keys: Sequence[str | None]) -> Column:
     return F.col(key).isNull() | F.col(key).isin([value for value in hot_keys if value is not None])
 

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.functions.dates import month_start
 from claimtally.operators.arrivals import Arrivals, admit
 from claimtally.operators.portfolio import Portfolio, Source
 from claimtally.operators.totals import stack, totals
-from claimtally.schema import SALES, WARRANTY
+from claimtally.schema import SALES, WARRANTY, Table
 from claimtally.sources.editions import Edition, OutputFolder
+from claimtally.sources.storage import job_scope
 
 _TABLE = "monthly_experience"
 _SCHEMA = "sale_month date, product_id string, sales_exposure bigint, units_sold bigint, claims bigint"
+_DATE_COLUMNS = {SALES: "sale_date", WARRANTY: "claim_date"}
 
 
 def post_to_ledger(edition: Edition, new: Arrivals) -> None:
@@ -46,20 +49,43 @@ class ExperienceLedger:
     def applied_batches(self) -> list[str]:
         return self._output.current().note.get("batches", [])
 
-    def apply(self, batch_name: str, sales: DataFrame, claims: DataFrame) -> None:
+    def applied_days(self) -> dict[str, str]:
+        """The checksum of each table's days as they were last applied."""
+        return self._output.current().note.get("days", {})
+
+    def apply(
+        self, batch_name: str, sales: DataFrame, claims: DataFrame, days: Mapping[str, str] | None = None
+    ) -> None:
         """Merge a batch into the table, all or nothing. A batch name that was applied before is skipped."""
         applied = self.applied_batches()
         if batch_name in applied:
             return
-        with self._output.publish(batches=[*applied, batch_name]) as edition:
+        note = {"batches": [*applied, batch_name], "days": self.applied_days() | dict(days or {})}
+        with job_scope(self._output.spark), self._output.publish(**note) as edition:
             post_to_ledger(edition, admit(edition, sales, claims))
 
 
-def _in_period(column: str, start: date | None, end: date | None) -> Column:
+def _day_checksums(portfolio: Portfolio) -> list[Row]:
+    """One row per ``table`` and ``day``, with its ``label`` and a ``checksum`` that changes when it gains a row."""
+
+    def per_day(table: Table) -> DataFrame:
+        checksum = F.hex(F.xxhash64(F.sum(F.xxhash64(table.key).cast("decimal(38,0)"))))
+        day = F.col(_DATE_COLUMNS[table]).alias("day")
+        return portfolio.stored(table).groupBy(F.lit(table.name).alias("table"), day).agg(checksum.alias("checksum"))
+
+    days = stack(map(per_day, _DATE_COLUMNS)).withColumn("label", F.concat_ws(" ", "table", "day"))
+    return sorted(days.collect(), key=lambda row: row.label)
+
+
+def _in_period(day: date | None, start: date | None, end: date | None) -> bool:
     """From ``start`` up to but not including ``end``. The open-ended last period takes undated rows too."""
-    day = F.col(column)
-    begun = day >= start if start else F.lit(True)
-    return begun & (day < end) if end else begun | day.isNull()
+    return end is None if day is None else (start is None or start <= day) and (end is None or day < end)
+
+
+def _rows_of_days(portfolio: Portfolio, table: Table, changed: Iterable[Row]) -> DataFrame:
+    column, days = _DATE_COLUMNS[table], [row.day for row in changed if row.table == table.name]
+    listed = ", ".join(f"DATE '{day}'" for day in days if day) or "NULL"
+    return portfolio.stored(table).where(F.expr(f"{column} IN ({listed})") | (F.isnull(column) & F.lit(None in days)))
 
 
 def incremental_experience_refresh(
@@ -69,17 +95,19 @@ def incremental_experience_refresh(
     *,
     cuts: Sequence[date] = (date(2024, 1, 1), date(2025, 1, 1)),
 ) -> DataFrame:
-    """Backfill an :class:`ExperienceLedger` in batches cut at the given dates, and return its table.
+    """Bring an :class:`ExperienceLedger` up to date with the source, and return its table.
 
-    Sales and claims each go by their own date. After a stop, the batches already applied are skipped.
+    One scan of the ids finds the days that have gained rows since they were last applied, however long ago those
+    days are. They are applied in batches cut at the given dates; sales and claims each go by their own date. So a
+    rerun takes in only what is new, goes on after a stop, and writes nothing if nothing has changed.
     """
     portfolio = Portfolio.of(spark, source)
     ledger = ExperienceLedger(spark, output_dir)
-    cuts = sorted(cuts)
+    applied, cuts = ledger.applied_days(), sorted(cuts)
+    changed = [row for row in _day_checksums(portfolio) if applied.get(row.label) != row.checksum]
     for start, end in zip([None, *cuts], [*cuts, None]):
-        ledger.apply(
-            f"{start or ''}..{end or ''}",
-            portfolio.stored(SALES).where(_in_period("sale_date", start, end)),
-            portfolio.stored(WARRANTY).where(_in_period("claim_date", start, end)),
-        )
+        if batch := [row for row in changed if _in_period(row.day, start, end)]:
+            days = {row.label: row.checksum for row in batch}
+            name = f"{start or ''}..{end or ''} {hashlib.sha256(repr(days).encode()).hexdigest()[:16]}"
+            ledger.apply(name, *(_rows_of_days(portfolio, table, batch) for table in (SALES, WARRANTY)), days)
     return ledger.read()

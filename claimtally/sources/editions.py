@@ -17,7 +17,8 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,11 @@ from claimtally.sources import storage
 
 _MARKER = "_edition.json"
 
+# So many appended folders of one tier are merged into one of the next.
+_FOLDERS_PER_TIER = 4
+
 # Standard CSV that reads back unchanged: doubled quotes, spaces kept, empty text apart from null.
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "parquet": {},
     "csv": {
         "header": True,
@@ -48,7 +52,8 @@ _READ_OPTIONS = {
 class _StoredTable:
     """``parts`` maps a label to a folder, relative to the output folder.
 
-    ``bucketing`` is the ``column``, the number of ``buckets`` and the ``catalog_name`` of a bucketed table.
+    The label is a partition's value, or an edition's number with a plus for each time that its rows were merged.
+    ``bucketing`` is the ``column`` and the number of ``buckets`` of a bucketed table.
     """
 
     file_format: str
@@ -90,36 +95,59 @@ class Edition:
         if not folders:
             return self._no_rows(schema)
         if table.bucketing:
-            return self._read_bucketed(folders[0], schema, **table.bucketing)
+            parts = (self._read_bucketed(folder, schema, table.bucketing) for folder in folders)
+            return reduce(lambda upper, lower: upper.union(lower), parts)
         reader = self._spark.read.format(table.file_format).options(**_READ_OPTIONS[table.file_format])
         return reader.schema(schema).load(folders)
 
+    def read_parts(self, name: str) -> dict[str, DataFrame]:
+        """Each folder of a table by its label; none if it has never been written. Buckets hold within a folder."""
+        return {label: self.read(name, label.__eq__) for label in self._parts(name)}
+
     def read_or_empty(self, name: str, schema: StructType | str) -> DataFrame:
         """A table, or no rows of the given schema if it has never been written."""
         return self.read(name) if name in self._tables else self._no_rows(schema)
 
-    def write(self, name: str, frame: DataFrame, file_format: str = "parquet") -> DataFrame:
+    def write(
+        self, name: str, frame: DataFrame, file_format: str = "parquet", bucketing: dict[str, Any] | None = None
+    ) -> DataFrame:
         """Replace a table. Returns the written rows."""
-        frame.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(self.path(name))
+        self._save(frame, self._relative(name), file_format, bucketing)
         parts = {str(self.number): self._relative(name)}
-        self._tables[name] = _StoredTable(file_format, frame.schema.jsonValue(), parts)
+        self._tables[name] = _StoredTable(file_format, frame.schema.jsonValue(), parts, bucketing)
         return self.read(name)
 
-    def append(self, name: str, frame: DataFrame) -> DataFrame:
-        """Add rows to a table, leaving its earlier files as they are. Returns the added rows."""
+    def write_bucketed(self, name: str, frame: DataFrame, column: str, buckets: int | None = None) -> DataFrame:
+        """Replace a table with one bucketed by a column, so that joins on that column need no shuffle.
+
+        By default it keeps the number of buckets that it has, or else gets one per shuffle partition.
+        """
+        earlier = (self._tables[name].bucketing if name in self._tables else None) or {}
+        buckets = buckets or earlier.get("buckets") or int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        return self.write(name, frame, "parquet", {"column": column, "buckets": buckets})
+
+    def append(self, name: str, frame: DataFrame, bucket_by: str | None = None) -> DataFrame:
+        """Add rows to a table in a folder of their own. Returns the added rows.
+
+        Folders are merged in tiers, so their number, and how often a row is rewritten, grow only with the
+        logarithm of the number of appends: a year of five-minute batches leaves at most 27.
+        """
         earlier = self._parts(name)
-        added = self.write(name, frame)
+        added = self.write_bucketed(name, frame, bucket_by) if bucket_by else self.write(name, frame)
         self._tables[name].parts.update(earlier)
+        merged, tier = [str(self.number)], 0
+        while len(peers := [label for label in earlier if label.count("+") == tier]) >= _FOLDERS_PER_TIER - 1:
+            merged, tier = merged + peers, tier + 1
+        if tier:
+            self.rewrite_parts(name, merged, self.read(name, merged.__contains__), f"{self.number}{'+' * tier}")
         return added
 
-    def write_bucketed(self, name: str, frame: DataFrame, column: str, buckets: int) -> DataFrame:
-        """Replace a table with one bucketed by a column, so that joins on that column need no shuffle."""
-        bucketing = {"column": column, "buckets": buckets, "catalog_name": f"claimtally_{name}_{uuid.uuid4().hex}"}
-        writer = frame.write.format("parquet").bucketBy(buckets, column).sortBy(column)
-        writer.saveAsTable(bucketing["catalog_name"], path=storage.qualified(self._spark, self.path(name)))
-        parts = {str(self.number): self._relative(name)}
-        self._tables[name] = _StoredTable("parquet", frame.schema.jsonValue(), parts, bucketing)
-        return self.read(name)
+    def rewrite_parts(self, name: str, labels: list[str], frame: DataFrame, new_label: str) -> None:
+        """Put one folder with the given rows in the place of some of a table's folders."""
+        table, relative = self._tables[name], self._relative(f"{name}.{new_label.replace('+', 'm')}")
+        self._save(frame if table.bucketing else frame.hint("rebalance"), relative, table.file_format, table.bucketing)
+        parts = {label: part for label, part in table.parts.items() if label not in labels}
+        self._tables[name] = replace(table, parts=parts | {new_label: relative})
 
     def write_partitions(
         self, name: str, frame: DataFrame, column: str, keep: Callable[[str], bool] | None = None
@@ -143,16 +171,34 @@ class Edition:
             writes |= {name: pool.submit(self.append, name, rows) for name, rows in (append or {}).items()}
         return {name: write.result() for name, write in writes.items()}
 
-    def _read_bucketed(
-        self, folder: str, schema: StructType, column: str, buckets: int, catalog_name: str
-    ) -> DataFrame:
-        # Spark learns of buckets only from a catalog, and this session's may not know the table yet.
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {catalog_name} ({schema.toDDL()}) USING parquet "
-            f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {buckets} BUCKETS LOCATION :folder",
-            {"folder": storage.qualified(self._spark, folder)},
-        )
-        return self._spark.table(catalog_name)
+    def _save(self, frame: DataFrame, relative: str, file_format: str, bucketing: dict[str, Any] | None) -> None:
+        path = f"{self._root}/{relative}"
+        if not bucketing:
+            frame.write.format(file_format).options(**WRITE_OPTIONS[file_format]).save(path)
+            return
+        column, buckets = bucketing["column"], bucketing["buckets"]
+        writer = frame.repartition(buckets, column).write.format(file_format).bucketBy(buckets, column).sortBy(column)
+        with self._catalog_entry() as entry:
+            writer.saveAsTable(entry, path=storage.qualified(self._spark, path))
+
+    def _read_bucketed(self, folder: str, schema: StructType, bucketing: dict[str, Any]) -> DataFrame:
+        column, buckets = bucketing["column"], bucketing["buckets"]
+        with self._catalog_entry() as entry:
+            self._spark.sql(
+                f"CREATE TABLE {entry} ({schema.toDDL()}) USING parquet "
+                f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {buckets} BUCKETS LOCATION :folder",
+                {"folder": storage.qualified(self._spark, folder)},
+            )
+            return self._spark.table(entry)
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """Spark learns of buckets only from a catalog. The entry is an external table, so its files outlast it."""
+        entry = f"claimtally_{uuid.uuid4().hex}"
+        try:
+            yield entry
+        finally:
+            self._spark.sql(f"DROP TABLE IF EXISTS {entry}")
 
     def _no_rows(self, schema: StructType | str) -> DataFrame:
         # The limit lets the optimiser see that the frame is empty and drop joins with it.

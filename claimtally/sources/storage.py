@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +18,8 @@ from claimtally.session import temporary_defaults
 # Without this, a cached frame keeps all its shuffle partitions, however few rows it has.
 _COALESCE_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
 
 class Entry(NamedTuple):
     """A file or folder in a listing."""
@@ -40,6 +45,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.exists(hadoop_path) and file_system.getFileStatus(hadoop_path).isDirectory()
+
+
 def list_matching(spark: SparkSession, pattern: str) -> list[Entry]:
     """The files and folders that match a glob pattern, in order of name."""
     file_system, hadoop_path = _locate(spark, pattern)
@@ -47,6 +57,16 @@ def list_matching(spark: SparkSession, pattern: str) -> list[Entry]:
     return sorted(Entry(s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in statuses)
 
 
+def fingerprint(*frames: DataFrame) -> str:
+    """A digest of the names, sizes and times of the files that frames read, which changes when they do."""
+    spark, seen = frames[0].sparkSession, hashlib.sha256()
+    for file in sorted(file for frame in frames for file in frame.inputFiles()):
+        file_system, hadoop_path = _locate(spark, unquote(file))
+        status = file_system.getFileStatus(hadoop_path)
+        seen.update(f"{file} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return seen.hexdigest()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, hadoop_path = _locate(spark, path)
     stream = file_system.open(hadoop_path)
@@ -69,6 +89,17 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give the target file the content of the source. Readers find the old content or the new, never a part."""
+    hadoop, settings = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    file_system, final = _locate(spark, qualified(spark, target))
+    draft, delete_source = final.suffix(f".{uuid.uuid4().hex}.draft"), False
+    hadoop.FileUtil.copy(*_locate(spark, source), file_system, draft, delete_source, settings)
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(final.toUri(), settings).rename(draft, final, overwrite)
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name under ``spark.checkpoint.dir``, which every executor can reach."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -93,11 +124,34 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(hadoop_path, True)
 
 
-def materialise(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write a frame to a work folder and read it back: computed once, and safe from lost executors."""
-    path = work_folder(frame.sparkSession, purpose)
+@contextmanager
+def job_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the outermost such block ends, all that was materialised in it."""
+    if _job_folder.get():
+        yield
+        return
+    with scratch_folder(spark, "job") as folder:
+        outer = _job_folder.set(folder)
+        try:
+            yield
+        finally:
+            _job_folder.reset(outer)
+
+
+def current_job() -> str | None:
+    """What tells this :func:`job_scope` from others, for those who keep materialised frames."""
+    return _job_folder.get()
+
+
+def materialise(frame: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
+    """Write a frame to a work folder and read it back: computed once, and safe from lost executors.
+
+    It is read in the given session, or else in its own.
+    """
+    spark, job = spark or frame.sparkSession, current_job()
+    path = f"{job}/{purpose}-{uuid.uuid4().hex}" if job else work_folder(spark, purpose)
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""Typed tables kept as ``<folder>/<table>.parquet``, each a single file or a folder of files."""
+"""Typed tables kept as ``<folder>/<table>.parquet``, each one file or a folder of files, partitioned or not."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from claimtally.schema import Table
+from claimtally.sources.storage import is_folder
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A table with its declared schema, so that no job is spent on inferring one."""
-    return spark.read.schema(table.struct).parquet(f"{folder}/{table.name}.parquet")
+    return spark.read.schema(table.struct).parquet(f"{folder}/{table.name}.parquet").select(table.columns)
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -24,18 +25,20 @@ def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamR
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def stream_parquet(
-    spark: SparkSession, folder: str, name: str, schema: StructType, files_per_batch: int | None
-) -> DataFrame:
-    """``<folder>/<name>.parquet`` as a stream.
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
+    """A Parquet file or folder as a stream.
 
-    Spark takes a plain path for a folder; the braces make it a pattern, which may also match one file.
+    Spark finds partitions only under a plain path, but takes that for an existing folder. Braces make it a
+    pattern, which may also match one file, or nothing yet.
     """
-    return file_stream(spark, files_per_batch).schema(schema).parquet(f"{folder}/{{{name}.parquet}}")
+    if not is_folder(spark, path):
+        folder, _, name = path.rpartition("/")
+        path = f"{folder}/{{{name}}}"
+    return file_stream(spark, files_per_batch).schema(schema).parquet(path).select(schema.names)
 
 
 def stream_table(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of a table as a stream that follows the files added to it."""
-    return stream_parquet(spark, folder, table.name, table.struct, files_per_batch)
+    return stream_parquet(spark, f"{folder}/{table.name}.parquet", table.struct, files_per_batch)

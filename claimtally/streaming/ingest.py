@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from claimtally.operators.portfolio import Portfolio, Source
 from claimtally.operators.totals import stack
@@ -25,6 +24,20 @@ from claimtally.sources.storage import cached
 from claimtally.streaming.runner import Pace, run_stream
 
 _CLAIM_VERSIONS = "claim_versions"
+_RECEIPT_SCHEMA = (
+    "file_name string, accepted_lines bigint, rejected_lines bigint, units bigint, earliest_sale date, latest_sale date"
+)
+
+
+def _per_file(receipts: DataFrame) -> DataFrame:
+    """Merge receipts for lines, or for parts of a file, into one per file."""
+    return receipts.groupBy("file_name").agg(
+        F.zeroifnull(F.sum("accepted_lines")).alias("accepted_lines"),
+        F.zeroifnull(F.sum("rejected_lines")).alias("rejected_lines"),
+        F.sum("units").alias("units"),
+        F.min("earliest_sale").alias("earliest_sale"),
+        F.max("latest_sale").alias("latest_sale"),
+    )
 
 
 def stream_sales_ingest(
@@ -32,30 +45,24 @@ def stream_sales_ingest(
 ) -> DataFrame:
     """Append the valid lines of arriving sales files to ``accepted_sales``, the rest to ``rejected_lines``.
 
-    Returns a receipt per file: lines accepted and rejected, and the units and dates of the accepted ones.
+    Returns a receipt per file: lines accepted and rejected, and the units and dates of the accepted ones. Each
+    batch stores its own ``receipts``, so the accepted sales are never read again for them.
     """
 
     def append(batch: DataFrame, edition: Edition) -> None:
         with cached(parse_records(lines_of_batch(batch), SALES)) as records:
-            edition.write_all(
-                append={"accepted_sales": valid_records(records), "rejected_lines": invalid_lines(records)}
-            )
+            accepted, rejected = valid_records(records), invalid_lines(records)
+            figures = {"units": "quantity", "earliest_sale": "sale_date", "latest_sale": "sale_date"}
+            counted = [
+                accepted.withColumns({"accepted_lines": F.lit(1)} | {name: F.col(of) for name, of in figures.items()}),
+                rejected.withColumn("rejected_lines", F.lit(1)),
+            ]
+            tables = {"accepted_sales": accepted, "rejected_lines": rejected, "receipts": _per_file(stack(counted))}
+            edition.write_all(append=tables)
 
     lines = Delivery.of(spark, dataset).stream(SALES, pace.files_per_batch)
     edition = run_stream(lines, OutputFolder(spark, output_dir), append, pace)
-    accepted = edition.read_or_empty("accepted_sales", StructType([LINE_SCHEMA["file_name"], *SALES.struct]))
-    rejected = edition.read_or_empty("rejected_lines", LINE_SCHEMA).select("file_name")
-    return (
-        stack([accepted, rejected])
-        .groupBy("file_name")
-        .agg(
-            F.count("sale_id").alias("accepted_lines"),
-            F.count_if(F.col("sale_id").isNull()).alias("rejected_lines"),
-            F.sum("quantity").alias("units"),
-            F.min("sale_date").alias("earliest_sale"),
-            F.max("sale_date").alias("latest_sale"),
-        )
-    )
+    return _per_file(edition.read_or_empty("receipts", _RECEIPT_SCHEMA))
 
 
 def current_claims(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -14,13 +14,14 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from claimtally.defaults import FIRST_YEAR_DAYS
 from claimtally.operators.arrivals import Arrivals
+from claimtally.operators.history import withdraw
 from claimtally.operators.skew import find_hot_keys, lookup_join
 from claimtally.operators.totals import stack
 from claimtally.plans.incremental import ExperienceLedger, post_to_ledger
 from claimtally.schema import SALES, WARRANTY
 from claimtally.sources.editions import Edition, OutputFolder
 from claimtally.sources.tables import stream_table
-from claimtally.streaming.runner import Pace, batch_time, run_stream
+from claimtally.streaming.runner import Pace, batch_number, run_stream
 
 _SALE_DETAILS = ["sale_date", "store_id", "product_id"]
 _MATCH_SCHEMA = StructType(
@@ -35,13 +36,9 @@ def _touched_rows(sales: DataFrame, claims: DataFrame) -> DataFrame:
     this batch names. A sale is ``awaited`` if it has just arrived after earlier claims asked for it in vain.
     """
     claims = claims.dropna(subset="sale_id")
-    events = stack(
-        [
-            sales.withColumn("arrived", batch_time()),
-            claims.withColumn("arrived", batch_time()),
-            claims.select("sale_id", batch_time().alias("asked")),
-        ]
-    )
+    events = stack([sales, claims, claims.select("sale_id", F.lit(True).alias("asks"))])
+    stamps = {"arrived": F.when(F.isnull("asks"), F.col("batch")), "asked": F.when(F.col("asks"), F.col("batch"))}
+    events = events.withColumn("batch", batch_number()).withColumns(stamps)
     details = [name for name in sales.columns + claims.columns if name not in ("sale_id", "claim_id")]
     this_batch = F.max(F.coalesce("arrived", "asked"))
     is_new = F.min("arrived") == this_batch
@@ -57,7 +54,7 @@ def _touched_rows(sales: DataFrame, claims: DataFrame) -> DataFrame:
 def _new_pairs(batch: DataFrame, edition: Edition) -> DataFrame:
     """The claims that meet their sale in this batch, each with the sale's details.
 
-    A claim that comes before its sale is appended to ``early_claims``, where the sale later picks it up.
+    A claim that comes before its sale waits in ``early_claims``, until the sale arrives and takes it out.
     """
 
     def with_sale(claims: DataFrame, sales: DataFrame, how: str) -> DataFrame:
@@ -66,9 +63,12 @@ def _new_pairs(batch: DataFrame, edition: Edition) -> DataFrame:
 
     new_claims = batch.where(F.col("claim_id").isNotNull() & F.col("is_new")).select(WARRANTY.columns)
     looked_up = with_sale(new_claims, batch.where("asked_now"), "left")
-    edition.append("early_claims", looked_up.where(F.col("found").isNull()).select(WARRANTY.columns))
     pairs, awaited = looked_up.where("found"), batch.where("awaited")
-    return pairs if awaited.isEmpty() else pairs.unionByName(with_sale(edition.read("early_claims"), awaited, "inner"))
+    if not awaited.isEmpty():
+        early = withdraw(edition, "early_claims", awaited.select("sale_id"))
+        pairs = pairs.unionByName(with_sale(early, awaited, "inner"))
+    edition.append("early_claims", looked_up.where(F.col("found").isNull()).select(WARRANTY.columns))
+    return pairs
 
 
 def stream_claim_sale_match(

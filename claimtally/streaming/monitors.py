@@ -5,6 +5,7 @@ The static tables come from ``source``. The streamed one arrives in the folder `
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 from functools import cache
 
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 from claimtally.defaults import AS_OF, MIN_EXPOSURE
 from claimtally.functions import rules
 from claimtally.functions.dates import month_start
+from claimtally.operators.history import recall
 from claimtally.operators.portfolio import Portfolio, Source
 from claimtally.operators.totals import against_portfolio, stack, totals, with_revenue
 from claimtally.schema import SALES, WARRANTY
 from claimtally.sources.editions import Edition, OutputFolder
-from claimtally.sources.storage import materialise
+from claimtally.sources.storage import fingerprint
 from claimtally.sources.tables import stream_table
 from claimtally.streaming.runner import Pace, first_arrivals, run_stream
 
@@ -107,24 +109,34 @@ def stream_product_risk_watch(
 
     The sales are taken as they stand. Each claim also raises the portfolio's rate, so the list is drawn up
     afresh from the running counts after every batch, and products can drop off it.
+
+    Claims find their product in ``sale_products``, which is bucketed by sale id. It is built again only when a run
+    finds other files of sales or products in the ``source`` folder.
     """
     portfolio = Portfolio.of(spark, source)
     claims = stream_table(spark, arrivals or source, WARRANTY, pace.files_per_batch).select("claim_id", "sale_id")
 
     @cache
-    def sold() -> tuple[DataFrame, DataFrame]:
-        """The product of each sale and the sales of each product, worked out once per run."""
-        sales = materialise(portfolio.fold_unknown_products(portfolio.distinct(SALES, "product_id")), "sales")
-        exposure = sales.groupBy("product_id").agg(F.count("*").alias("sales_exposure"))
-        return sales, materialise(exposure, "exposure")
+    def sales_version() -> str:
+        # A portfolio may filter its files or have none, so nothing shows that it is the same as last time.
+        is_folder = not isinstance(source, Portfolio)
+        return fingerprint(portfolio.stored(SALES), portfolio.products) if is_folder else uuid.uuid4().hex
+
+    def index_sales(edition: Edition) -> None:
+        sales = portfolio.fold_unknown_products(portfolio.distinct(SALES, "product_id"))
+        sales = edition.write_bucketed("sale_products", sales, "sale_id")
+        edition.write("product_exposure", sales.groupBy("product_id").agg(F.count("*").alias("sales_exposure")))
+        edition.note["sales_version"] = sales_version()
 
     def update_watch_list(new_claims: DataFrame, edition: Edition) -> None:
-        sales, exposure = sold()
+        if edition.note.get("sales_version") != sales_version():
+            index_sales(edition)
+        sales = recall(edition, "sale_products", new_claims.select("sale_id"))
         added = sales.join(new_claims.groupBy("sale_id").agg(F.count("*").alias("claims")), "sale_id")
         so_far = edition.read_or_empty("product_claims", _PRODUCT_CLAIMS_SCHEMA)
         counts = edition.write("product_claims", totals(stack([so_far, added]), "product_id"))
         watch_list = (
-            against_portfolio(totals(stack([exposure, counts]), "product_id"))
+            against_portfolio(totals(stack([edition.read("product_exposure"), counts]), "product_id"))
             .where(F.col("product_id").isNotNull() & (F.col("sales_exposure") >= min_exposure))
             .where(F.col("relative_risk_index") > 0)
             .select("product_id", "sales_exposure", "claims", "claim_rate_pct", "relative_risk_index")

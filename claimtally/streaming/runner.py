@@ -6,12 +6,14 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.session import temporary_defaults
 from claimtally.sources.editions import Edition, OutputFolder
-from claimtally.sources.storage import read_text, work_folder
+from claimtally.sources.storage import job_scope, materialise, read_text
 
 # State that remembers every id outgrows the heap, so it is kept on disk and checkpointed as changes.
 _STATE_SETTINGS = {
@@ -35,9 +37,16 @@ class Pace:
     interval: str | None = None
 
 
-def batch_time() -> Column:
-    """The time of the current micro-batch. Spark fixes one per batch, and reuses it on a replay."""
-    return F.current_timestamp()
+def batch_number() -> Column:
+    """The number of the current micro-batch. Unlike its time, it always rises, and a replay has the same one.
+
+    Spark tells it only to the tasks, so a function there reads it. No column of the stream passes through Python.
+    """
+
+    def number(ticks: pa.Array) -> pa.Array:
+        return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(ticks))
+
+    return F.arrow_udf(number, "long")(F.lit(True))
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -46,8 +55,8 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     Streaming ``dropDuplicates`` shuffles every copy of a row to one task. An aggregate merges the copies
     beforehand, and a row is new exactly when the batch that last brought it is also the first.
     """
-    stamped = stream.withColumn("batch_time", batch_time())
-    is_new = F.min("batch_time") == F.max("batch_time")
+    stamped = stream.withColumn("batch", batch_number())
+    is_new = F.min("batch") == F.max("batch")
     return stamped.groupBy(*stream.columns).agg(is_new.alias("is_new")).where("is_new").drop("is_new")
 
 
@@ -61,7 +70,8 @@ def run_stream(
     """Call ``apply_batch`` with each micro-batch and a new edition to write to. Returns the last edition.
 
     Spark replays a batch that it had not yet marked as done. Each edition records its batch number, so a
-    replay of a batch that was already published is recognised and left out.
+    replay of a batch that was already published is recognised and left out. A batch's work folders are removed
+    when it ends.
     """
     checkpoint = f"{output.path}/checkpoint"
 
@@ -74,18 +84,17 @@ def run_stream(
             with output.publish(stream_id=stream_id, batch_id=batch_id) as edition:
                 apply_batch(batch, edition)
 
-    def advance_state_and_publish(batch: DataFrame, batch_id: int) -> None:
-        # Computing a stateful batch is what moves the state on. It must happen in full and just once, replayed
-        # or not, so the batch is written out and only that copy is used.
-        copy = work_folder(output.spark, "batch")
-        batch.write.parquet(copy)
-        publish_once(output.spark.read.schema(batch.schema).parquet(copy), batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with job_scope(output.spark):
+            # Computing a stateful batch is what moves the state on. It must happen in full and just once, replayed
+            # or not, so the batch is written out and only that copy is used.
+            publish_once(batch if output_mode == "append" else materialise(batch, "batch", output.spark), batch_id)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with temporary_defaults(stream.sparkSession, _STATE_SETTINGS):
         query = (
             stream.writeStream.outputMode(output_mode)
-            .foreachBatch(publish_once if output_mode == "append" else advance_state_and_publish)
+            .foreachBatch(handle)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()

@@ -1,5 +1,6 @@
 """Building frames, comparing results and interrupting jobs."""
 
+import re
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -76,6 +77,22 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+def physical_plan(frame: DataFrame) -> str:
+    with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "999"}):
+        return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_scans(frame: DataFrame) -> list[str]:
+    """The file scans whose rows are shuffled before any join has thinned them out."""
+    scans, shuffled = [], False
+    for line in physical_plan(frame).splitlines():
+        if "FileScan" in line and shuffled:
+            scans.append(line)
+        if re.search("Exchange|Join|Union|Scan|Range", line):
+            shuffled = "Exchange hashpartitioning" in line or (shuffled and "Union" in line)
+    return scans
+
+
 @contextmanager
 def stopping_at(*table_names: str, after: int = 0):
     """Expect the block to be stopped as it is about to write one of the tables, ``after`` so many writes."""

@@ -56,6 +56,10 @@ def test_sales_are_scanned_once_and_the_claim_join_reuses_their_shuffle(spark, s
     assert len(re.findall(r"Exchange hashpartitioning\(sale_id#\d+, \d+\)", plan)) == one_for_sales_and_one_for_claims
 
 
+def test_claims_too_many_to_broadcast_meet_the_sales_in_one_join(spark, small, plan_of):
+    assert plan_of(quality.claims_before_sale(spark, small)).count("SortMergeJoin") == 1
+
+
 def test_only_the_needed_columns_are_read(spark, small, plan_of):
     (scan,) = sales_scans(plan_of(risk.store_risk_screen(spark, small)))
     assert "ReadSchema: struct<sale_id:string,store_id:string>" in scan
@@ -83,8 +87,7 @@ def test_a_summarised_portfolio_answers_without_the_sales(spark, small, plan_of)
 
 def test_bucketed_sales_meet_their_claims_without_a_shuffle(spark, awkward, plan_of, tmp_path):
     publish_bucketed_tables(spark, awkward, str(tmp_path / "it's here"))
-    for table in spark.catalog.listTables(pattern="claimtally_*"):
-        spark.sql(f"DROP TABLE {table.name}")
+    assert not spark.catalog.listTables(pattern="claimtally_*")
     baseline = risk.portfolio_baseline(spark, str(tmp_path / "it's here"))
     plan = plan_of(baseline)
     assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1

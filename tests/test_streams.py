@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -101,6 +102,22 @@ def test_sales_and_claims_may_arrive_in_batches_of_their_own(spark, awkward, tmp
     assert_same_rows(result, duck(awkward, sql_for(stream)))
 
 
+@pytest.mark.parametrize(("stream", "typed", "_", "table"), STREAMS[3:], ids=[s[0].__name__ for s in STREAMS[3:]])
+def test_a_clock_that_stands_still_or_steps_back_changes_nothing(spark, awkward, tmp_path, stream, typed, _, table):
+    landing, output = Landing(tmp_path / "in", awkward, typed, []), tmp_path / "out"
+    for wave, millis in enumerate([60_000, 60_000, 0]):
+        landing.arrive(wave)
+        with stopping_at(table):
+            stream(spark, str(landing.path), str(output))
+        # Spark replays the stopped batch with the time that it had logged for it.
+        log = output / "checkpoint" / "offsets" / str(wave)
+        altered = tmp_path / f"log-{wave}"
+        altered.write_text(re.sub(r'"batchTimestampMs":\d+', f'"batchTimestampMs":{millis}', log.read_text()))
+        storage.replace_file(spark, str(altered), str(log))
+        result = stream(spark, str(landing.path), str(output))
+    assert_same_rows(result, duck(awkward, sql_for(stream)))
+
+
 def test_compaction_still_keeps_older_lines_from_winning(spark, awkward, tmp_path):
     landing = Landing(tmp_path / "in", awkward, [], [WARRANTY])
     output = OutputFolder(spark, tmp_path / "out")
