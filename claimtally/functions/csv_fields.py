@@ -56,6 +56,22 @@ def read_value(text: Column, dtype: DataType) -> Column:
     return text
 
 
+def header_names(line: Column) -> Column:
+    """The fields of a header line, normalised; none if its quoting is broken."""
+
+    def name(field: Column) -> Column:
+        trimmed = F.regexp_replace(F.coalesce(field_text(field), F.lit("")), r"(?U)\A\s+|\s+\z", "")
+        return F.translate(F.lower(trimmed), " ", "_")
+
+    return F.coalesce(F.transform(split_fields(line), name), F.array())
+
+
+def write_field(text: Column) -> Column:
+    """The field that :func:`field_text` reads as the given text."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.contains(",") | text.contains('"'), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+
 def normalise_header(line: Column) -> Column:
     """A header line with each name trimmed and lower-cased, and its spaces turned into underscores."""
     trimmed = F.regexp_replace(line, r"(?U)\s*(\A|,|\z)\s*", "$1")

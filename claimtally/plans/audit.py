@@ -15,7 +15,7 @@ from claimtally.operators.totals import stack
 from claimtally.reports import quality
 from claimtally.schema import PRODUCTS, SALES, STORES, WARRANTY, Table
 from claimtally.sources.editions import OutputFolder
-from claimtally.sources.storage import cached, materialise
+from claimtally.sources.storage import cached, job_scope, materialise
 
 
 def _with_reasons(portfolio: Portfolio, sales: DataFrame, as_of: date) -> DataFrame:
@@ -31,24 +31,14 @@ def _faulty_rows(portfolio: Portfolio, as_of: date) -> DataFrame:
 def _repeated_or_claimed(portfolio: Portfolio) -> DataFrame:
     """The id, date and ``row_count`` of each sale that is stored more than once or named by a claim."""
     claimed = portfolio.stored(WARRANTY).select("sale_id").distinct().withColumn("claimed", F.lit(True))
-    return (
-        portfolio.stored(SALES)
-        .groupBy("sale_id")
-        .agg(F.min("sale_date").alias("sale_date"), F.count("*").alias("row_count"))
-        .join(claimed, "sale_id", "left")
-        .where((F.col("row_count") > 1) | F.col("claimed"))
-    )
-
+    sales = portfolio.stored(SALES).select("sale_id", "sale_date", F.lit(1).cast("long").alias("row_count"))
+    if portfolio.may_have_copies(SALES):
+        sales = sales.groupBy("sale_id").agg(F.min("sale_date").alias("sale_date"), F.count("*").alias("row_count"))
+    return sales.join(claimed, "sale_id", "left").where((F.col("row_count") > 1) | F.col("claimed"))
 
-def data_quality_audit(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, as_of: date = AS_OF
-) -> DataFrame:
-    """Run every integrity check and return the violations per check. Findings never stop the run.
 
-    Publishes the offending rows under each check's name, ``sale_date_range`` and ``summary``. The sales that
-    can matter are picked out first, in two scans and one shuffle, and the checks then run on those few.
-    """
-    portfolio = Portfolio.of(spark, source)
+def _checks(spark: SparkSession, portfolio: Portfolio, as_of: date) -> dict[str, DataFrame]:
+    """The offending rows of every check, by its name."""
     with JobPool(spark) as pool:
         picks = (_faulty_rows(portfolio, as_of), _repeated_or_claimed(portfolio))
         faulty_rows, notable_ids = pool.map(materialise, picks, ("faulty-sales", "notable-sales"))
@@ -57,7 +47,7 @@ def data_quality_audit(
     def without(parent: Table) -> DataFrame:
         return faulty_rows.join(portfolio.stored(parent), parent.key, "left_anti").select(SALES.columns)
 
-    checks = {
+    return {
         "duplicate_sale_id": notable_ids.where(F.col("row_count") > 1).drop("sale_date"),
         "duplicate_claim_id": quality.repeated_ids(spark, portfolio, WARRANTY),
         "sale_without_store": without(STORES),
@@ -71,7 +61,19 @@ def data_quality_audit(
         "product_missing_category": quality.products_without_category(spark, portfolio),
         "future_sale": quality.future_sales(spark, faulty, as_of=as_of),
     }
-    with OutputFolder(spark, output_dir).publish(as_of=as_of.isoformat()) as edition:
+
+
+def data_quality_audit(
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, as_of: date = AS_OF
+) -> DataFrame:
+    """Run every integrity check and return the violations per check. Findings never stop the run.
+
+    Publishes the offending rows under each check's name, ``sale_date_range`` and ``summary``. The sales that
+    can matter are picked out first, in two scans and one shuffle, and the checks then run on those few.
+    """
+    portfolio = Portfolio.of(spark, source)
+    with job_scope(spark), OutputFolder(spark, output_dir).publish(as_of=as_of.isoformat()) as edition:
+        checks = _checks(spark, portfolio, as_of)
         written = edition.write_all(checks | {"sale_date_range": quality.sale_date_range(spark, portfolio)})
         findings = stack(written[name].select(F.lit(name).alias("check")) for name in checks)
         counts = findings.agg(*[F.count_if(F.col("check") == name).alias(name) for name in checks])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +13,13 @@ from claimtally.concurrency import JobPool
 from claimtally.defaults import MIN_EXPOSURE
 from claimtally.operators.portfolio import Portfolio
 from claimtally.operators.upsert import newest_per_key
+from claimtally.plans.load import publish_header_check
 from claimtally.plans.reviews import RISK_GRAINS
 from claimtally.reports import scenarios, scores, timing
 from claimtally.schema import TABLES, Table
+from claimtally.sources import storage
 from claimtally.sources.deliveries import Dataset, Delivery
-from claimtally.sources.editions import OutputFolder
+from claimtally.sources.editions import WRITE_OPTIONS, Edition, OutputFolder
 
 
 def read_leniently(spark: SparkSession, delivery: Delivery) -> Portfolio:
@@ -25,21 +29,20 @@ def read_leniently(spark: SparkSession, delivery: Delivery) -> Portfolio:
     """
 
     def typed(table: Table) -> DataFrame:
-        keyed = delivery.records(table).where(F.col(table.key).isNotNull())
-        return newest_per_key(keyed, table).select(table.columns)
+        keyed = delivery.stored_records(table).where(F.col(table.key).isNotNull())
+        return storage.materialise(newest_per_key(keyed, table).select(table.columns), table.name)
 
-    staging = OutputFolder(spark)
-    with staging.publish() as edition:
-        edition.write_all({table.name: typed(table) for table in TABLES})
-    return Portfolio.of(spark, staging.path)
+    with JobPool(spark) as pool:
+        tables = dict(zip(TABLES, pool.map(typed, TABLES)))
+    return Portfolio(tables.get, unique_keys=[table.name for table in TABLES])
 
 
-def warranty_experience_export(
-    spark: SparkSession, dataset: Dataset, output_dir: str | None = None, *, min_exposure: int = MIN_EXPOSURE
-) -> DataFrame:
-    """Publish eleven risk reports as CSV with header, and return the ten riskiest product names.
+@contextmanager
+def exporting(portfolio: Portfolio, output: OutputFolder, min_exposure: int = MIN_EXPOSURE) -> Iterator[Edition]:
+    """Open an edition that holds the eleven risk reports. Once it is finished, each also becomes ``<report>.csv``.
 
-    The rows behind them are published too, as the Parquet table ``sale_claim_master``.
+    Those files lie directly in the output folder and keep their paths from run to run, so that a spreadsheet or
+    a dashboard can point at them. A run that is stopped before its edition is finished touches none of them.
     """
     reports = {
         "actuarial_summary": scores.portfolio_summary,
@@ -54,15 +57,41 @@ def warranty_experience_export(
         "risk_score_summary": partial(scores.risk_score_summary, min_exposure=min_exposure),
         "stress_test_results": scenarios.stress_test_results,
     }
-    portfolio = read_leniently(spark, Delivery.of(spark, dataset))
-    with OutputFolder(spark, output_dir).publish() as edition, JobPool(spark) as pool:
-        master = pool.submit(edition.write, "sale_claim_master", scores.sale_claim_master(spark, portfolio))
-        summarised = portfolio.summarised(*RISK_GRAINS)
-
-        def write_csv(name: str) -> DataFrame:
-            # No report has more rows than there are stores, products or months, so each becomes one file.
-            return edition.write(name, reports[name](spark, summarised).coalesce(1), "csv")
-
-        written = dict(zip(reports, pool.map(write_csv, reports)))
-        master.result()
-    return written["risk_score_summary"]
+    spark, summarised = output.spark, portfolio.summarised(*RISK_GRAINS)
+
+    def draft_csv(name: str) -> str:
+        # No report has more rows than there are stores, products or months, so each becomes one file.
+        rows = edition.write(name, reports[name](spark, summarised).coalesce(1))
+        rows.coalesce(1).write.options(**WRITE_OPTIONS["csv"]).csv(f"{drafts}/{name}")
+        (file,) = storage.list_matching(spark, f"{drafts}/{name}/*.csv")
+        return f"{drafts}/{name}/{file.name}"
+
+    with storage.scratch_folder(spark, "csv") as drafts:
+        with output.publish() as edition, JobPool(spark) as pool:
+            drafting = pool.map(draft_csv, reports)
+            yield edition
+            files = dict(zip(reports, drafting))
+        for name, file in files.items():
+            storage.replace_file(spark, file, f"{output.path}/{name}.csv")
+
+
+def warranty_experience_export(
+    spark: SparkSession,
+    dataset: Dataset,
+    output_dir: str | None = None,
+    *,
+    min_exposure: int = MIN_EXPOSURE,
+    by_header: bool = False,
+) -> DataFrame:
+    """Write eleven risk reports as ``<report>.csv`` with header, and return the ten riskiest product names.
+
+    A later run replaces the files. The reports, the rows behind them (``sale_claim_master``) and ``header_check``
+    are also published as Parquet. Fields go by position, or ``by_header``.
+    """
+    delivery = Delivery.of(spark, dataset, by_header)
+    with storage.job_scope(spark):
+        portfolio = read_leniently(spark, delivery)
+        with exporting(portfolio, OutputFolder(spark, output_dir), min_exposure) as edition:
+            edition.write("sale_claim_master", scores.sale_claim_master(spark, portfolio))
+            publish_header_check(edition, delivery)
+    return edition.read("risk_score_summary")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from claimtally.functions.dates import month_label
 from claimtally.operators.portfolio import Portfolio, Source
 from claimtally.reports.profile import table_row_counts
-from claimtally.schema import SALES, TABLES
-from claimtally.sources.editions import OutputFolder
+from claimtally.schema import SALES, TABLES, Table
+from claimtally.sources.editions import Edition, OutputFolder
 
 _TABLE = "sales_by_month"
 _UNDATED = "undated"
@@ -82,6 +82,11 @@ def publish_sales_by_month(
     )
 
 
+def publish_table(edition: Edition, table: Table, rows: DataFrame) -> DataFrame:
+    """Write one of the five tables, each key once, in the layout that reports read best."""
+    return edition.write_bucketed(table.name, rows, table.key) if table is SALES else edition.write(table.name, rows)
+
+
 def publish_bucketed_tables(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, buckets: int | None = None
 ) -> DataFrame:
@@ -89,12 +94,11 @@ def publish_bucketed_tables(
 
     This pays for the shuffle of the sales once: no report that is given the output folder as its source
     needs it again. The claims are not bucketed, as a placeholder receipt would fill one bucket.
-    ``buckets`` defaults to the session's number of shuffle partitions.
+    ``buckets`` defaults to the number that the output has, or else that of the session's shuffle partitions.
     """
     portfolio = Portfolio.of(spark, source)
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     output = OutputFolder(spark, output_dir)
     with output.publish() as edition:
         edition.write_all({table.name: portfolio.distinct(table) for table in TABLES if table is not SALES})
-        edition.write_bucketed(SALES.name, portfolio.sales.repartition(buckets, SALES.key), SALES.key, buckets)
+        edition.write_bucketed(SALES.name, portfolio.sales, SALES.key, buckets)
     return table_row_counts(spark, output.path)

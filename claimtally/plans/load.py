@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import Future
 from contextlib import ExitStack
@@ -13,6 +14,7 @@ from claimtally.concurrency import JobPool
 from claimtally.functions.csv_fields import normalise_header, split_fields
 from claimtally.operators.skew import find_hot_keys, lookup_join, mark_last
 from claimtally.operators.totals import stack
+from claimtally.plans.layout import publish_table
 from claimtally.schema import SALES, TABLES, Table
 from claimtally.sources.deliveries import (
     LINE_COLUMNS,
@@ -21,11 +23,29 @@ from claimtally.sources.deliveries import (
     Delivery,
     is_data_line,
     is_malformed,
-    parse_records,
-    unchecked_field,
 )
-from claimtally.sources.editions import OutputFolder
-from claimtally.sources.storage import cached
+from claimtally.sources.editions import Edition, OutputFolder
+from claimtally.sources.storage import cached, job_scope
+
+_LOG = logging.getLogger(__name__)
+
+
+def _header_check(delivery: Delivery, lines_of: Callable[[Table], DataFrame]) -> DataFrame:
+    """The check of every file, from all lines of each table with a flag for those that are ``malformed``."""
+
+    def labelled(table: Table) -> DataFrame:
+        lines, declared = delivery.with_empty_files(lines_of(table), table), ",".join(table.columns)
+        return lines.withColumns({"source_table": F.lit(table.delivery_name), "declared": F.lit(declared)})
+
+    header = normalise_header(F.max(F.when(F.col("line_no") == 1, F.col("line_text"))))
+    lines = stack(labelled(table) for table in TABLES if delivery.includes(table))
+    files = lines.groupBy("source_table", "file_name", "declared").agg(
+        header.alias("header"),
+        header.eqNullSafe(F.col("declared")).alias("header_ok"),
+        F.count_if(is_data_line()).alias("data_lines"),
+        F.count_if(is_data_line() & F.col("malformed")).alias("malformed_lines"),
+    )
+    return files.drop("declared")
 
 
 def check_csv_headers(spark: SparkSession, dataset: Dataset) -> DataFrame:
@@ -34,24 +54,26 @@ def check_csv_headers(spark: SparkSession, dataset: Dataset) -> DataFrame:
     The delivery need not include every table.
     """
     delivery = Delivery.of(spark, dataset)
+    if not any(map(delivery.includes, TABLES)):
+        raise FileNotFoundError(f"There are no delivered files in {dataset}")
 
-    def check(table: Table) -> DataFrame:
-        malformed = is_data_line() & is_malformed(split_fields(F.col("line_text")), table)
-        header = normalise_header(F.max(F.when(F.col("line_no") == 1, F.col("line_text"))))
-        lines = delivery.lines(table)
-        if empty_files := delivery.empty_files(table):
-            lines = stack([lines, spark.createDataFrame([(name,) for name in empty_files], "file_name string")])
-        return lines.groupBy(F.lit(table.delivery_name).alias("source_table"), "file_name").agg(
-            header.alias("header"),
-            header.eqNullSafe(",".join(table.columns)).alias("header_ok"),
-            F.count_if(is_data_line()).alias("data_lines"),
-            F.count_if(malformed).alias("malformed_lines"),
-        )
+    def lines_of(table: Table) -> DataFrame:
+        return delivery.lines(table).withColumn("malformed", is_malformed(split_fields(F.col("line_text")), table))
 
-    checks = [check(table) for table in TABLES if delivery.includes(table)]
-    if not checks:
-        raise FileNotFoundError(f"There are no delivered files in {dataset}")
-    return stack(checks)
+    return _header_check(delivery, lines_of)
+
+
+def publish_header_check(edition: Edition, delivery: Delivery) -> None:
+    """Write ``header_check`` for a job that has parsed the delivery, and warn if columns may have been mixed up."""
+
+    def lines_of(table: Table) -> DataFrame:
+        malformed = (F.col("problem") == "malformed").alias("malformed")
+        parsed = delivery.stored_records(table).select(*LINE_COLUMNS, malformed)
+        return stack([parsed, delivery.lines(table).where(~is_data_line())])
+
+    odd = edition.write("header_check", _header_check(delivery, lines_of)).where(~F.col("header_ok"))
+    if not delivery.by_header and (example := odd.first()):
+        _LOG.warning("%s was read by position despite its header %r; see header_check.", *example[1:3])
 
 
 def read_sales_csv(spark: SparkSession, dataset: Dataset) -> DataFrame:
@@ -59,20 +81,19 @@ def read_sales_csv(spark: SparkSession, dataset: Dataset) -> DataFrame:
     return Delivery.of(spark, dataset).records(SALES).select("file_name", *SALES.columns, "problem")
 
 
-def judge_lines(lines: DataFrame, table: Table, loaded_rows: Callable[[Table], DataFrame]) -> DataFrame:
-    """The typed record of each data line with its ``outcome``, the first of these that applies.
+def judge_records(records: DataFrame, table: Table, loaded_rows: Callable[[Table], DataFrame]) -> DataFrame:
+    """Each parsed record with its ``outcome``, the first of these that applies.
 
     ``malformed``; ``missing_key``; ``bad_value`` (unreadable or too long); ``unknown_parent`` (a foreign key
     that is filled in but not among the parent's ``loaded_rows``); ``duplicate_key`` (a later sound line has
     the same key); ``loaded``.
     """
     hot_keys = {
-        owner.key: find_hot_keys(lines, unchecked_field(table, owner.key)) if owner.is_fact else []
-        for owner in (table, *table.parents)
+        owner.key: find_hot_keys(records, owner.key) if owner.is_fact else [] for owner in (table, *table.parents)
     }
     problem, outcome = F.col("problem"), F.col("outcome")
     unreadable = F.when(problem.isin("malformed", "missing_key"), problem).when(problem.isNotNull(), "bad_value")
-    judged = parse_records(lines, table).withColumn("outcome", unreadable)
+    judged = records.withColumn("outcome", unreadable)
     for parent in table.parents:
         keys = loaded_rows(parent).select(parent.key, F.lit(True).alias("found"))
         dangling = F.col(parent.key).isNotNull() & F.col("found").isNull()
@@ -88,13 +109,16 @@ def judge_lines(lines: DataFrame, table: Table, loaded_rows: Callable[[Table], D
     )
 
 
-def load_star_schema(spark: SparkSession, dataset: Dataset, output_dir: str | None = None) -> DataFrame:
+def load_star_schema(
+    spark: SparkSession, dataset: Dataset, output_dir: str | None = None, *, by_header: bool = False
+) -> DataFrame:
     """Load the five tables, parents first, enforcing types, lengths, keys and foreign keys.
 
-    Publishes the tables, ``rejected_lines`` and ``line_outcomes``, and returns the last: the number of
-    lines per table and outcome. The output folder can then be given to any report as its source.
+    Publishes the tables, ``header_check``, ``rejected_lines`` and ``line_outcomes``, and returns the last: the
+    number of lines per table and outcome. The output folder can then be given to any report as its source. The
+    sales are bucketed by id, so that no report has to shuffle them. Fields go by position, or ``by_header``.
     """
-    delivery = Delivery.of(spark, dataset)
+    delivery = Delivery.of(spark, dataset, by_header)
     is_loaded = F.col("outcome") == "loaded"
     verdicts: dict[Table, Future[DataFrame]] = {}
 
@@ -103,16 +127,20 @@ def load_star_schema(spark: SparkSession, dataset: Dataset, output_dir: str | No
         return edition.read(parent.name)
 
     def load(table: Table) -> DataFrame:
-        judged = judge_lines(delivery.lines(table), table, loaded_rows)
+        judged = judge_records(records[table].result(), table, loaded_rows)
         judged = caches.enter_context(cached(judged.withColumn("line_text", F.when(~is_loaded, F.col("line_text")))))
-        edition.write(table.name, judged.where(is_loaded).select(table.columns))
+        publish_table(edition, table, judged.where(is_loaded).select(table.columns))
         return judged.select(F.lit(table.name).alias("table_name"), *LINE_COLUMNS, "outcome")
 
-    with OutputFolder(spark, output_dir).publish() as edition, ExitStack() as caches:
+    with job_scope(spark), OutputFolder(spark, output_dir).publish() as edition, ExitStack() as caches:
         # All tables begin at once, and each waits only where it needs a parent.
-        with JobPool(spark, len(TABLES)) as pool:
+        with JobPool(spark, 2 * len(TABLES)) as pool:
+            records = {table: pool.submit(delivery.stored_records, table) for table in TABLES}
             for table in TABLES:
                 verdicts[table] = pool.submit(load, table)
+            for parsing in records.values():
+                parsing.result()
+            publish_header_check(edition, delivery)
         lines = stack(verdict.result() for verdict in verdicts.values())
         counts = lines.groupBy("table_name", "outcome").agg(F.count("*").alias("line_count"))
         edition.write_all({"rejected_lines": lines.where(~is_loaded), "line_outcomes": counts})

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from claimtally.operators.portfolio import Portfolio, Source
 from claimtally.operators.totals import totals
 from claimtally.operators.upsert import newest_per_key, upsert
+from claimtally.plans.layout import publish_table
 from claimtally.schema import MONEY, PRODUCTS, SALES, Table
 from claimtally.sources.deliveries import Dataset, Delivery, invalid_lines, valid_records
 from claimtally.sources.editions import OutputFolder
@@ -36,15 +37,15 @@ def merge_sales_deliveries(
 ) -> DataFrame:
     """Add delivered sales and apply corrections. The files are in ``dataset``, or else beside the tables.
 
-    Publishes ``store_sales``, with each sale's ``merge_action``, and ``invalid_sales_lines``.
+    Publishes ``store_sales``, bucketed by id and with each sale's ``merge_action``, and ``invalid_sales_lines``.
     """
     stored = Portfolio.of(spark, source).sales
     with (
         _delivered_changes(spark, dataset or source, SALES) as (changes, invalid),
         OutputFolder(spark, output_dir).publish() as edition,
     ):
-        merged = upsert(stored, changes, SALES).drop("before")
-        edition.write_all({SALES.name: merged, "invalid_sales_lines": invalid})
+        publish_table(edition, SALES, upsert(stored, changes, SALES).drop("before"))
+        edition.write("invalid_sales_lines", invalid)
     return edition.read(SALES.name)
 
 

@@ -13,18 +13,24 @@ from claimtally.plans import audit, export, load, reviews
 from claimtally.reports.products import yearly_trade
 from claimtally.sources.deliveries import Dataset, Delivery
 from claimtally.sources.editions import OutputFolder
+from claimtally.sources.storage import job_scope
 
 
 def full_refresh(
-    spark: SparkSession, dataset: Dataset, output_dir: str | None = None, *, as_of: date = AS_OF
+    spark: SparkSession,
+    dataset: Dataset,
+    output_dir: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    by_header: bool = False,
 ) -> DataFrame:
     """Load a delivery, audit and profile it, and publish all reports. Returns the loaded trade per year.
 
     Each stage publishes to the subfolder of its name, and the note of the output folder itself lists the
     stages that have finished. A restart goes on with the first unfinished one. If the delivered files or
-    ``as_of`` have changed in the meantime, everything runs again.
+    the options have changed in the meantime, everything runs again. The load and the export share one parse.
     """
-    delivery = Delivery.of(spark, dataset)
+    delivery = Delivery.of(spark, dataset, by_header)
     output = OutputFolder(spark, output_dir)
     tables = output.child("tables").path
 
@@ -45,12 +51,13 @@ def full_refresh(
         "export": lambda folder: export.warranty_experience_export(spark, delivery, folder),
         "overview": publish_overview,
     }
-    inputs = {"delivery": delivery.fingerprint(), "as_of": as_of.isoformat()}
+    inputs = {"delivery": delivery.fingerprint(), "as_of": as_of.isoformat(), "by_header": by_header}
     progress = output.current().note
     finished = progress["finished"] if progress.get("inputs") == inputs else []
-    for name, run in stages.items():
-        if name not in finished:
-            finished = [*finished, name]
-            with output.publish(inputs=inputs, finished=finished):
-                run(output.child(name).path)
+    with job_scope(spark):
+        for name, run in stages.items():
+            if name not in finished:
+                finished = [*finished, name]
+                with output.publish(inputs=inputs, finished=finished):
+                    run(output.child(name).path)
     return output.child("overview").read("yearly_trade")

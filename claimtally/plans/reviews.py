@@ -14,6 +14,7 @@ from claimtally.operators.portfolio import Portfolio, Source
 from claimtally.operators.totals import side_by_side
 from claimtally.reports import products, profile, risk, scenarios, stores, timing
 from claimtally.sources.editions import OutputFolder
+from claimtally.sources.storage import job_scope
 
 Report = Callable[..., DataFrame]
 
@@ -95,14 +96,16 @@ def exploratory_profile(spark: SparkSession, source: Source, output_dir: str | N
 
 def business_report(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Publish the reports on stores, products, seasons and claims, and return the KPI snapshot."""
-    portfolio = Portfolio.of(spark, source).summarised(*BUSINESS_GRAINS)
-    return _publish(spark, portfolio, output_dir, _by_name(_BUSINESS_REPORTS))["kpi_snapshot"]
+    with job_scope(spark):
+        portfolio = Portfolio.of(spark, source).summarised(*BUSINESS_GRAINS)
+        return _publish(spark, portfolio, output_dir, _by_name(_BUSINESS_REPORTS))["kpi_snapshot"]
 
 
 def risk_review(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, min_exposure: int = MIN_EXPOSURE
 ) -> DataFrame:
     """Publish the segment comparisons, claim timing, trend and scenarios, and return the baseline."""
-    portfolio = Portfolio.of(spark, source).summarised(*RISK_GRAINS)
     reports = _by_name(_RISK_REPORTS) | _by_name(_RISK_SCREENS, min_exposure=min_exposure)
-    return _publish(spark, portfolio, output_dir, reports)["portfolio_baseline"]
+    with job_scope(spark):
+        portfolio = Portfolio.of(spark, source).summarised(*RISK_GRAINS)
+        return _publish(spark, portfolio, output_dir, reports)["portfolio_baseline"]

@@ -5,7 +5,8 @@ A dataset folder holds the delivery of each table in one of two forms, shown her
 * the files themselves: ``sales.csv``, ``sales_<anything>.csv`` or ``sales/<anything>.csv``, each
   optionally compressed as ``.csv.gz`` or ``.csv.bz2``;
 * a line archive, ``sales_csv.parquet``, with one row per line: ``file_name``, ``line_no``, ``line_text``.
-  Where there is one, it stands for the files, and they are not read.
+
+A folder with both forms for one table is refused, as nothing says whether the archive holds those files.
 
 Line 1 of a file is its header, and no record spans lines. File names are unique within a delivery, and a
 later file has a greater name, so ``(file_name, line_no)`` orders all lines from oldest to newest.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -22,10 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from claimtally.functions.csv_fields import field_text, read_value, split_fields
+from claimtally.functions.csv_fields import field_text, header_names, read_value, split_fields
 from claimtally.schema import TABLES, Table
 from claimtally.session import temporary_defaults
 from claimtally.sources import storage
+from claimtally.sources.editions import OutputFolder
 from claimtally.sources.tables import file_stream, stream_parquet
 
 LINE_SCHEMA = StructType(
@@ -43,16 +46,24 @@ _PLAIN_FILES = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
 
 
 class Delivery:
-    """The delivered files in a dataset folder."""
+    """The delivered files in a dataset folder, or the line archives that a job has published there.
+
+    Fields are taken by position, or with ``by_header`` by the first header name that is the column's. A column
+    that a file's header lacks is then empty.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, by_header: bool = False):
         self._spark = spark
         self._folder = os.fspath(folder).rstrip("/")
-        self._lines: dict[str, DataFrame] = {}
+        self.by_header = by_header
+        self._published = OutputFolder(spark, self._folder).current()
+        self._kept: dict[tuple, DataFrame] = {}
 
     @classmethod
-    def of(cls, spark: SparkSession, dataset: Dataset) -> Delivery:
-        return dataset if isinstance(dataset, cls) else cls(spark, dataset)
+    def of(cls, spark: SparkSession, dataset: Dataset, by_header: bool = False) -> Delivery:
+        if not isinstance(dataset, cls):
+            return cls(spark, dataset, by_header)
+        return cls(spark, dataset._folder, by_header) if by_header and not dataset.by_header else dataset
 
     def includes(self, table: Table) -> bool:
         """Whether anything at all was delivered for a table."""
@@ -60,25 +71,44 @@ class Delivery:
 
     def lines(self, table: Table) -> DataFrame:
         """Every line delivered for a table, headers and empty lines included."""
-        if table.name not in self._lines:
-            self._lines[table.name] = self._read_lines(table)
-        return self._lines[table.name]
+        return self._once("lines", table, self._read_lines)
+
+    def files(self, table: Table) -> DataFrame:
+        """Per ``file_name``: its header's ``names``, and the ``places`` of the table's columns from 1, or 0."""
+
+        def read(table: Table) -> DataFrame:
+            header = F.max(F.when(F.col("line_no") == 1, F.col("line_text")))
+            lines = self.with_empty_files(self.lines(table), table)
+            named = lines.groupBy("file_name").agg(header_names(header).alias("names"))
+            places = F.array(*[F.array_position("names", column).cast("int") for column in table.columns])
+            return storage.materialise(named.withColumn("places", places), f"{table.name}-files")
+
+        return self._once("files", table, read)
+
+    def texts(self, table: Table) -> DataFrame:
+        """The data lines delivered for a table, cut by :func:`split_records`."""
+        return split_records(self._with_layout(table), table)
 
     def records(self, table: Table) -> DataFrame:
         """The data lines delivered for a table, typed by :func:`parse_records`."""
-        return parse_records(self.lines(table), table)
+        return parse_records(self._with_layout(table), table)
 
-    def empty_files(self, table: Table) -> list[str]:
-        """The names of delivered files without a single byte, which leave no trace among the lines."""
-        if self._is_archived(table):
-            return []
-        return [file.name for file in storage.list_matching(self._spark, self._file_pattern(table)) if not file.size]
+    def stored_records(self, table: Table) -> DataFrame:
+        """As :meth:`records`, parsed once for all the steps of a job."""
+        return self._once("records", table, lambda table: storage.materialise(self.records(table), table.name))
+
+    def with_empty_files(self, lines: DataFrame, table: Table) -> DataFrame:
+        """Add a row with just the ``file_name`` for each file without a single byte, which has no lines."""
+        files = storage.list_matching(self._spark, self._file_pattern(table))
+        empty = [(file.name,) for file in files if not file.size]
+        if not empty:
+            return lines
+        return lines.unionByName(self._spark.createDataFrame(empty, "file_name string"), allowMissingColumns=True)
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The lines of arriving files. Pass each micro-batch through :func:`lines_of_batch`."""
         if self._is_archived(table):
-            name = table.delivery_name
-            return stream_parquet(self._spark, self._folder, name, LINE_SCHEMA, files_per_batch)
+            return stream_parquet(self._spark, self._archive(table), LINE_SCHEMA, files_per_batch)
         return _with_origin(file_stream(self._spark, files_per_batch).text(self._file_pattern(table)))
 
     def fingerprint(self) -> str:
@@ -90,6 +120,16 @@ class Delivery:
         ]
         return hashlib.sha256(repr(listings).encode()).hexdigest()
 
+    def _once(self, kind: str, table: Table, make: Callable[[Table], DataFrame]) -> DataFrame:
+        key = (kind, table.name, storage.current_job())
+        if key not in self._kept:
+            self._kept[key] = make(table)
+        return self._kept[key]
+
+    def _with_layout(self, table: Table) -> DataFrame:
+        lines = self.lines(table)
+        return lines.join(self.files(table), "file_name") if self.by_header else lines
+
     def _read_lines(self, table: Table) -> DataFrame:
         if self._is_archived(table):
             return self._spark.read.schema(LINE_SCHEMA).parquet(self._archive(table))
@@ -99,10 +139,15 @@ class Delivery:
         return _number_lines(storage.materialise(text, f"{table.name}-lines"))
 
     def _archive(self, table: Table) -> str:
+        if table.delivery_name in self._published.table_names:
+            return self._published.folders(table.delivery_name)[0]
         return f"{self._folder}/{table.delivery_name}.parquet"
 
     def _is_archived(self, table: Table) -> bool:
-        return storage.exists(self._spark, self._archive(table))
+        archived = storage.exists(self._spark, self._archive(table))
+        if archived and storage.list_matching(self._spark, self._file_pattern(table)):
+            raise ValueError(f"{self._folder} holds both CSV files and a line archive of {table.name}. Keep one.")
+        return archived
 
     def _file_pattern(self, table: Table) -> str:
         names = ",".join(f"{stem},{stem}_*,{stem}/*" for stem in table.file_stems)
@@ -160,11 +205,6 @@ def is_malformed(fields: Column, table: Table) -> Column:
     return ~F.array_size(fields).eqNullSafe(len(table.fields))
 
 
-def unchecked_field(table: Table, name: str) -> Column:
-    """The text at the place of one column in ``line_text``, whatever else is wrong with the line."""
-    return field_text(F.get(split_fields(F.col("line_text")), table.columns.index(name)))
-
-
 def _first_problem(table: Table) -> Column:
     def text(name: str) -> Column:
         return F.col(f"{name}_text")
@@ -182,28 +222,34 @@ def _first_problem(table: Table) -> Column:
     return problem
 
 
-def parse_records(lines: DataFrame, table: Table) -> DataFrame:
-    """One row per data line: the line, the table's columns read by position, and the first ``problem``.
+def split_records(lines: DataFrame, table: Table) -> DataFrame:
+    """One row per data line: the line, whether it is ``malformed``, and else each ``<column>_text``.
 
-    The problem is ``malformed`` (all values are then null), ``missing_key``, ``too_long``, ``bad_date``,
-    ``bad_quantity`` or ``bad_price`` (that value is then null); it is null for a valid line.
+    Fields go by position, unless the lines come with the ``names`` and ``places`` of :meth:`Delivery.files`.
     """
     fields = F.col("fields")
-    malformed = is_malformed(fields, table)
+    malformed, places = is_malformed(fields, table), range(len(table.fields))
+    if "places" in lines.columns:
+        malformed = ~F.array_size(fields).eqNullSafe(F.array_size("names"))
+        places = [F.col("places")[index] - 1 for index in places]
     texts = {
-        f"{field.name}_text": F.when(~malformed, field_text(F.get(fields, index)))
-        for index, field in enumerate(table.fields)
+        f"{name}_text": F.when(~malformed, field_text(F.get(fields, place)))
+        for name, place in zip(table.columns, places)
     }
+    split = lines.where(is_data_line()).withColumn("fields", split_fields(F.col("line_text")))
+    return split.withColumns({"malformed": malformed, **texts}).select(*LINE_COLUMNS, "malformed", *texts)
+
+
+def parse_records(lines: DataFrame, table: Table) -> DataFrame:
+    """One row per data line: the line, the table's columns, and the first ``problem``.
+
+    The problem is ``malformed`` (all values are then null), ``missing_key``, ``too_long``, ``bad_date``,
+    ``bad_quantity`` or ``bad_price`` (that value is then null); it is null for a valid line.
+    """
     values = {field.name: read_value(F.col(f"{field.name}_text"), field.dtype) for field in table.fields}
     record = F.struct(*table.columns, _first_problem(table).alias("problem"))
-    return (
-        lines.where(is_data_line())
-        .withColumn("fields", split_fields(F.col("line_text")))
-        .withColumns({"malformed": malformed, **texts})
-        .withColumns(values)
-        # Filters are not pushed through a generator. Pushed down, they would parse each line many times.
-        .select(*LINE_COLUMNS, F.inline(F.array(record)))
-    )
+    # Filters are not pushed through a generator. Pushed down, they would parse each line many times.
+    return split_records(lines, table).withColumns(values).select(*LINE_COLUMNS, F.inline(F.array(record)))
 
 
 def valid_records(records: DataFrame) -> DataFrame:

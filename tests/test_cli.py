@@ -24,11 +24,23 @@ def test_a_report_takes_options_and_is_published_as_csv(spark, dataset, tmp_path
     assert list(tmp_path.glob("000001/future_sales/*.csv"))
 
 
+def test_the_day_of_the_run_must_be_given(capsys):
+    with pytest.raises(SystemExit):
+        cli.parse_arguments(["quarantine_bad_records", "tables"])
+    assert "required: --as-of" in capsys.readouterr().err
+
+
+def test_a_switch():
+    assert cli.parse_arguments(["load_star_schema", "files", "--by-header"]).by_header
+    assert not cli.parse_arguments(["load_star_schema", "files"]).by_header
+
+
 def test_a_list_option(spark, dataset):
     result = run(spark, "stress_test_results", dataset(**book(trade(10, 4))), "--growth-pcts", 50, 100)
     assert rows(result) == [(50, 6, 60.0, 2), (100, 8, 80.0, 4)]
 
 
 def test_a_stream_publishes_to_the_given_folder(spark, dataset, tmp_path):
-    run(spark, "stream_quality_monitor", dataset(store_sales=[sale()]), "--output", tmp_path, "--files-per-batch", 1)
+    options = ["--output", tmp_path, "--files-per-batch", 1, "--as-of", "2022-06-15"]
+    run(spark, "stream_quality_monitor", dataset(store_sales=[sale()]), *options)
     assert rows(OutputFolder(spark, tmp_path).read("store_quality"), "store_id", "rows_seen") == [("S1", 1)]

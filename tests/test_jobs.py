@@ -14,7 +14,7 @@ from claimtally.registry import queries
 from claimtally.reports import risk, scenarios, scores, timing
 from claimtally.schema import SALES, TABLES, WARRANTY
 from claimtally.sources.deliveries import Delivery
-from tests.datasets import archived_files, day, header, sale, stored_rows, write_files
+from tests.datasets import archived_files, day, header, sale, stored_rows, tiny_delivery, write_files
 from tests.helpers import assert_same_rows, duck, frame, rows, stopping_at
 
 
@@ -23,17 +23,6 @@ def awkward_files(awkward, tmp_path_factory) -> str:
     return write_files(tmp_path_factory.mktemp("files"), archived_files(awkward))
 
 
-def tiny_delivery(folder: Path, *sale_lines: str) -> str:
-    lines = {
-        "stores": ["S1,Harbour,Portby,Norland"],
-        "categories": ["C1,Phones"],
-        "products": ["P1,Widget,C1,01-01-2020,10"],
-        "store_sales": sale_lines,
-        "warranty": ["W1,2021-03-01,R1,Repaired"],
-    }
-    return write_files(folder, {f"{t.file_stems[0]}.csv": [header(t), *lines[t.name]] for t in TABLES})
-
-
 def test_a_load_of_real_files_accounts_for_every_line(spark, awkward, awkward_files, tmp_path):
     outcomes = load.load_star_schema(spark, awkward_files, str(tmp_path))
     assert_same_rows(outcomes, duck(awkward, sql_for(load.load_star_schema)))
@@ -119,11 +108,10 @@ def test_the_export_writes_eleven_ordered_csv_reports(spark, awkward_files, tmp_
     for name, report in reports.items():
         expected = duck(tmp_path, sql_for(report))
         assert_same_rows(edition.read(name), expected)
-        (file,) = Path(edition.path(name)).glob("*.csv")
-        lines = csv.DictReader(file.read_text(encoding="utf-8").splitlines())
+        lines = csv.DictReader((tmp_path / "out" / f"{name}.csv").read_text(encoding="utf-8").splitlines())
         assert lines.fieldnames == expected.column_names
         indexes = [float(line.get("relative_risk_index", 0)) for line in lines]
-        assert indexes == sorted(indexes, reverse=True)
+        assert indexes == sorted(indexes, reverse=True) and len(indexes) == expected.num_rows
 
 
 def test_a_refresh_resumes_after_a_stop_and_starts_over_for_new_files(spark, tmp_path):
