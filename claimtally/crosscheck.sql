@@ -141,4 +141,52 @@ sound_sales AS (
 sound_claims AS (
     SELECT * FROM claim_lines
     WHERE problem IS NULL AND (sale_id IS NULL OR sale_id IN (SELECT sale_id FROM sound_sales))
+),
+
+-- Reading by header name. A column's kind is its declared length, or else its type.
+declared AS (
+    SELECT source_table, unnest(names) AS column_name, unnest(kinds) AS kind, generate_subscripts(names, 1) AS nth
+    FROM (VALUES
+        ('stores_csv', ['store_id', 'store_name', 'city', 'country'], ['10', '30', '30', '30']),
+        ('categories_csv', ['category_id', 'category_name'], ['10', '30']),
+        ('products_csv', ['product_id', 'product_name', 'category_id', 'launch_date', 'price'], ['10', '35', '10', 'date', 'price']),
+        ('sales_csv', ['sale_id', 'sale_date', 'store_id', 'product_id', 'quantity'], ['10', 'date', '10', '10', 'int']),
+        ('warranty_csv', ['claim_id', 'claim_date', 'sale_id', 'repair_status'], ['10', 'date', '10', '20'])
+    ) AS layouts(source_table, names, kinds)
+),
+
+cut_lines AS (
+    SELECT source_table, file_name, line_no, is_data,
+        CASE WHEN regexp_full_match(',' || line_text, '(,("([^"]|"")*"|[^",]*))+') THEN
+            list_transform(
+                regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^",]*)', 1),
+                lambda cell: if(cell LIKE '"%', replace(cell[2:-2], '""', '"'), cell)
+            )
+        END AS cells
+    FROM delivered
+),
+
+file_columns AS (
+    SELECT *, len(header) AS width,
+        list_position(
+            list_transform(header, lambda name: replace(lower(regexp_replace(name, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')), ' ', '_')),
+            column_name
+        ) AS source_position
+    FROM (SELECT source_table, file_name, max(cells) FILTER (line_no = 1) AS header FROM cut_lines GROUP BY ALL)
+    JOIN declared USING (source_table)
+),
+
+named_values AS (
+    SELECT source_table, file_name, line_no, column_name, nth, source_position, nullif(cells[source_position], '') AS cell,
+        CASE
+            WHEN kind = 'date' THEN CASE WHEN regexp_full_match(cell, '\d{4}-\d\d-\d\d|\d\d[-/]\d\d[-/]\d{4}') THEN
+                if(cell[5] = '-', try_strptime(cell, '%Y-%m-%d'), try_strptime(cell, ['%d-%m-%Y', '%d/%m/%Y']))::DATE::VARCHAR
+            END
+            WHEN kind = 'int' THEN if(regexp_full_match(cell, '-?\d+'), try_cast(cell AS INT)::VARCHAR, NULL)
+            WHEN kind = 'price' THEN if(regexp_full_match(cell, '-?\d{1,8}(\.\d\d?)?'), cell, NULL)
+            WHEN length(cell) <= try_cast(kind AS INT) THEN cell
+        END AS readable,
+        kind
+    FROM cut_lines JOIN file_columns USING (source_table, file_name)
+    WHERE is_data AND len(cells) = width
 )
