@@ -13,8 +13,7 @@ from importlib.resources import files
 def sql_for(query: Callable[..., object]) -> str | None:
     """One self-contained statement over the tables as views; none if the query has no exact SQL form."""
     package = query.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{query.__name__}.sql"
-    if not statement.is_file():
+    if not package or not (statement := files(package) / "sql" / f"{query.__name__}.sql").is_file():
         return None
     shared = (files("claimtally") / "crosscheck.sql").read_text(encoding="utf-8")
     return f"{shared}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
