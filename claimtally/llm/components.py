@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.llm.frames import Store
+from claimtally.llm.frames import Store, splittable
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -21,10 +21,10 @@ def _are_stars(edges: DataFrame) -> bool:
 def _towards_stars(edges: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours, and then its smaller ones, to the least node around it."""
     least = edges.groupBy("node").agg(F.min("root").alias("least")).withColumnRenamed("node", "root")
-    large = edges.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    large = edges.join(splittable(least), "root", "left").select("node", F.coalesce("least", "root").alias("root"))
     least = large.groupBy("node").agg(F.min("root").alias("least"))
-    siblings = large.join(least, "node").where(F.col("root") != F.col("least")).select("root", "least")
-    return least.union(siblings).toDF("node", "root").distinct()
+    siblings = large.join(splittable(least), "node").where(F.col("root") != F.col("least"))
+    return least.union(siblings.select("root", "least")).toDF("node", "root").distinct()
 
 
 def component_roots(links: DataFrame, keep: Store) -> DataFrame:

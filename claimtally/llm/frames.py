@@ -58,6 +58,15 @@ def shard_count(spark: SparkSession, entries: int, per_shard: int) -> int:
     return max(-(-entries // per_shard), 4 * spark.sparkContext.defaultParallelism)
 
 
+def splittable(totals: DataFrame) -> DataFrame:
+    """An aggregate that can be joined back to rows with hot keys.
+
+    Spark splits a hot partition of a join only if both sides come straight from a shuffle, so the aggregate has to
+    forget that it is partitioned already. This coalesce does that, and merges nothing.
+    """
+    return totals.coalesce(int(totals.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spare_name(frame: DataFrame, name: str) -> str:
     """A name for a helper column that none of the frame's columns has."""
     taken = {column.lower() for column in frame.columns}

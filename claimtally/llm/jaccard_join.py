@@ -36,7 +36,7 @@ from claimtally.llm.arrays import (
     runs,
     sort_hashes,
 )
-from claimtally.llm.frames import Store, block_bytes, shard_count
+from claimtally.llm.frames import Store, block_bytes, shard_count, splittable
 from claimtally.llm.linking import BucketSearch, Corpus, Summariser, beside_pairs
 from claimtally.llm.text import chunks, shingle_sets, text_function
 
@@ -144,7 +144,8 @@ class ParityJoin(BucketSearch):
             {"band": F.col("sketch") % (1 << _BAND_BITS), "filled": F.shiftright("sketch", _BAND_BITS)}
         )
         shared = keep(self._shared_segments(corpus))
-        shared = shared.join(shared.groupBy("key").count(), "key").withColumn("band", F.pmod("key", 1 << _BAND_BITS))
+        shared = shared.join(splittable(shared.groupBy("key").count()), "key")
+        shared = shared.withColumn("band", F.pmod("key", 1 << _BAND_BITS))
         commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("count"), "key")
         ranked = shared.withColumn("commoner", F.row_number().over(commonest_first)).join(sketches, ["node", "band"])
         rarest = ranked.select("key", "node", "size", (F.col("filled") - F.col("commoner")).alias("misses"))

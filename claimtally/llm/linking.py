@@ -4,8 +4,8 @@ A search method puts each distinct text, a *node*, into buckets. Comparing every
 when thousands of near copies share it, and groups do not need it:
 
 1. Each node is compared with one central node of its buckets, which joins most of a group in linear work.
-2. Buckets whose nodes are all in one group are settled. From the rest, nodes are dropped that have too many
-   shingles of their own to reach the threshold with anyone there.
+2. Buckets whose nodes are all in one group are settled. Those that stay crowded are broken up by their nodes'
+   rarest shingles, which sets apart the texts that only resemble the crowd.
 3. What is still in different groups is compared pair by pair.
 
 Every step is exact: a pair is skipped only if it cannot be a link, or if its two nodes are connected anyway.
@@ -27,13 +27,23 @@ from pyspark.sql import functions as F
 
 from claimtally.llm.arrays import binaries, bytes_of, lists, records
 from claimtally.llm.components import component_roots
-from claimtally.llm.frames import Store, one_row_per_key, row_key, scratch, spare_name, store, text_digest, whole_text
+from claimtally.llm.frames import (
+    Store,
+    one_row_per_key,
+    row_key,
+    scratch,
+    spare_name,
+    splittable,
+    store,
+    text_digest,
+    whole_text,
+)
 from claimtally.llm.text import shingle_sets, text_function
 
 Summariser = Callable[[np.ndarray, np.ndarray], pa.Array]
 
 # Up to this many open pairs per posting, comparing them costs less than another attempt to avoid it.
-_CHEAP_PAIRS_PER_POSTING = 4
+_CHEAP_PAIRS_PER_POSTING = 8
 _NODES_PER_SALT = 256
 _POSTING = ("key", "node", "size", "misses", "reach")
 
@@ -79,7 +89,10 @@ def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _open_buckets(postings: DataFrame) -> DataFrame:
-    """The postings of buckets that span several groups, with the bucket's ``members`` and its ``majority`` group."""
+    """The postings of buckets that span several groups, with the bucket's ``members`` and its ``majority`` group.
+
+    A posting's ``reach`` is the size of the largest set that its node can link with through this bucket.
+    """
     groups = postings.groupBy("key", "root").agg(F.count("*").alias("nodes"), F.min("size").alias("smallest"))
     buckets = groups.groupBy("key").agg(
         F.count("*").alias("groups"),
@@ -87,8 +100,8 @@ def _open_buckets(postings: DataFrame) -> DataFrame:
         F.max(F.struct("nodes", "root")).root.alias("majority"),
         F.min("smallest").alias("smallest"),
     )
-    hopeful = postings.join(buckets.where(F.col("groups") > 1), "key").where(F.col("reach") >= F.col("smallest"))
-    return hopeful.select(*_POSTING, "root", "members", "majority")
+    mixed = postings.join(splittable(buckets.where(F.col("groups") > 1)), "key")
+    return mixed.where(F.col("reach") >= F.col("smallest")).select(*_POSTING, "root", "members", "majority")
 
 
 def _excess_pairs(postings: DataFrame) -> int:
@@ -105,7 +118,7 @@ def _pairs_with_leaders(postings: DataFrame, attempt: int) -> DataFrame:
     """One pair per node. Buckets are led by the node with the most company, and in later attempts by lot."""
     merit = F.xxhash64("node", F.lit(attempt)) if attempt else F.sum("members").over(Window.partitionBy("node"))
     rated = postings.select("key", F.struct(merit.alias("merit"), "node", "root", "size", "reach").alias("leader"))
-    led = postings.join(rated.groupBy("key").agg(F.max("leader").alias("leader")), "key")
+    led = postings.join(splittable(rated.groupBy("key").agg(F.max("leader").alias("leader"))), "key")
     return led.where(_within_reach(F.col("leader"))).groupBy("node").agg(F.max("leader").node.alias("other"))
 
 
@@ -161,7 +174,8 @@ class BucketSearch(ABC):
             texts = corpus.texts.withColumnRenamed("doc_id", "class_id").drop("summary")
             texts = _with_roots(texts, self._connect(postings, sets, keep))
             least = F.min(F.struct(F.isnull("class_id").alias("nameless"), "class_id", "digest"))
-            rows = corpus.rows.join(texts.join(texts.groupBy("root").agg(least.alias("first")), "root"), "digest")
+            texts = texts.join(splittable(texts.groupBy("root").agg(least.alias("first"))), "root")
+            rows = corpus.rows.join(texts, "digest")
             first, alone = F.col("first"), F.col("size") == 0
             is_first = (first.digest == F.col("digest")) & first.class_id.eqNullSafe(F.col("doc_id"))
             return store(
@@ -218,25 +232,30 @@ class BucketSearch(ABC):
         for attempt in itertools.count():
             roots = linked(_pairs_with_leaders(postings, attempt))
             postings = keep(_open_buckets(_with_roots(postings.select(*_POSTING), roots)))
-            if _excess_pairs(postings) <= 0:
-                break
-            postings = keep(_open_buckets(self._with_true_reach(postings, sets, keep)))
             before, excess = excess, _excess_pairs(postings)
+            if excess > 0 and not attempt:
+                postings = keep(_open_buckets(self._without_crowds(postings, sets, keep)))
+                excess = _excess_pairs(postings)
             if not 0 < excess < before / 2:
                 break
         return roots if postings.isEmpty() else linked(self._pairs_across_groups(postings))
 
-    def _with_true_reach(self, postings: DataFrame, sets: DataFrame, keep: Store) -> DataFrame:
-        """Lower each node's ``reach``, the largest set it can link with, by the shingles that no open node shares."""
-        open_sets = sets.join(postings.select("node").distinct(), "node")
-        shingles = open_sets.select("node", F.explode(text_function(_as_numbers, "array<long>")("shingles")))
-        holders = shingles.groupBy("col").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-        private = keep(holders.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("private")))
+    def _without_crowds(self, postings: DataFrame, sets: DataFrame, keep: Store) -> DataFrame:
+        """Replace the crowded buckets by one for each of their nodes' rarest shingles.
+
+        Two sets that first meet at a shingle share none of the rarer ones, which shortens their reach.
+        """
+        crowded = F.col("members") > _CHEAP_PAIRS_PER_POSTING
+        nodes = sets.join(postings.where(crowded).select("node", "size", "root").distinct(), "node")
+        keys = F.explode(text_function(_as_numbers, "array<long>")("shingles"))
+        shingles = nodes.select(keys.alias("key"), "node", "size", "root")
+        shingles = shingles.join(splittable(shingles.groupBy("key").count()), "key")
+        shingles = shingles.withColumn("misses", F.rank().over(Window.partitionBy("node").orderBy("count", "key")) - 1)
         part, whole = self.ratio
-        size, shareable = F.col("size"), F.col("size") - F.coalesce("private", F.lit(0))
-        lowered = postings.join(private, "node", "left")
-        lowered = lowered.withColumn("reach", F.floor(shareable * (whole + part) / part) - size)
-        return lowered.where(shareable * whole >= size * part).select(*_POSTING, "root")
+        size, shareable = F.col("size"), F.col("size") - F.col("misses")
+        rarest = shingles.where((F.col("count") > 1) & (shareable * whole >= size * part))
+        rarest = rarest.withColumn("reach", F.floor(shareable * (whole + part) / part) - size)
+        return keep(rarest.select(*_POSTING, "root")).union(postings.where(~crowded).select(*_POSTING, "root"))
 
     def _pairs_across_groups(self, postings: DataFrame) -> DataFrame:
         """The distinct pairs of a bucket's nodes in different groups. Large buckets are salted."""
