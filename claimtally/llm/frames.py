@@ -45,11 +45,7 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
 
 
 def block_bytes(spark: SparkSession) -> int:
-    """How much text a task turns into n-grams at once. It needs some forty times as much memory.
-
-    Every block sends a row to every shard, and shards are about as large as blocks. For a corpus of terabytes,
-    raise this as far as memory allows, so that those rows stay full.
-    """
+    """How much text a task turns into n-grams at once. It needs some forty times as much memory."""
     return int(spark.conf.get(BLOCK_BYTES_SETTING, str(_BLOCK_BYTES)))
 
 

@@ -38,6 +38,7 @@ from claimtally.llm.arrays import (
 )
 from claimtally.llm.frames import Store, block_bytes, shard_count, splittable
 from claimtally.llm.linking import BucketSearch, Corpus, Summariser, beside_pairs
+from claimtally.llm.routing import forwarded, hop_spans
 from claimtally.llm.text import chunks, shingle_sets, text_function
 
 # Spare segments leave a text some choice, and keep the shingles of a short one apart.
@@ -109,22 +110,27 @@ def _recurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return recurring, surplus
 
 
-def _dealt(keys: np.ndarray, nodes: np.ndarray, shards: int) -> pa.RecordBatch:
-    """A block's segments in one row per shard, with the node inverted where the key is already known to recur.
+def _dealt(keys: np.ndarray, nodes: np.ndarray, shards: int, span: int) -> dict:
+    """Segments in one row per span of shards, with the node inverted where the key is already known to recur.
 
-    Only one holder of a key goes to the key's own shard. The others go anywhere, so that no key is hot.
+    Only one holder of a key goes to the key's own shard, so no key is hot. The others have nothing more to learn,
+    and travel together under a negative shard number.
     """
     recurring, surplus = _recurrences(keys)
-    shard = bucket_of(keys, shards)
-    shard[surplus] = bucket_of(hash_columns([keys[surplus], nodes[surplus]]), shards)
+    shard = np.where(surplus, shards, bucket_of(keys.view(np.uint64), shards) // span)
     order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
     shard, offsets = runs(shard[order])
-    marked = np.where(recurring, ~nodes, nodes)[order]
-    return pa.record_batch({"shard": shard, "keys": binaries(keys[order], offsets), "nodes": binaries(marked, offsets)})
+    shard[shard == shards] = ~nodes.max(initial=0)
+    marked = np.where(recurring, np.minimum(nodes, ~nodes), nodes)[order]
+    return {"shard": shard, "keys": binaries(keys[order], offsets), "nodes": binaries(marked, offsets)}
 
 
-def _recurring_only(shard: pa.Table) -> pa.Table:
-    keys, nodes = (bytes_of(shard[name])[0].view(np.int64) for name in ("keys", "nodes"))
+def _contents(rows: pa.Table) -> list[np.ndarray]:
+    return [bytes_of(rows[name])[0].view(np.int64) for name in ("keys", "nodes")]
+
+
+def _recurring_only(rows: pa.Table) -> pa.Table:
+    keys, nodes = _contents(rows)
     recurring = _recurrences(keys)[0] | (nodes < 0)
     return pa.table({"key": keys[recurring], "node": np.maximum(nodes, ~nodes)[recurring]})
 
@@ -158,6 +164,7 @@ class ParityJoin(BucketSearch):
         shingles = corpus.texts.agg(F.sum("size")).first()[0] or 0
         width, ratio, limit = self.width, self.ratio, block_bytes(corpus.docs.sparkSession)
         shards = shard_count(corpus.docs.sparkSession, shingles, limit // _BYTES_PER_SHINGLE)
+        spans = hop_spans(shards)
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in (batch[rows] for batch in batches for rows in chunks(batch["text"], limit)):
@@ -165,10 +172,15 @@ class ParityJoin(BucketSearch):
                 for chunk in (block[rows] for rows in chunks(block["text"])):
                     text, keys = _segments(*shingle_sets(chunk["text"], width), ratio)
                     found.append((keys, chunk["node"].to_numpy()[text]))
-                yield _dealt(*map(np.concatenate, zip(*found)), shards)
+                yield pa.record_batch(_dealt(*map(np.concatenate, zip(*found)), shards, spans[0]))
+
+        def deal_on(rows: pa.Table, span: int) -> dict:
+            if rows["shard"][0].as_py() < 0:
+                return {name: rows[name] for name in ("shard", "keys", "nodes")}
+            return _dealt(*_contents(rows), shards, span)
 
         dealt = corpus.spelled_out(corpus.texts).mapInArrow(deal, "shard long, keys binary, nodes binary")
-        return dealt.groupBy("shard").applyInArrow(_recurring_only, "key long, node long")
+        return forwarded(dealt, spans, deal_on).groupBy("shard").applyInArrow(_recurring_only, "key long, node long")
 
     def screened(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         sketches = sets.select("node", "size", text_function(folded_sketches, "binary")("shingles").alias("sketch"))

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from claimtally.llm import routing
 from claimtally.llm.frames import BROADCAST_ROWS_SETTING
 from tests.helpers import AS_ON_A_CLUSTER, settings
 
@@ -12,8 +13,9 @@ def rng() -> random.Random:
 
 
 @pytest.fixture
-def as_if_huge(spark):
-    """Nothing is small enough to broadcast, and every task gets several batches."""
+def as_if_huge(spark, monkeypatch):
+    """Nothing is small enough to broadcast, every task gets several batches, and shards are reached by relays."""
+    monkeypatch.setattr(routing, "_MAX_DESTINATIONS", 8)
     sizes = {BROADCAST_ROWS_SETTING: "0", "spark.sql.execution.arrow.maxRecordsPerBatch": "23"}
     with settings(spark, AS_ON_A_CLUSTER | sizes | {"spark.sql.shuffle.partitions": "3"}):
         yield

@@ -69,5 +69,6 @@ def test_hits_equal_brute_force_however_the_benchmark_is_divided(spark, rng, as_
 
 def test_a_twentieth_is_contaminated_and_no_hit_spans_two_documents(spark):
     docs = [(1, "x " * 38 + "Big cat"), (2, "big-cat" + " x" * 38 + " big"), (3, "cat")]
-    found = find_contamination(corpus(spark, docs).coalesce(1), frame(spark, "item_id long, text string", [(5, "big cat")]))
+    benchmark = frame(spark, "item_id long, text string", [(5, "big cat")])
+    found = find_contamination(corpus(spark, docs).coalesce(1), benchmark)
     assert rows(found, "hit_spans", "contaminated") == [([(38, 40)], True), ([(0, 2)], False), ([], False)]

@@ -30,7 +30,8 @@ def test_the_mixture_follows_the_weights_until_a_source_runs_out(spark, as_if_hu
     docs = sourced(spark, {"web": 900, "books": 100, None: 150, "unwanted": 5})
     mixed = mix_sources(docs, weights, block_docs=3).collect()
     assert sorted(row.doc_id for row in mixed) == list(range(1155))
-    assert all(row.slot is None if row.source == "unwanted" else row.release <= row.slot < row.deadline for row in mixed)
+    assert {row.source for row in mixed if row.slot is None} == {"unwanted"}
+    assert all(row.release <= row.slot < row.deadline for row in mixed if row.source != "unwanted")
 
     chosen = sorted((row for row in mixed if row.selected), key=lambda row: row.position)
     assert len({row.position for row in chosen}) == len(chosen) and {row.slot for row in chosen} == set(range(111))
@@ -54,7 +55,8 @@ def test_the_order_depends_on_the_seed_and_not_on_the_partitioning(spark):
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
-    docs = frame(spark, "doc_id long, source string, slot string, _row int", [(None, None, "x", 7), (1, "a", "x", 7)] * 4)
+    repeated = [(None, None, "x", 7), (1, "a", "x", 7)] * 4
+    docs = frame(spark, "doc_id long, source string, slot string, _row int", repeated)
     assert sorted_rows(mix_sources(docs), "position", "_row", "selected") == [(at, 7, True) for at in range(8)]
 
 

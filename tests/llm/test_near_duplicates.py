@@ -5,7 +5,6 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from claimtally.llm import jaccard_join, linking
 from claimtally.llm.arrays import binaries
@@ -93,7 +92,7 @@ def test_likeness_estimates_the_jaccard_similarity(spark, rng):
 def test_a_fingerprint_depends_on_the_whole_set_of_shingles_and_the_seed(spark):
     opening = "the same opening " * 100_000
     texts = [None, "", " \n", "One two", "one\ttwo ", "two one", opening, f"{opening} and a different end"]
-    prints = corpus(spark, list(enumerate(texts))).select(*(MinHash(seed=seed).fingerprint(F.col("text")) for seed in (0, 1)))
-    first, reseeded = zip(*rows(prints))
+    fingerprints = [MinHash(seed=seed).fingerprint("text") for seed in (0, 1)]
+    first, reseeded = zip(*rows(corpus(spark, list(enumerate(texts))).select(fingerprints)))
     assert [first.index(value) for value in first] == [0, 0, 0, 3, 3, 5, 6, 7]
     assert {len(value) for value in first} == {1000} and first[3] != reseeded[3]

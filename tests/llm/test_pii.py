@@ -57,7 +57,7 @@ def test_certain_spans_equal_those_of_plain_patterns_and_prose_is_left_alone(spa
 def test_endless_numbers_and_words_neither_hang_nor_overflow_the_stack(spark):
     texts = ["7" * 500_000, "1 " * 250_000, "a" * 500_000 + "@", "a@b" + ".c" * 250_000, "+1" * 20_000]
     found = find_personal_data(corpus(spark, list(enumerate(texts)), "personal_data", "kind"))
-    certain = [[span.kind for span in spans if span.certain] for (spans,) in rows(found.orderBy("doc_id"), "personal_data")]
+    certain = [[span.kind for span in row.personal_data if span.certain] for row in found.orderBy("doc_id").collect()]
     assert certain == [[], [], [], ["email"], []]
 
 
