@@ -24,6 +24,8 @@ _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split the hot keys of a join even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Python workers outlive their tasks and keep the memory of their largest batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
 }
 
 
