@@ -143,13 +143,19 @@ def current_job() -> str | None:
     return _job_folder.get()
 
 
+def intermediate_folder(spark: SparkSession, purpose: str) -> str:
+    """A new work folder that lasts as long as the current :func:`job_scope`, or for good outside any."""
+    job = current_job()
+    return f"{job}/{purpose}-{uuid.uuid4().hex}" if job else work_folder(spark, purpose)
+
+
 def materialise(frame: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
     """Write a frame to a work folder and read it back: computed once, and safe from lost executors.
 
     It is read in the given session, or else in its own.
     """
-    spark, job = spark or frame.sparkSession, current_job()
-    path = f"{job}/{purpose}-{uuid.uuid4().hex}" if job else work_folder(spark, purpose)
+    spark = spark or frame.sparkSession
+    path = intermediate_folder(spark, purpose)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
