@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.session import temporary_defaults
-from claimtally.sources.storage import scratch_folder, work_folder
+from claimtally.sources.storage import intermediate_folder, scratch_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -32,7 +32,7 @@ _WHILE_STORING = {
 def store(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Write a frame, by default to a new shared work folder, and read it back. It then survives lost executors."""
     spark = frame.sparkSession
-    path = path or work_folder(spark, "corpus")
+    path = path or intermediate_folder(spark, "corpus")
     with temporary_defaults(spark, _WHILE_STORING):
         frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
