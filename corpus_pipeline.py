@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from claimtally.llm import tables
 from claimtally.llm.decontamination import find_contamination
-from claimtally.llm.frames import scratch, store
+from claimtally.llm.frames import store
 from claimtally.llm.jaccard_join import ParityJoin
 from claimtally.llm.linking import first_of_each_group
 from claimtally.llm.mixing import mix_sources
 from claimtally.llm.quality import fit_quality_model
 from claimtally.llm.queries import QUALITY_TEST_FOLD
 from claimtally.llm.sharding import assign_shards
+from claimtally.sources.storage import job_scope, work_folder
 
 
 def _beside_row(docs: DataFrame, *inputs: str) -> DataFrame:
@@ -74,9 +75,10 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read again."""
+    """Apply all stages to the folder's documents. Each result is written as Parquet, and only the last is kept."""
     docs = tables.documents(spark, sf_dir)
-    with scratch(spark) as keep:
-        for _, stage in STAGES[:-1]:
-            docs = keep(stage(spark, docs, sf_dir))
-        return store(STAGES[-1][1](spark, docs, sf_dir))
+    *filters, (_, last) = STAGES
+    with job_scope(spark):
+        for _, stage in filters:
+            docs = store(stage(spark, docs, sf_dir))
+        return store(last(spark, docs, sf_dir), work_folder(spark, "shards"))
