@@ -3,12 +3,12 @@
 Each runs on ordinary trade, on awkward rows with the plans that a cluster would choose, and on empty tables.
 """
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-import claimtally
 from claimtally.crosscheck import sql_for
 from claimtally.registry import queries
 from tests.helpers import AS_ON_A_CLUSTER, assert_same_rows, duck, settings
@@ -42,5 +42,5 @@ def test_query_agrees_with_sql(answers, name, data):
 
 
 def test_every_statement_belongs_to_a_query():
-    statements = Path(claimtally.__file__).parent.glob("*/sql/*.sql")
-    assert {path.stem for path in statements} == set(STATED)
+    packages = {Path(inspect.getfile(query)).parent for query in queries().values()}
+    assert {path.stem for package in packages for path in package.glob("sql/*.sql")} == set(STATED)
