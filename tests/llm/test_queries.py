@@ -1,5 +1,7 @@
 """The queries on whole folders: against SQL where it can state them, and on empty tables."""
 
+from pathlib import Path
+
 import pytest
 
 from claimtally.crosscheck import sql_for
@@ -24,6 +26,11 @@ def test_the_query_equals_its_sql(spark, medium, query):
     assert_same_rows(query(spark, medium), duck(medium, sql_for(query)))
 
 
+def test_every_statement_belongs_to_a_query():
+    statements = Path(queries.__file__).parent.glob("sql/*.sql")
+    assert {path.stem for path in statements} == {query.__name__ for query in WITH_SQL}
+
+
 @pytest.mark.parametrize("query", WITH_SQL + WITHOUT_SQL)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
