@@ -1,72 +1,68 @@
 """Tables of integer counts by integer keys, partitioned by the hash of the whole key.
 
 A corpus has about as many n-grams as words, and a Spark row for each costs several times the text itself. Here
-a task works on a *block* of entries in numpy, and sends each shard one row that packs its entries as
-variable-length integers. A block sends every key once, however often it holds it, so no key is ever hot.
+a task works on a *block* of entries in numpy, and sends each shard one row with its share, compressed. A block
+sends every key once, however often it holds it, so no key is ever hot.
 
-Entries are matrices with one column per entry: the parts of the key, then the values. All are at least 0.
+Entries are lists of equally long columns: the parts of the key, then the values. No number is negative.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.llm.arrays import binaries, bucket_of, bytes_of, hash_columns, offsets_of, owners, runs
-from claimtally.llm.frames import Store
+from claimtally.llm.arrays import bucket_of, hash_columns, offsets_of, run_starts, runs, sort_hashes
+from claimtally.llm.frames import Store, store
+from claimtally.llm.routing import forwarded, hop_spans, relays
 
-OfBlock = Callable[[pa.RecordBatch], np.ndarray]
+Columns = list[np.ndarray]
+OfBlock = Callable[[pa.RecordBatch], Columns]
 
 MAX_TALLIED_COUNT = 16
-# Integers are packed and unpacked this many at a time, which keeps the work in the processor's cache.
-_STRIDE = 1 << 15
 _REQUEST = -1
+_MESSAGE = "block long, shard long, entries binary"
 
 
-def _encoded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Seven bits per byte, lowest first, with the top bit set where more follow. Also gives each value's size."""
-    sizes = np.ones(len(values), np.uint8)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        sizes += values >= 1 << bits
-    offsets = offsets_of(sizes)
-    data, at = np.empty(offsets[-1], np.uint8), offsets[:-1]
-    while len(values):
-        data[at] = values.astype(np.uint8) | 128
-        longer = np.flatnonzero(values > 127)
-        values, at = values[longer] >> 7, at[longer] + 1
-    data[offsets[1:] - 1] &= 127
-    return data, sizes
-
-
-def pack(entries: np.ndarray, offsets: np.ndarray | None = None) -> pa.Array:
-    """Entries as one binary value, or as one for each run between ``offsets``. No run may be empty."""
-    values = entries.T.ravel()
-    pieces = [_encoded(values[first : first + _STRIDE]) for first in range(0, len(values) + 1, _STRIDE)]
-    data, sizes = (np.concatenate(parts) for parts in zip(*pieces))
-    if offsets is None:
-        return binaries(data, np.array([0, len(data)]))
-    return binaries(data, offsets_of(np.add.reduceat(sizes, offsets[:-1] * len(entries), dtype=np.int32)))
-
-
-def unpack(packed: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """The entries of all the binary values, in order."""
-    data, _ = bytes_of(packed)
-    values = np.flatnonzero(data < 128)
-    for first in range(0, len(values), _STRIDE):
-        some = values[first : first + _STRIDE]
-        at, unfinished = some - 1, np.arange(len(some))
-        some[:] = data[some]
-        while len(longer := np.flatnonzero(data[at] > 127)):
-            at, unfinished = at[longer], unfinished[longer]
-            some[unfinished] = some[unfinished] << 7 | data[at] & 127
-            at -= 1
-    return values.reshape(-1, width).T
+def pack(columns: Columns, offsets: np.ndarray | None = None) -> pa.Array:
+    """Entries as one binary value, or as one for each run between ``offsets``.
+
+    A value holds each column's width in bytes and then, compressed, all its first bytes, all its second bytes,
+    and so on. The high bytes of small numbers then take almost no room.
+    """
+    widths = bytes((int(column.max(initial=1)).bit_length() + 7) // 8 for column in columns)
+    as_bytes = [np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize) for column in columns]
+    planes = np.array([column[:, byte] for column, width in zip(as_bytes, widths) for byte in range(width)])
+    compress = zstandard.ZstdCompressor(level=1).compress
+    bounds = pairwise([0, planes.shape[1]] if offsets is None else offsets.tolist())
+    return pa.array([widths + compress(planes[:, first:last].copy()) for first, last in bounds], pa.binary())
+
+
+def _unpacked(packed: pa.Array | pa.ChunkedArray, n_columns: int) -> tuple[Columns, np.ndarray]:
+    """The entries of all the binary values in order, and the offsets of each value's entries."""
+    decompress, values = zstandard.ZstdDecompressor().decompress, packed.to_pylist()
+    widths = np.array([list(value[:n_columns]) for value in values], np.int64).reshape(-1, n_columns)
+    contents = [np.frombuffer(decompress(value[n_columns:]), np.uint8) for value in values]
+    offsets = offsets_of(np.array([len(content) for content in contents], np.int64) // widths.sum(axis=1))
+    columns = [np.zeros((offsets[-1], 4 if widest <= 4 else 8), np.uint8) for widest in widths.max(axis=0, initial=1)]
+    for content, own_widths, (first, last) in zip(contents, widths.tolist(), pairwise(offsets.tolist())):
+        planes = iter(content.reshape(sum(own_widths), last - first))
+        for column, width in zip(columns, own_widths):
+            for byte in range(width):
+                column[first:last, byte] = next(planes)
+    return [column.view(np.uint32 if column.shape[1] == 4 else np.int64).ravel() for column in columns], offsets
+
+
+def unpack(packed: pa.Array | pa.ChunkedArray, n_columns: int) -> Columns:
+    """The entries of all the binary values in order. A column has 32 bits if that is enough."""
+    return _unpacked(packed, n_columns)[0]
 
 
 def for_each_block(blocks: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
@@ -80,25 +76,19 @@ def for_each_block(blocks: DataFrame, function: Callable[[pa.RecordBatch], dict]
     return blocks.mapInArrow(one_by_one, schema)
 
 
-def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that sorts the keys by hash, the distinct hashes, and the offsets of their runs in that order."""
-    hashes = hash_columns(keys)
-    order = np.argsort(hashes)
-    return order, *runs(hashes[order])
-
-
-def _summed(entries: np.ndarray, key_width: int) -> tuple[np.ndarray, np.ndarray]:
-    """One entry per key in order of hash, and those hashes."""
-    order, hashes, offsets = _grouped(entries[:key_width])
-    summed, first = np.empty((len(hashes), len(entries)), np.int64).T, order[offsets[:-1]]
-    for index, row in enumerate(entries):
-        summed[index] = row[first] if index < key_width else np.diff(offsets_of(row[order])[offsets])
-    return summed, hashes
+def _summed(entries: Columns, key_width: int, min_count: int = 0) -> tuple[Columns, np.ndarray, Columns]:
+    """One entry per key that reaches ``min_count``, in order of hash; then the hashes and the sums of all keys."""
+    order, hashes = sort_hashes(hash_columns(entries[:key_width]))
+    hashes, offsets = runs(hashes)
+    sums = [np.diff(offsets_of(column.take(order)).take(offsets)) for column in entries[key_width:]]
+    kept = np.flatnonzero(sums[0] >= min_count) if min_count else slice(len(hashes))
+    first = order.take(offsets[kept])
+    return [*(column.take(first) for column in entries[:key_width]), *(column[kept] for column in sums)], hashes, sums
 
 
-def _dealt(entries: np.ndarray, key_width: int, shards: int) -> dict:
-    entries, hashes = _summed(entries, key_width)
-    shard, offsets = runs(bucket_of(hashes, shards))
+def _dealt(entries: Columns, key_width: int, shards: int, span: int) -> dict:
+    entries, hashes, _ = _summed(entries, key_width)
+    shard, offsets = runs(bucket_of(hashes, shards) // span)
     return {"shard": shard, "entries": pack(entries, offsets)}
 
 
@@ -120,69 +110,104 @@ class CountTable:
 def sum_by_key(
     blocks: DataFrame, entries_of: OfBlock, widths: tuple[int, int], shards: int, keep: Store, min_count: int = 0
 ) -> CountTable:
-    """Add up the entries of all blocks. ``widths`` are those of the key and of the values.
+    """Add up the entries of all blocks. ``widths`` are the numbers of key and of value columns.
 
     Keys whose first value stays under ``min_count`` are tallied in the counts of counts but take no room.
     """
-    key_width = widths[0]
-
-    def merge(rows: pa.Table) -> pa.Table:
-        entries, _ = _summed(unpack(rows["entries"], sum(widths)), key_width)
-        counts = entries[key_width]
-        tally = np.bincount(counts[counts <= MAX_TALLIED_COUNT], minlength=MAX_TALLIED_COUNT + 1)
-        kept = pack(entries.T[counts >= min_count].T)
-        return pa.table({"shard": rows["shard"][:1], "entries": kept, "tally": [tally]})
+    key_width, spans = widths[0], hop_spans(shards)
 
     def deal(block: pa.RecordBatch) -> dict:
-        return _dealt(entries_of(block), key_width, shards)
+        return _dealt(entries_of(block), key_width, shards, spans[0])
+
+    def deal_on(rows: pa.Table, span: int) -> dict:
+        return _dealt(unpack(rows["entries"], sum(widths)), key_width, shards, span)
+
+    def merge(rows: pa.Table) -> pa.Table:
+        entries, _, (counts, *_) = _summed(unpack(rows["entries"], sum(widths)), key_width, min_count)
+        tally = np.bincount(np.minimum(counts, MAX_TALLIED_COUNT + 1), minlength=MAX_TALLIED_COUNT + 1)
+        return pa.table({"shard": rows["shard"][:1], "entries": pack(entries), "tally": [tally]})
 
-    dealt = for_each_block(blocks, deal, "shard long, entries binary")
+    dealt = forwarded(for_each_block(blocks, deal, "shard long, entries binary"), spans, deal_on)
     merged = dealt.groupBy("shard").applyInArrow(merge, "shard long, entries binary, tally array<long>")
     return CountTable(keep(merged), shards, *widths)
 
 
-def _values_for(hashes: np.ndarray, entries: np.ndarray, key_width: int) -> np.ndarray:
-    if not entries.size:
-        return np.zeros((len(entries) - key_width, len(hashes)), np.int64)
+def _values_for(hashes: np.ndarray, entries: Columns, key_width: int) -> Columns:
+    """The stored values of each hash, or zeros."""
     stored = hash_columns(entries[:key_width])
-    at = np.minimum(np.searchsorted(stored, hashes), len(stored) - 1)
-    return np.array([values[at] for values in entries[key_width:]]) * (stored[at] == hashes)
+    at = np.searchsorted(stored, hashes)
+    at[np.append(stored, np.uint64(0)).take(at) != hashes] = len(stored)
+    return [np.append(column, column.dtype.type(0)).take(at) for column in entries[key_width:]]
+
 
+def _served(requests: DataFrame, tables: Sequence[CountTable], copies: int) -> DataFrame:
+    """The answer to each request for a single shard."""
+    key_width = tables[0].key_width
+    widths = [key_width + table.value_width for table in tables]
 
-def look_up(blocks: DataFrame, keys_of: OfBlock, tables: Sequence[CountTable], copies: int = 1) -> DataFrame:
+    def answer(rows: pa.Table) -> pa.Table:
+        asked, *stored = (rows.filter(rows["part"].to_numpy() == part) for part in range(_REQUEST, len(widths)))
+        keys, offsets = _unpacked(asked["entries"], key_width)
+        hashes, at = _distinct(keys)
+        found = (_values_for(hashes, unpack(part["entries"], width), key_width) for part, width in zip(stored, widths))
+        values = [column.take(at) for columns in found for column in columns]
+        return asked.select(["block", "shard"]).append_column("entries", pack(values, offsets))
+
+    rows = requests.withColumns({"part": F.lit(_REQUEST), "copy": F.pmod(F.hash("block"), F.lit(copies))})
+    every_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+    for part, table in enumerate(tables):
+        served = table.frame.select("shard", "entries", F.lit(part).alias("part"), every_copy.alias("copy"))
+        rows = rows.unionByName(served, allowMissingColumns=True)
+    return rows.groupBy("shard", "copy").applyInArrow(answer, _MESSAGE)
+
+
+def _relayed(requests: DataFrame, tables: Sequence[CountTable], copies: int, spans: list[int]) -> DataFrame:
+    """The answer to each request for a span of shards. Relays gather such requests and ask on, as blocks would."""
+    key_width, value_width = tables[0].key_width, sum(table.value_width for table in tables)
+
+    def keys_of(relay: pa.RecordBatch) -> Columns:
+        return unpack(relay["requests"].flatten().field("entries"), key_width)
+
+    def pass_back(relay: pa.RecordBatch) -> dict:
+        block, shard, entries = relay["requests"].flatten().flatten()
+        keys, offsets = _unpacked(entries, key_width)
+        return {"block": block, "shard": shard, "entries": pack(answered(keys, relay["answers"], value_width), offsets)}
+
+    gathered = relays(requests, spans[0]).agg(F.collect_list(F.struct(*requests.columns)).alias("requests"))
+    gathered = store(gathered.select(F.monotonically_increasing_id().alias("block"), "requests"))
+    answers = look_up(gathered, keys_of, tables, copies, spans[1:])
+    return for_each_block(gathered.join(answers.hint("merge"), "block"), pass_back, _MESSAGE)
+
+
+def look_up(
+    blocks: DataFrame, keys_of: OfBlock, tables: Sequence[CountTable], copies: int = 1, spans: list[int] | None = None
+) -> DataFrame:
     """The ``answers`` of tables with the same keys and shards to each ``block``, for ``answered`` to read.
 
     Each shard serves its requests in so many ``copies``, for when the blocks far outweigh the tables.
     """
     key_width, shards = tables[0].key_width, tables[0].shards
-    widths = [key_width + table.value_width for table in tables]
+    spans = spans or hop_spans(shards)
 
     def ask(block: pa.RecordBatch) -> dict:
-        requests = _dealt(keys_of(block), key_width, shards)
-        return requests | {"block": pa.repeat(block["block"][0], len(requests["shard"]))}
+        dealt = _dealt(keys_of(block), key_width, shards, spans[0])
+        return {"block": pa.repeat(block["block"][0], len(dealt["shard"]))} | dealt
 
-    def answer(rows: pa.Table) -> pa.Table:
-        requests, *stored = (rows.filter(pc.field("part") == part) for part in range(_REQUEST, len(widths)))
-        data, byte_offsets = bytes_of(requests["entries"])
-        offsets = offsets_of(np.add.reduceat(data < 128, byte_offsets[:-1], dtype=np.int32)) // key_width
-        hashes = hash_columns(unpack(requests["entries"], key_width))
-        values = [_values_for(hashes, unpack(part["entries"], width), key_width) for part, width in zip(stored, widths)]
-        return requests.select(["block", "shard"]).append_column("entries", pack(np.vstack(values), offsets))
-
-    rows = for_each_block(blocks, ask, "shard long, entries binary, block long")
-    rows = rows.withColumns({"part": F.lit(_REQUEST), "copy": F.pmod(F.hash("block"), F.lit(copies))})
-    every_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
-    for part, table in enumerate(tables):
-        served = table.frame.select("shard", "entries", F.lit(part).alias("part"), every_copy.alias("copy"))
-        rows = rows.unionByName(served, allowMissingColumns=True)
-    answers = rows.groupBy("shard", "copy").applyInArrow(answer, "block long, shard long, entries binary")
+    requests = for_each_block(blocks, ask, _MESSAGE)
+    answers = _relayed(requests, tables, copies, spans) if spans[0] > 1 else _served(requests, tables, copies)
     in_order = F.sort_array(F.collect_list(F.struct("shard", "entries"))).getField("entries")
     return answers.groupBy("block").agg(in_order.alias("answers"))
 
 
-def answered(keys: np.ndarray, answers: pa.Array, value_width: int) -> np.ndarray:
+def _distinct(keys: Columns) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of some keys in order, and the place of each key among them."""
+    order, hashes = sort_hashes(hash_columns(keys))
+    is_first, at = run_starts(hashes), np.empty(len(order), np.int32)
+    at[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return hashes.compress(is_first), at
+
+
+def answered(keys: Columns, answers: pa.Array, value_width: int) -> Columns:
     """The values for the keys that a block looked up, in its own order. Unknown keys have zeros."""
-    order, _, offsets = _grouped(keys)
-    at = np.empty(len(order), np.int64)
-    at[order] = owners(offsets)
-    return np.array([values[at] for values in unpack(answers.flatten(), value_width)])
+    at = _distinct(keys)[1]
+    return [column.take(at) for column in unpack(answers.flatten(), value_width)]

@@ -17,15 +17,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.llm.arrays import lists, offsets_of, places
+from claimtally.llm.arrays import lists, offsets_of, places, strides
 from claimtally.llm.count_tables import (
     MAX_TALLIED_COUNT,
+    Columns,
     CountTable,
     answered,
     for_each_block,
@@ -34,14 +36,14 @@ from claimtally.llm.count_tables import (
     sum_by_key,
     unpack,
 )
-from claimtally.llm.frames import Store, scratch, shard_count, store, whole_text
+from claimtally.llm.frames import Store, block_bytes, scratch, shard_count, store, whole_text
 from claimtally.llm.ordering import numbered
 from claimtally.llm.text import Words, chunks
 
 # Discounted counts are whole numbers of ten-thousandths.
 _UNIT = 10_000
-_BLOCK_BYTES = 6 << 20
-_TOKENS_PER_SHARD = 500_000
+_BYTES_PER_TOKEN = 6
+_WORD_BATCHES_PER_BLOCK = 50
 _END = 0
 _BLOCK = "doc_ids array<long>, lengths array<long>, tokens binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -63,20 +65,22 @@ def good_turing_losses(counts_of_counts: list[int], max_discounted: int) -> np.n
 
 
 def _discounted(counts: np.ndarray, losses: np.ndarray) -> np.ndarray:
-    return counts * _UNIT - losses[np.minimum(counts, len(losses) - 1)]
+    return counts * np.int64(_UNIT) - losses.take(counts, mode="clip")
 
 
 def _history_total(count: np.ndarray | int, kept: np.ndarray | int) -> np.ndarray | int:
     """The count of a history in units. One that lost nothing to discounts gets one more, to leave room for the new."""
-    return (count + (kept == count * _UNIT)) * _UNIT
+    total = count * np.int64(_UNIT)
+    return total + (kept == total) * _UNIT
 
 
 def _tokenised(docs: DataFrame) -> DataFrame:
     """Blocks of whole documents. ``tokens`` point into the block's own ``words``, most frequent first."""
+    limit = block_bytes(docs.sparkSession)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in chunks(batch["text"], _BLOCK_BYTES):
+            for rows in chunks(batch["text"], limit):
                 texts, hashes, lengths = batch["text"][rows], [], []
                 for words in (Words.of(texts[some]) for some in chunks(texts)):
                     positive = np.maximum(words.hashes() >> 1, 1).view(np.int64)
@@ -88,8 +92,8 @@ def _tokenised(docs: DataFrame) -> DataFrame:
                 columns = {
                     "doc_ids": lists(batch["doc_id"][rows], whole),
                     "lengths": lists(np.concatenate(lengths), whole),
-                    "tokens": pack(np.argsort(by_frequency)[None, tokens]),
-                    "words": pack(words[None, by_frequency]),
+                    "tokens": pack([np.argsort(by_frequency).astype(np.uint32).take(tokens)]),
+                    "words": pack([words[by_frequency]]),
                 }
                 yield pa.record_batch(columns)
 
@@ -97,6 +101,10 @@ def _tokenised(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(blocks, f"{_BLOCK}, words binary").withColumn("block", F.monotonically_increasing_id())
 
 
+def _tokens_per_shard(docs: DataFrame) -> int:
+    return block_bytes(docs.sparkSession) // _BYTES_PER_TOKEN
+
+
 def _token_count(blocks: DataFrame) -> int:
     return blocks.select(F.explode("lengths").alias("length")).agg(F.sum("length")).first()[0] or 0
 
@@ -104,15 +112,17 @@ def _token_count(blocks: DataFrame) -> int:
 def _vocabulary(blocks: DataFrame, shards: int, keep: Store) -> tuple[CountTable, CountTable, int]:
     """Each word's id by its hash, its count by its id, and the number of words. Frequent words get small ids."""
 
-    def word_counts(block: pa.RecordBatch) -> np.ndarray:
-        return np.vstack([unpack(block["words"], 1), np.bincount(unpack(block["tokens"], 1)[0])])
+    def word_counts(block: pa.RecordBatch) -> Columns:
+        return [*unpack(block["words"], 1), np.bincount(*unpack(block["tokens"], 1))]
 
     def as_rows(shard: pa.RecordBatch) -> dict:
-        return dict(zip(("word", "count"), unpack(shard["entries"], 2)))
+        word, count = unpack(shard["entries"], 2)
+        return {"word": word.astype(np.int64), "count": count.astype(np.int64)}
 
     def as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"entries": pack(np.array([column.to_numpy() for column in batch.columns]))})
+        while some := list(islice(batches, _WORD_BATCHES_PER_BLOCK)):
+            columns = pa.Table.from_batches(some).columns
+            yield pa.record_batch({"entries": pack([column.to_numpy() for column in columns])})
 
     counted = sum_by_key(blocks.select("words", "tokens"), word_counts, (1, 1), shards, keep)
     words = for_each_block(counted.frame, as_rows, "word long, count long")
@@ -126,27 +136,27 @@ def _vocabulary(blocks: DataFrame, shards: int, keep: Store) -> tuple[CountTable
 def _with_word_ids(blocks: DataFrame, word_ids: CountTable, copies: int = 1) -> DataFrame:
     """The blocks with ``tokens`` as ids of the vocabulary, and 0 for unknown words."""
 
-    def words_of(block: pa.RecordBatch) -> np.ndarray:
+    def words_of(block: pa.RecordBatch) -> Columns:
         return unpack(block["words"], 1)
 
     def translate(block: pa.RecordBatch) -> dict:
-        tokens = answered(words_of(block), block["answers"], 1)[:, unpack(block["tokens"], 1)[0]]
-        return {name: block[name] for name in ("block", "doc_ids", "lengths")} | {"tokens": pack(tokens)}
+        (ids,), (tokens,) = answered(words_of(block), block["answers"], 1), unpack(block["tokens"], 1)
+        return {name: block[name] for name in ("block", "doc_ids", "lengths")} | {"tokens": pack([ids.take(tokens)])}
 
     answers = look_up(blocks.select("block", "words"), words_of, [word_ids], copies)
     return for_each_block(blocks.join(answers.hint("merge"), "block"), translate, f"block long, {_BLOCK}")
 
 
-def _ngrams(block: pa.RecordBatch, order: int) -> np.ndarray:
+def _ngrams(block: pa.RecordBatch, order: int) -> Columns:
     """The n-gram that ends at each token. A block ends with an end token, which thus precedes its first text."""
-    tokens = unpack(block["tokens"], 1)[0]
-    return np.array([np.roll(tokens, back) for back in reversed(range(order))])
+    (tokens,) = unpack(block["tokens"], 1)
+    return [np.roll(tokens, back) for back in reversed(range(order))]
 
 
 def _ngram_counts(blocks: DataFrame, order: int, shards: int, min_count: int) -> CountTable:
-    def occurrences(block: pa.RecordBatch) -> np.ndarray:
+    def occurrences(block: pa.RecordBatch) -> Columns:
         within_text = places(offsets_of(block["lengths"].flatten().to_numpy())) >= order - 2
-        return np.vstack([_ngrams(block, order), within_text])
+        return [*_ngrams(block, order), within_text]
 
     return sum_by_key(blocks.select("tokens", "lengths"), occurrences, (order, 1), shards, store, min_count)
 
@@ -155,13 +165,13 @@ def _backoff_sums(counts: CountTable, shorter: CountTable, losses: np.ndarray, l
     """For each history h, the sums of c*(h w) and of c*(h' w) over the words w that the model has after it."""
     order = counts.key_width
 
-    def suffixes(shard: pa.RecordBatch) -> np.ndarray:
+    def suffixes(shard: pa.RecordBatch) -> Columns:
         return unpack(shard["entries"], order + 1)[1:order]
 
-    def shares(shard: pa.RecordBatch) -> np.ndarray:
-        entries = unpack(shard["entries"], order + 1)
-        lower = _discounted(answered(entries[1:order], shard["answers"], 1), lower_losses)
-        return np.vstack([entries[: order - 1], _discounted(entries[order], losses), lower])
+    def shares(shard: pa.RecordBatch) -> Columns:
+        *ngram, count = unpack(shard["entries"], order + 1)
+        (lower_count,) = answered(ngram[1:], shard["answers"], 1)
+        return [*ngram[:-1], _discounted(count, losses), _discounted(lower_count, lower_losses)]
 
     stored = counts.frame.select(F.col("shard").alias("block"), "entries")
     with_lower = stored.join(look_up(stored, suffixes, [shorter]).hint("merge"), "block")
@@ -177,30 +187,45 @@ class _Totals:
     kept_by_words: int
     losses: dict[int, np.ndarray]
 
-    def evaluate(self, block: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray | int, np.ndarray]:
-        """Per token: its probability given ``order - 1`` tokens, their total, and what is stored for the n-gram."""
-        stored = answered(_ngrams(block, order), block[f"answers_{order}"], 1 if order == len(self.losses) else 3)
+    def probability(self, ngrams: list[Columns], histories: list[Columns]) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's probability, and its history's total.
+
+        Both arguments hold what is stored for the n-grams of 1, 2, ... tokens: those that end at the token, and
+        those that end just before it.
+        """
+        order, count = len(ngrams), ngrams[-1][0]
         if order == 1:
             total = _history_total(self.tokens, self.kept_by_words)
             unseen = (total - self.kept_by_words) / total
         else:
-            shorter, shorter_total, histories = self.evaluate(block, order - 1)
-            count, kept, kept_by_shorter = np.roll(histories, 1, axis=1)
-            total = _history_total(count, kept)
+            shorter, shorter_total = self.probability(ngrams[:-1], histories)
+            history_count, kept, kept_by_shorter = histories[order - 2]
+            total = _history_total(history_count, kept)
             unseen = (total - kept) / total / ((shorter_total - kept_by_shorter) / shorter_total) * shorter
-        return np.where(stored[0] > 0, _discounted(stored[0], self.losses[order]) / total, unseen), total, stored
+        return np.where(count > 0, _discounted(count, self.losses[order]) / total, unseen), total
 
     def scores(self, block: pa.RecordBatch) -> dict:
+        longest = len(self.losses)
+        ngrams = [
+            answered(_ngrams(block, order), block[f"answers_{order}"], 1 if order == longest else 3)
+            for order in range(1, longest + 1)
+        ]
+        histories = [[np.roll(column, 1) for column in stored] for stored in ngrams[:-1]]
+        counts = ngrams[0][0]
+        scores, base_scores = np.empty((2, len(counts)))
+        for some in strides(len(counts)):
+            parts = ([[column[some] for column in stored] for stored in by_order] for by_order in (ngrams, histories))
+            scores[some] = np.log10(self.probability(*parts)[0])
+            base_scores[some] = np.log10((counts[some] + 0.5) / (self.tokens + 0.5 * (self.words + 1)))
+
         lengths = block["lengths"].flatten()
         per_text = partial(np.add.reduceat, indices=offsets_of(lengths.to_numpy())[:-1])
-        score = per_text(np.log10(self.evaluate(block, len(self.losses))[0]))
-        counts = self.evaluate(block, 1)[2][0]
         return {
             "doc_id": block["doc_ids"].flatten(),
             "n_tokens": lengths,
             "n_known": per_text(counts > 0),
-            "base_score": per_text(np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.words + 1)))),
-            "score": score,
+            "base_score": per_text(base_scores),
+            "score": per_text(scores),
         }
 
 
@@ -212,17 +237,22 @@ class KatzModel:
     counts: dict[int, CountTable]
     backoffs: dict[int, CountTable]
     totals: _Totals
+    training_blocks: DataFrame
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, *, and_training: bool = False) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
         ``score`` is the text's log10 probability, and ``base_score`` that under a unigram model which adds a half
-        to every count, for comparison. A null or empty text is just the end token.
+        to every count, for comparison. A null or empty text is just the end token. With ``and_training``, the rows
+        that the model was fitted on are scored too, without being read again.
         """
         with scratch(docs.sparkSession) as keep:
             spelled = keep(_tokenised(docs))
-            copies = _token_count(spelled) // (2 * _TOKENS_PER_SHARD * self.word_ids.shards) + 1
+            tokens = _token_count(spelled) + and_training * self.totals.tokens
+            copies = tokens // (2 * _tokens_per_shard(docs) * self.word_ids.shards) + 1
             blocks = store(_with_word_ids(spelled, self.word_ids, copies))
+        if and_training:
+            blocks = blocks.union(self.training_blocks.withColumn("block", F.bitwise_not("block")))
         asking = blocks.select("block", "tokens")
         # The longest n-grams need the most room, so they go first, while no other answers are stored.
         for order in sorted(self.counts, reverse=True):
@@ -243,17 +273,16 @@ def fit_katz_model(docs: DataFrame, *, order: int = 3, max_discounted: int = 5,
         raise ValueError(f"Need order >= 1, min_count >= 1 and 1 <= max_discounted < {MAX_TALLIED_COUNT}.")
     spark = docs.sparkSession
     with scratch(spark) as keep:
-        with scratch(spark) as keep_briefly:
-            spelled = keep_briefly(_tokenised(docs))
-            tokens = _token_count(spelled)
-            shards = shard_count(spark, tokens, _TOKENS_PER_SHARD)
-            word_ids, word_counts, words = _vocabulary(spelled, shards, keep_briefly)
-            blocks = keep(_with_word_ids(spelled, word_ids))
-        counts = {n: _ngram_counts(blocks, n, shards, min_count if n > 2 else 1) for n in range(order, 1, -1)}
+        spelled = keep(_tokenised(docs))
+        tokens = _token_count(spelled)
+        shards = shard_count(spark, tokens, _tokens_per_shard(docs))
+        word_ids, word_counts, words = _vocabulary(spelled, shards, keep)
+        blocks = store(_with_word_ids(spelled, word_ids))
+    counts = {n: _ngram_counts(blocks, n, shards, min_count if n > 2 else 1) for n in range(order, 1, -1)}
     counts[1] = word_counts
 
     tallies = {n: table.counts_of_counts() for n, table in counts.items()}
     losses = {n: good_turing_losses(tally, max_discounted) for n, tally in tallies.items()}
     backoffs = {n: _backoff_sums(counts[n + 1], counts[n], losses[n + 1], losses[n]) for n in range(1, order)}
     kept_by_words = tokens * _UNIT - sum(int(loss) * n_words for loss, n_words in zip(losses[1], tallies[1]))
-    return KatzModel(word_ids, counts, backoffs, _Totals(tokens, words, kept_by_words, losses))
+    return KatzModel(word_ids, counts, backoffs, _Totals(tokens, words, kept_by_words, losses), blocks)

@@ -72,8 +72,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = _texts(spark, folder), tables.in_fold(LANGUAGE_MODEL_TEST_FOLD)
     model = fit_katz_model(docs.where(~held_out))
     train_tokens = F.lit(model.totals.tokens).cast("long").alias("train_tokens")
-    scores = model.score(docs)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = model.score(docs.where(held_out), and_training=True).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
