@@ -39,6 +39,7 @@ from claimtally.llm.count_tables import (
 from claimtally.llm.frames import Store, block_bytes, scratch, shard_count, store, whole_text
 from claimtally.llm.ordering import numbered
 from claimtally.llm.text import Words, chunks
+from claimtally.operators.totals import stack
 
 # Discounted counts are whole numbers of ten-thousandths.
 _UNIT = 10_000
@@ -239,12 +240,15 @@ class KatzModel:
     totals: _Totals
     training_blocks: DataFrame
 
-    def score(self, docs: DataFrame, *, and_training: bool = False) -> DataFrame:
+    def score(self, docs: DataFrame, *, and_training: bool = False, waves: int = 2) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
         ``score`` is the text's log10 probability, and ``base_score`` that under a unigram model which adds a half
         to every count, for comparison. A null or empty text is just the end token. With ``and_training``, the rows
         that the model was fitted on are scored too, without being read again.
+
+        What is looked up for a text takes more disk than the text, so the rows are scored in so many ``waves``, and
+        each wave's look-ups are removed before the next begins.
         """
         with scratch(docs.sparkSession) as keep:
             spelled = keep(_tokenised(docs))
@@ -253,13 +257,18 @@ class KatzModel:
             blocks = store(_with_word_ids(spelled, self.word_ids, copies))
         if and_training:
             blocks = blocks.union(self.training_blocks.withColumn("block", F.bitwise_not("block")))
+        wave = F.pmod(F.xxhash64("block"), F.lit(waves))
+        return stack([self._scored(blocks.where(wave == number), copies) for number in range(waves)])
+
+    def _scored(self, blocks: DataFrame, copies: int) -> DataFrame:
         asking = blocks.select("block", "tokens")
-        # The longest n-grams need the most room, so they go first, while no other answers are stored.
-        for order in sorted(self.counts, reverse=True):
-            tables = [by_order[order] for by_order in (self.counts, self.backoffs) if order in by_order]
-            answers = store(look_up(asking, partial(_ngrams, order=order), tables, copies))
-            blocks = blocks.join(answers.withColumnRenamed("answers", f"answers_{order}").hint("merge"), "block")
-        return for_each_block(blocks, self.totals.scores, _SCORES)
+        with scratch(blocks.sparkSession) as keep:
+            # The longest n-grams need the most room, so they go first, while no other answers are stored.
+            for order in sorted(self.counts, reverse=True):
+                tables = [by_order[order] for by_order in (self.counts, self.backoffs) if order in by_order]
+                answers = keep(look_up(asking, partial(_ngrams, order=order), tables, copies))
+                blocks = blocks.join(answers.withColumnRenamed("answers", f"answers_{order}").hint("merge"), "block")
+            return store(for_each_block(blocks, self.totals.scores, _SCORES))
 
 
 def fit_katz_model(docs: DataFrame, *, order: int = 3, max_discounted: int = 5, min_count: int = 2) -> KatzModel:
