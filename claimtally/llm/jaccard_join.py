@@ -6,7 +6,7 @@ sketches, so their Hamming distance is at most the size of the symmetric differe
 Texts are put in bands by size, and the sketches of a band are cut into more segments than two linked texts can
 differ in; linked texts must then agree on a whole segment. For this join a sketch has a bit for every possible hash,
 and a segment goes by the XOR of the hashes in it. Pairs that meet are screened by the Hamming distance of the same
-sketches folded to a few bits per shingle, and then verified on their sets.
+sketches folded to a few bits per shingle (see ``parity``), and then verified on their sets.
 
 A text that may differ in d segments needs to offer only d + 1, if all texts choose by the same order. They choose
 their rarest, so passages that many documents share make no large buckets.
@@ -37,38 +37,17 @@ from claimtally.llm.arrays import (
     sort_hashes,
 )
 from claimtally.llm.frames import Store, block_bytes, shard_count, splittable
-from claimtally.llm.linking import BucketSearch, Corpus, Summariser, beside_pairs
+from claimtally.llm.linking import BucketSearch, Corpus, Summariser
 from claimtally.llm.routing import forwarded, hop_spans
-from claimtally.llm.text import chunks, shingle_sets, text_function
+from claimtally.llm.text import chunks, shingle_sets
 
 # Spare segments leave a text some choice, and keep the shingles of a short one apart.
 _SEGMENTS_PER_DIFFERENCE = 1.5
 _FEWEST_SEGMENTS = 256
-_FOLDED_BITS_PER_SHINGLE = 4
 _BAND_BITS = 6
 _BYTES_PER_SHINGLE = 6
 
 
-def folded_sketches(sets: pa.Array) -> pa.Array:
-    """The parity sketch of each set of hashes, a power of two bits wide so that it can be folded again."""
-
-    def sketch(hashes: np.ndarray) -> bytes:
-        bits = 1 << max(_FOLDED_BITS_PER_SHINGLE * len(hashes), 63).bit_length()
-        return np.packbits(np.bincount(hashes & (bits - 1), minlength=bits) & 1).tobytes()
-
-    return pa.array([sketch(np.frombuffer(value, np.int64)) for value in sets.to_pylist()], pa.binary())
-
-
-def hamming_distances(left: pa.Array, right: pa.Array) -> pa.Array:
-    """The number of bits in which two sketches differ, after folding the wider onto the narrower."""
-
-    def distance(one: bytes, other: bytes) -> int:
-        layers = np.frombuffer(one + other, np.uint64).reshape(-1, min(len(one), len(other)) // 8)
-        return int(np.bitwise_count(np.bitwise_xor.reduce(layers)).sum())
-
-    return pa.array(map(distance, left.to_pylist(), right.to_pylist()), pa.int64())
-
-
 def _segments(shingles: np.ndarray, offsets: np.ndarray, ratio: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
     """The text and the key of each segment that holds a shingle. A key ends in the number of its band.
 
@@ -181,9 +160,3 @@ class ParityJoin(BucketSearch):
 
         dealt = corpus.spelled_out(corpus.texts).mapInArrow(deal, "shard long, keys binary, nodes binary")
         return forwarded(dealt, spans, deal_on).groupBy("shard").applyInArrow(_recurring_only, "key long, node long")
-
-    def screened(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        sketches = sets.select("node", "size", text_function(folded_sketches, "binary")("shingles").alias("sketch"))
-        distance = text_function(hamming_distances, "long")("own.sketch", "theirs.sketch")
-        close = self.tolerates(distance, F.col("own.size") + F.col("theirs.size"))
-        return beside_pairs(pairs, sketches).where(close).select("node", "other")

@@ -38,6 +38,7 @@ from claimtally.llm.frames import (
     text_digest,
     whole_text,
 )
+from claimtally.llm.parity import folded_sketches, hamming_distances
 from claimtally.llm.text import shingle_sets, text_function
 
 Summariser = Callable[[np.ndarray, np.ndarray], pa.Array]
@@ -65,7 +66,7 @@ class Corpus:
         return one_row_per_key(addressed, texts.select("digest", "node"), "digest").select("node", "text")
 
 
-def beside_pairs(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+def _beside_pairs(pairs: DataFrame, facts: DataFrame) -> DataFrame:
     """Add the facts about a pair's ``node`` as the struct ``own``, and those about ``other`` as ``theirs``.
 
     A hub is always ``other``, and is joined last: only then are its rows wide enough for Spark to split them.
@@ -148,10 +149,6 @@ class BucketSearch(ABC):
         Two nodes that first meet in this bucket differ in at least ``misses`` shingles.
         """
 
-    def screened(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """The pairs that a cheap test cannot rule out."""
-        return pairs
-
     @property
     def ratio(self) -> tuple[int, int]:
         """The threshold as two integers, so that a pair exactly on it is never lost to rounding."""
@@ -197,7 +194,7 @@ class BucketSearch(ABC):
         with scratch(docs.sparkSession) as keep:
             corpus, postings, sets = self._prepare(docs, keep)
             links = self._verified(self._pairs_across_groups(postings), sets)
-            named, ids = beside_pairs(links, corpus.texts.select("node", "doc_id")), ("own.doc_id", "theirs.doc_id")
+            named, ids = _beside_pairs(links, corpus.texts.select("node", "doc_id")), ("own.doc_id", "theirs.doc_id")
             ends = F.array_sort(F.array(*ids))
             return store(named.select(ends[0].alias("class_id"), ends[1].alias("other_class_id"), "jaccard"))
 
@@ -268,12 +265,19 @@ class BucketSearch(ABC):
         pairs = probes.join(everyone, ["key", "salt"]).where(once & _within_reach(met) & close)
         return pairs.select(F.least("node", met.node), F.greatest("node", met.node)).toDF("node", "other").distinct()
 
+    def _screened(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The pairs that their parity sketches cannot rule out."""
+        sketches = sets.select("node", "size", text_function(folded_sketches, "binary")("shingles").alias("sketch"))
+        distance = text_function(hamming_distances, "long")("own.sketch", "theirs.sketch")
+        close = self.tolerates(distance, F.col("own.size") + F.col("theirs.size"))
+        return _beside_pairs(pairs, sketches).where(close).select("node", "other")
+
     def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs that are links, with their ``jaccard``."""
         sets = sets.withColumn("size", F.shiftright(F.length("shingles"), 3).cast("long"))
         overlap = text_function(_overlaps, "long")("own.shingles", "theirs.shingles")
         sizes = F.col("own.size") + F.col("theirs.size")
-        links = beside_pairs(self.screened(pairs, sets), sets).where(self.tolerates(sizes - 2 * overlap, sizes))
+        links = _beside_pairs(self._screened(pairs, sets), sets).where(self.tolerates(sizes - 2 * overlap, sizes))
         return links.select("node", "other", (overlap / (sizes - overlap)).alias("jaccard"))
 
 

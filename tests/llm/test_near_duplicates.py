@@ -8,9 +8,10 @@ import pytest
 
 from claimtally.llm import jaccard_join, linking
 from claimtally.llm.arrays import binaries
-from claimtally.llm.jaccard_join import ParityJoin, folded_sketches, hamming_distances
+from claimtally.llm.jaccard_join import ParityJoin
 from claimtally.llm.linking import BucketSearch, first_of_each_group
 from claimtally.llm.minhash import MinHash, likeness
+from claimtally.llm.parity import folded_sketches, hamming_distances
 from claimtally.llm.text import shingle_sets
 from tests.helpers import frame, rows, sorted_rows
 from tests.llm.corpora import ODD_ROWS, components, corpus, edited, in_order, jaccard, prose, shingles
