@@ -1,30 +1,26 @@
 """Interleaving sources to target weights with a proportionate-fair (Pfair) schedule.
 
-The documents of each source are shuffled and cut into blocks. Block k of a source with weight w is released at
-slot floor(k / w) and due before slot ceil((k + 1) / w), and every slot goes to the released block that is due
-first. After any number of slots, each source is then less than one block away from its share.
-
-With whole-number weights the schedule repeats. One period is worked out ahead and broadcast, and each document
-finds its slot from its rank within its source.
+The documents of each source are shuffled and cut into blocks. Each block gets a release time and a deadline from
+its source's weight, and the released block that is due first comes next. Weights are never rounded, so however long
+the mixture is, each source stays less than one block away from its share.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate, chain
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.llm.frames import spare_name
+from claimtally.llm.frames import Store, scratch, spare_name, store, with_fields
 from claimtally.llm.ordering import numbered
+from claimtally.llm.pfair import Pfair
+
+Weights = Mapping[str | None, float]
 
 MAX_SOURCES = 10_000
-_PLAN = "source string, first_row long, slots long, first_turn long"
 
 
 def tempered_weights(
@@ -45,88 +41,60 @@ def tempered_weights(
     return {source: min(size, math.ceil(level * size**exponent)) for source, size in sizes.items()}
 
 
-def _slots_per_period(weights: Sequence[float], max_period: int) -> list[int]:
-    """The weights as whole numbers: exact if a period of at most ``max_period`` allows it, else rounded down."""
+def _whole_shares(weights: Sequence[float]) -> list[int]:
+    """Whole numbers in exactly the proportions of the weights, as these are written in decimal."""
     if not all(0 <= weight < math.inf for weight in weights):
         raise ValueError("Weights must be finite and not negative.")
     exact = [Fraction(str(weight)) for weight in weights]
-    total = sum(exact) or 1
-    period = min(math.lcm(*((weight / total).denominator for weight in exact)), max_period)
-    return [math.floor(weight / total * period) for weight in exact]
-
-
-def pfair_period(slots: Sequence[int]) -> list[list[int]]:
-    """For sources that get so many slots per period, which ones. Equal deadlines go to the earlier source."""
-    period = sum(slots)
-    given: list[list[int]] = [[] for _ in slots]
-    unreleased = [(0, source) for source, count in enumerate(slots) if count]
-    released: list[tuple[int, int]] = []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, source = heapq.heappop(unreleased)
-            deadline = -(-(len(given[source]) + 1) * period // slots[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        given[source].append(slot)
-        heapq.heappush(unreleased, (len(given[source]) * period // slots[source], source))
-    return given
-
-
-def _quotient(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
-def mix_sources(
-    docs: DataFrame,
-    weights: Mapping[str | None, float] | None = None,
-    *,
-    block_docs: int = 4,
-    max_period: int = 100_000,
-    seed: int = 0,
-) -> DataFrame:
-    """Add each document's ``weight``, ``block``, ``release``, ``deadline``, ``slot``, ``position`` and ``selected``.
+    scale = math.lcm(*(weight.denominator for weight in exact))
+    return [int(weight * scale) for weight in exact]
 
-    ``weights`` are relative shares of documents by ``source``; the default is ``tempered_weights``. They are
-    normalised over the sources that occur and resolved to one part in ``max_period``, and ``weight`` is the share
-    that results. The mixture ends when the first source can no longer keep up: documents up to there are
-    ``selected``, and sorting them by ``position`` gives the training order.
 
-    Null is a source like any other. A source without weight has no slots and is not selected. Repeated rows
-    take consecutive places, and texts are not read. More than ``MAX_SOURCES`` sources raise an error.
-    """
-    if block_docs < 1:
-        raise ValueError("A block holds at least one document.")
-    spark, source = docs.sparkSession, F.col("source").cast("string")
-    row, plan, turn = (spare_name(docs, name) for name in ("row", "plan", "turn"))
-    ranked = numbered(docs, [source, F.xxhash64("doc_id", F.lit(seed))], row)
-    found = ranked.groupBy(source).agg(F.min(row).alias("first"), F.count("*")).orderBy("first").take(MAX_SOURCES + 1)
+def _places(ranked: DataFrame, weights: Weights | None, block_docs: int, keep: Store) -> DataFrame:
+    """The ``place`` in the mixture of each ``row``, from its source's ``name`` and a ``rank`` that sorts by source."""
+    spark = ranked.sparkSession
+    found = ranked.groupBy("name").agg(F.min("rank"), F.count("*")).orderBy("name").take(MAX_SOURCES + 1)
     if len(found) > MAX_SOURCES:
         raise ValueError(f"There are more than {MAX_SOURCES} sources; group them before mixing.")
-
     sizes = {name: size for name, _, size in found}
     weights = tempered_weights(sizes) if weights is None else weights
-    counts = _slots_per_period([weights.get(name, 0) for name in sizes], max_period)
-    period = sum(counts) or 1
-    lasts = [size * period // (count * block_docs) for size, count in zip(sizes.values(), counts) if count]
-    plans = spark.createDataFrame(
-        [(*entry[:2], count, first) for entry, count, first in zip(found, counts, accumulate(counts, initial=0))], _PLAN
+    shares = dict(zip(sizes, _whole_shares([weights.get(name, 0) for name in sizes])))
+    numbers = {name: number for number, name in enumerate(filter(shares.get, shares))}
+    total = sum(shares.values()) or 1
+    n_slots = min((max(sizes[name] * total // (shares[name] * block_docs), 1) for name in numbers), default=0)
+    turns = keep(Pfair([shares[name] for name in numbers]).table(spark, n_slots))
+
+    sources = spark.createDataFrame(
+        [(name, first_rank, numbers.get(name), shares[name] / total) for name, first_rank, _ in found],
+        "known_name string, first_rank long, source long, weight double",
     )
-    order = pa.array(chain.from_iterable(pfair_period(counts)), pa.int64())
-    turns = spark.createDataFrame(pa.table({"number": pa.array(range(len(order)), pa.int64()), "slot": order}))
-
-    rank, slots = F.col(row) - F.col(plan).first_row, F.nullif(F.col(plan).slots, F.lit(0))
-    block = _quotient(rank, block_docs)
-    slot = _quotient(block, slots) * period + F.col(turn).slot
-    planned = ranked.join(F.broadcast(plans.select(F.struct("*").alias(plan))), source.eqNullSafe(F.col(plan).source))
-    its_turn = F.col(turn).number == F.col(plan).first_turn + block % slots
-    scheduled = planned.join(F.broadcast(turns.select(F.struct("*").alias(turn))), its_turn, "left")
-    columns = {
-        "weight": F.col(plan).slots / period,
-        "block": block,
-        "release": _quotient(block * period, slots),
-        "deadline": _quotient((block + 1) * period + slots - 1, slots),
-        "slot": slot,
-        "position": slot * block_docs + rank % block_docs,
-        "selected": F.coalesce(slot < max(min(lasts, default=0), 1), F.lit(False)),
-    }
-    return scheduled.withColumns(columns).drop(row, plan, turn)
+    rank = F.col("rank") - F.col("first_rank")
+    blocks = ranked.join(F.broadcast(sources), F.col("name").eqNullSafe(F.col("known_name")))
+    blocks = blocks.withColumn("block", F.call_function("div", rank, F.lit(block_docs)))
+    position = (F.col("slot") * block_docs + rank % block_docs).alias("position")
+    place = F.struct("weight", "block", "release", "deadline", "slot", position, F.isnotnull("slot").alias("selected"))
+    return blocks.join(turns, ["source", "block"], "left").select("row", place.alias("place"))
+
+
+def mix_sources(docs: DataFrame, weights: Weights | None = None, *, block_docs: int = 4, seed: int = 0) -> DataFrame:
+    """Add each document's ``weight``, ``block``, ``release``, ``deadline``, ``slot``, ``position`` and ``selected``.
+
+    ``weights`` are relative shares of documents by ``source``; the default is ``tempered_weights``. They are
+    normalised over the sources that occur, and ``weight`` is the share that results. The mixture ends when the first
+    source can no longer keep up: documents up to there are ``selected``, and sorting them by ``position`` gives the
+    training order. The others have no release, deadline, slot or position.
+
+    Null is a source like any other, and a source without weight is not selected. Repeated rows take consecutive
+    ranks in their source. More than ``MAX_SOURCES`` sources raise an error.
+
+    Only row numbers are sorted and scheduled. The other columns move at most once, to meet their places.
+    """
+    if block_docs < 1:
+        raise ValueError("A block holds at least one document.")
+    row, place = spare_name(docs, "row"), spare_name(docs, "place")
+    docs = store(docs.withColumn(row, F.monotonically_increasing_id()))
+    drawn = docs.select(row, F.col("source").cast("string"), F.xxhash64("doc_id", F.lit(seed)))
+    with scratch(docs.sparkSession) as keep:
+        ranked = numbered(drawn.toDF("row", "name", "draw"), [F.col("name"), F.col("draw"), F.col("row")], "rank", keep)
+        places = store(_places(ranked, weights, block_docs, keep).toDF(row, place))
+    return with_fields(docs.join(places, row), F.col(place)).drop(row, place)

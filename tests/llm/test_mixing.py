@@ -2,12 +2,15 @@
 
 from collections import Counter
 from fractions import Fraction
+from itertools import accumulate, pairwise
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from claimtally.llm.mixing import mix_sources, pfair_period, tempered_weights
+from claimtally.llm.mixing import mix_sources, tempered_weights
+from claimtally.llm.pfair import Pfair
 from tests.helpers import frame, sorted_rows
 
 
@@ -19,19 +22,43 @@ def sourced(spark, sizes: dict):
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 40), max_size=8))
 def test_no_source_is_ever_a_whole_slot_from_its_share(slots):
-    given_slots, period = pfair_period(slots), sum(slots)
+    slots, period = [count for count in slots if count], sum(slots)
+    turns = list(Pfair(slots).turns(range(period)))
+    given_slots = [[turn[-1] for turn in turns if turn[0] == source] for source in range(len(slots))]
     assert sorted(sum(given_slots, [])) == list(range(period))
     for count, own in zip(slots, given_slots):
         assert all(abs(sum(slot < now for slot in own) * period - count * now) < period for now in range(1, period + 1))
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.integers(1, 12) | st.integers(1, 300), min_size=1, max_size=12), st.lists(st.integers(0, 30)))
+def test_stretches_give_the_order_of_one_pass(shares, lengths):
+    pfair, waiting, turns = Pfair(shares), [], []
+    for start, stop in pairwise(accumulate(lengths, initial=0)):
+        slots = range(start, stop)
+        turns += pfair.turns(slots, waiting)
+        waiting = pfair.waiting_after(slots, waiting, pfair.left_over(slots))
+    assert turns == list(pfair.turns(range(sum(lengths))))
+
+
+def test_a_long_order_neither_drifts_nor_loses_a_very_rare_source(spark):
+    shares, n_slots = [100_003, 70_001, 29_989, 17, 1], 500_000
+    turns = Pfair(shares).table(spark, n_slots).toArrow().sort_by("slot")
+    assert np.array_equal(turns["slot"], np.arange(n_slots))
+    for source, share in enumerate(shares):
+        own = turns["source"].to_numpy() == source
+        assert own.sum() >= 2 and np.array_equal(turns["block"].filter(own), np.arange(own.sum()))
+        assert np.abs(np.cumsum(own) * sum(shares) - share * np.arange(1, n_slots + 1)).max() < sum(shares)
+
+
 def test_the_mixture_follows_the_weights_until_a_source_runs_out(spark, as_if_huge):
     weights = {"web": 0.5, "books": 0.3, None: 0.2, "absent": 9}
     docs = sourced(spark, {"web": 900, "books": 100, None: 150, "unwanted": 5})
     mixed = mix_sources(docs, weights, block_docs=3).collect()
     assert sorted(row.doc_id for row in mixed) == list(range(1155))
-    assert {row.source for row in mixed if row.slot is None} == {"unwanted"}
-    assert all(row.release <= row.slot < row.deadline for row in mixed if row.source != "unwanted")
+    assert {(row.source, row.weight) for row in mixed} == {("web", 0.5), ("books", 0.3), (None, 0.2), ("unwanted", 0)}
+    assert {row.source for row in mixed if row.selected} == {"web", "books", None}
+    assert all(row.release <= row.slot < row.deadline if row.selected else row.slot is None for row in mixed)
 
     chosen = sorted((row for row in mixed if row.selected), key=lambda row: row.position)
     assert len({row.position for row in chosen}) == len(chosen) and {row.slot for row in chosen} == set(range(111))
@@ -60,6 +87,10 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert sorted_rows(mix_sources(docs), "position", "_row", "selected") == [(at, 7, True) for at in range(8)]
 
 
+def test_nothing_is_selected_if_no_source_has_a_weight(spark):
+    assert sorted_rows(mix_sources(sourced(spark, {"a": 2}), {}), "weight", "selected") == [(0, False)] * 2
+
+
 def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError, match="not negative"):
         mix_sources(sourced(spark, {"a": 1}), {"a": -1})
