@@ -94,7 +94,7 @@ def _dealt(entries: Columns, key_width: int, shards: int, span: int) -> dict:
 
 @dataclass(frozen=True)
 class CountTable:
-    """One row per ``shard``, with its ``entries`` in order of hash."""
+    """One row per ``shard``, with its ``entries`` in order of key, where they compress best."""
 
     frame: DataFrame
     shards: int
@@ -124,6 +124,8 @@ def sum_by_key(
 
     def merge(rows: pa.Table) -> pa.Table:
         entries, _, (counts, *_) = _summed(unpack(rows["entries"], sum(widths)), key_width, min_count)
+        by_key = np.lexsort(entries[:key_width][::-1])
+        entries = [column.take(by_key) for column in entries]
         tally = np.bincount(np.minimum(counts, MAX_TALLIED_COUNT + 1), minlength=MAX_TALLIED_COUNT + 1)
         return pa.table({"shard": rows["shard"][:1], "entries": pack(entries), "tally": [tally]})
 
@@ -134,9 +136,10 @@ def sum_by_key(
 
 def _values_for(hashes: np.ndarray, entries: Columns, key_width: int) -> Columns:
     """The stored values of each hash, or zeros."""
-    stored = hash_columns(entries[:key_width])
+    order, stored = sort_hashes(hash_columns(entries[:key_width]))
     at = np.searchsorted(stored, hashes)
     at[np.append(stored, np.uint64(0)).take(at) != hashes] = len(stored)
+    at = np.append(order, len(stored)).take(at)
     return [np.append(column, column.dtype.type(0)).take(at) for column in entries[key_width:]]
 
 

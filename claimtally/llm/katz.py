@@ -175,8 +175,9 @@ def _backoff_sums(counts: CountTable, shorter: CountTable, losses: np.ndarray, l
         return [*ngram[:-1], _discounted(count, losses), _discounted(lower_count, lower_losses)]
 
     stored = counts.frame.select(F.col("shard").alias("block"), "entries")
-    with_lower = stored.join(look_up(stored, suffixes, [shorter]).hint("merge"), "block")
-    return sum_by_key(with_lower, shares, (order - 1, 2), counts.shards, store)
+    with scratch(stored.sparkSession) as keep:
+        with_lower = stored.join(keep(look_up(stored, suffixes, [shorter])).hint("merge"), "block")
+        return sum_by_key(with_lower, shares, (order - 1, 2), counts.shards, store)
 
 
 @dataclass(frozen=True)
@@ -271,12 +272,12 @@ class KatzModel:
             return store(for_each_block(blocks, self.totals.scores, _SCORES))
 
 
-def fit_katz_model(docs: DataFrame, *, order: int = 3, max_discounted: int = 5, min_count: int = 2) -> KatzModel:
+def fit_katz_model(docs: DataFrame, *, order: int = 3, max_discounted: int = 5, min_count: int = 1) -> KatzModel:
     """Count all n-grams of all rows up to ``order``, and discount the counts up to ``max_discounted``.
 
-    As Katz proposed, n-grams of three or more tokens seen fewer than ``min_count`` times give their whole count to
-    the backoff; they still enter the discounts and totals. Repeated rows count repeatedly. A model of no rows knows
-    no words and gives every token probability 1.
+    By default the model holds every n-gram. If ``min_count`` is raised, those of three or more tokens that are seen
+    less often give their whole count to the backoff; they still enter the discounts and totals. Repeated rows count
+    repeatedly. A model of no rows knows no words and gives every token probability 1.
     """
     if order < 1 or min_count < 1 or not 1 <= max_discounted < MAX_TALLIED_COUNT:
         raise ValueError(f"Need order >= 1, min_count >= 1 and 1 <= max_discounted < {MAX_TALLIED_COUNT}.")

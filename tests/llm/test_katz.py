@@ -18,7 +18,7 @@ END, UNKNOWN = " end", " unknown"
 
 
 class PlainKatz:
-    def __init__(self, texts, order: int = 3, min_count: int = 2):
+    def __init__(self, texts, order: int = 3, min_count: int = 1):
         self.order = order
         self.counts = Counter(gram[at:] for text in texts for gram in self.grams(text) for at in range(len(gram) + 1))
         self.known = {gram[0] for gram in self.counts if len(gram) == 1}
@@ -86,6 +86,14 @@ def test_scores_equal_those_of_a_plain_model_that_sums_to_one(spark, rng, as_if_
         assert_scores(model.score(corpus(spark, docs, "score", "tokens")), plain, docs)
 
 
+def test_a_trigram_seen_once_beats_an_unseen_one_with_the_same_bigrams(spark):
+    training, docs = [(1, "a b c"), (2, "d b e")], [(1, "a b c"), (3, "a b e")]
+    scored = fit_katz_model(corpus(spark, training)).score(corpus(spark, docs))
+    (_, seen), (_, unseen) = sorted_rows(scored, "doc_id", "score")
+    assert seen > unseen
+    assert_scores(scored, PlainKatz([text for _, text in training]), docs)
+
+
 def test_a_whole_corpus_is_scored_by_a_model_of_four_fifths(spark, small):
     docs = read_rows(small, "documents", "doc_id", "text")
     held_out = {doc_id for doc_id, _ in docs if zlib.crc32(str(doc_id).encode()) % 5 == 1}
