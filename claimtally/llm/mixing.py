@@ -20,7 +20,21 @@ from claimtally.llm.pfair import Pfair
 
 Weights = Mapping[str | None, float]
 
-MAX_SOURCES = 10_000
+# Up to so many sources are each a group of their own. More are grouped by weight, which only settles ties differently.
+_FEW_SOURCES = 10_000
+
+
+def _quotas(groups: Sequence[tuple[int, int]], exponent: float = 0.5, keep_share: float = 0.8) -> list[int]:
+    """The tempered weight of one source of each group, given as a size and the number of sources that have it."""
+    wanted = keep_share * sum(members * size for size, members in groups)
+    claims = sum(members * size**exponent for size, members in groups)
+    level = 0.0
+    for size, members in sorted(groups):
+        level = wanted / claims
+        if level * size**exponent <= size:
+            break
+        wanted, claims = wanted - members * size, claims - members * size**exponent
+    return [min(size, math.ceil(level * size**exponent)) for size, _ in groups]
 
 
 def tempered_weights(
@@ -31,14 +45,7 @@ def tempered_weights(
     They are document quotas for a mixture of ``keep_share`` of the corpus. A source too small for its quota
     gives all it has and the others make up for it, so that a rare source cannot cut the mixture short.
     """
-    wanted, claims = keep_share * sum(sizes.values()), sum(size**exponent for size in sizes.values())
-    level = 0.0
-    for size in sorted(sizes.values()):
-        level = wanted / claims
-        if level * size**exponent <= size:
-            break
-        wanted, claims = wanted - size, claims - size**exponent
-    return {source: min(size, math.ceil(level * size**exponent)) for source, size in sizes.items()}
+    return dict(zip(sizes, _quotas([(size, 1) for size in sizes.values()], exponent, keep_share)))
 
 
 def _whole_shares(weights: Sequence[float]) -> list[int]:
@@ -50,26 +57,53 @@ def _whole_shares(weights: Sequence[float]) -> list[int]:
     return [int(weight * scale) for weight in exact]
 
 
+def _with_level(sources: DataFrame, weights: Weights | None) -> tuple[DataFrame, list[float]]:
+    """Add the ``level`` that decides each source's weight: its size, or else an index into the weights returned."""
+    if weights is None:
+        return sources.withColumn("level", F.col("size")), []
+    levels = {weight: level for level, weight in enumerate(dict.fromkeys([0, *weights.values()]))}
+    given = [(name, levels[weight]) for name, weight in weights.items()]
+    named = sources.sparkSession.createDataFrame(given, "given_name string, level long")
+    joined = sources.join(named, F.col("known_name").eqNullSafe(F.col("given_name")), "left")
+    return joined.drop("given_name").fillna({"level": 0}), list(levels)
+
+
+def _scheduled(
+    sources: DataFrame, weights: Weights | None, block_docs: int, few: bool, keep: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The sources with their ``weight`` and ``source`` number, and all turns. One row per group is collected."""
+    spark = sources.sparkSession
+    sources, levels = _with_level(sources, weights)
+    sources = sources.withColumn("group", F.col("first_rank" if few else "level"))
+    sources = numbered(sources, [F.col("group"), F.col("first_rank")], "number", keep)
+    least = (F.min(name).alias(name) for name in ("number", "size", "level"))
+    groups = sorted(sources.groupBy("group").agg(F.count("*").alias("members"), *least).collect())
+    if weights is None:
+        shares = _quotas([(group.size, group.members) for group in groups])
+    else:
+        shares = _whole_shares([levels[group.level] for group in groups])
+    weighted = [(group, share) for group, share in zip(groups, shares) if share]
+    total = sum(group.members * share for group, share in weighted) or 1
+    n_slots = min((max(group.size * total // (share * block_docs), 1) for group, share in weighted), default=0)
+    pfair = Pfair([share for _, share in weighted], [group.members for group, _ in weighted])
+
+    rows, skipped = [], 0
+    for group, share in zip(groups, shares):
+        rows.append((group.group, skipped if share else None, share / total))
+        skipped += 0 if share else group.members
+    sources = sources.join(F.broadcast(spark.createDataFrame(rows, "group long, skipped long, weight double")), "group")
+    source = (F.col("number") - F.col("skipped")).alias("source")
+    return sources.select("known_name", "first_rank", source, "weight"), keep(pfair.table(spark, n_slots))
+
+
 def _places(ranked: DataFrame, weights: Weights | None, block_docs: int, keep: Store) -> DataFrame:
     """The ``place`` in the mixture of each ``row``, from its source's ``name`` and a ``rank`` that sorts by source."""
-    spark = ranked.sparkSession
-    found = ranked.groupBy("name").agg(F.min("rank"), F.count("*")).orderBy("name").take(MAX_SOURCES + 1)
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"There are more than {MAX_SOURCES} sources; group them before mixing.")
-    sizes = {name: size for name, _, size in found}
-    weights = tempered_weights(sizes) if weights is None else weights
-    shares = dict(zip(sizes, _whole_shares([weights.get(name, 0) for name in sizes])))
-    numbers = {name: number for number, name in enumerate(filter(shares.get, shares))}
-    total = sum(shares.values()) or 1
-    n_slots = min((max(sizes[name] * total // (shares[name] * block_docs), 1) for name in numbers), default=0)
-    turns = keep(Pfair([shares[name] for name in numbers]).table(spark, n_slots))
-
-    sources = spark.createDataFrame(
-        [(name, first_rank, numbers.get(name), shares[name] / total) for name, first_rank, _ in found],
-        "known_name string, first_rank long, source long, weight double",
-    )
+    sources = keep(ranked.groupBy("name").agg(F.min("rank"), F.count("*")).toDF("known_name", "first_rank", "size"))
+    few = sources.count() <= _FEW_SOURCES
+    sources, turns = _scheduled(sources, weights, block_docs, few, keep)
+
     rank = F.col("rank") - F.col("first_rank")
-    blocks = ranked.join(F.broadcast(sources), F.col("name").eqNullSafe(F.col("known_name")))
+    blocks = ranked.join(F.broadcast(sources) if few else sources, F.col("name").eqNullSafe(F.col("known_name")))
     blocks = blocks.withColumn("block", F.call_function("div", rank, F.lit(block_docs)))
     position = (F.col("slot") * block_docs + rank % block_docs).alias("position")
     place = F.struct("weight", "block", "release", "deadline", "slot", position, F.isnotnull("slot").alias("selected"))
@@ -85,7 +119,7 @@ def mix_sources(docs: DataFrame, weights: Weights | None = None, *, block_docs:
     training order. The others have no release, deadline, slot or position.
 
     Null is a source like any other, and a source without weight is not selected. Repeated rows take consecutive
-    ranks in their source. More than ``MAX_SOURCES`` sources raise an error.
+    ranks in their source. There may be any number of sources.
 
     Only row numbers are sorted and scheduled. The other columns move at most once, to meet their places.
     """

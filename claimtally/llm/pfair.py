@@ -10,13 +10,16 @@ The slots are cut into stretches. All that a stretch needs from the past is whic
 2. The number of blocks that wait at its end is known from the releases, and the rest of them are those due last.
    That carries the waiting sources from each stretch to the next without looking at a single slot.
 3. Every stretch is run again from its true start, which gives exactly the order of one pass over all slots.
+
+Sources of equal weight have the same releases and deadlines, and so take their turns in order. A *group* of them,
+however large, is thus described by one number: how many of its last members are waiting.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,59 +28,76 @@ from claimtally.llm.frames import shard_count
 
 _TURN = ("source", "block", "release", "deadline", "slot")
 _SLOTS_PER_BATCH = 50_000
-# Bounds what is collected: at most one number per source and stretch. A longer order has longer stretches.
+# Bound what is collected: one number per group and stretch. A longer order or more groups make longer stretches.
 _MAX_STRETCHES = 1_024
+_MAX_CARRIED = 10_000_000
 
 
 class Pfair:
-    """Sources, numbered from 0, whose weights are in proportion to positive whole ``shares``."""
+    """Groups of sources whose weights are in proportion to positive whole ``shares``.
+
+    Each of a group's ``members``, by default one, has the group's share. Sources are numbered from 0, group by group.
+    """
 
-    def __init__(self, shares: Sequence[int]):
-        self._shares, self._total = shares, sum(shares)
+    def __init__(self, shares: Sequence[int], members: Sequence[int] | None = None):
+        self._shares, self._members = shares, members or [1] * len(shares)
+        self._total = sum(share * count for share, count in zip(shares, self._members))
 
-    def _release(self, source: int, block: int) -> int:
-        return block * self._total // self._shares[source]
+    def _release(self, group: int, turn: int) -> int:
+        return turn // self._members[group] * self._total // self._shares[group]
 
-    def _deadline(self, source: int, block: int) -> int:
-        return -(-(block + 1) * self._total // self._shares[source])
+    def _deadline(self, group: int, turn: int) -> int:
+        return -(-(turn // self._members[group] + 1) * self._total // self._shares[group])
 
     def _released_before(self, slot: int) -> list[int]:
-        return [-(-share * slot // self._total) for share in self._shares]
+        return [-(-share * slot // self._total) * count for share, count in zip(self._shares, self._members)]
 
-    def turns(self, slots: range, waiting: Iterable[int] = ()) -> Iterator[tuple[int, ...]]:
-        """The source, block, release, deadline and slot of each turn. Equal deadlines go to the earlier source."""
+    def _group_turns(self, slots: range, waiting: Sequence[int] = ()) -> Iterator[tuple[int, ...]]:
         upcoming = self._released_before(slots.start)
-        for source in waiting:
-            upcoming[source] -= 1
-        unreleased = sorted((self._release(source, block), source, block) for source, block in enumerate(upcoming))
+        for group, count in enumerate(waiting):
+            upcoming[group] -= count
+        unreleased = sorted((self._release(group, turn), group, turn) for group, turn in enumerate(upcoming))
         released: list[tuple[int, ...]] = []
         for slot in slots:
             while unreleased and unreleased[0][0] <= slot:
-                release, source, block = heapq.heappop(unreleased)
-                heapq.heappush(released, (self._deadline(source, block), source, block, release))
+                release, group, turn = heapq.heappop(unreleased)
+                heapq.heappush(released, (self._deadline(group, turn), group, turn, release))
             if released:
-                deadline, source, block, release = heapq.heappop(released)
-                heapq.heappush(unreleased, (self._release(source, block + 1), source, block + 1))
-                yield source, block, release, deadline, slot
+                deadline, group, turn, release = heapq.heappop(released)
+                heapq.heappush(unreleased, (self._release(group, turn + 1), group, turn + 1))
+                yield group, turn, release, deadline, slot
+
+    def turns(self, slots: range, waiting: Sequence[int] = ()) -> Iterator[tuple[int, ...]]:
+        """The source, block, release, deadline and slot of each turn. Equal deadlines go to the earlier source."""
+        first_sources = list(accumulate(self._members, initial=0))
+        for group, turn, release, deadline, slot in self._group_turns(slots, waiting):
+            block, member = divmod(turn, self._members[group])
+            yield first_sources[group] + member, block, release, deadline, slot
 
     def left_over(self, slots: range) -> list[int]:
-        """The sources that have a block waiting after these slots even if none was waiting before them."""
+        """How many sources of each group have a block waiting after these slots even if none had before them."""
         served = self._released_before(slots.start)
-        for source, block, *_ in self.turns(slots):
-            served[source] = block + 1
-        return [source for source, count in enumerate(self._released_before(slots.stop)) if served[source] < count]
+        for group, turn, *_ in self._group_turns(slots):
+            served[group] = turn + 1
+        return [count - done for count, done in zip(self._released_before(slots.stop), served)]
 
-    def waiting_after(self, slots: range, waiting: Iterable[int], left_over: Sequence[int]) -> list[int]:
-        """The sources that have a block waiting after these slots, given those that had one before them."""
+    def waiting_after(self, slots: range, waiting: Sequence[int], left_over: Sequence[int]) -> list[int]:
+        """How many sources of each group have a block waiting after these slots, given how many had before them."""
         before, after = self._released_before(slots.start), self._released_before(slots.stop)
-        active = {source for source, count in enumerate(after) if count > before[source]}.union(waiting)
-        due = sorted((self._deadline(source, after[source] - 1), source) for source in active.difference(left_over))
-        displaced = sum(after) - slots.stop - len(left_over)
-        return [*left_over, *(source for _, source in due[len(due) - displaced :])]
+        waiting, result = waiting or [0] * len(after), list(left_over)
+        due = sorted((self._deadline(group, count - 1), group) for group, count in enumerate(after))
+        displaced = sum(after) - slots.stop - sum(left_over)
+        for _, group in reversed(due):
+            active = self._members[group] if after[group] > before[group] else waiting[group]
+            held_back = min(active - left_over[group], displaced)
+            result[group] += held_back
+            displaced -= held_back
+        return result
 
     def table(self, spark: SparkSession, n_slots: int) -> DataFrame:
         """The ``source``, ``block``, ``release``, ``deadline`` and ``slot`` of the first ``n_slots`` turns."""
-        n_stretches = min(shard_count(spark, n_slots, _SLOTS_PER_BATCH), _MAX_STRETCHES, max(n_slots, 1))
+        most = min(_MAX_STRETCHES, _MAX_CARRIED // max(len(self._shares), 1), n_slots)
+        n_stretches = min(shard_count(spark, n_slots, _SLOTS_PER_BATCH), max(most, 1))
 
         def stretch(number: int) -> range:
             return range(n_slots * number // n_stretches, n_slots * (number + 1) // n_stretches)
@@ -85,7 +105,7 @@ class Pfair:
         def try_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 left_over = [self.left_over(stretch(number)) for number in batch["id"].to_pylist()]
-                yield batch.append_column("sources", pa.array(left_over, pa.list_(pa.int32())))
+                yield batch.append_column("sources", pa.array(left_over, pa.list_(pa.int64())))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for start in (row for batch in batches for row in batch.to_pylist()):
@@ -93,10 +113,10 @@ class Pfair:
                 while some := list(islice(turns, _SLOTS_PER_BATCH)):
                     yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*some)], names=_TURN)
 
-        tried = spark.range(n_stretches).mapInArrow(try_out, "id long, sources array<int>").toArrow().sort_by("id")
+        tried = spark.range(n_stretches).mapInArrow(try_out, "id long, sources array<long>").toArrow().sort_by("id")
         waiting, starts = [], []
         for number, left_over in enumerate(tried["sources"]):
-            starts.append(pa.array([waiting], pa.list_(pa.int32())))
+            starts.append(pa.array([waiting], pa.list_(pa.int64())))
             waiting = self.waiting_after(stretch(number), waiting, left_over.as_py())
         stretches = spark.createDataFrame(pa.table({"id": tried["id"], "sources": pa.concat_arrays(starts)}))
         spread = stretches.repartition(spark.sparkContext.defaultParallelism)

@@ -41,6 +41,37 @@ def test_stretches_give_the_order_of_one_pass(shares, lengths):
     assert turns == list(pfair.turns(range(sum(lengths))))
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.tuples(st.integers(1, 40), st.integers(1, 9)), min_size=1, max_size=6), st.lists(st.integers(0, 30)))
+def test_groups_give_the_order_of_their_single_sources(groups, lengths):
+    pfair, waiting, turns = Pfair(*zip(*groups)), [], []
+    for start, stop in pairwise(accumulate(lengths, initial=0)):
+        slots = range(start, stop)
+        turns += pfair.turns(slots, waiting)
+        waiting = pfair.waiting_after(slots, waiting, pfair.left_over(slots))
+    singles = Pfair([share for share, members in groups for _ in range(members)])
+    assert turns == list(singles.turns(range(sum(lengths))))
+
+
+@pytest.mark.parametrize("tempered", [True, False])
+def test_each_of_very_many_sources_stays_within_a_block_of_its_share(spark, as_on_a_cluster, tempered):
+    sizes = {None: 3_000} | {f"site{at}": 2 + at % 7 for at in range(12_000)}
+    weights = tempered_weights(sizes) if tempered else {None: 500} | {f"site{at}": at % 3 for at in range(11_000)}
+    mixed = mix_sources(sourced(spark, sizes), None if tempered else weights, block_docs=2).collect()
+    total = sum(weights.values())
+    assert sorted(row.doc_id for row in mixed) == list(range(sum(sizes.values())))
+    assert all(row.weight == weights.get(row.source, 0) / total for row in mixed)
+
+    n_slots = min(sizes[name] * total // (2 * weight) for name, weight in weights.items() if weight)
+    turns, served = sorted({(row.slot, row.source, row.block) for row in mixed if row.selected}), Counter()
+    assert [slot for slot, *_ in turns] == list(range(n_slots))
+    for slot, name, block in turns:
+        assert block == served[name]
+        assert weights[name] * slot < (block + 1) * total and block * total < weights[name] * (slot + 1)
+        served[name] += 1
+    assert all(abs(served[name] * total - weight * n_slots) < total for name, weight in weights.items())
+
+
 def test_a_long_order_neither_drifts_nor_loses_a_very_rare_source(spark):
     shares, n_slots = [100_003, 70_001, 29_989, 17, 1], 500_000
     turns = Pfair(shares).table(spark, n_slots).toArrow().sort_by("slot")
