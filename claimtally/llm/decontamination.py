@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.llm.arrays import hash_columns, lists, offsets_of, owners, places, records, runs, sort_hashes
-from claimtally.llm.frames import spare_name, store, whole_text, with_fields
+from claimtally.llm.frames import scratch, spare_name, store, whole_text, with_fields
+from claimtally.llm.ordering import numbered, with_total_before
 from claimtally.llm.text import Words, alphanumeric, chunks
 from claimtally.llm.wu_manber import Patterns
+from claimtally.session import temporary_defaults
 
 _SPANS = "array<struct<start: long, end: long>>"
 _HITS = f"n_words long, n_hit long, hit_spans {_SPANS}, item_ids array<string>"
@@ -24,9 +29,9 @@ _ITEM_OVERHEAD_BYTES = 16
 class _Windows:
     """The distinct windows of some benchmark items, and the items that each comes from."""
 
-    def __init__(self, items: list[tuple[str | None, str]], window: int):
-        self._item_ids = pa.array([item_id for item_id, _ in items], pa.string())
-        words = Words.of(pa.array([text for _, text in items], pa.string()), alphanumeric)
+    def __init__(self, items: pa.Table, window: int):
+        self._item_ids = items["item_id"].combine_chunks().cast(pa.string())
+        words = Words.of(items["text"].combine_chunks(), alphanumeric)
         n_words, hashes = np.diff(words.offsets), words.hashes()
         offsets = offsets_of(np.maximum(n_words - window + 1, n_words > 0))
         item = owners(offsets)
@@ -77,28 +82,68 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.append(starts[:1], starts[gaps + 1]), np.append(ends[gaps], ends[-1:])
 
 
-def _portions(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
-    """All items, in at least one portion, each of at most ``max_bytes`` unless it is a single item."""
-    items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text"))
+def _portions(benchmark: DataFrame, window: int, max_bytes: int) -> DataFrame:
+    """The pickled ``windows`` of all items, in one or more portions of at most ``max_bytes`` and one more item."""
+
+    def build(portion: pa.Table) -> pa.Table:
+        # Plain pickles name classes instead of carrying them, so the windows are pickled the way functions are.
+        return pa.table({"windows": [cloudpickle.dumps(_Windows(portion, window))]})
+
+    spark = benchmark.sparkSession
+    blank = spark.range(0, 1, 1, 1).select(F.lit(None).cast("string"), F.lit(""))
+    items = benchmark.select(F.col("item_id").cast("string"), whole_text()).union(blank).toDF("item_id", "text")
     sized = items.withColumn("size", F.octet_length(F.concat_ws("", "item_id", "text")) + _ITEM_OVERHEAD_BYTES)
-    portion, filled = [], 0
-    for item_id, text, size in sized.toLocalIterator():
-        if portion and filled + size > max_bytes:
-            yield portion
-            portion, filled = [], 0
-        portion.append((item_id, text))
-        filled += size
-    yield portion
+    with scratch(spark) as keep:
+        ranked = numbered(sized, [F.xxhash64("item_id", "text")], "position", keep)
+        placed = with_total_before(ranked, "size", "position", ranked.count(), "before")
+        portions = placed.withColumn("portion", F.call_function("div", "before", F.lit(max_bytes))).groupBy("portion")
+        with temporary_defaults(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+            return store(portions.applyInArrow(build, "windows binary"))
+
+
+def _opened(uri: str) -> pa.NativeFile:
+    file_system, path = FileSystem.from_uri(uri)
+    return file_system.open_input_file(path)
+
+
+def _arrow_can_open(uri: str) -> bool:
+    try:
+        _opened(uri).close()
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _from_files(uris: list[str]) -> Iterator[_Windows]:
+    for uri in uris:
+        with _opened(uri) as file:
+            for row in pq.ParquetFile(file).iter_batches(batch_size=1, use_threads=False):
+                yield pickle.loads(row["windows"][0].as_buffer())
+
+
+def _from_broadcast(shared: Broadcast) -> Iterator[_Windows]:
+    yield pickle.loads(shared.value)
+
 
+def _hits(portions: Iterable[_Windows], texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """One record of hits per text, over one or more portions. Its spans include the given ones."""
+    holders, item_ids = [], []
+    for windows in portions:
+        found = pa.concat_arrays([windows.search(texts[rows], spans[rows]) for rows in chunks(texts)])
+        n_words, n_hit, spans, items = found.flatten()
+        holders.append(items.value_parent_indices().to_numpy())
+        item_ids.append(items.flatten())
+    text = np.concatenate(holders)
+    offsets = offsets_of(np.bincount(text, minlength=len(texts)))
+    items = lists(pa.concat_arrays(item_ids).take(np.argsort(text)), offsets)
+    return records(n_words=n_words, n_hit=n_hit, hit_spans=spans, item_ids=items)
 
-def _searched(docs: DataFrame, windows: _Windows) -> DataFrame:
-    # Broadcasts name classes instead of carrying them, so the windows travel pickled the way functions are.
-    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(windows))
 
+def _searched(docs: DataFrame, load: Callable[[], Iterator[_Windows]], n_portions: int) -> DataFrame:
     def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        local = pickle.loads(shared.value)
+        held = list(load()) if n_portions == 1 else None
         for texts, spans in batches:
-            yield pa.concat_arrays([local.search(texts[rows], spans[rows]) for rows in chunks(texts)])
+            yield _hits(held or load(), texts, spans)
 
     earlier = spare_name(docs, "earlier_items")
     docs = docs.withColumn(earlier, F.col("item_ids"))
@@ -118,11 +163,18 @@ def find_contamination(
 
     Null and empty texts have no words on either side. An item without id hits words but is not listed.
 
-    Documents are never shuffled. At most ``max_bytes`` of benchmark text are broadcast at a time, and a larger
-    benchmark takes one pass over the documents per portion.
+    Documents are never shuffled. Tasks build the search tables for about ``max_bytes`` of benchmark text each and
+    store them in the shared work folder. The documents are then read once, and a task holds one portion at a time.
+    Only if Arrow cannot open that folder are the portions broadcast in turn, with a pass over the documents for each.
     """
-    nothing = {"hit_spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
-    for index, items in enumerate(_portions(benchmark, max_bytes)):
-        docs = _searched(store(docs) if index else docs.withColumns(nothing), _Windows(items, window))
+    portions = _portions(benchmark, window, max_bytes)
+    files = portions.inputFiles()
+    docs = docs.withColumns({"hit_spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")})
+    if _arrow_can_open(files[0]):
+        docs = _searched(docs, partial(_from_files, files), portions.count())
+    else:
+        for index, (windows,) in enumerate(portions.toLocalIterator()):
+            shared = docs.sparkSession.sparkContext.broadcast(windows)
+            docs = _searched(store(docs) if index else docs, partial(_from_broadcast, shared), 1)
     n_hit = F.col("n_hit")
     return docs.withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words")))

@@ -8,7 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from claimtally.llm import decontamination
 from claimtally.llm.decontamination import find_contamination
+from claimtally.llm.frames import store
 from claimtally.llm.text import Words
 from claimtally.llm.wu_manber import Patterns
 from tests.helpers import frame, rows
@@ -67,6 +69,25 @@ def test_hits_equal_brute_force_however_the_benchmark_is_divided(spark, rng, as_
     assert sorted(rows(found, *COLUMNS), key=repr) == sorted(brute_force(docs, items), key=repr)
 
 
+@pytest.mark.parametrize("arrow_can_open", [True, False])
+def test_many_portions_take_one_pass_where_tasks_can_open_them(spark, rng, monkeypatch, arrow_can_open):
+    items = [(at, prose(rng, 30)) for at in range(6)]
+    docs = [(at, f"{text} {prose(rng, 20)} {items[at - 1][1]}") for at, text in items]
+    stored, benchmark = store(corpus(spark, docs)), frame(spark, "item_id long, text string", items)
+    if arrow_can_open:
+        monkeypatch.setattr(type(benchmark), "toLocalIterator", lambda _: pytest.fail("The benchmark was collected."))
+    else:
+        monkeypatch.setattr(decontamination, "_arrow_can_open", lambda _: False)
+    found = find_contamination(stored, benchmark, max_bytes=300)
+    assert (set(found.inputFiles()) == set(stored.inputFiles())) == arrow_can_open
+    assert sorted(rows(found, *COLUMNS)) == brute_force(docs, items)
+
+
+def test_an_empty_benchmark_hits_nothing(spark):
+    found = find_contamination(corpus(spark, [(1, "big cat")]), frame(spark, "item_id long, text string", []))
+    assert rows(found, *COLUMNS) == [(1, 2, 0, [], False)]
+
+
 def test_a_twentieth_is_contaminated_and_no_hit_spans_two_documents(spark):
     docs = [(1, "x " * 38 + "Big cat"), (2, "big-cat" + " x" * 38 + " big"), (3, "cat")]
     benchmark = frame(spark, "item_id long, text string", [(5, "big cat")])
