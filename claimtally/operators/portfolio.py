@@ -2,7 +2,7 @@
 
 Three decisions here carry the library at scale:
 
-* Sales are shuffled once. Copies are merged before the shuffle, and the join to the claims reuses it.
+* Sales are shuffled once, to tasks of a bounded size that merge their copies. The join to the claims reuses that.
 * Claims are counted per sale before they meet the sales. No sale is fanned out by its claims, no distinct
   count is needed, and a placeholder receipt with a third of all claims arrives as a single row.
 * Stores, products and categories are joined without hints. Spark broadcasts them after checking their
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.bands import exact_age_band
 from claimtally.functions.dates import month_start
+from claimtally.operators.copies import CopyMerger
 from claimtally.operators.skew import find_hot_keys, lookup_join, would_broadcast
 from claimtally.operators.totals import MEASURES, measure_sums, totals
 from claimtally.schema import CATEGORIES, PRODUCTS, SALES, STORES, WARRANTY, Table
@@ -54,6 +55,7 @@ class Portfolio:
         self._unique_keys = unique_keys
         self._summaries = dict(summaries or {})
         self._opened: dict[str, DataFrame] = {}
+        self._mergers: dict[str, CopyMerger] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Portfolio:
@@ -86,6 +88,12 @@ class Portfolio:
     def may_have_copies(self, table: Table) -> bool:
         return table.name not in self._unique_keys
 
+    def copies(self, table: Table) -> CopyMerger:
+        """What merges the stored rows of a table by key."""
+        if table.name not in self._mergers:
+            self._mergers[table.name] = CopyMerger(self.stored(table), table.key)
+        return self._mergers[table.name]
+
     def replacing_sales(self, stored_sales: DataFrame) -> Portfolio:
         """The same claims and dimensions with other stored sales, which need only the columns that get used."""
         return Portfolio(
@@ -118,7 +126,7 @@ class Portfolio:
     def sales(self) -> DataFrame:
         """One row per sale, partitioned by ``sale_id`` alone, so that joining claims moves no sale again."""
         stored = self.stored(SALES)
-        return stored.dropDuplicates(["sale_id"]) if self.may_have_copies(SALES) else stored
+        return self.copies(SALES).one_per_key(stored) if self.may_have_copies(SALES) else stored
 
     @property
     def claimed_sales(self) -> DataFrame:

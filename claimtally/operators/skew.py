@@ -7,7 +7,7 @@ Which keys count as hot changes the plan only, never the result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,16 +33,31 @@ def find_hot_keys(rows: DataFrame, key: Column | str) -> list[str | None]:
     return [row.key for row in heaviest.collect()]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a frame's size. For a stored table, that is the size of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def would_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of a frame's size is within the session's limit for broadcasts."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def _is_hot(key: str, hot_keys: Sequence[str | None]) -> Column:
     return F.col(key).isNull() | F.col(key).isin([value for value in hot_keys if value is not None])
 
 
+def merge_hot_keys(
+    rows: DataFrame, key: str, merge: Callable[[DataFrame], DataFrame], hot_keys: Sequence[str | None]
+) -> DataFrame:
+    """Apply an aggregation that keeps the columns to the rows of hot keys alone, and pass the other rows on."""
+    if not hot_keys:
+        return rows
+    hot = _is_hot(key, hot_keys)
+    return rows.where(~hot).unionByName(merge(rows.where(hot)))
+
+
 def lookup_join(
     many: DataFrame, one: DataFrame, key: str, how: str, hot_keys: Sequence[str | None]
 ) -> DataFrame:
