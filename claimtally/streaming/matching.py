@@ -38,7 +38,7 @@ def _touched_rows(sales: DataFrame, claims: DataFrame) -> DataFrame:
     claims = claims.dropna(subset="sale_id")
     events = stack([sales, claims, claims.select("sale_id", F.lit(True).alias("asks"))])
     stamps = {"arrived": F.when(F.isnull("asks"), F.col("batch")), "asked": F.when(F.col("asks"), F.col("batch"))}
-    events = events.withColumn("batch", batch_number()).withColumns(stamps)
+    events = events.withColumn("batch", batch_number(sales.sparkSession)).withColumns(stamps)
     details = [name for name in sales.columns + claims.columns if name not in ("sale_id", "claim_id")]
     this_batch = F.max(F.coalesce("arrived", "asked"))
     is_new = F.min("arrived") == this_batch

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.session import temporary_defaults
@@ -37,16 +37,16 @@ class Pace:
     interval: str | None = None
 
 
-def batch_number() -> Column:
+def batch_number(spark: SparkSession) -> Column:
     """The number of the current micro-batch. Unlike its time, it always rises, and a replay has the same one.
 
-    Spark tells it only to the tasks, so a function there reads it. No column of the stream passes through Python.
+    Spark tells it only to the tasks, so a subquery reads it there, once per batch. No row passes through Python.
     """
 
     def number(ticks: pa.Array) -> pa.Array:
         return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(ticks))
 
-    return F.arrow_udf(number, "long")(F.lit(True))
+    return spark.range(1, numPartitions=1).select(F.arrow_udf(number, "long")("id")).scalar()
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     Streaming ``dropDuplicates`` shuffles every copy of a row to one task. An aggregate merges the copies
     beforehand, and a row is new exactly when the batch that last brought it is also the first.
     """
-    stamped = stream.withColumn("batch", batch_number())
+    stamped = stream.withColumn("batch", batch_number(stream.sparkSession))
     is_new = F.min("batch") == F.max("batch")
     return stamped.groupBy(*stream.columns).agg(is_new.alias("is_new")).where("is_new").drop("is_new")
 
