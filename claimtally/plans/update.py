@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimtally.concurrency import JobPool
 from claimtally.defaults import AS_OF
 from claimtally.operators.portfolio import Portfolio, Source
-from claimtally.operators.totals import stack, with_revenue
+from claimtally.operators.totals import stack, totals, with_revenue
 from claimtally.operators.upsert import newest_per_key, upsert
 from claimtally.plans.audit import data_quality_audit
 from claimtally.plans.export import exporting
@@ -43,8 +43,9 @@ def _movements(**states: Portfolio) -> DataFrame:
 
     def sales_in(state: str) -> DataFrame:
         portfolio = states[state]
-        sales = portfolio.with_catalog(portfolio.with_store(portfolio.experience("store_id", "product_id")))
-        return with_revenue(sales).withColumn("state", F.lit(state))
+        # Wide decimals are slow, so the units are totalled before they are priced.
+        sales = totals(portfolio.with_store(portfolio.experience("store_id", "product_id")), "country", "product_id")
+        return with_revenue(portfolio.with_catalog(sales)).withColumn("state", F.lit(state))
 
     figures = [
         F.zeroifnull(F.sum(F.when(F.col("state") == state, F.col(measure)))).alias(f"{name}_{state}")

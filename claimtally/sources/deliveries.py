@@ -232,12 +232,11 @@ def split_records(lines: DataFrame, table: Table) -> DataFrame:
     if "places" in lines.columns:
         malformed = ~F.array_size(fields).eqNullSafe(F.array_size("names"))
         places = [F.col("places")[index] - 1 for index in places]
-    texts = {
-        f"{name}_text": F.when(~malformed, field_text(F.get(fields, place)))
-        for name, place in zip(table.columns, places)
-    }
+    # Picked anew for each use, the fields would make a generated method too long for the JVM to compile.
+    picked = {f"{name}_text": F.get(fields, place) for name, place in zip(table.columns, places)}
+    texts = {name: F.when(~F.col("malformed"), field_text(F.col(name))) for name in picked}
     split = lines.where(is_data_line()).withColumn("fields", split_fields(F.col("line_text")))
-    return split.withColumns({"malformed": malformed, **texts}).select(*LINE_COLUMNS, "malformed", *texts)
+    return split.withColumns({"malformed": malformed, **picked}).withColumns(texts).select(*LINE_COLUMNS, "malformed", *texts)
 
 
 def parse_records(lines: DataFrame, table: Table) -> DataFrame:

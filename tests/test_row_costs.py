@@ -13,3 +13,11 @@ def test_python_reads_the_batch_number_once_and_not_for_each_row(spark):
     sales, claims = frame(spark, SALES.struct, [sale("R1")]), frame(spark, WARRANTY.struct, [claim("R1")])
     plan = physical_plan(matching._touched_rows(sales, claims))
     assert set(re.findall(r"ArrowEvalPython.*\n[^A-Z]*(\w+)", plan)) == {"Range"}
+
+
+def test_parsing_by_header_stays_short_enough_for_the_jvm_to_compile(spark, dataset, capsys):
+    folder = dataset(sales_csv={"a.csv": [header(SALES), "R1,2021-02-01,S1,P1,2"]})
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        Delivery(spark, folder, by_header=True).records(SALES).explain("codegen")
+    longest_compiled_method = 8000
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < longest_compiled_method
