@@ -25,7 +25,13 @@ def _with_reasons(portfolio: Portfolio, sales: DataFrame, as_of: date) -> DataFr
 
 def _faulty_rows(portfolio: Portfolio, as_of: date) -> DataFrame:
     """The stored sale rows that break any rule."""
-    return _with_reasons(portfolio, portfolio.stored(SALES), as_of).dropna(subset="reasons").drop("reasons")
+    described = portfolio.with_product(portfolio.with_store(portfolio.stored(SALES)))
+    return described.where(rules.any_fault(rules.sale_faults(as_of))).select(SALES.columns)
+
+
+def _count_copies(sales: DataFrame) -> DataFrame:
+    row_count = F.zeroifnull(F.sum("row_count")).alias("row_count")
+    return sales.groupBy("sale_id").agg(F.min("sale_date").alias("sale_date"), row_count)
 
 
 def _repeated_or_claimed(portfolio: Portfolio) -> DataFrame:
@@ -33,7 +39,7 @@ def _repeated_or_claimed(portfolio: Portfolio) -> DataFrame:
     claimed = portfolio.stored(WARRANTY).select("sale_id").distinct().withColumn("claimed", F.lit(True))
     sales = portfolio.stored(SALES).select("sale_id", "sale_date", F.lit(1).cast("long").alias("row_count"))
     if portfolio.may_have_copies(SALES):
-        sales = sales.groupBy("sale_id").agg(F.min("sale_date").alias("sale_date"), F.count("*").alias("row_count"))
+        sales = portfolio.copies(SALES).merge(sales, _count_copies)
     return sales.join(claimed, "sale_id", "left").where((F.col("row_count") > 1) | F.col("claimed"))
 
 

@@ -51,3 +51,10 @@ def test_only_a_much_copied_sale_is_merged_before_the_shuffle(spark, crowded):
     before_shuffle = physical_plan(Portfolio.of(spark, crowded).sales).partition("REPARTITION_BY_NUM")[2]
     others, much_copied, _ = before_shuffle.split("FileScan")
     assert "Aggregate" not in others and "Aggregate" in much_copied
+
+
+def test_the_audit_counts_copies_in_small_tasks(spark, crowded):
+    notable = audit._repeated_or_claimed(Portfolio.of(spark, crowded))
+    assert_spread(notable)
+    assert sorted(row.row_count for row in notable.where("row_count > 1").collect()) == [2, 2, 2, 2, 2, 100]
+    assert_same_rows(audit.data_quality_audit(spark, crowded), duck(crowded, sql_for(audit.data_quality_audit)))
