@@ -24,6 +24,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A task holds all rows of its file split while it merges their copies. The default split has over ten million sales.
+_SPLIT_SETTINGS = {"spark.sql.files.maxPartitionBytes": "8m"}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -91,7 +94,7 @@ def run_stream(
             publish_once(batch if output_mode == "append" else materialise(batch, "batch", output.spark), batch_id)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with temporary_defaults(stream.sparkSession, _STATE_SETTINGS):
+    with temporary_defaults(stream.sparkSession, _STATE_SETTINGS | _SPLIT_SETTINGS):
         query = (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(handle)

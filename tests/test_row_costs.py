@@ -15,6 +15,21 @@ def test_python_reads_the_batch_number_once_and_not_for_each_row(spark):
     assert set(re.findall(r"ArrowEvalPython.*\n[^A-Z]*(\w+)", plan)) == {"Range"}
 
 
+def test_a_stream_reads_small_splits_unless_the_user_has_chosen(spark, dataset, monkeypatch):
+    folder, splits, materialise = dataset(store_sales=[sale("R1"), sale("R1")]), [], runner.materialise
+    setting = "spark.sql.files.maxPartitionBytes"
+
+    def noting_the_split(batch, *rest):
+        splits.append(batch.sparkSession.conf.get(setting))
+        return materialise(batch, *rest)
+
+    monkeypatch.setattr(runner, "materialise", noting_the_split)
+    for chosen in ({}, {setting: "32m"}):
+        with settings(spark, chosen):
+            assert rows(monitors.stream_store_monthly_units(spark, folder), "transactions") == [(1,)]
+    assert splits == ["8m", "32m"]
+
+
 def test_parsing_by_header_stays_short_enough_for_the_jvm_to_compile(spark, dataset, capsys):
     folder = dataset(sales_csv={"a.csv": [header(SALES), "R1,2021-02-01,S1,P1,2"]})
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
