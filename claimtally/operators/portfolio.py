@@ -108,7 +108,7 @@ class Portfolio:
         """One row per key, with the key and the given columns, or with all columns if none are given."""
         wanted = [name for name in table.columns if not columns or name == table.key or name in columns]
         rows = self.stored(table).select(wanted)
-        return rows.distinct() if self.may_have_copies(table) else rows
+        return self.copies(table).merge(rows, lambda copies: copies.distinct()) if self.may_have_copies(table) else rows
 
     @property
     def stores(self) -> DataFrame:

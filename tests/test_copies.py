@@ -58,3 +58,10 @@ def test_the_audit_counts_copies_in_small_tasks(spark, crowded):
     assert_spread(notable)
     assert sorted(row.row_count for row in notable.where("row_count > 1").collect()) == [2, 2, 2, 2, 2, 100]
     assert_same_rows(audit.data_quality_audit(spark, crowded), duck(crowded, sql_for(audit.data_quality_audit)))
+
+
+def test_sales_published_by_month_are_made_distinct_in_small_tasks(spark, crowded, tmp_path):
+    assert_spread(Portfolio.of(spark, crowded).distinct(SALES))
+    recent = publish_sales_by_month(spark, crowded, str(tmp_path))
+    assert_same_rows(recent, duck(crowded, sql_for(publish_sales_by_month)))
+    assert_same_rows(MonthlySales(spark, str(tmp_path)).read(), duck(crowded, "SELECT DISTINCT * FROM store_sales"))
