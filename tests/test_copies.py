@@ -40,6 +40,7 @@ def assert_spread(frame) -> None:
     [
         timing.claim_filing_shares,
         timing.claim_timing_distribution,
+        timing.claim_timing_unrounded,
         quality.claims_without_sale,
     ],
 )
