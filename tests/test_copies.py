@@ -42,6 +42,7 @@ def assert_spread(frame) -> None:
         timing.claim_timing_distribution,
         timing.claim_timing_unrounded,
         quality.claims_without_sale,
+        quality.claims_before_sale,
     ],
 )
 def test_claims_meet_their_sales_in_small_tasks(spark, crowded, report):
