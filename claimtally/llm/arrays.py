@@ -60,6 +60,54 @@ def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, hashes
 
 
+def _digits(columns: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
+    """Each row as one long number, in digits of ``width`` bits from the lowest. Bits above the width are left over."""
+    digit, used = np.uint64(0), 0
+    for column in reversed(columns):
+        rest, bits = column.astype(np.uint64), int(column.max(initial=0)).bit_length()
+        while used + bits > width:
+            yield digit | rest << used
+            rest, bits = rest >> (width - used), bits - (width - used)
+            digit, used = np.uint64(0), 0
+        digit, used = digit | rest << used, used + bits
+    yield digit
+
+
+def row_order(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The order that sorts rows of integers that are not negative, by the first column, then the second, and so on.
+
+    As in ``sort_hashes``, indices ride in the low bits. Each pass sorts by as many of a row's bits as fit above them.
+    """
+    index_bits, order = len(columns[0]).bit_length(), None
+    for digit in _digits(columns, 64 - index_bits):
+        tagged = digit if order is None else digit.take(order)
+        tagged <<= index_bits
+        tagged |= np.arange(len(tagged), dtype=np.uint64)
+        tagged.sort()
+        tagged &= np.uint64((1 << index_bits) - 1)
+        order = tagged.view(np.int64) if order is None else order.take(tagged.view(np.int64))
+    return order
+
+
+def first_equal(hashes: np.ndarray) -> np.ndarray:
+    """For every hash, the index at which it first occurs, found without sorting.
+
+    The first hash to reach a slot takes it. Those that find a different hash there try again among themselves.
+    Slots go by the low bits, since the hashes of one ``bucket_of`` share their high bits.
+    """
+    first, lost = np.arange(len(hashes)), np.empty(len(hashes), bool)
+    takers = np.full(1 << (3 * len(hashes) // 2).bit_length(), len(hashes), np.min_scalar_type(len(hashes)))
+    for rows in strides(len(hashes)):
+        slots = hashes[rows].view(np.int64) & (len(takers) - 1)
+        np.minimum.at(takers, slots, first[rows].astype(takers.dtype))
+        first[rows] = takers.take(slots)
+        lost[rows] = hashes.take(first[rows]) != hashes[rows]
+    again = np.flatnonzero(lost)
+    if len(again):
+        first[again] = again.take(first_equal(mix(hashes.take(again))))
+    return first
+
+
 def bucket_of(hashes: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:
     """Spread hashes evenly over buckets. Sorted hashes give sorted buckets."""
     return (((hashes >> 32) * np.asarray(buckets, np.uint64)) >> 32).view(np.int64)

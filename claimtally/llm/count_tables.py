@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.llm.arrays import bucket_of, hash_columns, offsets_of, run_starts, runs, sort_hashes
+from claimtally.llm.arrays import bucket_of, first_equal, hash_columns, offsets_of, row_order, run_starts, runs
 from claimtally.llm.frames import Store, store
 from claimtally.llm.routing import forwarded, hop_spans, relays
 
@@ -76,25 +76,61 @@ def for_each_block(blocks: DataFrame, function: Callable[[pa.RecordBatch], dict]
     return blocks.mapInArrow(one_by_one, schema)
 
 
-def _summed(entries: Columns, key_width: int, min_count: int = 0) -> tuple[Columns, np.ndarray, Columns]:
-    """One entry per key that reaches ``min_count``, in order of hash; then the hashes and the sums of all keys."""
-    order, hashes = sort_hashes(hash_columns(entries[:key_width]))
-    hashes, offsets = runs(hashes)
-    sums = [np.diff(offsets_of(column.take(order)).take(offsets)) for column in entries[key_width:]]
-    kept = np.flatnonzero(sums[0] >= min_count) if min_count else slice(len(hashes))
-    first = order.take(offsets[kept])
-    return [*(column.take(first) for column in entries[:key_width]), *(column[kept] for column in sums)], hashes, sums
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that are the first with their hash, and for every row the one of them that stands for it."""
+    first = first_equal(hashes)
+    return np.flatnonzero(first == np.arange(len(first))), first
+
+
+def _summed(entries: Columns, key_width: int, distinct: np.ndarray, first: np.ndarray) -> Columns:
+    """The ``distinct`` entries, each with the sums of the values of all those that it is the ``first`` of."""
+    summed = [column.take(distinct) for column in entries[:key_width]]
+    for column in entries[key_width:]:
+        sums = np.zeros(len(first), np.int64)
+        np.add.at(sums, first, column.astype(np.int64, copy=False))
+        summed.append(sums.take(distinct))
+    return summed
+
+
+def _addressed(keys: Columns, shards: int, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``_distinct``, with the distinct rows in order of the span of shards that they go to; then those spans."""
+    hashes = hash_columns(keys)
+    distinct, first = _distinct(hashes)
+    # Numpy sorts integers of up to 16 bits by counting.
+    destinations = (bucket_of(hashes.take(distinct), shards) // span).astype(np.min_scalar_type(shards // span))
+    order = np.argsort(destinations, kind="stable")
+    return distinct.take(order), first, destinations.take(order)
 
 
 def _dealt(entries: Columns, key_width: int, shards: int, span: int) -> dict:
-    entries, hashes, _ = _summed(entries, key_width)
-    shard, offsets = runs(bucket_of(hashes, shards) // span)
-    return {"shard": shard, "entries": pack(entries, offsets)}
+    distinct, first, destinations = _addressed(entries[:key_width], shards, span)
+    shard, offsets = runs(destinations)
+    return {"shard": shard.astype(np.int64), "entries": pack(_summed(entries, key_width, distinct, first), offsets)}
+
+
+def _pack_shard(entries: Columns, key_width: int) -> pa.Array:
+    """Entries in order of key, where they compress best. Within a first part, second parts are stored as gaps."""
+    order = row_order(entries[:key_width])
+    entries = [column.take(order) for column in entries]
+    if key_width > 1:
+        entries[1][1:] -= entries[1][:-1] * ~run_starts(entries[0])[1:]
+    return pack(entries)
+
+
+def unpack_shard(packed: pa.Array | pa.ChunkedArray, key_width: int, value_width: int) -> Columns:
+    """The entries of one shard of a table."""
+    entries = unpack(packed, key_width + value_width)
+    if key_width > 1:
+        gaps, starts = entries[1], np.flatnonzero(run_starts(entries[0]))
+        # Each run steps back by the sum of the one before. Unsigned numbers wrap around here, and back in the sum.
+        gaps[starts[1:]] -= np.add.reduceat(gaps, starts, dtype=gaps.dtype)[:-1]
+        np.cumsum(gaps, dtype=gaps.dtype, out=gaps)
+    return entries
 
 
 @dataclass(frozen=True)
 class CountTable:
-    """One row per ``shard``, with its ``entries`` in order of key, where they compress best."""
+    """One row per ``shard``, with its ``entries`` for ``unpack_shard`` to read."""
 
     frame: DataFrame
     shards: int
@@ -123,37 +159,41 @@ def sum_by_key(
         return _dealt(unpack(rows["entries"], sum(widths)), key_width, shards, span)
 
     def merge(rows: pa.Table) -> pa.Table:
-        entries, _, (counts, *_) = _summed(unpack(rows["entries"], sum(widths)), key_width, min_count)
-        by_key = np.lexsort(entries[:key_width][::-1])
-        entries = [column.take(by_key) for column in entries]
+        entries = unpack(rows["entries"], sum(widths))
+        entries = _summed(entries, key_width, *_distinct(hash_columns(entries[:key_width])))
+        counts = entries[key_width]
         tally = np.bincount(np.minimum(counts, MAX_TALLIED_COUNT + 1), minlength=MAX_TALLIED_COUNT + 1)
-        return pa.table({"shard": rows["shard"][:1], "entries": pack(entries), "tally": [tally]})
+        frequent = counts >= min_count
+        kept = _pack_shard([column[frequent] for column in entries], key_width)
+        return pa.table({"shard": rows["shard"][:1], "entries": kept, "tally": [tally]})
 
     dealt = forwarded(for_each_block(blocks, deal, "shard long, entries binary"), spans, deal_on)
     merged = dealt.groupBy("shard").applyInArrow(merge, "shard long, entries binary, tally array<long>")
     return CountTable(keep(merged), shards, *widths)
 
 
-def _values_for(hashes: np.ndarray, entries: Columns, key_width: int) -> Columns:
-    """The stored values of each hash, or zeros."""
-    order, stored = sort_hashes(hash_columns(entries[:key_width]))
-    at = np.searchsorted(stored, hashes)
-    at[np.append(stored, np.uint64(0)).take(at) != hashes] = len(stored)
-    at = np.append(order, len(stored)).take(at)
-    return [np.append(column, column.dtype.type(0)).take(at) for column in entries[key_width:]]
+def _values_for(keys: Columns, tables: Sequence[Columns]) -> Iterator[np.ndarray]:
+    """The values of each key in the entries of each table, or zeros."""
+    offsets = offsets_of(np.array([len(entries[0]) for entries in tables]))
+    first = first_equal(np.concatenate([hash_columns(entries[: len(keys)]) for entries in (*tables, keys)]))
+    *stored_at, asked_at = np.split(np.minimum(first, offsets[-1], out=first), offsets[1:])
+    for entries, at in zip(tables, stored_at):
+        for column in entries[len(keys) :]:
+            values = np.zeros(offsets[-1] + 1, column.dtype)
+            values[at] = column
+            yield values.take(asked_at)
 
 
 def _served(requests: DataFrame, tables: Sequence[CountTable], copies: int) -> DataFrame:
     """The answer to each request for a single shard."""
     key_width = tables[0].key_width
-    widths = [key_width + table.value_width for table in tables]
+    widths = [table.value_width for table in tables]
 
     def answer(rows: pa.Table) -> pa.Table:
         asked, *stored = (rows.filter(rows["part"].to_numpy() == part) for part in range(_REQUEST, len(widths)))
         keys, offsets = _unpacked(asked["entries"], key_width)
-        hashes, at = _distinct(keys)
-        found = (_values_for(hashes, unpack(part["entries"], width), key_width) for part, width in zip(stored, widths))
-        values = [column.take(at) for columns in found for column in columns]
+        held = [unpack_shard(part["entries"], key_width, width) for part, width in zip(stored, widths)]
+        values = list(_values_for(keys, held))
         return asked.select(["block", "shard"]).append_column("entries", pack(values, offsets))
 
     rows = requests.withColumns({"part": F.lit(_REQUEST), "copy": F.pmod(F.hash("block"), F.lit(copies))})
@@ -199,18 +239,15 @@ def look_up(
     requests = for_each_block(blocks, ask, _MESSAGE)
     answers = _relayed(requests, tables, copies, spans) if spans[0] > 1 else _served(requests, tables, copies)
     in_order = F.sort_array(F.collect_list(F.struct("shard", "entries"))).getField("entries")
-    return answers.groupBy("block").agg(in_order.alias("answers"))
-
-
-def _distinct(keys: Columns) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes of some keys in order, and the place of each key among them."""
-    order, hashes = sort_hashes(hash_columns(keys))
-    is_first, at = run_starts(hashes), np.empty(len(order), np.int32)
-    at[order] = np.cumsum(is_first, dtype=np.int32) - 1
-    return hashes.compress(is_first), at
+    routes = F.lit(shards).alias("shards"), F.lit(spans[0]).alias("span")
+    return answers.groupBy("block").agg(F.struct(in_order.alias("entries"), *routes).alias("answers"))
 
 
 def answered(keys: Columns, answers: pa.Array, value_width: int) -> Columns:
     """The values for the keys that a block looked up, in its own order. Unknown keys have zeros."""
-    at = _distinct(keys)[1]
-    return [column.take(at) for column in unpack(answers.flatten(), value_width)]
+    entries, shards, span = answers.flatten()
+    asked, first, _ = _addressed(keys, shards[0].as_py(), span[0].as_py())
+    place = np.empty(len(first), np.int64)
+    place[asked] = np.arange(len(asked))
+    at = place.take(first)
+    return [column.take(at) for column in unpack(entries.flatten(), value_width)]

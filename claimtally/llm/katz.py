@@ -35,6 +35,7 @@ from claimtally.llm.count_tables import (
     pack,
     sum_by_key,
     unpack,
+    unpack_shard,
 )
 from claimtally.llm.frames import Store, block_bytes, scratch, shard_count, store, whole_text
 from claimtally.llm.ordering import numbered
@@ -117,7 +118,7 @@ def _vocabulary(blocks: DataFrame, shards: int, keep: Store) -> tuple[CountTable
         return [*unpack(block["words"], 1), np.bincount(*unpack(block["tokens"], 1))]
 
     def as_rows(shard: pa.RecordBatch) -> dict:
-        word, count = unpack(shard["entries"], 2)
+        word, count = unpack_shard(shard["entries"], 1, 1)
         return {"word": word.astype(np.int64), "count": count.astype(np.int64)}
 
     def as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,10 +168,10 @@ def _backoff_sums(counts: CountTable, shorter: CountTable, losses: np.ndarray, l
     order = counts.key_width
 
     def suffixes(shard: pa.RecordBatch) -> Columns:
-        return unpack(shard["entries"], order + 1)[1:order]
+        return unpack_shard(shard["entries"], order, 1)[1:order]
 
     def shares(shard: pa.RecordBatch) -> Columns:
-        *ngram, count = unpack(shard["entries"], order + 1)
+        *ngram, count = unpack_shard(shard["entries"], order, 1)
         (lower_count,) = answered(ngram[1:], shard["answers"], 1)
         return [*ngram[:-1], _discounted(count, losses), _discounted(lower_count, lower_losses)]
 

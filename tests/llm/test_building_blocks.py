@@ -6,12 +6,14 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from claimtally.llm import arrays
 from claimtally.llm.components import component_roots
-from claimtally.llm.count_tables import pack, unpack
+from claimtally.llm.count_tables import answered, look_up, pack, sum_by_key, unpack, unpack_shard
 from claimtally.llm.frames import scratch, store
 from claimtally.llm.ordering import last_at_most, numbered, with_total_before
 from claimtally.llm.text import Words, chunks, shingle_sets
@@ -55,6 +57,36 @@ def test_integers_of_every_size_survive_packing():
     assert np.shape(unpack(pack(entries[:, :0]), 3)) == (3, 0)
 
 
+@pytest.mark.parametrize("length", [0, 1, 255, 256, 20_000])
+@pytest.mark.parametrize("bits", [(0,), (63,), (3, 0, 5), (2, 63, 2), (25, 25, 25, 25)])
+def test_rows_of_any_width_are_ordered_column_by_column(length, bits):
+    generator = np.random.default_rng(0)
+    columns = [generator.choice(generator.integers(0, 2**width, 9), length) for width in bits]
+    assert np.array_equal(arrays.row_order(columns), np.lexsort(columns[::-1]))
+
+
+@pytest.mark.parametrize("length", [0, 1, 255, 256, 70_000])
+@pytest.mark.parametrize("shift", [0, 40])
+def test_equal_hashes_find_their_first_occurrence(length, shift):
+    hashes = arrays.mix(np.random.default_rng(0).integers(0, length + 1, length, np.uint64)) << shift
+    _, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+    assert np.array_equal(arrays.first_equal(hashes), first[inverse])
+
+
+@pytest.mark.parametrize("least", [0, 2**32 - 2**22, 2**62])
+def test_a_table_stores_gaps_in_less_room_than_its_keys_and_answers_in_full(spark, least):
+    seconds = least + np.cumsum(np.random.default_rng(0).choice([1, 100], (3, 20_000)), axis=1).ravel()
+    entries = [np.repeat([1, 2, 3], 20_000), seconds, np.full(60_000, 2)]
+    asked = [np.array([3, 1, 4, 3]), seconds[[-1, 0, 0, -1]]]
+    blocks = spark.range(2).toDF("block")
+    table = sum_by_key(blocks, lambda _: [entries[0][::-1], seconds[::-1], entries[2] // 2], (2, 1), 1, store)
+    stored = table.frame.toArrow()["entries"]
+    assert stored.nbytes < pack(entries).nbytes / 2
+    assert np.array_equal(unpack_shard(stored, 2, 1), entries)
+    answers = look_up(blocks, lambda _: asked, [table]).toArrow()["answers"].combine_chunks()
+    assert answered(asked, answers[:1], 1)[0].tolist() == [2, 2, 0, 2]
+
+
 def test_numbering_spreads_a_hot_value_over_ranges(spark):
     values = spark.range(0, 3000, 1, 6).select(F.greatest("id", F.lit(2000)).alias("value"))
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
