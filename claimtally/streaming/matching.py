@@ -1,9 +1,15 @@
 """Joining the stream of claims to the stream of sales.
 
-A stream-stream join would put all claims on a placeholder receipt into one partition of its state. Here the
-state is an aggregate that serves as an index instead, with one row per sale id and one per claim. A claim
-*asks* for its sale by touching that sale's row, which makes Spark emit the row. However many claims ask,
-their requests are merged before the shuffle, and a batch costs no more for the sales that came before it.
+A stream-stream join would put all claims on a placeholder receipt into one partition of its state. Here a claim
+finds its sale in one of two places instead.
+
+*In a table*, ``arrived_sales``, that is bucketed by id and written in bulk, which takes in a backlog quickly. The
+state then only tells which claims are new. A batch with many claims scans the stored sales, but never shuffles them.
+
+*In the state*, an aggregate that serves as an index, with one row per sale id and one per claim. A claim *asks* for
+its sale by touching that sale's row, which makes Spark emit the row. However many claims ask, their requests are
+merged before the shuffle. Each sale costs a read and a write of the state, but a batch costs no more for the sales
+that came before it.
 """
 
 from __future__ import annotations
@@ -14,15 +20,18 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from claimtally.defaults import FIRST_YEAR_DAYS
 from claimtally.operators.arrivals import Arrivals
-from claimtally.operators.history import withdraw
-from claimtally.operators.skew import find_hot_keys, lookup_join
+from claimtally.operators.history import recall, withdraw
+from claimtally.operators.skew import find_hot_keys, lookup_join, merge_hot_keys
 from claimtally.operators.totals import stack
 from claimtally.plans.incremental import ExperienceLedger, post_to_ledger
 from claimtally.schema import SALES, WARRANTY
 from claimtally.sources.editions import Edition, OutputFolder
+from claimtally.sources.storage import materialise
 from claimtally.sources.tables import stream_table
 from claimtally.streaming.runner import Pace, batch_number, run_stream
 
+_ARRIVED_SALES = "arrived_sales"
+_EARLY_CLAIMS = "early_claims"
 _SALE_DETAILS = ["sale_date", "store_id", "product_id"]
 _MATCH_SCHEMA = StructType(
     [*WARRANTY.struct, *(SALES.struct[name] for name in _SALE_DETAILS), StructField("days_to_claim", IntegerType())]
@@ -51,26 +60,64 @@ def _touched_rows(sales: DataFrame, claims: DataFrame) -> DataFrame:
     return index.dropna(subset="is_new")
 
 
-def _new_pairs(batch: DataFrame, edition: Edition) -> DataFrame:
+def _arriving_rows(sales: DataFrame, claims: DataFrame) -> DataFrame:
+    """Per batch, in update mode: all sales that it brings, and once each the claims that it is the first to bring.
+
+    A sale's row has no ``claim_id``. Only the claims pass through the state.
+    """
+    keys = ["sale_id", "claim_id"]
+    details = [F.max(name).alias(name) for name in claims.columns if name not in keys]
+    stamped = claims.dropna(subset=keys).withColumn("batch", batch_number(claims.sparkSession))
+    index = stamped.groupBy(*keys).agg(*details, (F.min("batch") == F.max("batch")).alias("is_new"))
+    return stack([sales.dropna(subset="sale_id"), index.where("is_new").drop("is_new")])
+
+
+def _new_pairs(new_claims: DataFrame, asked: DataFrame, arrived: DataFrame, edition: Edition) -> DataFrame:
     """The claims that meet their sale in this batch, each with the sale's details.
 
-    A claim that comes before its sale waits in ``early_claims``, until the sale arrives and takes it out.
+    New claims look for their sale among the ``asked`` ones. A claim that comes before its sale waits in
+    ``early_claims``, until the sale is among the ``arrived`` ones and takes it out.
     """
 
     def with_sale(claims: DataFrame, sales: DataFrame, how: str) -> DataFrame:
         details = sales.select("sale_id", *_SALE_DETAILS, F.lit(True).alias("found"))
         return lookup_join(claims, details, "sale_id", how, find_hot_keys(claims, "sale_id"))
 
-    new_claims = batch.where(F.col("claim_id").isNotNull() & F.col("is_new")).select(WARRANTY.columns)
-    looked_up = with_sale(new_claims, batch.where("asked_now"), "left")
-    pairs, awaited = looked_up.where("found"), batch.where("awaited")
-    if not awaited.isEmpty():
-        early = withdraw(edition, "early_claims", awaited.select("sale_id"))
-        pairs = pairs.unionByName(with_sale(early, awaited, "inner"))
-    edition.append("early_claims", looked_up.where(F.col("found").isNull()).select(WARRANTY.columns))
+    looked_up = with_sale(new_claims, asked, "left")
+    pairs = looked_up.where("found")
+    if _EARLY_CLAIMS in edition.table_names and not arrived.isEmpty():
+        early = withdraw(edition, _EARLY_CLAIMS, arrived.select("sale_id"))
+        pairs = pairs.unionByName(with_sale(early, arrived, "inner"))
+    edition.append(_EARLY_CLAIMS, looked_up.where(F.col("found").isNull()).select(WARRANTY.columns))
     return pairs
 
 
+def _pairs_from_state(batch: DataFrame, edition: Edition) -> DataFrame:
+    """The new pairs of a batch of :func:`_touched_rows`."""
+    new_claims = batch.where(F.col("claim_id").isNotNull() & F.col("is_new")).select(WARRANTY.columns)
+    return _new_pairs(new_claims, batch.where("asked_now"), batch.where("awaited"), edition)
+
+
+def _pairs_from_table(batch: DataFrame, edition: Edition) -> DataFrame:
+    """The new pairs of a batch of :func:`_arriving_rows`, whose sales are added to ``arrived_sales``.
+
+    A sale is stored once for each batch that brings it, so that storing reads no earlier sales.
+    """
+
+    def one_per_sale(copies: DataFrame) -> DataFrame:
+        return copies.groupBy("sale_id").agg(*[F.max(name).alias(name) for name in _SALE_DETAILS])
+
+    sales = batch.where(F.col("claim_id").isNull()).select("sale_id", *_SALE_DETAILS)
+    sales = merge_hot_keys(sales, "sale_id", one_per_sale, find_hot_keys(sales, "sale_id"))
+    # The other sales have few copies, so they are merged only after the shuffle that also fills the buckets.
+    sales = sales.repartition(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")), "sale_id")
+    arrived = edition.append(_ARRIVED_SALES, one_per_sale(sales), bucket_by="sale_id")
+
+    new_claims = batch.where(F.col("claim_id").isNotNull()).select(WARRANTY.columns)
+    asked = materialise(one_per_sale(recall(edition, _ARRIVED_SALES, new_claims.select("sale_id"))), "claimed-sales")
+    return _new_pairs(new_claims, asked, arrived, edition)
+
+
 def stream_claim_sale_match(
     spark: SparkSession,
     folder: str,
@@ -85,15 +132,22 @@ def stream_claim_sale_match(
     """
     sales = stream_table(spark, folder, SALES, pace.files_per_batch).select("sale_id", *_SALE_DETAILS)
     claims = stream_table(spark, folder, WARRANTY, pace.files_per_batch)
-    touched = _touched_rows(sales.dropna(subset="sale_date"), claims.dropna(subset="claim_date"))
-    concerns_a_claim = F.col("claim_id").isNotNull() | F.col("asked_now") | F.col("awaited")
+    sales, claims = sales.dropna(subset="sale_date"), claims.dropna(subset="claim_date")
+    output = OutputFolder(spark, output_dir)
+    published = output.current().table_names
+    if _EARLY_CLAIMS in published and _ARRIVED_SALES not in published:
+        # A folder that was begun with its sales in the state has them nowhere else, so it goes on that way.
+        concerns_a_claim = F.col("claim_id").isNotNull() | F.col("asked_now") | F.col("awaited")
+        stream, pairs_of = _touched_rows(sales, claims).where(concerns_a_claim), _pairs_from_state
+    else:
+        stream, pairs_of = _arriving_rows(sales, claims), _pairs_from_table
 
     def match(batch: DataFrame, edition: Edition) -> None:
-        pairs = _new_pairs(batch, edition).withColumn("days_to_claim", F.datediff("claim_date", "sale_date"))
+        pairs = pairs_of(batch, edition).withColumn("days_to_claim", F.datediff("claim_date", "sale_date"))
         in_time = pairs.where(F.col("days_to_claim").between(0, within_days))
         edition.append("matched_claims", in_time.select(_MATCH_SCHEMA.names))
 
-    edition = run_stream(touched.where(concerns_a_claim), OutputFolder(spark, output_dir), match, pace, "update")
+    edition = run_stream(stream, output, match, pace, "update")
     return edition.read_or_empty("matched_claims", _MATCH_SCHEMA)
 
 
@@ -109,7 +163,7 @@ def stream_experience_refresh(
 
     def post(batch: DataFrame, edition: Edition) -> None:
         new_sales = batch.where(F.col("claim_id").isNull() & F.col("is_new"))
-        post_to_ledger(edition, Arrivals(new_sales, _new_pairs(batch, edition).withColumn("claims", F.lit(1))))
+        post_to_ledger(edition, Arrivals(new_sales, _pairs_from_state(batch, edition).withColumn("claims", F.lit(1))))
 
     output = OutputFolder(spark, output_dir)
     run_stream(_touched_rows(sales, claims), output, post, pace, "update")

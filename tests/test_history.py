@@ -11,8 +11,9 @@ from claimtally.operators.history import recall, unseen, withdraw
 from claimtally.plans.incremental import ExperienceLedger, incremental_experience_refresh
 from claimtally.schema import SALES, WARRANTY
 from claimtally.sources import storage
+from claimtally.sources.tables import stream_table
 from claimtally.streaming import ingest, matching, monitors
-from claimtally.streaming.runner import Pace
+from claimtally.streaming.runner import Pace, run_stream
 from tests.datasets import book, claim, day, header, sale, trade, write_files, write_parquet
 from tests.helpers import assert_same_rows, duck, physical_plan, rows, shuffled_scans, sorted_rows
 
@@ -89,6 +90,34 @@ def test_matched_claims_no_longer_wait_and_no_work_folder_stays(spark, tmp_path,
     assert work_folders(spark) == before
 
 
+def test_claims_meet_resent_sales_once_and_move_none_of_them(spark, tmp_path, monkeypatch, as_on_a_cluster):
+    (sales, claims), lookups = trade(150, 300), []
+
+    def noting_the_shuffles(found, purpose):
+        lookups.append([scan for scan in shuffled_scans(found) if "arrived_sales" in scan])
+        return storage.materialise(found, purpose)
+
+    monkeypatch.setattr(matching, "materialise", noting_the_shuffles)
+    for wave, filed in enumerate([claims[:150], claims]):
+        write_parquet(tmp_path / f"store_sales.parquet/{wave}.parquet", SALES.struct, sales + sales[:1] * 100)
+        write_parquet(tmp_path / f"warranty.parquet/{wave}.parquet", WARRANTY.struct, filed)
+        matched = matching.stream_claim_sale_match(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted_rows(matched, "claim_id", "claim_date", "sale_id", "repair_status") == sorted(claims)
+    assert lookups == [[], []]
+
+
+def test_a_match_that_was_begun_with_its_sales_in_the_state_still_finds_them(spark, tmp_path):
+    folder, output = str(tmp_path), OutputFolder(spark, tmp_path / "out")
+    write_parquet(tmp_path / "store_sales.parquet/0.parquet", SALES.struct, [sale("R1")])
+    write_parquet(tmp_path / "warranty.parquet/0.parquet", WARRANTY.struct, [claim("R2")])
+    sales, claims = stream_table(spark, folder, SALES).drop("quantity"), stream_table(spark, folder, WARRANTY)
+    run_stream(matching._touched_rows(sales, claims), output, matching._pairs_from_state, Pace(), "update")
+
+    write_parquet(tmp_path / "store_sales.parquet/1.parquet", SALES.struct, [sale("R2")])
+    write_parquet(tmp_path / "warranty.parquet/1.parquet", WARRANTY.struct, [claim("R1")])
+    assert sorted_rows(matching.stream_claim_sale_match(spark, folder, output.path), "sale_id") == [("R1",), ("R2",)]
+
+
 def test_receipts_come_from_their_own_table(spark, tmp_path):
     files = {f"sales_{number}.csv": [header(SALES), f"R{number},2021-01-01,S1,P1,2", "bad"] for number in range(4)}
     output = OutputFolder(spark, tmp_path / "out")

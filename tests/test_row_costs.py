@@ -5,7 +5,7 @@ import re
 from claimtally.schema import SALES, WARRANTY
 from claimtally.sources.deliveries import Delivery
 from claimtally.streaming import matching, monitors, runner
-from tests.datasets import claim, header, sale
+from tests.datasets import book, claim, header, sale, trade
 from tests.helpers import frame, physical_plan, rows, settings
 
 
@@ -15,6 +15,13 @@ def test_python_reads_the_batch_number_once_and_not_for_each_row(spark):
     assert set(re.findall(r"ArrowEvalPython.*\n[^A-Z]*(\w+)", plan)) == {"Range"}
 
 
+def test_matching_claims_keeps_no_state_for_each_sale(spark, dataset, tmp_path):
+    folder = dataset(**book(trade(200, 3)))
+    assert matching.stream_claim_sale_match(spark, folder, str(tmp_path)).count() == 3
+    with settings(spark, runner._STATE_SETTINGS):
+        assert spark.read.format("statestore").load(str(tmp_path / "checkpoint")).count() == 3
+
+
 def test_a_stream_reads_small_splits_unless_the_user_has_chosen(spark, dataset, monkeypatch):
     folder, splits, materialise = dataset(store_sales=[sale("R1"), sale("R1")]), [], runner.materialise
     setting = "spark.sql.files.maxPartitionBytes"
