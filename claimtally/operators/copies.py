quarantine_bad_records: drop copies by one sort in bounded tasks

Symptom: A task held every sale of its file split in a hash table, so its memory followed the split size; the claims were also judged and written by 10,000 tasks however small the table.
Evidence: On 7.1 million sales the largest task, 134 MB, was the distinct before the shuffle, which removes hardly a row; the 10,000 came from Spark's size estimate for the sales joined to stores and products.
Fix: Shuffle the sales by id to tasks sized by the stored table and drop copies with one sort, which the join to the claims reuses; much-copied ids are still merged before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2958 -> 946 s, shuffle 3.20 -> 3.15 GB, spill 1.56 -> 0.00 GB, read 3.90 -> 3.65 GB, longest task 39 -> 10 s, peak JVM execution memory of a task 638 -> 84 MB; at 6 GB of input CPU 7804 -> 4450 s, shuffle 19.39 -> 19.50 GB, spill 8.69 -> 0.00 GB, read 23.02 -> 21.96 GB, longest task 41 -> 15 s, peak JVM execution memory of a task 839 -> 671 MB; with hot keys, at 1 GB of input CPU 2836 -> 950 s, shuffle 3.16 -> 3.10 GB, spill 1.41 -> 0.00 GB, read 3.86 -> 3.62 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 839 -> 84 MB.

@@ -11,7 +11,8 @@ import math
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from claimtally.operators.skew import estimated_bytes, find_hot_keys, merge_hot_keys
 
@@ -57,3 +58,23 @@ class CopyMerger:
     @cached_property
     def _hot_keys(self) -> list[str | None]:
         return find_hot_keys(self._table, self._key)
+
+
+class SortingMerger(CopyMerger):
+    """Drops copies by sorting, so that a task holds its rows once.
+
+    Aggregating holds them twice, in a partial and a final hash table, and a join on the key then sorts them too.
+    """
+
+    def one_per_key(self, rows: DataFrame) -> DataFrame:
+        return self._first_of_each(rows, [self._key])
+
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Each different row once."""
+        return self._first_of_each(rows, rows.columns)
+
+    def _first_of_each(self, rows: DataFrame, columns: list[str]) -> DataFrame:
+        thinned = merge_hot_keys(rows, self._key, lambda copies: copies.dropDuplicates(columns), self._hot_keys)
+        spread = thinned.repartition(self._tasks, self._key) if self._tasks else thinned.repartition(self._key)
+        copy_number = F.row_number().over(Window.partitionBy(*columns).orderBy(self._key))
+        return spread.withColumn("copy_number", copy_number).where(F.col("copy_number") == 1).drop("copy_number")

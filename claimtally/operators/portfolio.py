@@ -94,6 +94,12 @@ class Portfolio:
             self._mergers[table.name] = CopyMerger(self.stored(table), table.key)
         return self._mergers[table.name]
 
+    def merging_sales_by(self, merger: CopyMerger) -> Portfolio:
+        """The same tables, with the copies of a sale merged by the given merger."""
+        portfolio = Portfolio(self.stored, unique_keys=self._unique_keys, summaries=self._summaries)
+        portfolio._mergers[SALES.name] = merger
+        return portfolio
+
     def replacing_sales(self, stored_sales: DataFrame) -> Portfolio:
         """The same claims and dimensions with other stored sales, which need only the columns that get used."""
         return Portfolio(

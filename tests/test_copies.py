@@ -5,14 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from claimtally import Portfolio
+from claimtally import OutputFolder, Portfolio
 from claimtally.crosscheck import sql_for
 from claimtally.plans import audit
 from claimtally.plans.layout import MonthlySales, publish_sales_by_month
 from claimtally.reports import quality, timing
 from claimtally.schema import SALES
+from claimtally.sources.editions import Edition
 from tests.datasets import claim, sale, trade
-from tests.helpers import assert_same_rows, duck, physical_plan, settings
+from tests.helpers import assert_same_rows, duck, physical_plan, rows, settings, sorted_rows
 
 TASKS = 13
 
@@ -68,3 +69,34 @@ def test_sales_published_by_month_are_made_distinct_in_small_tasks(spark, crowde
     recent = publish_sales_by_month(spark, crowded, str(tmp_path))
     assert_same_rows(recent, duck(crowded, sql_for(publish_sales_by_month)))
     assert_same_rows(MonthlySales(spark, str(tmp_path)).read(), duck(crowded, "SELECT DISTINCT * FROM store_sales"))
+
+
+def test_the_quarantine_holds_each_sale_once_in_tasks_sized_by_the_table(spark, crowded, monkeypatch):
+    plans, write = {}, Edition.write
+
+    def noting_the_plan(edition, name, frame):
+        assert_spread(frame)
+        plans[name] = physical_plan(frame)
+        return write(edition, name, frame)
+
+    monkeypatch.setattr(Edition, "write", noting_the_plan)
+    quarantined = audit.quarantine_bad_records(spark, crowded)
+    assert_same_rows(quarantined, duck(crowded, sql_for(audit.quarantine_bad_records)))
+    for name in ("clean_sales", "quarantined_sales"):
+        after_shuffle = plans[name].partition("REPARTITION_BY_NUM")[0]
+        assert "Aggregate" not in after_shuffle and after_shuffle.count("Sort [") == 1
+
+
+@pytest.mark.parametrize("task_bytes", ["100", "6000000"])
+def test_the_quarantine_keeps_null_ids_and_different_rows_of_one_id(spark, dataset, tmp_path, task_bytes):
+    # Made-up rows that break the promises of the table: an id with two quantities, and no id at all.
+    clean = [sale("R1", quantity=1), sale("R1", quantity=2), sale("R2", None), (None, *sale()[1:])]
+    bare, sound, dangling = sale("R3", None, None, None, None), claim("R1"), claim(None)
+    folder = dataset(store_sales=[*clean, bare] * 2, warranty=[sound, dangling] * 2)
+    with settings(spark, {"spark.claimtally.mergeTaskBytes": task_bytes}):
+        audit.quarantine_bad_records(spark, folder, str(tmp_path))
+    output = OutputFolder(spark, tmp_path)
+    assert sorted_rows(output.read("clean_sales")) == clean
+    assert rows(output.read("quarantined_sales")) == [(*bare, "unknown_store,unknown_product,invalid_quantity")]
+    assert rows(output.read("clean_claims")) == [sound]
+    assert rows(output.read("quarantined_claims")) == [(*dangling, "unknown_sale")]
