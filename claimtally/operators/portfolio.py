@@ -32,6 +32,7 @@ _DERIVED: dict[str, tuple[Callable[[], Column], tuple[str, ...]]] = {
     "sale_month": (lambda: month_start("sale_date"), ("sale_date",)),
     "sale_year": (lambda: F.year("sale_date"), ("sale_date",)),
     "age_band": (exact_age_band, ("sale_date", "product_id")),
+    "country": (lambda: F.col("country"), ("store_id",)),
     "days_to_claim": (lambda: F.datediff("claim_date", "sale_date"), ("sale_date",)),
 }
 _CLAIM_ATTRIBUTES = {"claim_date", "days_to_claim"}
@@ -190,9 +191,9 @@ class Portfolio:
     def volume(self, *attributes: str) -> DataFrame:
         """Rows with the given attributes of a sale and the additive measures that need no claims.
 
-        An attribute is a column of the sales, or ``sale_month``, ``sale_year`` or ``age_band``. The measures
-        are ``sales_exposure``, ``sales_with_quantity`` and ``units_sold``. A row may stand for one sale or
-        for many, so always sum them.
+        An attribute is a column of the sales, or ``sale_month``, ``sale_year``, ``age_band`` or ``country``. The
+        measures are ``sales_exposure``, ``sales_with_quantity`` and ``units_sold``. A row may stand for one sale
+        or for many, so always sum them.
         """
         summary = self._summary_covering(attributes)
         if summary is not None:
@@ -200,6 +201,12 @@ class Portfolio:
         inputs = [column for name in attributes if name in _DERIVED for column in _DERIVED[name][1]]
         return self._measured(self.distinct(SALES, "quantity", *attributes, *inputs), attributes, _sale_measures())
 
+    def stored_volume(self, *attributes: str) -> DataFrame:
+        """As :meth:`volume`, but every stored copy of a sale counts."""
+        if self.may_have_copies(SALES):
+            return self._measured(self.stored(SALES), attributes, _sale_measures())
+        return self.volume(*attributes)
+
     def experience(self, *attributes: str) -> DataFrame:
         """As :meth:`volume`, with the measures ``claims`` and ``sales_with_claim`` too.
 
@@ -275,6 +282,8 @@ class Portfolio:
     def _measured(self, rows: DataFrame, attributes: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
         if "age_band" in attributes:
             rows = self.with_product(rows)
+        if "country" in attributes:
+            rows = self.with_store(rows)
         columns = {name: _DERIVED[name][0]() if name in _DERIVED else F.col(name) for name in attributes}
         return rows.select([column.alias(name) for name, column in (columns | dict(measures)).items()])
 

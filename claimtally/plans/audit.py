@@ -15,8 +15,8 @@ from claimtally.operators.portfolio import Portfolio, Source
 from claimtally.operators.totals import stack
 from claimtally.reports import quality
 from claimtally.schema import PRODUCTS, SALES, STORES, WARRANTY, Table
-from claimtally.sources.editions import OutputFolder
-from claimtally.sources.storage import cached, job_scope, materialise
+from claimtally.sources.editions import OutputFolder, sorted_buckets
+from claimtally.sources.storage import cached, job_scope, materialise, materialise_by
 
 
 def _with_reasons(portfolio: Portfolio, sales: DataFrame, as_of: date) -> DataFrame:
@@ -24,10 +24,25 @@ def _with_reasons(portfolio: Portfolio, sales: DataFrame, as_of: date) -> DataFr
     return described.select(*SALES.columns, rules.fault_list(rules.sale_faults(as_of)).alias("reasons"))
 
 
-def _faulty_rows(portfolio: Portfolio, as_of: date) -> DataFrame:
+def _mark_faulty(portfolio: Portfolio, sales: DataFrame, as_of: date) -> DataFrame:
+    described = portfolio.with_product(portfolio.with_store(sales))
+    return described.select(*sales.columns, rules.any_fault(rules.sale_faults(as_of)).alias("faulty"))
+
+
+def _mark_claimed(portfolio: Portfolio, sales: DataFrame) -> DataFrame:
+    claimed = portfolio.stored(WARRANTY).select("sale_id").distinct().withColumn("claimed", F.lit(True))
+    return sales.join(claimed, "sale_id", "left")
+
+
+def _faulty_rows(portfolio: Portfolio, as_of: date, marked: DataFrame | None = None) -> DataFrame:
     """The stored sale rows that break any rule."""
-    described = portfolio.with_product(portfolio.with_store(portfolio.stored(SALES)))
-    return described.where(rules.any_fault(rules.sale_faults(as_of))).select(SALES.columns)
+    if marked is None:
+        marked = _mark_faulty(portfolio, portfolio.stored(SALES), as_of)
+    return marked.where("faulty").select(SALES.columns)
+
+
+def _counted_once(sales: DataFrame) -> DataFrame:
+    return sales.withColumn("row_count", F.lit(1).cast("long"))
 
 
 def _count_copies(sales: DataFrame) -> DataFrame:
@@ -35,20 +50,30 @@ def _count_copies(sales: DataFrame) -> DataFrame:
     return sales.groupBy("sale_id").agg(F.min("sale_date").alias("sale_date"), row_count)
 
 
-def _repeated_or_claimed(portfolio: Portfolio) -> DataFrame:
+def _repeated_or_claimed(portfolio: Portfolio, marked: DataFrame | None = None) -> DataFrame:
     """The id, date and ``row_count`` of each sale that is stored more than once or named by a claim."""
-    claimed = portfolio.stored(WARRANTY).select("sale_id").distinct().withColumn("claimed", F.lit(True))
-    sales = portfolio.stored(SALES).select("sale_id", "sale_date", F.lit(1).cast("long").alias("row_count"))
+    if marked is None:
+        sales = _counted_once(portfolio.stored(SALES).select("sale_id", "sale_date"))
+        marked = _mark_claimed(portfolio, portfolio.copies(SALES).merge(sales, _count_copies))
+    notable = marked.where((F.col("row_count") > 1) | F.col("claimed"))
+    return notable.select("sale_id", "sale_date", "row_count", "claimed")
+
+
+def _pick_sales(spark: SparkSession, portfolio: Portfolio, as_of: date) -> tuple[DataFrame, DataFrame]:
+    """The faulty sales and the repeated or claimed ones. Without copies to count, one scan marks both kinds."""
     if portfolio.may_have_copies(SALES):
-        sales = portfolio.copies(SALES).merge(sales, _count_copies)
-    return sales.join(claimed, "sale_id", "left").where((F.col("row_count") > 1) | F.col("claimed"))
+        with JobPool(spark) as pool:
+            picks = (_faulty_rows(portfolio, as_of), _repeated_or_claimed(portfolio))
+            return tuple(pool.map(materialise, picks, ("faulty-sales", "notable-sales")))
+    marked = _mark_faulty(portfolio, _mark_claimed(portfolio, portfolio.stored(SALES)), as_of)
+    with sorted_buckets(spark):
+        marked = materialise_by(marked.where(F.col("faulty") | F.col("claimed")), "marked-sales", "faulty", "claimed")
+    return _faulty_rows(portfolio, as_of, marked), _repeated_or_claimed(portfolio, _counted_once(marked))
 
 
 def _checks(spark: SparkSession, portfolio: Portfolio, as_of: date) -> dict[str, DataFrame]:
     """The offending rows of every check, by its name."""
-    with JobPool(spark) as pool:
-        picks = (_faulty_rows(portfolio, as_of), _repeated_or_claimed(portfolio))
-        faulty_rows, notable_ids = pool.map(materialise, picks, ("faulty-sales", "notable-sales"))
+    faulty_rows, notable_ids = _pick_sales(spark, portfolio, as_of)
     faulty, notable = portfolio.replacing_sales(faulty_rows), portfolio.replacing_sales(notable_ids)
 
     def without(parent: Table) -> DataFrame:
@@ -76,7 +101,7 @@ def data_quality_audit(
     """Run every integrity check and return the violations per check. Findings never stop the run.
 
     Publishes the offending rows under each check's name, ``sale_date_range`` and ``summary``. The sales that
-    can matter are picked out first, in two scans and one shuffle, and the checks then run on those few.
+    can matter are picked out first, in at most two scans and one shuffle, and the checks then run on those few.
     """
     portfolio = Portfolio.of(spark, source)
     with job_scope(spark), OutputFolder(spark, output_dir).publish(as_of=as_of.isoformat()) as edition:

@@ -15,11 +15,15 @@ from claimtally.operators.upsert import newest_per_key, upsert
 from claimtally.plans.audit import data_quality_audit
 from claimtally.plans.export import exporting
 from claimtally.plans.layout import publish_table
-from claimtally.schema import TABLES, Table
+from claimtally.plans.reviews import RISK_GRAINS
+from claimtally.reports.quality import repeated_ids
+from claimtally.schema import STORES, TABLES, Table
 from claimtally.sources.deliveries import Dataset, Delivery, invalid_lines, valid_records
-from claimtally.sources.editions import OutputFolder
+from claimtally.sources.editions import OutputFolder, sorted_buckets
 from claimtally.sources.storage import job_scope
 
+_COUNTRY_PRODUCTS = ("country", "product_id")
+
 
 def _update_tables(stored: Portfolio, delivery: Delivery, output: OutputFolder) -> None:
     """Publish the five updated tables in one edition, with the ``skipped_files`` and the ``invalid_lines``."""
@@ -38,13 +42,23 @@ def _update_tables(stored: Portfolio, delivery: Delivery, output: OutputFolder)
         edition.write_all({"skipped_files": stack(skipped_files), "invalid_lines": stack(invalid)})
 
 
+def _summarised(spark: SparkSession, updated: Portfolio) -> Portfolio:
+    """Total the updated sales in one pass for the reports, the audit's date range and the movements."""
+    grains = [*RISK_GRAINS, ("sale_date",)]
+    # Looking up the country of a store that is listed twice would double its sales in all the other totals.
+    if repeated_ids(spark, updated, STORES).isEmpty():
+        grains.append(_COUNTRY_PRODUCTS)
+    with sorted_buckets(spark):
+        return updated.summarised(*grains)
+
+
 def _movements(**states: Portfolio) -> DataFrame:
     """Sales, claims and revenue per country and category name, side by side for each state of the tables."""
 
     def sales_in(state: str) -> DataFrame:
         portfolio = states[state]
         # Wide decimals are slow, so the units are totalled before they are priced.
-        sales = totals(portfolio.with_store(portfolio.experience("store_id", "product_id")), "country", "product_id")
+        sales = totals(portfolio.experience(*_COUNTRY_PRODUCTS), *_COUNTRY_PRODUCTS)
         return with_revenue(portfolio.with_catalog(sales)).withColumn("state", F.lit(state))
 
     figures = [
@@ -74,7 +88,7 @@ def update_and_republish(
     before, output = Portfolio.of(spark, source), OutputFolder(spark, output_dir)
     with job_scope(spark):
         _update_tables(before, Delivery.of(spark, dataset or source, by_header=True), output.child("tables"))
-        after = Portfolio.of(spark, output.child("tables").path)
+        after = _summarised(spark, Portfolio.of(spark, output.child("tables").path))
         data_quality_audit(spark, after, output.child("audit").path, as_of=as_of)
         with exporting(after, output.child("reports")) as edition:
             return edition.write("movements", _movements(before=before, after=after))

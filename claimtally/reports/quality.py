@@ -129,7 +129,7 @@ def sales_before_launch(spark: SparkSession, source: Source) -> DataFrame:
 
 def sale_date_range(spark: SparkSession, source: Source) -> DataFrame:
     """The earliest and latest date of sale. Absurd dates count, since exposing them is the point."""
-    sales = Portfolio.of(spark, source).stored(SALES)
+    sales = Portfolio.of(spark, source).stored_volume("sale_date")
     return sales.agg(F.min("sale_date").alias("earliest_sale"), F.max("sale_date").alias("latest_sale"))
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from typing import Any
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimtally.concurrency import JobPool
+from claimtally.session import temporary_defaults
 from claimtally.sources import storage
 
 _MARKER = "_edition.json"
@@ -48,6 +49,14 @@ _READ_OPTIONS = {
 }
 
 
+def sorted_buckets(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, let joins stream each bucket in the order it was written instead of sorting it.
+
+    Spark still sorts a table that has several files in a bucket.
+    """
+    return temporary_defaults(spark, {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"})
+
+
 @dataclass(frozen=True)
 class _StoredTable:
     """``parts`` maps a label to a folder, relative to the output folder.

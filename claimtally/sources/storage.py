@@ -160,6 +160,14 @@ def materialise(frame: DataFrame, purpose: str, spark: SparkSession | None = Non
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialise_by(frame: DataFrame, purpose: str, *columns: str) -> DataFrame:
+    """As :func:`materialise`, in a folder per value of the columns, so that a filter on them reads no other rows."""
+    spark = frame.sparkSession
+    path = intermediate_folder(spark, purpose)
+    frame.write.partitionBy(*columns).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors for the length of a block. Spark recomputes whatever is lost."""
