@@ -24,7 +24,7 @@ from claimtally.operators.skew import find_hot_keys, lookup_join, would_broadcas
 from claimtally.operators.totals import MEASURES, measure_sums, totals
 from claimtally.schema import CATEGORIES, PRODUCTS, SALES, STORES, WARRANTY, Table
 from claimtally.sources.editions import OutputFolder
-from claimtally.sources.storage import materialise
+from claimtally.sources.storage import materialise_by
 from claimtally.sources.tables import read_table
 
 # The attributes that are worked out rather than stored, each with the sale columns that it needs.
@@ -261,7 +261,7 @@ class Portfolio:
         """Total the facts at each grain in one pass, and answer from those totals wherever they suffice.
 
         A job with a dozen reports then shuffles the sales once. The size of the summary depends on the
-        numbers of stores, products and days, not on the number of sales.
+        numbers of stores, products and days, not on the number of sales, and a report reads only its own grain.
         """
         missing = [frozenset(grain) for grain in grains if self._summary_covering(grain) is None]
         if not missing:
@@ -269,7 +269,7 @@ class Portfolio:
         attributes = sorted(frozenset.union(*missing))
         rows = self.experience(*attributes)
         grouped = rows.groupingSets([sorted(grain) for grain in missing], *attributes)
-        summary = materialise(grouped.agg(F.grouping_id().alias("grain"), *measure_sums(rows)), "summary")
+        summary = materialise_by(grouped.agg(F.grouping_id().alias("grain"), *measure_sums(rows)), "summary", "grain")
         added = {grain: summary.where(F.col("grain") == _grouping_id(grain, attributes)) for grain in missing}
         return Portfolio(self.stored, unique_keys=self._unique_keys, summaries=self._summaries | added)
 

@@ -79,6 +79,7 @@ def warranty_experience_export(
     spark: SparkSession,
     dataset: Dataset,
     output_dir: str | None = None,
+    header_check: DataFrame | None = None,
     *,
     min_exposure: int = MIN_EXPOSURE,
     by_header: bool = False,
@@ -86,12 +87,13 @@ def warranty_experience_export(
     """Write eleven risk reports as ``<report>.csv`` with header, and return the ten riskiest product names.
 
     A later run replaces the files. The reports, the rows behind them (``sale_claim_master``) and ``header_check``
-    are also published as Parquet. Fields go by position, or ``by_header``.
+    are also published as Parquet. Fields go by position, or ``by_header``. After a load of the same files, pass
+    its ``header_check`` to spare them a second one.
     """
     delivery = Delivery.of(spark, dataset, by_header)
     with storage.job_scope(spark):
         portfolio = read_leniently(spark, delivery)
         with exporting(portfolio, OutputFolder(spark, output_dir), min_exposure) as edition:
             edition.write("sale_claim_master", scores.sale_claim_master(spark, portfolio))
-            publish_header_check(edition, delivery)
+            publish_header_check(edition, delivery, header_check)
     return edition.read("risk_score_summary")

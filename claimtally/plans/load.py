@@ -63,15 +63,20 @@ def check_csv_headers(spark: SparkSession, dataset: Dataset) -> DataFrame:
     return _header_check(delivery, lines_of)
 
 
-def publish_header_check(edition: Edition, delivery: Delivery) -> None:
-    """Write ``header_check`` for a job that has parsed the delivery, and warn if columns may have been mixed up."""
+def publish_header_check(edition: Edition, delivery: Delivery, check: DataFrame | None = None) -> None:
+    """Write ``header_check`` for a job that has parsed the delivery, and warn if columns may have been mixed up.
+
+    Given the ``check`` that an earlier job made of the same files, it does not read them again.
+    """
 
     def lines_of(table: Table) -> DataFrame:
         malformed = (F.col("problem") == "malformed").alias("malformed")
         parsed = delivery.stored_records(table).select(*LINE_COLUMNS, malformed)
         return stack([parsed, delivery.lines(table).where(~is_data_line())])
 
-    odd = edition.write("header_check", _header_check(delivery, lines_of)).where(~F.col("header_ok"))
+    if check is None:
+        check = _header_check(delivery, lines_of)
+    odd = edition.write("header_check", check).where(~F.col("header_ok"))
     if not delivery.by_header and (example := odd.first()):
         _LOG.warning("%s was read by position despite its header %r; see header_check.", *example[1:3])
 

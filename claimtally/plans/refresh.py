@@ -28,7 +28,8 @@ def full_refresh(
 
     Each stage publishes to the subfolder of its name, and the note of the output folder itself lists the
     stages that have finished. A restart goes on with the first unfinished one. If the delivered files or
-    the options have changed in the meantime, everything runs again. The load and the export share one parse.
+    the options have changed in the meantime, everything runs again. The load and the export share one parse
+    and one header check, and the other stages share one set of totals.
     """
     delivery = Delivery.of(spark, dataset, by_header)
     output = OutputFolder(spark, output_dir)
@@ -38,17 +39,20 @@ def full_refresh(
     def summarised() -> Portfolio:
         return Portfolio.of(spark, tables).summarised(*reviews.BUSINESS_GRAINS)
 
+    def publish_export(folder: str) -> None:
+        export.warranty_experience_export(spark, delivery, folder, output.child("tables").read("header_check"))
+
     def publish_overview(folder: str) -> None:
         with OutputFolder(spark, folder).publish() as edition:
             edition.write("yearly_trade", yearly_trade(spark, summarised()))
 
     stages = {
         "tables": lambda folder: load.load_star_schema(spark, delivery, folder),
-        "audit": lambda folder: audit.data_quality_audit(spark, tables, folder, as_of=as_of),
-        "profile": lambda folder: reviews.exploratory_profile(spark, tables, folder),
+        "audit": lambda folder: audit.data_quality_audit(spark, summarised(), folder, as_of=as_of),
+        "profile": lambda folder: reviews.exploratory_profile(spark, summarised(), folder),
         "business": lambda folder: reviews.business_report(spark, summarised(), folder),
         "risk": lambda folder: reviews.risk_review(spark, summarised(), folder),
-        "export": lambda folder: export.warranty_experience_export(spark, delivery, folder),
+        "export": publish_export,
         "overview": publish_overview,
     }
     inputs = {"delivery": delivery.fingerprint(), "as_of": as_of.isoformat(), "by_header": by_header}

@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimtally.functions.ratios import rounded_percent, rounded_ratio
 from claimtally.operators.portfolio import Portfolio, Source
 from claimtally.operators.totals import side_by_side, stack
-from claimtally.schema import SALES, TABLES, WARRANTY
+from claimtally.schema import SALES, TABLES, WARRANTY, Table
 
 
 def _row_count(rows: DataFrame, name: str) -> DataFrame:
     return rows.agg(F.count("*").alias(name))
 
 
+def _sale_count() -> Column:
+    return F.zeroifnull(F.sum("sales_exposure"))
+
+
 def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The number of stored rows in each of the five tables."""
     portfolio = Portfolio.of(spark, source)
-    return stack(
-        portfolio.stored(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("record_count"))
-        for table in TABLES
-    )
+
+    def counted(table: Table) -> DataFrame:
+        name = F.lit(table.name).alias("table_name")
+        if table is SALES:
+            return portfolio.stored_volume().agg(name, _sale_count().alias("record_count"))
+        return portfolio.stored(table).agg(name, F.count("*").alias("record_count"))
+
+    return stack(map(counted, TABLES))
 
 
 def stores_per_country(spark: SparkSession, source: Source) -> DataFrame:
@@ -82,20 +90,20 @@ def launches_per_year(spark: SparkSession, source: Source) -> DataFrame:
 
 def sales_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Stored transactions, their units, and the mean of the quantities that are filled in."""
-    sales = Portfolio.of(spark, source).stored(SALES)
+    sales = Portfolio.of(spark, source).stored_volume()
     return sales.agg(
-        F.count("*").alias("total_transactions"),
-        F.sum("quantity").alias("total_units_sold"),
-        rounded_ratio(F.sum("quantity"), F.count("quantity")).alias("avg_units_per_transaction"),
+        _sale_count().alias("total_transactions"),
+        F.sum("units_sold").alias("total_units_sold"),
+        rounded_ratio(F.sum("units_sold"), F.sum("sales_with_quantity")).alias("avg_units_per_transaction"),
     )
 
 
 def sales_per_year(spark: SparkSession, source: Source) -> DataFrame:
     """Stored transactions and units per calendar year; undated rows form a null year."""
-    sales = Portfolio.of(spark, source).stored(SALES)
+    sales = Portfolio.of(spark, source).stored_volume("sale_year")
     return (
-        sales.groupBy(F.year("sale_date").alias("sale_year"))
-        .agg(F.count("*").alias("transactions"), F.sum("quantity").alias("units_sold"))
+        sales.groupBy("sale_year")
+        .agg(_sale_count().alias("transactions"), F.sum("units_sold").alias("units_sold"))
         .orderBy(F.asc_nulls_last("sale_year"))
     )
 

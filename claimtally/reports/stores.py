@@ -17,7 +17,6 @@ from claimtally.functions.ratios import growth_percent, rounded_growth_percent,
 from claimtally.operators.calendar import fill_months
 from claimtally.operators.portfolio import Portfolio, Source
 from claimtally.operators.totals import totals
-from claimtally.schema import SALES
 
 
 def _store_sales(portfolio: Portfolio, *attributes: str) -> DataFrame:
@@ -67,7 +66,7 @@ def store_monthly_trend(spark: SparkSession, source: Source, *, years: int = 4)
     Months without sales have no row, so growth jumps the gap; :func:`store_monthly_calendar` fills it.
     """
     portfolio = Portfolio.of(spark, source)
-    cutoff = portfolio.stored(SALES).agg(F.add_months(F.max("sale_date"), -12 * years)).scalar()
+    cutoff = portfolio.stored_volume("sale_date").agg(F.add_months(F.max("sale_date"), -12 * years)).scalar()
     recent = _store_sales(portfolio, "sale_date").where(F.col("sale_date") >= cutoff)
     by_month = Window.partitionBy("store_id").orderBy("sales_month")
     return (

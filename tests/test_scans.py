@@ -5,11 +5,14 @@ import re
 import pytest
 
 from claimtally import OutputFolder, Portfolio
-from claimtally.plans import audit, update
+from claimtally.crosscheck import sql_for
+from claimtally.plans import audit, refresh, update
 from claimtally.plans.layout import publish_bucketed_tables
+from claimtally.plans.reviews import BUSINESS_GRAINS
+from claimtally.reports import profile, quality, stores
 from claimtally.schema import SALES
 from tests.datasets import claim, day, header, sale, store
-from tests.helpers import physical_plan, rows, settings, sorted_rows
+from tests.helpers import assert_same_rows, duck, physical_plan, rows, settings, sorted_rows
 
 
 @pytest.fixture
@@ -81,3 +84,30 @@ def test_the_audit_picks_from_bucketed_sales_in_one_scan_without_sorting_them(
     assert scans_of("store_sales", [plan]) == 1
     only_the_claims = 1
     assert plan.count("Sort [sale_id") == only_the_claims
+
+
+def test_a_refresh_checks_headers_once_and_profiles_the_sales_from_their_totals(
+    spark, awkward, tmp_path, written_plans
+):
+    assert_same_rows(refresh.full_refresh(spark, awkward, str(tmp_path)), duck(awkward, sql_for(refresh.full_refresh)))
+    assert_same_rows(*(OutputFolder(spark, tmp_path / stage).read("header_check") for stage in ("tables", "export")))
+    to_parse_and_to_check_headers = for_the_totals_and_the_audit = 2
+    assert scans_of("sales_csv.parquet", written_plans) == to_parse_and_to_check_headers
+    after_the_load = [plan for plan in written_plans if "InMemoryTableScan" not in plan]
+    assert scans_of("tables/000001/store_sales", after_the_load) == for_the_totals_and_the_audit
+
+
+def test_a_report_reads_only_its_own_grain_of_the_totals(spark, awkward):
+    delays = Portfolio.of(spark, awkward).summarised(*BUSINESS_GRAINS).delays()
+    assert re.search(r"PartitionFilters: \[[^]]*grain", physical_plan(delays))
+
+
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_a_profile_of_summarised_sales_still_counts_every_stored_row(spark, dataset, copies):
+    sales = [sale("R1", quantity=3), sale("BARE", None, None, None, None), sale("ODD", "1900-01-01", "S9", "P9", -1)]
+    folder = dataset(store_sales=sales * copies, warranty=[claim("R1"), claim("R1", "2023-01-01"), claim(None)])
+    stored = Portfolio(Portfolio.of(spark, folder).stored, unique_keys=[] if copies > 1 else [SALES.name])
+    summarised = stored.summarised(*BUSINESS_GRAINS)
+    counts = (profile.table_row_counts, profile.sales_totals, profile.sales_per_year)
+    for report in (*counts, quality.sale_date_range, stores.store_monthly_trend):
+        assert_same_rows(report(spark, summarised), duck(folder, sql_for(report)))
